@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 # Measured on compressed Parquet, so the hash table is some ten times larger.
 BROADCAST_LIMIT_BYTES = 16 * 1024**2
+HOT_KEYS = 10_000
 
 # Spark gives a scan task at least this many bytes, so a smaller table leaves cores idle.
 _LEAST_SPLIT_BYTES = 4 * 1024**2
-_WORTH_A_TASK_BYTES = 512 * 1024
+_WORTH_A_TASK_BYTES = 256 * 1024
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -40,6 +41,20 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     return rows.join(lookup, list(on), how)
 
 
+def join_skewed_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], weight: str) -> DataFrame:
+    """Left-join a stored ``lookup`` with one row per key, whose ``weight`` tells how many rows each key has.
+
+    If the lookup is too large to broadcast, its heaviest keys are broadcast all the same and their rows stay where
+    they are. Only the rows of the light keys are shuffled, and none of those holds over 1 in ``HOT_KEYS`` of the
+    weight. ``rows`` is then scanned twice.
+    """
+    if planned_bytes(lookup) <= BROADCAST_LIMIT_BYTES:
+        return join_lookup(rows, lookup.drop(weight), on, "left")
+    hot = F.broadcast(lookup.orderBy(F.desc(weight), *on).limit(HOT_KEYS).drop(weight))
+    light_rows = rows.join(hot, list(on), "left_anti")
+    return rows.join(hot, list(on)).unionByName(light_rows.join(lookup.drop(weight), list(on), "left"))
+
+
 def spread_small_table(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal a table too small to occupy every core out by ``keys``. Larger tables are returned as they are.
 

@@ -4,8 +4,8 @@ from collections.abc import Iterable
 
 
 def quote(text: str) -> str:
-    """A string literal that reads back as exactly ``text``."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """A string literal that reads back as exactly ``text``. Unescaped, Spark would take ``${...}`` for a variable."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
 
 
 def one_of(value: str, choices: Iterable[str]) -> str:

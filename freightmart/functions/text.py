@@ -2,15 +2,11 @@
 
 from freightmart.functions.literals import quote
 
-# The characters with the Unicode White_Space property.
-WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
-    "\u2028\u2029\u202f\u205f\u3000"
-)
 # Punctuation after which a new word starts. Apostrophes and digits are not among it: "O'vark 4x4".
 WORD_BREAKS = '[](){}/|\\<>!?@"^#$&~_,.:;*%+-'
 
 _WORD_BREAK = quote("[" + "".join("\\" + mark for mark in WORD_BREAKS) + r"\p{IsWhite_Space}]")
+_BETWEEN_BLANKS = quote(r"(?s)\P{IsWhite_Space}(?:.*\P{IsWhite_Space})?")
 _ONLY_SPACES_BREAK = quote(r"^[\p{L}0123456789 ']*+\z")
 
 
@@ -21,7 +17,7 @@ def unchanged(text: str) -> str:
 
 def trimmed(text: str) -> str:
     """The text without Unicode white space at either end. Spark's ``trim`` removes plain spaces only."""
-    return f"btrim({text}, {quote(WHITE_SPACE)})"
+    return f"regexp_extract({text}, {_BETWEEN_BLANKS}, 0)"
 
 
 def upper_code(text: str) -> str:

@@ -5,10 +5,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from freightmart.frames import aggregate, join_skewed_lookup
 from freightmart.functions.decimals import QUOTIENT, exact_difference, exact_sum, product, quotient
 from freightmart.functions.literals import quote
-from freightmart.frames import aggregate, join_lookup
 from freightmart.operators.measures import IN_SCOPE, PRICED, SKETCH_ACCURACY
+from freightmart.operators.normalise import LINEAGE
 from freightmart.operators.ranking import exact_median
 from freightmart.sources.scratch import materialise
 
@@ -98,8 +99,27 @@ def apply_rules(movements: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 def against_medians(movements: DataFrame, medians: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """``apply_rules`` with each lane's ``median_cpt`` at hand."""
-    baselines = materialise(medians.selectExpr("lane", "median_cpt"))
-    return apply_rules(join_lookup(movements, baselines, ["lane"], "left"), rules).drop("median_cpt")
+    with_baseline = join_skewed_lookup(movements, materialise(medians), ["lane"], weight="loads")
+    return apply_rules(with_baseline, rules).drop("median_cpt")
+
+
+def exposure_by(findings: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+    """Per value of ``dimensions``, the findings and what is at stake in them, counting each movement once.
+
+    ``overcharge_gbp`` is what the cost spikes cost beyond their lane's usual price for the same weight.
+    """
+    beyond_usual = exact_difference("cost_gbp", product("tonnes", "baseline", 9))
+    movements = aggregate(
+        findings,
+        list(dict.fromkeys([*dimensions, "feed", *LINEAGE])),
+        {
+            "findings": "count(1)",
+            "exposure_gbp": "max(abs(cost_gbp))",
+            "overcharge_gbp": f"sum({beyond_usual}) FILTER (WHERE rule_id = {quote(COST_SPIKE.rule_id)})",
+        },
+    )
+    sums = {name: f"coalesce(sum({name}), 0)" for name in ("findings", "exposure_gbp", "overcharge_gbp")}
+    return aggregate(movements, dimensions, {"flagged_loads": "count(1)", **sums})
 
 
 def detect(movements: DataFrame) -> DataFrame:

@@ -8,10 +8,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from freightmart.feeds import Feed
+from freightmart.frames import aggregate, join_lookup, union_all
 from freightmart.functions.decimals import product, quotient
 from freightmart.functions.literals import one_of
 from freightmart.functions.text import upper_code
-from freightmart.frames import aggregate, join_lookup, union_all
 from freightmart.operators.measures import slice_measures
 from freightmart.sources.catalogue import PERCENTAGE
 
@@ -66,12 +66,13 @@ def edited_capacities(reviewed_edits: DataFrame) -> DataFrame:
 def utilisation_change(old: DataFrame, new: DataFrame) -> DataFrame:
     """Per feed and equipment type, the utilisation of the same movements in scope under two sets of capacities."""
     keys, figures = ["feed", "equipment_type"], ["avg_utilisation_pct", "loads_over_100pct"]
+    sides = {"old": old, "new": new}
     both = union_all(
         slice_measures(movements, ["loads", *figures], keys).selectExpr("*", f"'{side}' AS side")
-        for side, movements in (("old", old), ("new", new))
+        for side, movements in sides.items()
     )
-    sides = {f"{side}_{name}": f"max({name}) FILTER (WHERE side = '{side}')" for name in figures for side in ("old", "new")}
-    return aggregate(both, keys, {"loads": "max(loads)", **sides})
+    pivoted = {f"{side}_{name}": f"max({name}) FILTER (WHERE side = '{side}')" for name in figures for side in sides}
+    return aggregate(both, keys, {"loads": "max(loads)", **pivoted})
 
 
 def assumptions(dim_feed: DataFrame, dim_capacity: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from freightmart.frames import aggregate, join_lookup
 from freightmart.functions.decimals import rounded_ratio
 from freightmart.operators.measures import IN_SCOPE, PRICED, RATIOS, totals
 from freightmart.operators.normalise import BOTH_ENDS_KNOWN
-from freightmart.sources.scratch import materialise, materialise_and_measure
+from freightmart.sources.scratch import materialise_and_measure
 
 _PRICE = "decimal(36,2)"
 
@@ -47,7 +47,8 @@ def cheapest_chains(links: DataFrame, starts: DataFrame) -> DataFrame:
         known = best.selectExpr("* EXCEPT (is_new)", "false AS is_new")
         # false sorts first, so a chain that only equals the known one is no improvement.
         least = aggregate(known.union(extended), ["start_place", "place"], {"chain": "min(struct(cost, legs, is_new))"})
-        best, improved = materialise_and_measure(least.selectExpr("start_place", "place", "chain.*"), "count_if(is_new)")
+        step = least.selectExpr("start_place", "place", "chain.*")
+        best, improved = materialise_and_measure(step, "count_if(is_new)")
     chains = best.where("legs > 0").selectExpr(
         "start_place", "place AS destination", "cost AS chain_cost_per_tonne", "legs"
     )

@@ -10,12 +10,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from freightmart.feeds import Feed, Field
+from freightmart.frames import aggregate, join_lookup, union_all
 from freightmart.functions.cells import utc_day
 from freightmart.functions.decimals import AMOUNT, quotient
 from freightmart.functions.literals import one_of, quote
 from freightmart.functions.payload import cell, parse_cells
 from freightmart.operators.capacity import with_capacity
-from freightmart.frames import aggregate, join_lookup, union_all
 from freightmart.sources.catalogue import MARTS
 
 # Together these identify a raw row within its feed, and a movement by its first raw row.
@@ -131,6 +131,9 @@ def unify(raw_tables: Mapping[Feed, DataFrame]) -> DataFrame:
 
 def with_provider(rows: DataFrame, feeds: Sequence[Feed], dim_feed: DataFrame) -> DataFrame:
     """Add the registry's mode and provider. A feed that is not in the registry keeps its rows, with nulls."""
+    if len(feeds) == 1:
+        # The optimiser would fold the one feed name into the join conditions, and turn hash joins into nested loops.
+        rows = rows.selectExpr("* EXCEPT (feed)", "explode(array(feed)) AS feed")
     joined = join_lookup(rows, dim_feed.selectExpr("feed_id AS feed", "mode", "provider"), ["feed"], "left")
     own_fleet = one_of("feed", (feed.name for feed in feeds if feed.provider_is_carrier))
     return joined.selectExpr("* EXCEPT (carrier)", f"if({own_fleet}, provider, carrier) AS carrier")

@@ -11,18 +11,28 @@ def vehicles_needed(capacity: int, weights: Sequence[int], counts: Sequence[int]
     still fit. Such a filling repeats until one of its weights runs short, so the work depends on the number of
     distinct weights and not on the number of loads.
     """
-    weights, counts = list(weights), list(counts)
+    # Position 0 stands for "no load fits". A weight that has run out points on to a lighter one.
+    weights, waiting = [0, *weights], [0, *counts]
+    onward = list(range(len(weights)))
+
+    def heaviest_waiting(room: int, below: int) -> int:
+        position = bisect_right(weights, room, hi=below) - 1
+        while onward[position] != position:
+            onward[position] = onward[onward[position]]
+            position = onward[position]
+        return position
+
     vehicles = 0
-    while weights:
-        filling, room, lighter = {}, capacity, len(weights)
-        while lighter := bisect_right(weights, room, hi=lighter):
-            lighter -= 1
-            filling[lighter] = min(counts[lighter], room // weights[lighter])
-            room -= filling[lighter] * weights[lighter]
-        repeats = min(counts[index] // taken for index, taken in filling.items())
+    while position := heaviest_waiting(capacity, len(weights)):
+        filling, room = {}, capacity
+        while position:
+            filling[position] = min(waiting[position], room // weights[position])
+            room -= filling[position] * weights[position]
+            position = heaviest_waiting(room, position)
+        repeats = min(waiting[position] // taken for position, taken in filling.items())
         vehicles += repeats
-        for index, taken in filling.items():
-            counts[index] -= repeats * taken
-            if not counts[index]:
-                del weights[index], counts[index]
+        for position, taken in filling.items():
+            waiting[position] -= repeats * taken
+            if not waiting[position]:
+                onward[position] = position - 1
     return vehicles

@@ -96,7 +96,7 @@ class LegCostModel:
         return model
 
     def predict(self, legs: DataFrame) -> DataFrame:
-        """The legs' lineage, date and cost with ``expected_cost_gbp``, to the penny and within the costs learnt from."""
+        """Each leg's bill with its ``expected_cost_gbp``, to the penny and within the costs learnt from."""
         expected = f"greatest({self.cheapest!r}D, least({self.dearest!r}D, round(exp(log_cost), 2)))"
         return self._with_log_cost(legs).selectExpr(*_BILL, f"{expected} AS expected_cost_gbp")
 

@@ -5,19 +5,20 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from freightmart.feeds import Feed
-from freightmart.frames import aggregate, union_all
+from freightmart.frames import aggregate, join_lookup, union_all
 from freightmart.functions.cells import number, utc_day
 from freightmart.functions.literals import quote
 from freightmart.functions.payload import cell, cell_map, parse_cells
 from freightmart.functions.text import clean_name
+from freightmart.sources.scratch import materialise
 
 _NAME_KINDS = {"origin": "place", "destination": "place", "carrier": "carrier"}
 
 
 def payload_cells(raw_tables: Mapping[Feed, DataFrame]) -> DataFrame:
-    """One row per key of every payload, with its feed, file and ``text``."""
+    """One row per key of every payload, with its feed and ``text``."""
     return union_all(
-        raw.selectExpr(f"{quote(feed.name)} AS feed", "source_file", f"explode({cell_map()}) AS (field_key, text)")
+        raw.selectExpr(f"{quote(feed.name)} AS feed", f"explode({cell_map()}) AS (field_key, text)")
         for feed, raw in raw_tables.items()
     )
 
@@ -47,6 +48,27 @@ def field_profile(raw_tables: Mapping[Feed, DataFrame]) -> DataFrame:
     )
 
 
+def column_drift(raw_tables: Mapping[Feed, DataFrame]) -> DataFrame:
+    """The keys that each file has ADDED to, or DROPPED from, the usual ones: those in over half of its feed's files.
+
+    A renamed column shows as one of each. Rows are first reduced, map-side, to each file's distinct lists of keys.
+    """
+    key_lists = union_all(
+        raw.selectExpr(f"{quote(feed.name)} AS feed", "source_file", f"map_keys({cell_map()}) AS field_keys")
+        for feed, raw in raw_tables.items()
+    )
+    listed = key_lists.distinct().selectExpr("feed", "source_file", "explode_outer(field_keys) AS field_key")
+    file_keys = materialise(listed.distinct())
+    files = file_keys.select("feed", "source_file").distinct()
+    present = file_keys.where("field_key IS NOT NULL")
+    spread = aggregate(present, ["feed", "field_key"], {"files_with_key": "count(1)"})
+    usual = spread.join(aggregate(files, ["feed"], {"files": "count(1)"}), "feed").where("2 * files_with_key > files")
+    expected = join_lookup(files, materialise(usual.select("feed", "field_key")), ["feed"])
+    votes = present.selectExpr("*", "1 AS vote").unionByName(expected.selectExpr("*", "-1 AS vote"))
+    balance = aggregate(votes, present.columns, {"vote": "sum(vote)"})
+    return balance.where("vote <> 0").selectExpr(*present.columns, "if(vote > 0, 'ADDED', 'DROPPED') AS change")
+
+
 def name_spellings(raw_tables: Mapping[Feed, DataFrame]) -> DataFrame:
     """Each spelling of a place or carrier, the clean name it becomes and how many spellings share that name."""
 

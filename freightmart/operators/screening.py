@@ -16,7 +16,7 @@ GAP_ALERT_PCT = 1
 
 
 def undated_rows(raw_tables: Mapping[Feed, DataFrame]) -> DataFrame:
-    """The raw rows that reach no movement for want of a date: NO_DATE if none is given, BAD_DATE if it is unreadable."""
+    """The raw rows that reach no movement for want of a date: NO_DATE if none is given, else BAD_DATE."""
     reason = "if(array_join(date_texts, '') = '', 'NO_DATE', 'BAD_DATE') AS reason"
     return union_all(
         _undated_lines(raw, feed).selectExpr("feed", *LINEAGE, reason, "cost_gbp", "payload_json")
@@ -49,7 +49,7 @@ def file_verdicts(raw_tables: Mapping[Feed, DataFrame]) -> DataFrame:
             f"if(count_if(array_contains(present, {key})) = 0, {key}, NULL)"
             for key in map(quote, sorted(feed.required_keys))
         )
-        files = aggregate(keyed, ["source_file"], {"raw_rows": "count(1)", "missing": f"concat_ws(',', array({missing}))"})
+        files = aggregate(keyed, ["source_file"], {"raw_rows": "count(1)", "missing": f"concat_ws(',', {missing})"})
         return files.selectExpr(
             f"{quote(feed.name)} AS feed",
             "source_file",

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 
 from freightmart.feeds import Feed
 from freightmart.operators import loads, sheets
-from freightmart.plans.rebuild import rebuild
+from freightmart.plans.rebuild import rebuild, require_rebuild
 from freightmart.plans.stages import StageLog, side_by_side
+from freightmart.sources.catalogue import LANDING_HISTORY
 from freightmart.sources.drop_folder import read_drop_folder
-from freightmart.sources.scratch import materialise
+from freightmart.sources.scratch import materialise, scratch_scope
 from freightmart.sources.warehouse import Warehouse
 
 
@@ -32,24 +33,28 @@ def replace_files(warehouse: Warehouse, rows: DataFrame, files: DataFrame) -> No
 def land_drops(warehouse: Warehouse, events: DataFrame, uploads: DataFrame) -> None:
     """Land the workbooks that ``events`` announce, and record in ``ingest_log`` what became of every event.
 
-    A drop lands only if neither this batch nor the log has a later one with rows for the same object. Events may
-    therefore come in any order and any number of times.
+    A drop lands only if neither this batch nor the log has a later one with rows for the same object, so events may
+    come in any order. The log is written last: an event that it shows as OK is done, and is not read again.
     """
-    drops = sheets.read_drops(events, uploads, warehouse.feeds)
-    newest = sheets.newest_with_rows(drops.outcomes, warehouse.read("ingest_log"))
-    layouts = materialise(sheets.payload_layouts(drops.readable.join(newest, "event_id", "left_semi")))
-    replace_files(warehouse, sheets.raw_rows(drops, layouts), layouts.selectExpr("feed", "object_name AS source_file"))
-    log_drops(warehouse, drops)
+    done = warehouse.read("ingest_log").where("status = 'OK'")
+    with scratch_scope(warehouse.spark):
+        drops = sheets.read_drops(events.join(done, "event_id", "left_anti"), uploads, warehouse.feeds)
+        landing = sheets.files_to_land(drops, sheets.newest_with_rows(drops.outcomes, done))
+        files, layouts = side_by_side(
+            warehouse.spark, [partial(materialise, landing), partial(materialise, sheets.payload_layouts(drops))]
+        )
+        replace_files(warehouse, sheets.raw_rows(drops, files, layouts), files)
+        log_drops(warehouse, drops)
 
 
 def log_drops(warehouse: Warehouse, drops: sheets.Drops) -> None:
     warehouse.upsert("ingest_log", drops.outcomes, drops.outcomes.select("event_id"))
 
 
-def land_folder(warehouse: Warehouse, drop_folder: str, again: bool = False) -> None:
-    """Land the files below ``drop_folder`` that are new or were overwritten; with ``again``, all of them."""
+def land_folder(warehouse: Warehouse, drop_folder: str) -> None:
+    """Land the files below ``drop_folder`` that are new, or were overwritten, since it was last landed."""
     events, uploads = read_drop_folder(warehouse.spark, drop_folder)
-    land_drops(warehouse, events if again else events.join(warehouse.read("ingest_log"), "event_id", "anti"), uploads)
+    land_drops(warehouse, events.join(warehouse.read("ingest_log"), "event_id", "left_anti"), uploads)
 
 
 def apply_loads(warehouse: Warehouse, later_loads: DataFrame) -> None:
@@ -59,7 +64,8 @@ def apply_loads(warehouse: Warehouse, later_loads: DataFrame) -> None:
         newest = materialise(loads.newest_loads(later_loads, warehouse.feeds))
         replace_files(warehouse, loads.rows_of_loads(later_loads, newest), newest)
 
-    side_by_side(warehouse.spark, [replace, partial(report_unknown_feeds, warehouse, later_loads)])
+    with scratch_scope(warehouse.spark):
+        side_by_side(warehouse.spark, [replace, partial(report_unknown_feeds, warehouse, later_loads)])
 
 
 def report_unknown_feeds(warehouse: Warehouse, later_loads: DataFrame) -> None:
@@ -69,14 +75,24 @@ def report_unknown_feeds(warehouse: Warehouse, later_loads: DataFrame) -> None:
 
 def drops_to_marts(warehouse: Warehouse, events: DataFrame, uploads: DataFrame) -> None:
     """The whole run: land the drops over the stored raw rows, then rebuild every mart."""
-    with StageLog(warehouse) as log, log.stage("ingest"):
-        land_drops(warehouse, events, uploads)
+    with StageLog(warehouse) as log:
+        log.run("ingest", partial(land_drops, warehouse, events, uploads))
     rebuild(warehouse, warehouse)
 
 
+def clear_feed(warehouse: Warehouse, feed: Feed) -> None:
+    """Empty a feed's raw table and forget what was landed in it, so that the same drops land again."""
+    require_rebuild(warehouse)
+    this_feed = warehouse.spark.sql("VALUES (:name) AS cleared (feed)", args={"name": feed.name})
+    for name in filter(warehouse.exists, LANDING_HISTORY):
+        warehouse.delete_rows(name, this_feed)
+    warehouse.clear(feed.raw_table)
+
+
 def reset_feed(warehouse: Warehouse, feed: Feed, later_loads: DataFrame) -> None:
     """Recover one feed from scratch: clear its raw rows, land its newest loads and rebuild every mart."""
-    warehouse.clear(feed.raw_table)
-    newest = materialise(loads.newest_loads(later_loads, [feed]))
-    warehouse.append(feed.raw_table, loads.rows_of_loads(later_loads, newest))
+    clear_feed(warehouse, feed)
+    with scratch_scope(warehouse.spark):
+        newest = materialise(loads.newest_loads(later_loads, [feed]))
+        warehouse.append(feed.raw_table, loads.rows_of_loads(later_loads, newest))
     rebuild(warehouse, warehouse)

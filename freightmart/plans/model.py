@@ -1,6 +1,6 @@
 """The cost model over a folder of tables, for reading."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,7 +9,7 @@ from freightmart.functions.literals import one_of
 from freightmart.operators import anomalies, capacity, normalise, quality
 from freightmart.operators.measures import IN_SCOPE
 from freightmart.operators.rollups import rollup
-from freightmart.sources.catalogue import MARTS, table
+from freightmart.sources.catalogue import MARTS
 from freightmart.sources.folder import TableFolder
 from freightmart.sources.scratch import materialise
 
@@ -23,11 +23,15 @@ class CostModel:
     def __init__(self, spark: SparkSession, data_dir: str, feeds: Sequence[Feed] = FEEDS):
         self.folder = TableFolder(spark, data_dir, feeds)
 
-    def shipments(self) -> DataFrame:
-        return self._mart("shipments", lambda: derive_shipments(self.folder))
+    def mart(self, name: str) -> DataFrame:
+        """One of the nine ``MARTS``."""
+        if self.folder.is_built(name):
+            return self.folder.read(name)
+        derived, columns = self._derive(name), MARTS[name].columns
+        return derived if derived.columns == columns else derived.selectExpr(*columns)
 
     def movements(self) -> DataFrame:
-        return self._mart("movements", lambda: normalise.with_quality_flags(self.shipments()))
+        return self.mart("movements")
 
     def in_scope(self) -> DataFrame:
         return self.movements().where(IN_SCOPE)
@@ -35,9 +39,6 @@ class CostModel:
     def road_movements(self) -> DataFrame:
         return self.movements().where(one_of("feed", (feed.name for feed in ROAD_FEEDS)))
 
-    def rollup(self, name: str) -> DataFrame:
-        return self._mart(name, lambda: rollup(self.movements(), name))
-
     def anomalies(self, *columns: str) -> DataFrame:
         """These ``columns`` of the anomalies. Naming them keeps the others out of working storage."""
         if self.folder.is_built("anomalies"):
@@ -45,27 +46,26 @@ class CostModel:
         needed = [name for name in MARTS["movements"].columns if name in (*anomalies.RULE_INPUTS, *columns)]
         return anomalies.detect(self.for_many_passes(self.in_scope().selectExpr(*needed))).selectExpr(*columns)
 
-    def reconciliation(self) -> DataFrame:
-        def derive() -> DataFrame:
-            return quality.reconciliation(quality.file_controls(self.folder.raw_tables()), self.movements())
-
-        return self._mart("reconciliation", derive)
-
-    def dq_flags(self) -> DataFrame:
-        return self._mart("dq_flags", lambda: quality.flag_movements(self.movements()))
-
-    def assumptions(self) -> DataFrame:
-        return self._mart("assumptions", lambda: derive_assumptions(self.folder))
-
     def for_many_passes(self, movement_rows: DataFrame) -> DataFrame:
         """A selection of the movements made cheap to scan again: materialised, unless they are stored already."""
         return movement_rows if self.folder.is_built("movements") else materialise(movement_rows)
 
-    def _mart(self, name: str, derive: Callable[[], DataFrame]) -> DataFrame:
-        if self.folder.is_built(name):
-            return self.folder.read(name)
-        derived, columns = derive(), table(name).columns
-        return derived if derived.columns == columns else derived.selectExpr(*columns)
+    def _derive(self, name: str) -> DataFrame:
+        match name:
+            case "shipments":
+                return derive_shipments(self.folder)
+            case "movements":
+                return normalise.with_quality_flags(self.mart("shipments"))
+            case "anomalies":
+                return self.anomalies(*MARTS[name].columns)
+            case "reconciliation":
+                return quality.reconciliation(quality.file_controls(self.folder.raw_tables()), self.movements())
+            case "dq_flags":
+                return quality.flag_movements(self.movements())
+            case "assumptions":
+                return derive_assumptions(self.folder)
+            case _:
+                return rollup(self.movements(), name)
 
 
 def derive_shipments(source: TableFolder, lookups: TableFolder | None = None) -> DataFrame:

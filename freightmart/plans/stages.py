@@ -2,9 +2,8 @@
 
 import logging
 import time
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
@@ -17,12 +16,14 @@ from freightmart.sources.warehouse import Warehouse
 logger = logging.getLogger(__name__)
 
 
-def side_by_side(spark: SparkSession, steps: Iterable[Callable[[], object]]) -> None:
-    """Submit independent steps at once, so that small ones do not leave the cluster idle; raise the first failure."""
+def side_by_side[T](spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
+    """Submit independent steps at once, so that small ones do not leave the cluster idle.
+
+    Returns their results in order. A failure is raised once all of them have ended.
+    """
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
-    for step in running:
-        step.result()
+    return [step.result() for step in running]
 
 
 class StageLog:
@@ -40,17 +41,16 @@ class StageLog:
             entries = self._warehouse.spark.sql(f"VALUES {', '.join(self._entries)}")
             self._warehouse.append("stage_log", entries.toDF(*table("stage_log").columns).coalesce(1))
 
-    @contextmanager
-    def stage(self, name: str) -> Iterator[None]:
+    def run(self, stage: str, step: Callable[[], None]) -> None:
         started, status, detail = time.time(), "FAILED", "NULL"
         try:
-            yield
+            step()
             status = "OK"
         except Exception as failure:
             detail = quote(type(failure).__name__)
             raise
         finally:
             duration_ms = round((time.time() - started) * 1000)
-            logger.info("stage %s: %s after %d ms", name, status, duration_ms)
+            logger.info("stage %s: %s after %d ms", stage, status, duration_ms)
             started_at = f"timestamp_millis({round(started * 1000)})"
-            self._entries.append(f"({started_at}, {quote(name)}, {quote(status)}, {detail}, {duration_ms})")
+            self._entries.append(f"({started_at}, {quote(stage)}, {quote(status)}, {detail}, {duration_ms})")

@@ -30,7 +30,7 @@ def reconciliation_proof(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reconciliation as presented: totals in whole pounds, and the gap in pounds and per cent."""
     whole_pounds = (f"round({name}) AS {name}" for name in ("source_cost_gbp", "computed_cost_gbp"))
     per_cent = f"100 * {rounded_ratio(quality.COST_GAP, 'source_cost_gbp', 5)} AS cost_delta_pct"
-    feeds = CostModel(spark, data_dir).reconciliation()
+    feeds = CostModel(spark, data_dir).mart("reconciliation")
     return feeds.selectExpr("feed", "raw_rows", "movements", *whole_pounds, "cost_delta", per_cent).orderBy("feed")
 
 
@@ -38,7 +38,7 @@ def reconciliation_proof(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconciled_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reconciled spend and number of movements across all feeds."""
     sums = {"total_cost_gbp": "round(sum(computed_cost_gbp))", "total_movements": "sum(movements)"}
-    return aggregate(CostModel(spark, data_dir).reconciliation(), [], sums)
+    return aggregate(CostModel(spark, data_dir).mart("reconciliation"), [], sums)
 
 
 @query
@@ -60,7 +60,7 @@ def dq_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return every suspect movement with the first reason that applies."""
     model = CostModel(spark, data_dir)
     warehouse = Warehouse.for_source(model.folder)
-    warehouse.replace("dq_flags", model.dq_flags())
+    warehouse.replace("dq_flags", model.mart("dq_flags"))
     return warehouse.read("dq_flags")
 
 
@@ -119,5 +119,5 @@ def double_counted_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _flag_counts(model: CostModel, *within: str) -> DataFrame:
-    counts = aggregate(model.dq_flags(), [*within, "flag_reason"], {"flagged_rows": "count(1)"})
+    counts = aggregate(model.mart("dq_flags"), [*within, "flag_reason"], {"flagged_rows": "count(1)"})
     return counts.orderBy(*within, F.desc("flagged_rows"), "flag_reason")

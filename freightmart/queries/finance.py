@@ -5,12 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from freightmart.feeds import ROAD_UK
 from freightmart.frames import aggregate, union_all
 from freightmart.functions.decimals import ratio
-from freightmart.operators import billing, measures, questions
+from freightmart.operators import billing, measures, questions, variance
 from freightmart.operators.measures import coarser_totals, rounded, slice_measures, totals
 from freightmart.operators.ranking import rank_by_value
-from freightmart.feeds import ROAD_UK
 from freightmart.plans.model import CostModel
 from freightmart.queries.results import query, top
 
@@ -38,7 +38,7 @@ def cost_per_load(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def cost_per_tonne_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per mode, the approximate median and 90th percentile of cost per tonne, and its exact maximum."""
-    priced = CostModel(spark, data_dir).shipments().where("cost_per_tonne IS NOT NULL")
+    priced = CostModel(spark, data_dir).mart("shipments").where("cost_per_tonne IS NOT NULL")
     sketch = f"percentile_approx(cost_per_tonne, array(0.5, 0.9), {measures.SKETCH_ACCURACY})"
     spread = aggregate(priced, ["mode"], {"quantiles": sketch, "dearest": "max(cost_per_tonne)"})
     figures = {"median": "quantiles[0]", "p90": "quantiles[1]", "max": "dearest"}
@@ -50,7 +50,7 @@ def cost_per_tonne_distribution(spark: SparkSession, data_dir: str) -> DataFrame
 def dearest_lanes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten lanes with meaningful volume that cost the most per tonne."""
     keys = ["lane", "mode"]
-    lanes = coarser_totals(CostModel(spark, data_dir).rollup("lane_monthly"), _COST_MEASURES, keys)
+    lanes = coarser_totals(CostModel(spark, data_dir).mart("lane_monthly"), _COST_MEASURES, keys)
     busy = lanes.where(f"total_tonnes > {_MEANINGFUL_TONNES}")
     figures = busy.selectExpr(*keys, "loads", rounded("total_tonnes", 0), rounded("cost_per_tonne", 2))
     return top(figures, 10, "cost_per_tonne", *keys)
@@ -60,7 +60,7 @@ def dearest_lanes(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_lane_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifteen lanes, domestic or cross-border, with the most spend."""
     keys = ["trip_type", "lane"]
-    lanes = coarser_totals(CostModel(spark, data_dir).rollup("lane_monthly"), _COST_MEASURES, keys)
+    lanes = coarser_totals(CostModel(spark, data_dir).mart("lane_monthly"), _COST_MEASURES, keys)
     return top(lanes.selectExpr(*keys, "loads", rounded("total_cost_gbp", 0, "spend_gbp")), 15, "spend_gbp", *keys)
 
 
@@ -68,7 +68,7 @@ def top_lane_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_carrier_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten carriers with the most spend under one provider, and their cost per tonne."""
     keys = ["carrier", "provider"]
-    carriers = coarser_totals(CostModel(spark, data_dir).rollup("carrier_monthly"), _COST_MEASURES, keys)
+    carriers = coarser_totals(CostModel(spark, data_dir).mart("carrier_monthly"), _COST_MEASURES, keys)
     figures = ["loads", rounded("total_cost_gbp", 0, "spend_gbp"), rounded("cost_per_tonne", 2)]
     return top(carriers.selectExpr(*keys, *figures), 10, "spend_gbp", *keys)
 
@@ -77,10 +77,16 @@ def top_carrier_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_cost_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total cost and cost per tonne, month by month for each mode."""
     keys = ["financial_period", "mode"]
-    months = coarser_totals(CostModel(spark, data_dir).rollup("kpi_monthly"), ["cost_per_tonne"], keys)
+    months = coarser_totals(CostModel(spark, data_dir).mart("kpi_monthly"), ["cost_per_tonne"], keys)
     return months.selectExpr(*keys, rounded("total_cost_gbp", 0), rounded("cost_per_tonne", 2)).orderBy(*keys)
 
 
+@query
+def monthly_cost_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each feed's cost moved from one month to the next: price, volume, or lanes started and stopped."""
+    return variance.cost_bridge(CostModel(spark, data_dir).mart("lane_monthly"))
+
+
 @query
 def measures_by_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline measures for every value of every business dimension, from one pass over the movements."""
@@ -131,8 +137,11 @@ def eu_vs_rail_cost(spark: SparkSession, data_dir: str) -> DataFrame:
         "financial_period",
         *(f"{ratio(*(f'{side}_{part}' for part in parts))} AS {side}_cost_per_tonne" for side in sides),
     )
-    multiples = (f"{ratio('eu_cost_per_tonne', f'{side}_cost_per_tonne')} AS eu_to_{side}" for side in ("rail", "rail_coil"))
-    return prices.selectExpr("*", *multiples)
+    return prices.selectExpr(
+        "*",
+        f"{ratio('eu_cost_per_tonne', 'rail_cost_per_tonne')} AS eu_to_rail",
+        f"{ratio('eu_cost_per_tonne', 'rail_coil_cost_per_tonne')} AS eu_to_rail_coil",
+    )
 
 
 @query

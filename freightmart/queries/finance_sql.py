@@ -28,6 +28,26 @@ MONTHLY_COST_TREND = f"""
     SELECT financial_period, mode, {_POUNDS} AS total_cost_gbp, {_PER_TONNE}
     FROM ({figures(IN_SCOPE, "financial_period, mode")}) ORDER BY 1, 2 NULLS FIRST"""
 
+MONTHLY_COST_BRIDGE = f"""
+    WITH lane AS (
+        SELECT feed, lane, date_trunc('month', movement_date) AS month, coalesce(sum(cost_gbp), 0) AS paid,
+            sum(tonnes) AS carried
+        {IN_SCOPE} GROUP BY ALL
+    ), earlier AS (
+        SELECT * REPLACE (month + INTERVAL 1 MONTH AS month), {divided("paid", "carried", 9)} AS price FROM lane
+    ), pair AS (
+        SELECT feed, month, earlier.paid AS was, lane.paid AS now,
+            if(earlier.carried > 0 AND lane.carried > 0, round((lane.carried - earlier.carried) * price, 2), NULL)
+                AS volume
+        FROM lane FULL JOIN earlier USING (feed, lane, month)
+    )
+    SELECT strftime(month, '%Y-%m') AS financial_period, feed, sum(was)::DOUBLE AS previous_cost_gbp,
+        coalesce(sum(now - was - volume), 0)::DOUBLE AS price_effect_gbp,
+        coalesce(sum(volume), 0)::DOUBLE AS volume_effect_gbp,
+        sum(if(volume ISNULL, coalesce(now, 0) - coalesce(was, 0), 0))::DOUBLE AS network_effect_gbp,
+        sum(now)::DOUBLE AS total_cost_gbp
+    FROM pair GROUP BY ALL HAVING count(was) > 0 AND count(now) > 0"""
+
 _BY_DIMENSION = f"FROM ({IN_SCOPE}) UNPIVOT INCLUDE NULLS (dimension_value FOR dimension IN ({_DIMENSIONS}))"
 MEASURES_BY_DIMENSION = f"""
     SELECT dimension, dimension_value, {_COSTS}, avg_utilisation_pct

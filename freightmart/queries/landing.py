@@ -28,8 +28,7 @@ def scan_workbook_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def workbook_header_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each drop's column headers, the payload keys they become, and which columns a later one hides."""
-    keys = sheets.header_keys(_drops(TableFolder(spark, data_dir)).readable)
-    return keys.selectExpr("event_id", "col_idx", "header", "field_key", "shadowed")
+    return sheets.header_keys(_drops(TableFolder(spark, data_dir)))
 
 
 @query

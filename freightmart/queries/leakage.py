@@ -9,7 +9,6 @@ from freightmart.operators.measures import PRICED
 from freightmart.operators.normalise import LINEAGE
 from freightmart.plans.model import CostModel
 from freightmart.queries.results import query, top
-from freightmart.sources.catalogue import MARTS
 from freightmart.sources.scratch import materialise
 from freightmart.sources.warehouse import Warehouse
 
@@ -19,7 +18,7 @@ def detect_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return one row per movement in scope and leakage rule that it meets, scored by the money at stake."""
     model = CostModel(spark, data_dir)
     warehouse = Warehouse.for_source(model.folder)
-    warehouse.replace("anomalies", model.anomalies(*MARTS["anomalies"].columns))
+    warehouse.replace("anomalies", model.mart("anomalies"))
     return warehouse.read("anomalies")
 
 
@@ -45,6 +44,14 @@ def anomaly_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.orderBy(F.desc("exposure_gbp"), "rule_id")
 
 
+@query
+def leakage_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whom to take the findings up with: per carrier, the loads flagged, their cost and the overcharge in spikes."""
+    keys = ["feed", "carrier"]
+    findings = CostModel(spark, data_dir).anomalies(*keys, *LINEAGE, "rule_id", "tonnes", "cost_gbp", "baseline")
+    return anomalies.exposure_by(findings, keys)
+
+
 @query
 def anomaly_source_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every finding beside the spreadsheet rows behind it, as evidence for a dispute."""

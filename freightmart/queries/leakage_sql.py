@@ -55,6 +55,12 @@ ANOMALY_EXPOSURE = f"""
     SELECT rule_id, rule_label, count(*) AS anomalies, round(sum(abs(cost_gbp)))::DOUBLE AS exposure_gbp
     FROM ({_FINDINGS}) GROUP BY ALL ORDER BY 4 DESC, 1"""
 
+LEAKAGE_BY_CARRIER = f"""
+    SELECT feed, carrier, count(*) FILTER (is_first) AS flagged_loads, count(*) AS findings,
+        coalesce(sum(abs(cost_gbp)) FILTER (is_first), 0)::DOUBLE AS exposure_gbp,
+        sum(if(rule_id LIKE 'R1%', cost_gbp - round(tonnes * baseline, 9), 0))::DOUBLE AS overcharge_gbp
+    FROM (SELECT *, row_number() OVER (PARTITION BY {ROW}) = 1 AS is_first FROM ({_FINDINGS})) GROUP BY ALL"""
+
 ANOMALY_SOURCE_ROWS = f"""
     SELECT rule_id, line.feed, line.source_file, line.ingested_at, line.row_idx, movement_id,
         finding.row_idx AS movement_row_idx, impact_score::DOUBLE AS impact_score,

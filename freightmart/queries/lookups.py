@@ -62,9 +62,10 @@ def assumption_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifteen capacity assumptions that the most loads name as their equipment."""
     model = CostModel(spark, data_dir)
     usage = totals(model.movements(), ["loads"], ["feed", "equipment_type AS equipment_key"])
-    used = model.assumptions().where("assumption_type = 'capacity'").join(usage, ["feed", "equipment_key"], "left")
-    counted = used.selectExpr("feed", "equipment_key", "capacity_tonnes", "coalesce(loads, 0) AS loads_using_assumption")
-    return top(counted, 15, "loads_using_assumption", "feed", "equipment_key")
+    keys = ["feed", "equipment_key"]
+    used = model.mart("assumptions").where("assumption_type = 'capacity'").join(usage, keys, "left")
+    counted = used.selectExpr(*keys, "capacity_tonnes", "coalesce(loads, 0) AS loads_using_assumption")
+    return top(counted, 15, "loads_using_assumption", *keys)
 
 
 @query

@@ -1,7 +1,16 @@
 """DuckDB SQL that the tests compare the queries of ``lookups`` with."""
 
 from freightmart.queries.marts_sql import headline_months
-from freightmart.queries.model_sql import BY_ROAD, IN_SCOPE, MOVEMENTS, RAW_ROWS, as_doubles, figures, movements, raw_rows
+from freightmart.queries.model_sql import (
+    BY_ROAD,
+    IN_SCOPE,
+    MOVEMENTS,
+    RAW_ROWS,
+    as_doubles,
+    figures,
+    movements,
+    raw_rows,
+)
 
 _CAPACITIES = as_doubles("FROM dim_capacity", "capacity_tonnes")
 

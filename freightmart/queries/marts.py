@@ -71,7 +71,7 @@ def kpi_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def rebuild_marts(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Rebuild all nine marts, in ``warehouse_dir`` or else in working storage, and list their rows and cost per feed."""
+    """Rebuild all nine marts, in ``warehouse_dir`` or else in working storage, and list rows and cost per feed."""
     source = TableFolder(spark, data_dir)
     warehouse = Warehouse.for_source(source, warehouse_dir)
     rebuild.rebuild(source, warehouse)
@@ -80,5 +80,5 @@ def rebuild_marts(spark: SparkSession, data_dir: str, warehouse_dir: str | None
 
 def _stored_rollup(model: CostModel, name: str) -> DataFrame:
     warehouse = Warehouse.for_source(model.folder)
-    warehouse.replace(name, model.rollup(name))
+    warehouse.replace(name, model.mart(name))
     return warehouse.read(name)

@@ -21,6 +21,12 @@ def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.field_profile(TableFolder(spark, data_dir).raw_tables())
 
 
+@query
+def column_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns that each file has added to, or dropped from, its feed's usual layout."""
+    return profiling.column_drift(TableFolder(spark, data_dir).raw_tables())
+
+
 @query
 def name_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the feeds' spellings of places and carriers collapse into clean names."""

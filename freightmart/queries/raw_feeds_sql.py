@@ -23,6 +23,18 @@ PAYLOAD_FIELD_PROFILE = f"""
         sum(number)::DOUBLE AS number_sum, count(day) AS dates, min(day) AS first_date, max(day) AS last_date
     FROM ({cells(RAW_ROWS)}) GROUP BY ALL"""
 
+COLUMN_DRIFT = f"""
+    WITH has AS (SELECT DISTINCT feed, source_file, field_key FROM ({cells(RAW_ROWS)})),
+    files AS (SELECT DISTINCT feed, source_file FROM ({RAW_ROWS})),
+    should_have AS (
+        FROM files JOIN (
+            SELECT feed, field_key FROM has GROUP BY feed, field_key
+            HAVING count(*) > (SELECT count(*) / 2 FROM files WHERE files.feed = has.feed)
+        ) USING (feed)
+    )
+    SELECT *, 'ADDED' AS change FROM (FROM has EXCEPT FROM should_have)
+    UNION ALL SELECT *, 'DROPPED' FROM (FROM should_have EXCEPT FROM has)"""
+
 NAME_SPELLINGS = f"""
     SELECT kind, text AS spelling, clean AS clean_name, count(*) AS mentions,
         count(*) OVER (PARTITION BY kind, clean) AS variants

@@ -21,18 +21,17 @@ def query(compute: Query) -> Query:
 
     @wraps(compute)
     def run(*arguments, **options) -> DataFrame:
-        result = compute(*arguments, **options)
-        return result.selectExpr(
-            *(
-                f"double({field.name}) AS {field.name}" if isinstance(field.dataType, DecimalType) else field.name
-                for field in result.schema
-            )
-        )
+        return as_doubles(compute(*arguments, **options))
 
     _by_name[compute.__name__] = run
     return run
 
 
+def as_doubles(rows: DataFrame) -> DataFrame:
+    decimals = {field.name for field in rows.schema if isinstance(field.dataType, DecimalType)}
+    return rows.selectExpr(*(f"double({name}) AS {name}" if name in decimals else name for name in rows.columns))
+
+
 def all_queries() -> dict[str, Query]:
     for module in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}."):
         importlib.import_module(module.name)

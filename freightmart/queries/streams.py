@@ -18,7 +18,7 @@ def stream_file_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land each workbook as its event arrives and refresh the marts; per landed file, what it came to."""
     source = TableFolder(spark, data_dir)
     warehouse = working_copy(source, raw_tables=False)
-    drops.watch_drops(source.stream("landing_events"), source, warehouse).awaitTermination()
+    drops.watch_drops(source, warehouse).awaitTermination()
     if not warehouse.exists("ingest_log"):
         bring_up_to_date(warehouse)
     return drops.landed_files(warehouse)
@@ -30,7 +30,7 @@ def stream_reloads_to_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
     source = TableFolder(spark, data_dir)
     warehouse = working_copy(source)
     write_movements(source, warehouse, ["kpi_monthly"])
-    reloads.watch_reloads(source.stream("raw_reloads"), warehouse).awaitTermination()
+    reloads.watch_reloads(source, warehouse).awaitTermination()
     return warehouse.read("kpi_monthly")
 
 
@@ -39,7 +39,7 @@ def stream_eu_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cross-border shipments, built as their charge lines arrive and updated when late charges come."""
     source = TableFolder(spark, data_dir)
     warehouse = Warehouse.for_source(source)
-    shipments.watch_charge_lines(source.stream(ROAD_EU.raw_table), ROAD_EU, warehouse).awaitTermination()
+    shipments.watch_charge_lines(source, warehouse).awaitTermination()
     return shipments.live_shipments(warehouse, ROAD_EU).selectExpr(*feed_columns(ROAD_EU), "charge_lines")
 
 
@@ -48,8 +48,7 @@ def stream_leakage_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leakage findings that need no lane history, raised as soon as a train or leg lands."""
     source = TableFolder(spark, data_dir)
     warehouse = Warehouse.for_source(source)
-    arriving = {feed: source.stream(feed.raw_table) for feed in source.feeds if not feed.shipment_key}
-    monitors.watch_leakage(arriving, source, warehouse).awaitTermination()
+    monitors.watch_leakage(source, warehouse).awaitTermination()
     return warehouse.read("live_alerts")
 
 
@@ -58,6 +57,5 @@ def stream_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source control totals per feed and ingest day, kept up as raw rows land."""
     source = TableFolder(spark, data_dir)
     warehouse = Warehouse.for_source(source)
-    arriving = {feed: source.stream(feed.raw_table) for feed in source.feeds}
-    monitors.watch_control_totals(arriving, warehouse).awaitTermination()
+    monitors.watch_control_totals(source, warehouse).awaitTermination()
     return warehouse.read("live_controls")

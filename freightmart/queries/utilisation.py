@@ -9,6 +9,7 @@ from freightmart.operators.measures import (
     coarser_totals,
     rounded,
     slice_measures,
+    slice_with_subtotals,
     totals,
     totals_with_overall,
 )
@@ -31,7 +32,7 @@ def emptiest_carriers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten carriers with fifty loads or more whose monthly utilisation is lowest, each month weighing the same."""
     # Passing through a decimal removes the floating-point noise that would decide an exact half.
     mean_of_months = "round(cast(avg(avg_utilisation_pct) AS decimal(14,11)), 1)"
-    months = CostModel(spark, data_dir).rollup("carrier_monthly")
+    months = CostModel(spark, data_dir).mart("carrier_monthly")
     carriers = aggregate(months, ["carrier"], {"loads": "sum(loads)", "avg_utilisation_pct": mean_of_months})
     return carriers.where(f"loads >= {_MEANINGFUL_LOADS}").orderBy("avg_utilisation_pct", "carrier").limit(10)
 
@@ -40,7 +41,7 @@ def emptiest_carriers(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_under_utilised(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many loads under 60% utilisation each feed runs each month."""
     keys = ["financial_period", "feed"]
-    months = coarser_totals(CostModel(spark, data_dir).rollup("kpi_monthly"), ["loads", "loads_under_60pct_util"], keys)
+    months = coarser_totals(CostModel(spark, data_dir).mart("kpi_monthly"), ["loads", "loads_under_60pct_util"], keys)
     return months.withColumnRenamed("loads_under_60pct_util", "loads_under_60pct").orderBy(*keys)
 
 
@@ -75,6 +76,14 @@ def under_utilisation_share(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@query
+def supply_chain_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The utilisation tiles by period, feed and equipment type, with every subtotal and the grand total."""
+    figures = ["loads", "avg_utilisation_pct", "loads_under_60pct_util", "loads_over_100pct", "empty_space_cost_gbp"]
+    movements = CostModel(spark, data_dir).movements()
+    return slice_with_subtotals(movements, figures, ["financial_period", "feed", "equipment_type"])
+
+
 @query
 def capacity_from_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each road equipment type's assumed capacity beside what it carries when nearly full: its 95th percentile."""

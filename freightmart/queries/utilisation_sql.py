@@ -34,3 +34,13 @@ UNDER_UTILISATION_SHARE = f"""
         100 * loads_under_60pct_util / nullif(loads, 0) AS pct_under_60,
         100 * loads_under_40pct / nullif(loads, 0) AS pct_under_40
     FROM ({figures(f"{IN_SCOPE} AND utilisation_in_range", "feed", "ROLLUP (feed)")})"""
+
+SUPPLY_CHAIN_DASHBOARD = f"""
+    SELECT ['financial_period,feed,equipment_type', 'financial_period,feed', 'financial_period,equipment_type',
+            'financial_period', 'feed,equipment_type', 'feed', 'equipment_type', 'total'
+        ][grouping(financial_period, feed, equipment_type) + 1] AS grain, financial_period, feed, equipment_type,
+        count(*) AS loads, mean(utilisation_pct) FILTER (utilisation_in_range) AS avg_utilisation_pct,
+        count(*) FILTER (utilisation_pct < 60) AS loads_under_60pct_util,
+        count(*) FILTER (utilisation_pct > 100) AS loads_over_100pct,
+        (sum(cost_gbp * (100 - utilisation_pct) * 0.01) FILTER (utilisation_in_range))::DOUBLE AS empty_space_cost_gbp
+    {IN_SCOPE} GROUP BY CUBE (financial_period, feed, equipment_type) HAVING loads > 0"""

@@ -165,7 +165,7 @@ _BOOKKEEPING = {
     "stale_files": Table(_FILE),
     "stale_periods": Table(_as_in_shipments("financial_period feed")),
     "streamed_loads": Table({**_FILE, "ingested_at": "timestamp"}),
-    "rejected_loads": Table({**_FILE, "ingested_at": "timestamp", "raw_rows": "bigint", "reason": "string"}),
+    "rejected_loads": Table({**_FILE, "ingested_at": "timestamp", "reason": "string"}),
     "rejected_edits": Table({**_INPUTS["fleet_spec"].types, "reason": "string"}),
     "undated_rows": Table(
         {"feed": "string", **_LINEAGE, "reason": "string", "cost_gbp": AMOUNT, "payload_json": "string"}
@@ -197,6 +197,9 @@ _LIVE = {
     "live_controls": Table({"feed": "string", "ingest_date": "date", **_CONTROLS, "last_ingested_at": "timestamp"}),
 }
 
+# The tables that say which version of each file the raw tables hold.
+LANDING_HISTORY = ("ingest_log", "streamed_loads")
+
 TABLES = {**_INPUTS, **MARTS, **_BOOKKEEPING, **_LIVE}
 
 

@@ -1,14 +1,16 @@
 """Read access to a folder of tables."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from freightmart.feeds import FEEDS, Feed
+from freightmart.frames import spread_small_table, union_all
 from freightmart.functions.literals import quote
 from freightmart.sources.catalogue import MARTS, TABLES, table
 from freightmart.sources.files import Location
-from freightmart.frames import spread_small_table, union_all
 
 
 class TableFolder:
@@ -36,6 +38,11 @@ class TableFolder:
     def read(self, name: str) -> DataFrame:
         return self._scan(name).selectExpr(*self._select_list(name))
 
+    def read_dates(self, name: str, first: date, last: date) -> DataFrame:
+        """The rows of shipments, movements or anomalies from ``first`` to ``last``, read from those months alone."""
+        months = F.col("financial_period").between(first.isoformat()[:7], last.isoformat()[:7])
+        return self.read(name).where(months & F.col("movement_date").between(first, last))
+
     def raw(self, feed: Feed) -> DataFrame:
         """A feed's raw table, laid out for parsing its payloads."""
         return spread_small_table(self.read(feed.raw_table), "source_file", "row_idx")

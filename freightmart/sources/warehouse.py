@@ -8,8 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from freightmart.feeds import FEEDS, Feed
-from freightmart.functions.literals import one_of, quote
 from freightmart.frames import join_lookup
+from freightmart.functions.literals import one_of, quote
 from freightmart.sources.catalogue import FILE_BUCKET, MARTS, Table, table
 from freightmart.sources.files import Location
 from freightmart.sources.folder import TableFolder
@@ -20,8 +20,8 @@ _BUCKET_BYTES = 256 * 1024**2
 _MOST_FILE_BUCKETS = 4096
 
 
-class UnfinishedTableError(RuntimeError):
-    """A stage was asked to read a table that the stage before it has not written to its end."""
+class UnfinishedInputError(RuntimeError):
+    """A job was asked to start on tables that the job before it has not finished."""
 
 
 class Warehouse(TableFolder):
@@ -35,11 +35,10 @@ class Warehouse(TableFolder):
         self, spark: SparkSession, root: str, feeds: Sequence[Feed] = FEEDS, file_buckets: int = DEFAULT_FILE_BUCKETS
     ):
         super().__init__(spark, root, feeds)
-        layout = Location(spark, f"{self.root}/_layout.json")
-        recorded = layout.read_text()
-        self.file_buckets = json.loads(recorded)["file_buckets"] if recorded else file_buckets
+        recorded = self.note("file_buckets").read_text()
+        self.file_buckets = int(recorded or file_buckets)
         if not recorded:
-            layout.write_text(json.dumps({"file_buckets": file_buckets}))
+            self.note("file_buckets").write_text(str(file_buckets))
 
     @classmethod
     def for_source(cls, source: TableFolder, root: str | None = None) -> "Warehouse":
@@ -49,6 +48,10 @@ class Warehouse(TableFolder):
         buckets = min(_MOST_FILE_BUCKETS, max(1, math.ceil(largest / _BUCKET_BYTES)))
         return cls(source.spark, root or scratch_folder(source.spark), source.feeds, buckets)
 
+    def note(self, name: str) -> Location:
+        """A short text kept beside the tables."""
+        return Location(self.spark, f"{self.root}/notes/{name}.txt")
+
     def read(self, name: str) -> DataFrame:
         """A mart must be finished to be read. Any other table that was never written is empty."""
         self.require_finished(name)
@@ -58,14 +61,14 @@ class Warehouse(TableFolder):
         """Complete a rewrite of the table that was stopped, and refuse a mart that is missing or half written."""
         self._finish_rewrite(name)
         if name in MARTS and not self.is_built(name):
-            raise UnfinishedTableError(f"{name} is missing or unfinished; run the stage that writes it first")
+            raise UnfinishedInputError(f"{name} is missing or unfinished; run the stage that writes it first")
 
-    def read_files(self, name: str, files: DataFrame) -> DataFrame:
-        """The table's rows that match a row of ``files`` in all its columns, from those files' buckets alone."""
+    def read_matching(self, name: str, keys: DataFrame) -> DataFrame:
+        """The rows that match a row of ``keys`` in all its columns. If it names files, only their buckets are read."""
         self.require_finished(name)
         if not self.exists(name):
             return self._no_rows(name)
-        return self._matching(name, files).selectExpr(*table(name).columns)
+        return self._matching(name, keys).selectExpr(*table(name).columns)
 
     def create(self, name: str) -> None:
         """Create the table empty, unless it exists."""
@@ -104,6 +107,9 @@ class Warehouse(TableFolder):
         if spec.partition_by:
             self.append(name, incoming.where(f"NOT {rewritten}"))
 
+    def delete_rows(self, name: str, keys: DataFrame) -> None:
+        self.upsert(name, self._no_rows(name), keys)
+
     def _scan(self, name: str) -> DataFrame:
         return self._load(table(name), self.path(name))
 
@@ -156,19 +162,16 @@ class Warehouse(TableFolder):
     # to be kept. So new contents are first written aside, and a note names their partitions until they are in place.
 
     def _staged_path(self, name: str) -> str:
-        return f"{self.root}/staging/{name}/rows"
-
-    def _staged_note(self, name: str) -> Location:
-        return Location(self.spark, f"{self.root}/staging/{name}/partitions.json")
+        return f"{self.root}/staging/{name}"
 
     def _rewrite(self, name: str, rows: DataFrame, partitions: list[str]) -> None:
         spec = table(name)
         self._writer(spec, self._laid_out(spec, rows)).parquet(self._staged_path(name), "overwrite")
-        self._staged_note(name).write_text(json.dumps(partitions))
+        self.note(f"staged_{name}").write_text(json.dumps(partitions))
         self._finish_rewrite(name)
 
     def _finish_rewrite(self, name: str) -> None:
-        note = self._staged_note(name)
+        note = self.note(f"staged_{name}")
         text = note.read_text()
         if text.endswith("]"):
             self._publish(name, json.loads(text))

@@ -1,6 +1,6 @@
 """Watching raw rows land: leakage alerts for single rows, and running control totals."""
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -14,31 +14,28 @@ from freightmart.operators.quality import CONTROL_TOTALS, source_amounts
 from freightmart.sources.catalogue import table
 from freightmart.sources.folder import TableFolder
 from freightmart.sources.warehouse import Warehouse
-from freightmart.streaming.running import start
+from freightmart.streaming.running import CATCH_UP, Pace, start
 
 # The state is one row per feed and day, and every partition of it costs a checkpoint file per batch.
 _STATE_PARTITIONS = 2
 
 
-def watch_leakage(
-    raw_streams: Mapping[Feed, DataFrame], lookups_from: TableFolder, warehouse: Warehouse, every: str | None = None
-) -> StreamingQuery:
-    """Append to ``live_alerts`` the findings that need no lane history. The file sink writes each exactly once."""
-    folded = [feed.name for feed in raw_streams if feed.shipment_key]
-    if folded:
-        raise ValueError(f"A single charge line is no movement, so {folded} cannot be judged row by row")
-    arriving = shipments(raw_streams, lookups_from.read("dim_feed"), lookups_from.read("dim_capacity"))
+def watch_leakage(source: TableFolder, warehouse: Warehouse, pace: Pace = CATCH_UP) -> StreamingQuery:
+    """Append to ``live_alerts`` the findings that need no lane history. The file sink writes each exactly once.
+
+    Feeds of charge lines are left out, because one line alone is no movement.
+    """
+    streams = _raw_streams(source, [feed for feed in source.feeds if not feed.shipment_key], pace)
+    arriving = shipments(streams, source.read("dim_feed"), source.read("dim_capacity"))
     alerts = apply_rules(arriving, ROW_RULES).selectExpr(*table("live_alerts").columns)
     writer = alerts.writeStream.format("parquet").option("path", warehouse.path("live_alerts"))
-    return start(writer, warehouse, "alerts", every)
+    return start(writer, warehouse, "alerts", pace)
 
 
-def watch_control_totals(
-    raw_streams: Mapping[Feed, DataFrame], warehouse: Warehouse, every: str | None = None
-) -> StreamingQuery:
+def watch_control_totals(source: TableFolder, warehouse: Warehouse, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep ``live_controls`` at the control totals of each feed and UTC ingest day."""
     running = aggregate(
-        source_amounts(raw_streams),
+        source_amounts(_raw_streams(source, source.feeds, pace)),
         ["feed", f"{day_of('ingested_at')} AS ingest_date"],
         {**CONTROL_TOTALS, "last_ingested_at": "max(ingested_at)"},
     )
@@ -49,6 +46,10 @@ def watch_control_totals(
     shuffle_partitions = settings.get("spark.sql.shuffle.partitions")
     settings.set("spark.sql.shuffle.partitions", _STATE_PARTITIONS)
     try:
-        return start(writer, warehouse, "controls", every)
+        return start(writer, warehouse, "controls", pace)
     finally:
         settings.set("spark.sql.shuffle.partitions", shuffle_partitions)
+
+
+def _raw_streams(source: TableFolder, feeds: Sequence[Feed], pace: Pace) -> dict[Feed, DataFrame]:
+    return {feed: source.stream(feed.raw_table, pace.files_per_batch) for feed in feeds}

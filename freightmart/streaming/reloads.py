@@ -10,20 +10,22 @@ from freightmart.operators.loads import FILE, by_feed, newest_loads, rows_of_loa
 from freightmart.plans.landing import replace_files, report_unknown_feeds
 from freightmart.plans.refresh import refresh
 from freightmart.plans.stages import side_by_side
+from freightmart.sources.folder import TableFolder
 from freightmart.sources.scratch import materialise, materialise_and_measure
 from freightmart.sources.warehouse import Warehouse
-from freightmart.streaming.running import for_each_batch, start
+from freightmart.streaming.running import CATCH_UP, Pace, for_each_batch, start
 
 
-def watch_reloads(loads: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Apply the stream of ``loads`` and, after each batch, refresh the marts that the warehouse holds."""
+def watch_reloads(source: TableFolder, warehouse: Warehouse, pace: Pace = CATCH_UP) -> StreamingQuery:
+    """Apply the stream of ``raw_reloads`` and, after each batch, refresh the marts that the warehouse holds."""
 
     def apply(batch: DataFrame, _: int) -> None:
         steps = (merge_load_rows, report_unknown_feeds)
         side_by_side(warehouse.spark, (partial(step, warehouse, batch) for step in steps))
         refresh(warehouse)
 
-    return start(for_each_batch(loads, apply), warehouse, "reloads", every)
+    loads = source.stream("raw_reloads", pace.files_per_batch)
+    return start(for_each_batch(loads, apply), warehouse, "reloads", pace)
 
 
 def merge_load_rows(warehouse: Warehouse, batch: DataFrame) -> None:
@@ -41,7 +43,7 @@ def merge_load_rows(warehouse: Warehouse, batch: DataFrame) -> None:
     if continuing:
         continued = by_feed(current.where("stored_at = ingested_at"), warehouse.feeds)
         earlier_rows = (
-            warehouse.read_files(feed.raw_table, files.select("source_file", "ingested_at"))
+            warehouse.read_matching(feed.raw_table, files.select("source_file", "ingested_at"))
             for feed, files in continued.items()
         )
         rows = materialise(union_all([rows, *earlier_rows]).distinct())

@@ -7,21 +7,24 @@ state instead: a folded shipment has the shape of a line, and is folded again wi
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from freightmart.feeds import Feed
+from freightmart.feeds import ROAD_EU, Feed
 from freightmart.functions.literals import quote
 from freightmart.operators.normalise import fold_lines, in_shared_columns, typed_lines
+from freightmart.sources.folder import TableFolder
 from freightmart.sources.scratch import materialise
 from freightmart.sources.warehouse import Warehouse
-from freightmart.streaming.running import for_each_batch, start
+from freightmart.streaming.running import CATCH_UP, Pace, for_each_batch, start
 
 _SHIPMENT = ["source_file", "movement_id"]
 
 
-def watch_charge_lines(raw: DataFrame, feed: Feed, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Upsert into ``live_shipments`` each shipment that the stream of ``raw`` charge lines adds to."""
-    lines = typed_lines(raw, feed).drop("payload_json")
+def watch_charge_lines(
+    source: TableFolder, warehouse: Warehouse, pace: Pace = CATCH_UP, feed: Feed = ROAD_EU
+) -> StreamingQuery:
+    """Upsert into ``live_shipments`` each shipment that the stream of the feed's charge lines adds to."""
+    lines = typed_lines(source.stream(feed.raw_table, pace.files_per_batch), feed).drop("payload_json")
     writer = for_each_batch(lines, lambda batch, batch_id: merge_lines(warehouse, feed, batch, batch_id))
-    return start(writer, warehouse, f"shipments_{feed.name}", every)
+    return start(writer, warehouse, f"shipments_{feed.name}", pace)
 
 
 def merge_lines(warehouse: Warehouse, feed: Feed, lines: DataFrame, batch_id: int) -> None:
@@ -32,7 +35,7 @@ def merge_lines(warehouse: Warehouse, feed: Feed, lines: DataFrame, batch_id: in
     changed = fold_lines(lines, feed)
     if warehouse.exists("live_shipments"):
         arriving = materialise(changed)
-        stored = warehouse.read_files("live_shipments", arriving.select(*_SHIPMENT))
+        stored = warehouse.read_matching("live_shipments", arriving.select(*_SHIPMENT))
         unseen = arriving.join(stored.where(f"batch_id >= {batch_id}"), _SHIPMENT, "left_anti")
         changed = fold_lines(stored.select(*unseen.columns).union(unseen), feed)
     shipments = materialise(in_shared_columns(changed, feed).selectExpr("*", f"{batch_id}L AS batch_id"))

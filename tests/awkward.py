@@ -73,9 +73,12 @@ _NO_OBJECTS = ["", "null", "[]", '[{"origin": "Works"}]', '{"date_delivered": "2
 def write_awkward_folder(folder: Path, seed: int = 7) -> str:
     chance = random.Random(seed)
 
-    def payloads(feed: str, count: int) -> list:
+    def payload(feed: str) -> dict:
         keys = [(key, kind) for kind, names in _LAYOUTS[feed].items() for key in names.split()]
-        return [{key: chance.choice(_CHOICES[kind]) for key, kind in keys if chance.random() < 0.97} for _ in range(count)]
+        return {key: chance.choice(_CHOICES[kind]) for key, kind in keys if chance.random() < 0.97}
+
+    def payloads(feed: str, count: int) -> list:
+        return [payload(feed) for _ in range(count)]
 
     def stored(feed: str) -> list[tuple]:
         twice = payloads(feed, 25)
@@ -96,8 +99,8 @@ def write_awkward_folder(folder: Path, seed: int = 7) -> str:
         for row in load(feed, name, payloads(feed, count), hours)
     ] + load("RAIL", "shouted", payloads("rail", 3))
     chance.shuffle(reloads)
-    paths = ["landing/rail/a.xlsx", "landing/rail/.xlsx", "landing//a.xlsx", "landing/rail/a.xlsx\n", "/landing/rail/a.xlsx"]
-    paths += ["landing/rail/x/a.xlsx", "landing/rail/a.XLSX", "landing/Rail/a.xlsx", "landing/rail/axlsx", "", "landing/"]
+    paths = [f"landing/rail/{name}" for name in ("a.xlsx", ".xlsx", "a.xlsx\n", "x/a.xlsx", "a.XLSX", "axlsx")]
+    paths += ["landing//a.xlsx", "/landing/rail/a.xlsx", "landing/Rail/a.xlsx", "landing/", ""]
     return write_folder(
         folder,
         **{f"raw_{feed}": stored(feed) for feed in _LAYOUTS},

@@ -1,6 +1,7 @@
 """Comparing the rows of DataFrames and of DuckDB results."""
 
 import math
+import re
 from datetime import datetime
 from pathlib import Path
 
@@ -45,7 +46,8 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, or
 
 
 def _kind(kind: pa.DataType) -> str:
-    return "timestamp" if pa.types.is_timestamp(kind) else str(kind)
+    """The type without a decimal's width or a timestamp's zone."""
+    return re.match(r"\w+", str(kind))[0]
 
 
 def _equal(left, right) -> bool:

@@ -4,6 +4,8 @@ from pathlib import Path
 import pytest
 
 from freightmart.session import build_session
+from freightmart.sources.warehouse import Warehouse
+from tests.builders import write_folder
 
 
 @pytest.fixture(scope="session")
@@ -25,3 +27,28 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture
+def settings(spark):
+    """A function that changes a session setting until the test ends."""
+    before = {}
+
+    def change(name: str, value) -> None:
+        before.setdefault(name, spark.conf.get(name))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in reversed(before.items()):
+        spark.conf.set(name, value)
+
+
+@pytest.fixture
+def tables(tmp_path_factory):
+    """A function that writes the given input tables to a new folder and returns its path."""
+    return lambda **rows: write_folder(tmp_path_factory.mktemp("input"), **rows)
+
+
+@pytest.fixture
+def warehouse(spark, tmp_path) -> Warehouse:
+    return Warehouse(spark, str(tmp_path / "warehouse"), file_buckets=4)

@@ -1,0 +1,74 @@
+"""The shape of the physical plans, which decides whether the jobs hold up on a cluster."""
+
+import re
+from datetime import date
+from pathlib import Path
+
+import pytest
+
+from freightmart import frames
+from freightmart.plans.rebuild import normalise_stage
+from freightmart.queries.results import all_queries
+from freightmart.sources.folder import TableFolder
+
+QUERIES = all_queries()
+
+
+@pytest.fixture(scope="module")
+def folder(data_root) -> str:
+    return str(data_root / "sf0.001")
+
+
+@pytest.fixture
+def plan_of(capsys):
+    def explain(rows) -> str:
+        rows.explain()
+        return capsys.readouterr().out
+
+    return explain
+
+
+@pytest.mark.parametrize(
+    ("name", "parses", "shuffles"),
+    [
+        ("rail_movements", 1, 0),
+        ("uk_leg_movements", 1, 0),
+        ("rail_component_check", 1, 0),
+        ("eu_shipments", 1, 1),
+        ("uk_top_carriers", 1, 1),
+        ("carrier_rate_cards", 2, 2),
+        ("utilisation_by_equipment", 3, 2),
+        ("measures_by_dimension", 3, 2),
+        ("file_gap_alerts", 3, 2),
+        ("finance_dashboard", 3, 3),
+    ],
+)
+def test_each_feed_needed_is_parsed_once_with_no_extra_shuffle(spark, folder, plan_of, name, parses, shuffles):
+    plan = plan_of(QUERIES[name](spark, folder))
+    assert (plan.count("from_json("), plan.count("Exchange hashpartitioning")) == (parses, shuffles)
+    assert not re.search("Cartesian|NestedLoop|Python|SinglePartition", plan)
+
+
+@pytest.mark.parametrize("name", ["anomaly_digest", "dearest_lanes", "eu_trade_lanes", "emptiest_carriers"])
+def test_top_lists_need_no_full_sort(spark, folder, plan_of, name):
+    plan = plan_of(QUERIES[name](spark, folder))
+    assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
+
+
+def test_a_lookup_is_broadcast_only_if_it_is_known_to_be_small(spark, folder, plan_of, settings, monkeypatch):
+    settings("spark.sql.autoBroadcastJoinThreshold", -1)
+    assert "BroadcastHashJoin" in plan_of(QUERIES["cost_per_load"](spark, folder))
+    of_unknown_size = spark.sparkContext.parallelize([(1,)]).toDF("id bigint")
+    assert "Broadcast" not in plan_of(frames.join_lookup(spark.range(9), of_unknown_size, ["id"]))
+    monkeypatch.setattr(frames, "BROADCAST_LIMIT_BYTES", 10)
+    assert "Broadcast" not in plan_of(QUERIES["cost_per_load"](spark, folder))
+
+
+def test_a_date_range_is_read_from_its_months_alone(spark, folder, warehouse):
+    normalise_stage(TableFolder(spark, folder), warehouse)
+    expected = warehouse.read("shipments").where("movement_date BETWEEN '2025-06-20' AND '2025-08-05'").count()
+    # The other months' files are made unreadable, so touching one would fail the query.
+    for path in Path(warehouse.path("shipments")).rglob("part-*.parquet"):
+        if not re.search("financial_period=2025-0[678]", str(path)):
+            path.write_bytes(b"made-up damage")
+    assert warehouse.read_dates("shipments", date(2025, 6, 20), date(2025, 8, 5)).count() == expected > 0

@@ -55,5 +55,11 @@ def test_stamped_table_equals_its_sql_and_has_one_instant(spark, folder, query,
     assert result["computed_at"].null_count == 0
 
 
-def test_every_ordered_query_is_compared():
+def test_only_queries_with_tests_of_their_own_have_no_sql():
+    workbooks = {"scan_workbook_cells", "workbook_header_keys", "ingest_workbooks", "ingest_run_report"}
+    whole_runs = {"file_drop_to_marts", "stream_file_drops"}
+    stamped = {"detect_anomalies", "reconcile_to_source"}
+    approximate = {"lane_median_approx", "cost_spikes_approx", "cost_per_tonne_distribution", "capacity_from_loads"}
+    procedural = {"load_consolidation", "cheapest_lane_chains", "expected_leg_cost", "answer_english_question"}
+    assert set(QUERIES) - set(SQL) == workbooks | whole_runs | stamped | approximate | procedural
     assert ORDERED <= set(SQL)
