@@ -58,6 +58,11 @@ def text_or_empty(text: str) -> str:
     return f"coalesce({text}, '')"
 
 
+def number_or_zero(text: str) -> str:
+    """A key part for a number however it is written, in whole billionths: those print alike under any settings."""
+    return f"string(cast(coalesce({number(text)}, 0) * 1000000000 AS decimal(28,0)))"
+
+
 def _charges_like(pattern: str) -> Field:
     return Field(
         lambda charge_type, amount: f"if({charge_type} LIKE {quote(pattern)}, {number(amount)}, 0)",
@@ -116,7 +121,7 @@ ROAD_EU = Feed(
         Field(text_or_empty, "actual_col_date_time"),
         Field(text_or_empty, "actual_del_date_time"),
         Field(lambda town: text_or_empty(clean_name(town)), "delivery_town"),
-        Field(lambda weight: f"string(coalesce({number(weight)}, 0))", "gross_weight"),
+        Field(number_or_zero, "gross_weight"),
     ),
     columns={
         "origin": Field(clean_name, "collection_town"),

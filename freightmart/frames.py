@@ -41,6 +41,16 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     return rows.join(lookup, list(on), how)
 
 
+def join_dimension(rows: DataFrame, dimension: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Left-join a hand-kept table of a few rows, such as the feed registry.
+
+    It is first reduced to one row per key. A key typed in twice can then never double a movement, and the optimiser
+    drops the join from queries that use none of its columns.
+    """
+    values = {name: f"max({name})" for name in dimension.columns if name not in on}
+    return join_lookup(rows, aggregate(dimension.coalesce(1), on, values), on, "left")
+
+
 def join_skewed_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], weight: str) -> DataFrame:
     """Left-join a stored ``lookup`` with one row per key, whose ``weight`` tells how many rows each key has.
 

@@ -4,6 +4,8 @@ from collections.abc import Iterable
 
 from freightmart.functions.literals import quote
 
+# from_json stops at the first value's end, so it would overlook anything written behind the object.
+_DOCUMENT = r"CASE WHEN endswith(payload_json, '}') OR payload_json RLIKE '[}]\\s*\\z' THEN payload_json END"
 _STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 
@@ -14,7 +16,7 @@ def parse_cells(keys: Iterable[str]) -> str:
     every filter on a derived column would parse the JSON once more.
     """
     schema = ", ".join(f"`{key}` string" for key in dict.fromkeys(keys))
-    return f"explode(array(from_json(payload_json, {quote(schema)}, {_STRICT_JSON}))) AS cells"
+    return f"explode(array(from_json({_DOCUMENT}, {quote(schema)}, {_STRICT_JSON}))) AS cells"
 
 
 def cell(key: str) -> str:
@@ -24,7 +26,7 @@ def cell(key: str) -> str:
 
 def cell_map() -> str:
     """Every key and text of the payload as a map; null if it is not a JSON object."""
-    return f"from_json(payload_json, 'map<string, string>', {_STRICT_JSON})"
+    return f"from_json({_DOCUMENT}, 'map<string, string>', {_STRICT_JSON})"
 
 
 def json_value(text: str) -> str:

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from freightmart.feeds import Feed
-from freightmart.frames import aggregate, join_lookup, union_all
+from freightmart.frames import aggregate, join_dimension, union_all
 from freightmart.functions.decimals import product, quotient
 from freightmart.functions.literals import one_of
 from freightmart.functions.text import upper_code
@@ -22,7 +22,7 @@ def with_listed_capacities(rows: DataFrame, dim_capacity: DataFrame) -> DataFram
     """Add ``own_capacity``, that of the row's equipment type, and ``default_capacity``, its feed's fallback."""
     own = dim_capacity.selectExpr("feed", "equipment_key AS equipment_type", "capacity_tonnes AS own_capacity")
     default = dim_capacity.where(IS_FALLBACK).selectExpr("feed", "capacity_tonnes AS default_capacity")
-    return join_lookup(join_lookup(rows, own, ["feed", "equipment_type"], "left"), default, ["feed"], "left")
+    return join_dimension(join_dimension(rows, own, ["feed", "equipment_type"]), default, ["feed"])
 
 
 def with_capacity(rows: DataFrame, feeds: Sequence[Feed], dim_capacity: DataFrame) -> DataFrame:
@@ -31,19 +31,18 @@ def with_capacity(rows: DataFrame, feeds: Sequence[Feed], dim_capacity: DataFram
     Where a feed counts its vehicles, as rail does wagons, capacity is that count times the capacity of one. Any other
     movement is one vehicle, which falls back on the feed's default.
     """
-    counts_vehicles = one_of("feed", (feed.name for feed in feeds if "vehicles" in feed.columns))
-    all_vehicles = product("vehicles", "own_capacity", 9)
-    sized = with_listed_capacities(rows, dim_capacity).selectExpr(
-        "* EXCEPT (own_capacity, default_capacity)",
-        f"if({counts_vehicles}, {all_vehicles}, coalesce(own_capacity, default_capacity)) AS capacity_tonnes",
-    )
+    capacity = "coalesce(own_capacity, default_capacity)"
+    if counting := [feed.name for feed in feeds if "vehicles" in feed.columns]:
+        capacity = f"if({one_of('feed', counting)}, {product('vehicles', 'own_capacity', 9)}, {capacity})"
+    listed = with_listed_capacities(rows, dim_capacity)
+    sized = listed.selectExpr("* EXCEPT (own_capacity, default_capacity)", f"{capacity} AS capacity_tonnes")
     share = quotient("tonnes", "capacity_tonnes")
     return sized.selectExpr("*", f"cast(round({share}, 3) * 100 AS {PERCENTAGE}) AS utilisation_pct")
 
 
 def review_edits(fleet_spec: DataFrame, dim_feed: DataFrame) -> DataFrame:
     """Each hand-typed edit with its ``equipment_key`` and the ``reason`` to reject it, null if it is valid."""
-    known = join_lookup(fleet_spec, dim_feed.selectExpr("feed_id AS feed", "true AS registered"), ["feed"], "left")
+    known = join_dimension(fleet_spec, dim_feed.selectExpr("feed_id AS feed", "true AS registered"), ["feed"])
     keyed = known.selectExpr("*", f"{upper_code('equipment_type')} AS equipment_key")
     return keyed.selectExpr(
         "* EXCEPT (registered)",

@@ -7,7 +7,7 @@ from freightmart.frames import aggregate, join_lookup
 from freightmart.functions.decimals import rounded_ratio
 from freightmart.operators.measures import IN_SCOPE, PRICED, RATIOS, totals
 from freightmart.operators.normalise import BOTH_ENDS_KNOWN
-from freightmart.sources.scratch import materialise_and_measure
+from freightmart.sources.scratch import materialise
 
 _PRICE = "decimal(36,2)"
 
@@ -33,22 +33,17 @@ def cheapest_chains(links: DataFrame, starts: DataFrame) -> DataFrame:
     written to shared storage, which keeps the plan short and makes a lost executor cost one step at most. Prices are
     not negative, so it ends by itself.
     """
-    best, improved = materialise_and_measure(
-        starts.selectExpr(
-            "start_place", "start_place AS place", f"cast(0 AS {_PRICE}) AS cost", "0L AS legs", "true AS is_new"
-        ),
-        "count(1)",
-    )
+    at_start = ["start_place AS place", f"cast(0 AS {_PRICE}) AS cost", "0L AS legs", "true AS is_new"]
+    best = materialise(starts.selectExpr("start_place", *at_start))
     onward = links.selectExpr("origin AS place", "destination", "price")
-    while improved:
-        extended = join_lookup(onward, best.where("is_new"), ["place"]).selectExpr(
+    while not (improved := best.where("is_new")).isEmpty():
+        extended = join_lookup(onward, improved, ["place"]).selectExpr(
             "start_place", "destination", f"cast(cost + price AS {_PRICE})", "legs + 1", "true"
         )
         known = best.selectExpr("* EXCEPT (is_new)", "false AS is_new")
         # false sorts first, so a chain that only equals the known one is no improvement.
         least = aggregate(known.union(extended), ["start_place", "place"], {"chain": "min(struct(cost, legs, is_new))"})
-        step = least.selectExpr("start_place", "place", "chain.*")
-        best, improved = materialise_and_measure(step, "count_if(is_new)")
+        best = materialise(least.selectExpr("start_place", "place", "chain.*"))
     chains = best.where("legs > 0").selectExpr(
         "start_place", "place AS destination", "cost AS chain_cost_per_tonne", "legs"
     )

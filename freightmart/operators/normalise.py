@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from freightmart.feeds import Feed, Field
-from freightmart.frames import aggregate, join_lookup, union_all
+from freightmart.frames import aggregate, join_dimension, union_all
 from freightmart.functions.cells import utc_day
 from freightmart.functions.decimals import AMOUNT, quotient
 from freightmart.functions.literals import one_of, quote
@@ -53,6 +53,14 @@ FEED_COLUMNS = {
     "include_flag": FeedColumn("boolean", "max", "true"),
 }
 
+# An unknown weight or capacity leaves its flag null, which no rule treats as false. An unknown cost is no cost.
+QUALITY_FLAGS = {
+    "has_tonnes": "tonnes > 0",
+    "has_cost": "(cost_gbp > 0) IS TRUE",
+    "has_capacity": "capacity_tonnes > 0",
+    "utilisation_in_range": "(utilisation_pct BETWEEN 0 AND 100) IS TRUE",
+}
+
 
 def feed_columns(feed: Feed) -> list[str]:
     """The columns of ``feed_movements`` that this feed has something to say about."""
@@ -134,7 +142,7 @@ def with_provider(rows: DataFrame, feeds: Sequence[Feed], dim_feed: DataFrame) -
     if len(feeds) == 1:
         # The optimiser would fold the one feed name into the join conditions, and turn hash joins into nested loops.
         rows = rows.selectExpr("* EXCEPT (feed)", "explode(array(feed)) AS feed")
-    joined = join_lookup(rows, dim_feed.selectExpr("feed_id AS feed", "mode", "provider"), ["feed"], "left")
+    joined = join_dimension(rows, dim_feed.selectExpr("feed_id AS feed", "mode", "provider"), ["feed"])
     own_fleet = one_of("feed", (feed.name for feed in feeds if feed.provider_is_carrier))
     return joined.selectExpr("* EXCEPT (carrier)", f"if({own_fleet}, provider, carrier) AS carrier")
 
@@ -155,14 +163,5 @@ def shipments(raw_tables: Mapping[Feed, DataFrame], dim_feed: DataFrame, dim_cap
 
 
 def with_quality_flags(shipment_rows: DataFrame) -> DataFrame:
-    """Shipments as movements of the fact table.
-
-    An unknown weight or capacity leaves its flag null, which no rule treats as false. An unknown cost is no cost.
-    """
-    return shipment_rows.selectExpr(
-        "*",
-        "tonnes > 0 AS has_tonnes",
-        "(cost_gbp > 0) IS TRUE AS has_cost",
-        "capacity_tonnes > 0 AS has_capacity",
-        "(utilisation_pct BETWEEN 0 AND 100) IS TRUE AS utilisation_in_range",
-    )
+    """Shipments as movements of the fact table."""
+    return shipment_rows.selectExpr("*", *(f"{test} AS {flag}" for flag, test in QUALITY_FLAGS.items()))

@@ -63,7 +63,7 @@ def reconciliation(controls: DataFrame, movements: DataFrame) -> DataFrame:
             "computed_tonnes": TOTALS["total_tonnes"],
         },
     )
-    return source.join(computed, "feed").selectExpr(
+    return computed.join(source, "feed", "left").selectExpr(
         "*",
         f"round({COST_GAP}, 2) AS cost_delta",
         f"{ratio(COST_GAP, 'source_cost_gbp')} AS cost_delta_pct",

@@ -19,13 +19,14 @@ QUESTION_COLUMNS = (
     *("financial_period", "include_flag", "tonnes", "cost_gbp", "utilisation_pct", "utilisation_in_range"),
 )
 DEFAULT_TOP = 10
+UNDER_UTILISED_PCT = 60
 
 # The vocabulary. Within each table, longer phrases come before the phrases that they contain.
 _MEASURES = {
-    r"costs? per tonne": "cost_per_tonne",
-    r"(?:average|mean) costs? per load": "avg_cost_per_load",
+    r"(?:average |mean )?costs? per tonne": "cost_per_tonne",
+    r"(?:average|mean) costs?(?: per load)?": "avg_cost_per_load",
     r"costs? per load": "cost_per_load",
-    r"utili[sz]ation(?: per load)?": "avg_utilisation_pct",
+    r"(?:average |mean )?utili[sz]ation(?: per load)?": "avg_utilisation_pct",
     r"costs?|spend|spent|pay|paying|paid": "total_cost_gbp",
     r"tonnes|tonnage|weight": "total_tonnes",
     r"loads|movements|trips": "loads",
@@ -55,10 +56,11 @@ _VALUES = {
     r"slabs?": ("commodity", "Slab"),
     r"ore": ("commodity", "Ore"),
 }
+_MONTHS = "january february march april may june july august september october november december".split()
 _DESCENDING = {r"highest|most|biggest|largest|top": True, r"lowest|least|fewest|smallest|bottom": False}
 _FILLER = frozenset(
-    "a against all and are average by compare compared did do does each for give had has have how in is logistics "
-    "many me mean much of on our overall per s show split the to total versus vs was we were what which with".split()
+    "a against all and are by compare compared did do does each for give had has have how in is logistics "
+    "many me much of on our overall per s show split the to total versus vs was we were what which with".split()
 )
 
 
@@ -94,9 +96,12 @@ def interpret(text: str) -> Question:
     """Map a question to measures, dimensions and filters, or raise ``ValueError`` naming what was not understood."""
     words = _Words(text)
     limits = words.take(r"(?:under|below) (\d+(?:\.\d+)?) (?:percent )?(?:utili[sz]ed|utili[sz]ation|full)")
+    limits += [UNDER_UTILISED_PCT for _ in words.take(r"under-?utili[sz]ed")]
     conditions = [f"utilisation_in_range AND utilisation_pct < {limit}" for limit in limits]
     latest_month = bool(words.take(r"(?:last|latest) month"))
-    named = {"financial_period": words.take(r"\d{4}-\d\d")}
+    spelt_out = words.take(rf"({'|'.join(_MONTHS)}) (\d{{4}})")
+    periods = [f"{year}-{_MONTHS.index(month) + 1:02}" for month, year in spelt_out]
+    named = {"financial_period": periods + words.take(r"\d{4}-\d\d")}
     for column, *values in words.take_meanings(_VALUES):
         named.setdefault(column, []).extend(values)
     for column, values in named.items():

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from freightmart.frames import aggregate, join_lookup
 from freightmart.functions.decimals import exact_sum, magnitude_band
-from freightmart.sources.scratch import materialise, materialise_and_measure
+from freightmart.sources.scratch import materialise
 
 # Powers of two, so each band lies within one band of the resolution before it, which holds at most 1,024 of them.
 _RESOLUTIONS = (2**8, 2**18, 2**28, 2**38)
@@ -31,7 +31,8 @@ def exact_median(rows: DataFrame, group: str, value: str, sortable_rows: int = S
         if largest <= sortable_rows:
             break
         banded = candidates.selectExpr(group, "value", f"{magnitude_band('value', resolution)} AS band")
-        chosen, largest = materialise_and_measure(_middle_band(banded, group, chosen), "max(band_rows)")
+        chosen = materialise(_middle_band(banded, group, chosen))
+        (largest,) = chosen.selectExpr("max(band_rows)").first()
         candidates = join_lookup(banded, chosen.select(group, "band"), [group, "band"], "left_semi")
     middle = _middle_band(candidates.selectExpr(group, "value AS band"), group, chosen)
     return middle.selectExpr(group, "row_count", "band AS median")

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from freightmart.feeds import FEEDS, ROAD_FEEDS, Feed
+from freightmart.feeds import FEEDS, Feed
 from freightmart.functions.literals import one_of
 from freightmart.operators import anomalies, capacity, normalise, quality
 from freightmart.operators.measures import IN_SCOPE
@@ -36,8 +36,10 @@ class CostModel:
     def in_scope(self) -> DataFrame:
         return self.movements().where(IN_SCOPE)
 
-    def road_movements(self) -> DataFrame:
-        return self.movements().where(one_of("feed", (feed.name for feed in ROAD_FEEDS)))
+    def movements_of(self, feeds: Sequence[Feed]) -> DataFrame:
+        """The movements of some feeds. The raw tables of the others are not even listed."""
+        narrowed = CostModel(self.folder.spark, self.folder.root, feeds)
+        return narrowed.movements().where(one_of("feed", (feed.name for feed in feeds)))
 
     def anomalies(self, *columns: str) -> DataFrame:
         """These ``columns`` of the anomalies. Naming them keeps the others out of working storage."""

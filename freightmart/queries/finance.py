@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightmart.feeds import ROAD_UK
+from freightmart.feeds import RAIL, ROAD_EU, ROAD_UK
 from freightmart.frames import aggregate, union_all
 from freightmart.functions.decimals import ratio
 from freightmart.operators import billing, measures, questions, variance
-from freightmart.operators.measures import coarser_totals, rounded, slice_measures, totals
+from freightmart.operators.measures import coarser_totals, rounded, totals
 from freightmart.operators.ranking import rank_by_value
 from freightmart.plans.model import CostModel
 from freightmart.queries.results import query, top
@@ -115,8 +115,8 @@ def feed_headline_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def last_month_cost_by_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feed's cost in the latest month that has any movement in scope."""
-    movements = CostModel(spark, data_dir).movements()
-    months = slice_measures(movements, ["loads", "total_cost_gbp"], ["financial_period", "feed"])
+    headlines = CostModel(spark, data_dir).mart("kpi_monthly")
+    months = coarser_totals(headlines, ["loads", "total_cost_gbp"], ["financial_period", "feed"])
     # A month has one row per feed, so carrying them in a list saves a second pass to find the latest month.
     listed = aggregate(months, ["financial_period"], {"feeds": "collect_list(struct(feed, loads, total_cost_gbp))"})
     return top(listed, 1, "financial_period").selectExpr("financial_period", "inline(feeds)")
@@ -132,7 +132,7 @@ def eu_vs_rail_cost(spark: SparkSession, data_dir: str) -> DataFrame:
         for side, rows in sides.items()
         for part in parts
     }
-    compared = CostModel(spark, data_dir).movements().where("feed IN ('rail', 'road_eu')")
+    compared = CostModel(spark, data_dir).movements_of([RAIL, ROAD_EU])
     prices = measures.with_overall_row(compared, "financial_period", sums).selectExpr(
         "financial_period",
         *(f"{ratio(*(f'{side}_{part}' for part in parts))} AS {side}_cost_per_tonne" for side in sides),

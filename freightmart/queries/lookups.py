@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightmart.feeds import FEEDS, SEA
+from freightmart.feeds import FEEDS, RAIL, ROAD_FEEDS, SEA
 from freightmart.frames import aggregate
-from freightmart.operators.capacity import IS_FALLBACK, utilisation_change, with_listed_capacities
+from freightmart.operators.capacity import IS_FALLBACK, utilisation_change, with_capacity, with_listed_capacities
 from freightmart.operators.measures import totals
+from freightmart.operators.normalise import QUALITY_FLAGS, with_quality_flags
 from freightmart.plans import lookups
 from freightmart.plans.model import CostModel, derive_assumptions
 from freightmart.plans.rebuild import write_movements
@@ -72,7 +73,8 @@ def assumption_influence(spark: SparkSession, data_dir: str) -> DataFrame:
 def capacity_fallbacks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The road equipment that has no capacity of its own, and how much spend rests on the feed's default."""
     model = CostModel(spark, data_dir)
-    usage = totals(model.road_movements(), ["loads", "total_cost_gbp", "loads_over_100pct"], ["feed", "equipment_type"])
+    figures = ["loads", "total_cost_gbp", "loads_over_100pct"]
+    usage = totals(model.movements_of(ROAD_FEEDS), figures, ["feed", "equipment_type"])
     unlisted = with_listed_capacities(usage, model.folder.read("dim_capacity")).where("own_capacity IS NULL")
     return unlisted.selectExpr(
         *("feed", "equipment_type", "loads", "total_cost_gbp"),
@@ -88,7 +90,11 @@ def apply_fleet_spec(spark: SparkSession, data_dir: str) -> DataFrame:
     lookups.apply_fleet_edits(warehouse, source.read("fleet_spec"))
     write_movements(source, warehouse, rollups=(), lookups=warehouse)
     warehouse.replace("assumptions", derive_assumptions(warehouse))
-    return utilisation_change(old=CostModel(spark, data_dir).movements(), new=warehouse.read("movements"))
+    new = warehouse.read("movements")
+    # Stored road movements can be sized again as they are. Trains need their wagon counts, which only raw rows have.
+    by_road = new.where(f"feed <> '{RAIL.name}'").drop("capacity_tonnes", "utilisation_pct", *QUALITY_FLAGS)
+    old_by_road = with_quality_flags(with_capacity(by_road, ROAD_FEEDS, source.read("dim_capacity")))
+    return utilisation_change(CostModel(spark, data_dir).movements_of([RAIL]).unionByName(old_by_road), new)
 
 
 @query

@@ -118,7 +118,7 @@ def lines(raw: str) -> str:
         ), keyed AS (
             SELECT *, CASE feed WHEN 'road_eu'
                 THEN [coalesce(part, '') FOR part IN [code, collection_text, date_text, destination]]
-                    || [coalesce(tonnes, 0)::VARCHAR]
+                    || [(coalesce(tonnes, 0) * 1000000000)::HUGEINT::VARCHAR]
                 ELSE [row_idx::VARCHAR] END AS parts
             FROM landed LEFT JOIN picked USING ({ROW})
         )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from freightmart.feeds import ROAD_UK
+from freightmart.feeds import ROAD_FEEDS, ROAD_UK
 from freightmart.operators import consolidation, network, pricing
 from freightmart.operators.normalise import feed_movements
 from freightmart.plans.model import CostModel
@@ -14,7 +14,7 @@ from freightmart.sources.scratch import materialise
 @query
 def load_consolidation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vehicles and money saved by combining part loads by road on the same lane and day."""
-    return consolidation.consolidate(CostModel(spark, data_dir).road_movements())
+    return consolidation.consolidate(CostModel(spark, data_dir).movements_of(ROAD_FEEDS))
 
 
 @query
@@ -27,7 +27,7 @@ def cheapest_lane_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def carrier_rate_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fixed charge and rate per mile that each road carrier's bills imply."""
-    return pricing.rate_cards(CostModel(spark, data_dir).road_movements())
+    return pricing.rate_cards(CostModel(spark, data_dir).movements_of(ROAD_FEEDS))
 
 
 @query

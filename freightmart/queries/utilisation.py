@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from freightmart.feeds import ROAD_FEEDS
 from freightmart.frames import aggregate
 from freightmart.functions.decimals import ratio
 from freightmart.operators.measures import (
@@ -88,7 +89,7 @@ def supply_chain_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
 def capacity_from_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each road equipment type's assumed capacity beside what it carries when nearly full: its 95th percentile."""
     return aggregate(
-        CostModel(spark, data_dir).road_movements().where("has_tonnes"),
+        CostModel(spark, data_dir).movements_of(ROAD_FEEDS).where("has_tonnes"),
         ["feed", "equipment_type"],
         {
             "loads": "count(1)",

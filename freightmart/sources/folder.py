@@ -54,7 +54,10 @@ class TableFolder:
         return union_all(self.read(feed.raw_table) for feed in self.feeds)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """The table as a stream of the files that it holds and that are added to it."""
+        """The table as a stream of the files that it holds and that are added to it.
+
+        The table must only ever be appended to: the files of a rewritten partition would be taken for new rows.
+        """
         reader = self.spark.readStream.schema(table(name).ddl)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)

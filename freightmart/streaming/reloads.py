@@ -11,7 +11,7 @@ from freightmart.plans.landing import replace_files, report_unknown_feeds
 from freightmart.plans.refresh import refresh
 from freightmart.plans.stages import side_by_side
 from freightmart.sources.folder import TableFolder
-from freightmart.sources.scratch import materialise, materialise_and_measure
+from freightmart.sources.scratch import materialise
 from freightmart.sources.warehouse import Warehouse
 from freightmart.streaming.running import CATCH_UP, Pace, for_each_batch, start
 
@@ -20,8 +20,9 @@ def watch_reloads(source: TableFolder, warehouse: Warehouse, pace: Pace = CATCH_
     """Apply the stream of ``raw_reloads`` and, after each batch, refresh the marts that the warehouse holds."""
 
     def apply(batch: DataFrame, _: int) -> None:
+        rows = materialise(batch, warehouse.spark)
         steps = (merge_load_rows, report_unknown_feeds)
-        side_by_side(warehouse.spark, (partial(step, warehouse, batch) for step in steps))
+        side_by_side(warehouse.spark, (partial(step, warehouse, rows) for step in steps))
         refresh(warehouse)
 
     loads = source.stream("raw_reloads", pace.files_per_batch)
@@ -36,15 +37,13 @@ def merge_load_rows(warehouse: Warehouse, batch: DataFrame) -> None:
     """
     stored = warehouse.read("streamed_loads").withColumnRenamed("ingested_at", "stored_at")
     compared = newest_loads(batch, warehouse.feeds).join(stored, FILE, "left")
-    current, continuing = materialise_and_measure(
-        compared.where("stored_at IS NULL OR stored_at <= ingested_at"), "count_if(stored_at = ingested_at)"
-    )
+    current = materialise(compared.where("stored_at IS NULL OR stored_at <= ingested_at"))
+    continued = current.where("stored_at = ingested_at")
     rows = rows_of_loads(batch, current)
-    if continuing:
-        continued = by_feed(current.where("stored_at = ingested_at"), warehouse.feeds)
+    if not continued.isEmpty():
         earlier_rows = (
             warehouse.read_matching(feed.raw_table, files.select("source_file", "ingested_at"))
-            for feed, files in continued.items()
+            for feed, files in by_feed(continued, warehouse.feeds).items()
         )
         rows = materialise(union_all([rows, *earlier_rows]).distinct())
     replace_files(warehouse, rows, current)

@@ -22,7 +22,7 @@ def watch_charge_lines(
     source: TableFolder, warehouse: Warehouse, pace: Pace = CATCH_UP, feed: Feed = ROAD_EU
 ) -> StreamingQuery:
     """Upsert into ``live_shipments`` each shipment that the stream of the feed's charge lines adds to."""
-    lines = typed_lines(source.stream(feed.raw_table, pace.files_per_batch), feed).drop("payload_json")
+    lines = typed_lines(source.stream(feed.raw_table, pace.files_per_batch), feed)
     writer = for_each_batch(lines, lambda batch, batch_id: merge_lines(warehouse, feed, batch, batch_id))
     return start(writer, warehouse, f"shipments_{feed.name}", pace)
 
@@ -32,13 +32,16 @@ def merge_lines(warehouse: Warehouse, feed: Feed, lines: DataFrame, batch_id: in
 
     A shipment carries the id of the last batch in it, so a batch that comes again skips those that already have it.
     """
-    changed = fold_lines(lines, feed)
+
+    def fold(rows: DataFrame) -> DataFrame:
+        folded = in_shared_columns(fold_lines(rows, feed), feed)
+        return materialise(folded.selectExpr("*", f"{batch_id}L AS batch_id"), warehouse.spark)
+
+    shipments = fold(lines)
     if warehouse.exists("live_shipments"):
-        arriving = materialise(changed)
-        stored = warehouse.read_matching("live_shipments", arriving.select(*_SHIPMENT))
-        unseen = arriving.join(stored.where(f"batch_id >= {batch_id}"), _SHIPMENT, "left_anti")
-        changed = fold_lines(stored.select(*unseen.columns).union(unseen), feed)
-    shipments = materialise(in_shared_columns(changed, feed).selectExpr("*", f"{batch_id}L AS batch_id"))
+        stored = materialise(warehouse.read_matching("live_shipments", shipments.select(*_SHIPMENT)))
+        unseen = shipments.join(stored.where(f"batch_id >= {batch_id}"), _SHIPMENT, "left_anti")
+        shipments = fold(stored.unionByName(unseen))
     warehouse.upsert("live_shipments", shipments, shipments.select(*_SHIPMENT))
 
 

@@ -67,7 +67,8 @@ _LAYOUTS = {
     },
 }
 # Deliberately broken payloads, made up for the test.
-_NO_OBJECTS = ["", "null", "[]", '[{"origin": "Works"}]', '{"date_delivered": "2025-06-02", "origin', "not json", "{}"]
+_NO_OBJECTS = ["", "null", "[]", "not json", '[{"origin": "A"}]', '{"origin": "B", "route', '{"origin": "C"} and more']
+_ODD_OBJECTS = ["{}", ' {\n"origin" :"D", "Origin": "E", "": null}\r\n']
 
 
 def write_awkward_folder(folder: Path, seed: int = 7) -> str:
@@ -84,7 +85,7 @@ def write_awkward_folder(folder: Path, seed: int = 7) -> str:
         twice = payloads(feed, 25)
         mislabelled = [("other", *row[1:]) for row in load(feed, "mislabelled", payloads(feed, 10))]
         return [
-            *load(feed, "year P&L=100% #1 (final) ", [*payloads(feed, 700), *_NO_OBJECTS]),
+            *load(feed, "year P&L=100% #1 (final) ", [*payloads(feed, 700), *_NO_OBJECTS, *_ODD_OBJECTS]),
             *load(feed, "raced", twice + twice[:3], hours=23.9),
             *load(feed, "raced", twice, hours=24.1),
             *load(feed, "Raced", twice[:10], hours=500),

@@ -10,6 +10,7 @@ from freightmart import frames
 from freightmart.plans.rebuild import normalise_stage
 from freightmart.queries.results import all_queries
 from freightmart.sources.folder import TableFolder
+from freightmart.sources.scratch import materialise
 
 QUERIES = all_queries()
 
@@ -72,3 +73,31 @@ def test_a_date_range_is_read_from_its_months_alone(spark, folder, warehouse):
         if not re.search("financial_period=2025-0[678]", str(path)):
             path.write_bytes(b"made-up damage")
     assert warehouse.read_dates("shipments", date(2025, 6, 20), date(2025, 8, 5)).count() == expected > 0
+
+
+@pytest.fixture
+def tiny_partitions(settings):
+    """Adaptive execution with thresholds so low that a few megabytes count as a hot partition."""
+    settings("spark.sql.autoBroadcastJoinThreshold", -1)
+    settings("spark.sql.adaptive.advisoryPartitionSizeInBytes", "32k")
+    settings("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "64k")
+    settings("spark.sql.shuffle.partitions", 32)
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_hot_key_is_split_when_the_lookup_cannot_be_broadcast(spark, plan_of, tiny_partitions, monkeypatch, how):
+    monkeypatch.setattr(frames, "BROADCAST_LIMIT_BYTES", -1)
+    rows = spark.range(0, 90_000, numPartitions=16).selectExpr("if(id % 3 = 0, 0, id) AS id", "md5(string(id)) AS text")
+    joined = frames.join_lookup(rows, materialise(spark.range(1000)), ["id"], how)
+    joined.collect()
+    assert "skew=true" in plan_of(joined)
+
+
+def test_a_file_with_a_third_of_all_rows_is_written_by_many_tasks(spark, warehouse, tiny_partitions):
+    rows = spark.range(0, 90_000, numPartitions=16).selectExpr(
+        *("'rail' AS feed", "string(if(id % 3 = 0, 0, id % 500)) AS source_file", "now() AS ingested_at"),
+        *("id AS row_idx", "md5(string(id)) AS payload_json"),
+    )
+    warehouse.replace("raw_rail", rows)
+    hot_rows = spark.read.parquet(warehouse.path("raw_rail")).where("source_file = '0'")
+    assert hot_rows.selectExpr("input_file_name()").distinct().count() >= 8

@@ -55,6 +55,14 @@ def test_stamped_table_equals_its_sql_and_has_one_instant(spark, folder, query,
     assert result["computed_at"].null_count == 0
 
 
+@pytest.mark.parametrize("name", ["build_movements", "anomaly_digest", "stream_control_totals"])
+def test_results_do_not_depend_on_session_settings(spark, settings, folder, name):
+    settings("spark.sql.session.timeZone", "America/Los_Angeles")
+    settings("spark.sql.ansi.enabled", False)
+    settings("spark.sql.adaptive.enabled", False)
+    assert_same(QUERIES[name](spark, str(folder)), run_sql(SQL[name], folder))
+
+
 def test_only_queries_with_tests_of_their_own_have_no_sql():
     workbooks = {"scan_workbook_cells", "workbook_header_keys", "ingest_workbooks", "ingest_run_report"}
     whole_runs = {"file_drop_to_marts", "stream_file_drops"}

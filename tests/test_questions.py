@@ -41,6 +41,8 @@ def movements(spark, folder):
         ("Show mean utilisation per load by vehicle type.", [(None, 80), ("FLAT", 62.5), ("WAGON", 80)]),
         ("Where do we pay for trips under 25.5% utilised?", [("Works → Far", 300, 1)]),
         ("European road cost per tonne versus rail, for coil", [("rail", 5), ("road_eu", 50)]),
+        ("Average cost by rail in May 2025 and June 2025", [("2025-05", 600), ("2025-06", 3000)]),
+        ("How many loads were under-utilised?", [(1,)]),
         ("How many tonnes of ore?", [(600,)]),
         ("Domestic against cross-border loads in 2025-06", [("Cross-border", 1), ("Domestic", 3)]),
     ],
@@ -51,7 +53,13 @@ def test_answers(movements, question, expected):
 
 @pytest.mark.parametrize(
     ("question", "complaint"),
-    [("cost except rail", "except"), ("cost in 2025", "2025"), ("which lanes?", "no measure"), ("", "no measure")],
+    [
+        ("cost except rail", ": except"),
+        ("cost in 2025", ": 2025"),
+        ("average weight by lane", ": average"),
+        ("which lanes?", "no measure"),
+        ("", "no measure"),
+    ],
 )
 def test_a_question_that_is_not_fully_understood_is_refused(question, complaint):
     with pytest.raises(ValueError, match=complaint):

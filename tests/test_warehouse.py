@@ -101,8 +101,8 @@ def test_working_storage_lies_in_the_checkpoint_folder_and_ends_with_its_scope(s
     settings("spark.checkpoint.dir", str(tmp_path))
     (tmp_path / "of another job").mkdir()
     with scratch.scratch_scope(spark):
-        rows, total = scratch.materialise_and_measure(spark.range(5), "sum(id)")
-        assert total == 10
+        rows = scratch.materialise(spark.range(5))
+        assert rows.count() == 5
         assert all(str(tmp_path) in path for path in rows.inputFiles())
     assert [path.name for path in tmp_path.iterdir()] == ["of another job"]
 

@@ -16,6 +16,7 @@ import pytest
 from freightmart.operators.sheets import NO_VALUE
 from freightmart.plans.landing import land_drops, land_folder
 from freightmart.queries import landing
+from freightmart.sources import workbooks
 from freightmart.sources.folder import TableFolder
 from freightmart.sources.xlsx import Workbook
 from tests.builders import Xml, archive, event, workbook
@@ -58,12 +59,37 @@ def drop(tables):
 
 @pytest.mark.parametrize(("value", "text"), CELL_TEXTS)
 def test_cell_text(value, text):
-    assert list(Workbook(workbook({"Data": [[value, "end"]]})).rows("Data")) == [[text, "end"]]
+    assert list(Workbook(workbook({"Data": [[value, "end"]]})).rows("Data")) == [(1, 0, [text, "end"])]
 
 
 def test_dates_counted_from_1904():
     content = workbook({"Data": [[Xml('s="1"><v>1</v>')]]}, from_1904=True)
-    assert list(Workbook(content).rows("Data")) == [["1904-01-02 00:00:00"]]
+    assert list(Workbook(content).rows("Data")) == [(1, 0, ["1904-01-02 00:00:00"])]
+
+
+def rewritten(content: bytes, pattern: str, replacement: str) -> bytes:
+    """The workbook as another program might have written it."""
+    with ZipFile(io.BytesIO(content)) as package:
+        return archive({path: re.sub(pattern, replacement, package.read(path).decode()) for path in package.namelist()})
+
+
+def test_elements_with_a_namespace_prefix():
+    plain = workbook({"Data": [[value for value, _ in CELL_TEXTS]]})
+    prefixed = rewritten(rewritten(plain, "<(/?)", r"<\1x:"), "xmlns=", "xmlns:x=")
+    assert list(Workbook(prefixed).rows("Data")) == [(1, 0, [text for _, text in CELL_TEXTS])]
+
+
+@pytest.mark.parametrize("numbered", [True, False])
+def test_the_shares_of_a_sheet_add_up_to_the_whole(numbered):
+    looks_like_a_row = Xml('t="str"><v><![CDATA[</row><row r="9">]]></v>')
+    content = workbook({"Data": [[n, looks_like_a_row] if n % 7 else [] for n in range(4000)]})
+    book = Workbook(content if numbered else rewritten(content, r' r="\w+"', ""))
+    whole = list(book.rows("Data"))
+    assert [cells[0] for _, _, cells in whole] == [str(n) for n in range(4000) if n % 7]
+    for shares in (2, 3, 8):
+        pieces = [list(book.rows("Data", share, shares)) for share in range(shares)]
+        assert [row for piece in pieces for row in piece] == whole
+        assert max(map(len, pieces)) < 1.1 * len(whole) / shares
 
 
 def test_the_feeds_sheet_is_read_or_else_the_first(spark, drop):
@@ -113,7 +139,9 @@ def test_a_blank_first_row_is_still_the_header(spark, drop):
     assert sorted_rows(landed, "row_idx", "payload_json") == [(1, '{"unnamed_0": "Origin"}')]
 
 
-def test_every_drop_is_reported_and_damage_loads_nothing(spark, tables):
+@pytest.mark.parametrize("share_bytes", [workbooks.SHARE_BYTES, 1000], ids=["whole", "in shares"])
+def test_every_drop_is_reported_and_damage_loads_nothing(spark, tables, monkeypatch, share_bytes):
+    monkeypatch.setattr(workbooks, "SHARE_BYTES", share_bytes)
     long_sheet = {"FY26": [["h"], *([n] for n in range(5000))]}
     whole = workbook(long_sheet)
     broken = [workbook(long_sheet, cut_short="FY26"), whole[:-40], b"a,b\n1,2\n", archive({"note.txt": ""}), b"", None]
