@@ -48,7 +48,9 @@ def join_dimension(rows: DataFrame, dimension: DataFrame, on: Sequence[str]) ->
     drops the join from queries that use none of its columns.
     """
     values = {name: f"max({name})" for name in dimension.columns if name not in on}
-    return join_lookup(rows, aggregate(dimension.coalesce(1), on, values), on, "left")
+    if planned_bytes(dimension) > BROADCAST_LIMIT_BYTES:
+        return rows.join(aggregate(dimension, on, values), list(on), "left")
+    return rows.join(F.broadcast(aggregate(dimension.coalesce(1), on, values)), list(on), "left")
 
 
 def join_skewed_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], weight: str) -> DataFrame:

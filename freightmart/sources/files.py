@@ -19,6 +19,10 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def has_matches(self) -> bool:
+        """Whether anything matches this path taken as a glob pattern."""
+        return bool(self._fs.globStatus(self._path))
+
     def is_file(self) -> bool:
         return self._fs.isFile(self._path)
 
@@ -45,17 +49,19 @@ class Location:
 
 
 class TemporaryFolder(Location):
-    """A folder made under a fresh name below ``parent``. It is removed when the application ends, if not before."""
+    """A folder made here and now, under a fresh name below ``parent``. It is the only kind that the library removes."""
 
     def __init__(self, spark: SparkSession, parent: str):
         self.path = f"{parent.rstrip('/')}/freightmart-{uuid.uuid4().hex}"
         super().__init__(spark, self.path)
         self._fs.mkdirs(self._path)
-        self._fs.deleteOnExit(self._path)
 
     def new_child(self) -> str:
         return f"{self.path}/{uuid.uuid4().hex}"
 
+    def remove_at_exit(self) -> None:
+        self._fs.deleteOnExit(self._path)
+
     def remove(self) -> None:
         self._fs.delete(self._path, True)
         self._fs.cancelDeleteOnExit(self._path)

@@ -16,13 +16,13 @@ _scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder that every executor can reach. It lasts as long as its scope, or else the application."""
     scope = _scope.get()
-    return scope.new_child() if scope else TemporaryFolder(spark, _shared_root(spark)).path
+    return scope.new_child() if scope else _new_folder(spark).path
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Release the working storage taken inside the block when it ends, as a job that runs for months must."""
-    folder = TemporaryFolder(spark, _shared_root(spark))
+    folder = _new_folder(spark)
     token = _scope.set(folder)
     try:
         yield
@@ -42,6 +42,12 @@ def materialise(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def _new_folder(spark: SparkSession) -> TemporaryFolder:
+    folder = TemporaryFolder(spark, _shared_root(spark))
+    folder.remove_at_exit()
+    return folder
+
+
 def _shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:

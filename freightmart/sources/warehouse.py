@@ -11,11 +11,11 @@ from freightmart.feeds import FEEDS, Feed
 from freightmart.frames import join_lookup
 from freightmart.functions.literals import one_of, quote
 from freightmart.sources.catalogue import FILE_BUCKET, MARTS, Table, table
-from freightmart.sources.files import Location
+from freightmart.sources.files import Location, TemporaryFolder
 from freightmart.sources.folder import TableFolder
 from freightmart.sources.scratch import scratch_folder
 
-DEFAULT_FILE_BUCKETS = 64
+DEFAULT_FILE_BUCKETS = 16
 _BUCKET_BYTES = 256 * 1024**2
 _MOST_FILE_BUCKETS = 4096
 
@@ -27,6 +27,7 @@ class UnfinishedInputError(RuntimeError):
 class Warehouse(TableFolder):
     """Plain partitioned Parquet tables, written by one application at a time.
 
+    A folder that already holds other tables is refused, so only tables that the library wrote are ever replaced.
     ``file_buckets`` is fixed when the warehouse is first opened. Choose it so that a bucket of the largest raw table
     stays within a few gigabytes: that is what is rewritten when a file is sent again.
     """
@@ -38,6 +39,8 @@ class Warehouse(TableFolder):
         recorded = self.note("file_buckets").read_text()
         self.file_buckets = int(recorded or file_buckets)
         if not recorded:
+            if Location(spark, self.path("*")).has_matches():
+                raise ValueError(f"{root} holds tables but is no warehouse; choose an empty folder")
             self.note("file_buckets").write_text(str(file_buckets))
 
     @classmethod
@@ -68,7 +71,7 @@ class Warehouse(TableFolder):
         self.require_finished(name)
         if not self.exists(name):
             return self._no_rows(name)
-        return self._matching(name, keys).selectExpr(*table(name).columns)
+        return self._matching(self._scan(name), keys).selectExpr(*table(name).columns)
 
     def create(self, name: str) -> None:
         """Create the table empty, unless it exists."""
@@ -95,16 +98,17 @@ class Warehouse(TableFolder):
         read the table itself.
         """
         self.require_finished(name)
-        spec = table(name)
-        partitions = self._partitions_matching(name, keys) if self.exists(name) else []
-        if not partitions:
+        if not self.exists(name):
             self.append(name, rows)
             return
-        rewritten = one_of(_partition_label(spec), partitions)
-        incoming = self._conformed(spec, rows)
-        kept = join_lookup(self._scan(name).where(rewritten), keys, keys.columns, "left_anti")
-        self._rewrite(name, kept.unionByName(incoming.where(rewritten)), partitions)
-        if spec.partition_by:
+        spec = table(name)
+        stored, label = self._scan(name), _partition_label(spec)
+        partitions = _partition_values(self._matching(stored, keys), label)
+        incoming, rewritten = self._conformed(spec, rows), one_of(label, partitions)
+        if partitions:
+            kept = join_lookup(stored.where(rewritten), keys, keys.columns, "left_anti")
+            self._rewrite(name, kept.unionByName(incoming.where(rewritten)), partitions)
+        if not partitions or self._varying(spec):
             self.append(name, incoming.where(f"NOT {rewritten}"))
 
     def delete_rows(self, name: str, keys: DataFrame) -> None:
@@ -124,17 +128,12 @@ class Warehouse(TableFolder):
     def _bucket(self) -> str:
         return f"int(pmod(xxhash64(source_file), {self.file_buckets}))"
 
-    def _matching(self, name: str, keys: DataFrame) -> DataFrame:
-        stored = self._scan(name)
-        if self.file_buckets > 1 and FILE_BUCKET in table(name).partition_by and "source_file" in keys.columns:
-            buckets = keys.selectExpr(f"string({self._bucket()})").distinct().collect()
-            stored = stored.where(one_of(f"string({FILE_BUCKET})", (bucket for (bucket,) in buckets)))
+    def _matching(self, stored: DataFrame, keys: DataFrame) -> DataFrame:
+        if self.file_buckets > 1 and FILE_BUCKET in stored.columns and "source_file" in keys.columns:
+            buckets = _partition_values(keys, f"string({self._bucket()})")
+            stored = stored.where(one_of(f"string({FILE_BUCKET})", buckets))
         return join_lookup(stored, keys, keys.columns, "left_semi")
 
-    def _partitions_matching(self, name: str, keys: DataFrame) -> list[str]:
-        labels = self._matching(name, keys).selectExpr(_partition_label(table(name))).distinct()
-        return sorted(label for (label,) in labels.collect())
-
     def _conformed(self, spec: Table, rows: DataFrame) -> DataFrame:
         def value(column: str) -> str:
             return f"coalesce({column}, raise_error('{column} is required'))" if spec.required else column
@@ -144,9 +143,12 @@ class Warehouse(TableFolder):
             items.append(f"{self._bucket()} AS {FILE_BUCKET}")
         return rows.selectExpr(*items)
 
+    def _varying(self, spec: Table) -> list[str]:
+        """The partition columns that can take more than one value."""
+        return [column for column in spec.partition_by if column != FILE_BUCKET or self.file_buckets > 1]
+
     def _laid_out(self, spec: Table, rows: DataFrame, clustered: bool = False) -> DataFrame:
-        rows = self._conformed(spec, rows)
-        varying = [column for column in spec.partition_by if column != FILE_BUCKET or self.file_buckets > 1]
+        rows, varying = self._conformed(spec, rows), self._varying(spec)
         # Unlike a repartition, a rebalance splits a partition that holds a large share of the rows over many tasks.
         return rows.hint("rebalance", *varying) if varying and not clustered else rows
 
@@ -158,31 +160,33 @@ class Warehouse(TableFolder):
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         return writer.partitionBy(*spec.partition_by) if spec.partition_by else writer
 
-    # Spark empties a partition before it moves the new files in, and a stop in between would lose the rows that were
-    # to be kept. So new contents are first written aside, and a note names their partitions until they are in place.
-
-    def _staged_path(self, name: str) -> str:
-        return f"{self.root}/staging/{name}"
-
     def _rewrite(self, name: str, rows: DataFrame, partitions: list[str]) -> None:
-        spec = table(name)
-        self._writer(spec, self._laid_out(spec, rows)).parquet(self._staged_path(name), "overwrite")
-        self.note(f"staged_{name}").write_text(json.dumps(partitions))
+        """Replace the ``partitions`` by ``rows``.
+
+        Spark empties a partition before it moves the new files in, and a stop in between would lose the rows that
+        were to be kept. So the rows are first written aside, and a note points to them until they are in place.
+        """
+        spec, aside = table(name), TemporaryFolder(self.spark, f"{self.root}/staging")
+        staged = aside.new_child()
+        self._writer(spec, self._laid_out(spec, rows)).parquet(staged)
+        pending = {"staged": staged.removeprefix(self.root), "partitions": partitions}
+        self.note(f"rewrite_{name}").write_text(json.dumps(pending))
         self._finish_rewrite(name)
+        aside.remove()
 
     def _finish_rewrite(self, name: str) -> None:
-        note = self.note(f"staged_{name}")
-        text = note.read_text()
-        if text.endswith("]"):
-            self._publish(name, json.loads(text))
+        note = self.note(f"rewrite_{name}")
+        # A note that breaks off was stopped before anything was replaced.
+        if (text := note.read_text()).endswith("}"):
+            pending = json.loads(text)
+            self._publish(name, self.root + pending["staged"], pending["partitions"])
             note.write_text("")
 
-    def _publish(self, name: str, partitions: list[str]) -> None:
+    def _publish(self, name: str, staged: str, partitions: list[str]) -> None:
         spec = table(name)
-        staged = self._load(spec, self._staged_path(name))
-        self._writer(spec, staged, "dynamic").parquet(self.path(name), "overwrite")
+        self._writer(spec, self._load(spec, staged), "dynamic").parquet(self.path(name), "overwrite")
         for label in partitions:
-            if not Location(self.spark, f"{self._staged_path(name)}/{label}").exists():
+            if not Location(self.spark, f"{staged}/{label}").exists():
                 self._empty_partition(name, label)
 
     def _empty_partition(self, name: str, label: str) -> None:
@@ -203,3 +207,8 @@ def _partition_label(spec: Table) -> str:
     """A row's partition as its folder below the table; empty for a table without partitions."""
     parts = [f"concat('{column}=', string({column}))" for column in spec.partition_by]
     return f"concat_ws('/', {', '.join(parts)})" if parts else "''"
+
+
+def _partition_values(rows: DataFrame, value: str) -> list[str]:
+    """The distinct values of an expression over partition columns, so at most one for each partition."""
+    return sorted(text for (text,) in rows.selectExpr(value).distinct().collect())

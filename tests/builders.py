@@ -86,7 +86,7 @@ def event(event_id: int, object_name: str, hours: float = 0, upload_id: int | No
 
 
 class Xml(str):
-    """A cell given as the XML that follows its reference, such as ``t="b"><v>1</v>``."""
+    """A cell given as the XML that follows its address, such as ``t="b"><v>1</v>``."""
 
 
 _MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
@@ -103,13 +103,13 @@ def workbook(sheets: dict[str, list[list]], cut_short: str | None = None, from_1
     """An xlsx file. Texts become shared strings, None no cell; the sheet ``cut_short`` breaks off before its end."""
     strings: list[str] = []
 
-    def cell(value, reference: str) -> str:
+    def cell(value, address: str) -> str:
         if isinstance(value, Xml):
-            return f'<c r="{reference}" {value}</c>'
+            return f'<c r="{address}" {value}</c>'
         if isinstance(value, str):
             strings.append(value)
-            return f'<c r="{reference}" t="s"><v>{len(strings) - 1}</v></c>'
-        return "" if value is None else f'<c r="{reference}"><v>{value}</v></c>'
+            return f'<c r="{address}" t="s"><v>{len(strings) - 1}</v></c>'
+        return "" if value is None else f'<c r="{address}"><v>{value}</v></c>'
 
     def row(values: list, number: int) -> str:
         columns = (("", *"ABCDEFGH")[index // 26] + chr(65 + index % 26) for index in range(len(values)))

@@ -1,6 +1,7 @@
 """Every query that SQL can state, compared with that SQL on the sample tables, on awkward ones and on empty ones."""
 
 import importlib
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -35,9 +36,21 @@ def folder(request, data_root, tmp_path_factory) -> Path:
     return Path(write(tmp_path_factory.mktemp(request.param)))
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, folder) -> dict[str, Future]:
+    """Both results of each query selected for this run. Tiny queries mostly wait, so several are run at a time."""
+
+    def both(name: str) -> tuple:
+        return QUERIES[name](spark, str(folder)).toArrow(), run_sql(SQL[name], folder)
+
+    tests = [test for test in request.session.items if test.function is test_query_equals_its_sql]
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(both, name) for name in sorted({test.callspec.params["name"] for test in tests})}
+
+
 @pytest.mark.parametrize("name", SQL)
-def test_query_equals_its_sql(spark, folder, name):
-    assert_same(QUERIES[name](spark, str(folder)), run_sql(SQL[name], folder), ordered=name in ORDERED)
+def test_query_equals_its_sql(results, name):
+    assert_same(*results[name].result(), ordered=name in ORDERED)
 
 
 @pytest.mark.parametrize(

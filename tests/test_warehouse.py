@@ -37,6 +37,7 @@ def test_a_re_sent_file_rewrites_only_its_bucket(spark, warehouse, stored):
     for _ in range(2):
         upsert(warehouse, raw(spark, a="9"))
         assert sorted_rows(warehouse.read("raw_rail")) == sorted_rows(raw(spark, **{**stored, "a": "9"}))
+    assert not list(Path(warehouse.root).glob("staging/*"))
     assert len({path.parent for path in before}) > 1
     assert len({path.parent for path in before - data_files(warehouse)}) == 1
 
@@ -57,7 +58,7 @@ def test_partitions_left_without_rows_are_emptied(spark, warehouse, stored):
 
 
 def test_a_stop_while_a_partition_is_swapped_loses_no_kept_rows(spark, warehouse, stored, monkeypatch):
-    def stop_after_emptying(self, name, partitions):
+    def stop_after_emptying(self, name, staged, partitions):
         for path in (Path(self.path(name)) / partitions[0]).glob("part-*"):
             path.unlink()
         raise KeyboardInterrupt
@@ -86,6 +87,11 @@ def test_the_bucket_count_is_fixed_at_first_use(spark, warehouse):
     assert Warehouse(spark, warehouse.root, file_buckets=99).file_buckets == warehouse.file_buckets
 
 
+def test_a_folder_with_tables_of_its_own_is_not_taken_over(spark, tables):
+    with pytest.raises(ValueError, match="no warehouse"):
+        Warehouse(spark, tables())
+
+
 def test_raw_columns_are_required(spark, warehouse):
     with pytest.raises(Exception, match="payload_json is required"):
         warehouse.append("raw_rail", raw(spark, a="1").replace("1", None, "payload_json"))

@@ -13,10 +13,13 @@ from zipfile import BadZipFile, ZipFile
 import pyarrow.parquet as pq
 import pytest
 
+from freightmart.operators import sheets
 from freightmart.operators.sheets import NO_VALUE
 from freightmart.plans.landing import land_drops, land_folder
 from freightmart.queries import landing
 from freightmart.sources import workbooks
+from freightmart.sources.drop_folder import read_drop_folder
+from freightmart.sources.files import Location
 from freightmart.sources.folder import TableFolder
 from freightmart.sources.xlsx import Workbook
 from tests.builders import Xml, archive, event, workbook
@@ -198,6 +201,24 @@ def test_files_in_a_drop_folder_land_and_land_again_when_overwritten(tmp_path, w
     assert warehouse.read("ingest_log").count() == 5
 
 
+def test_files_that_are_not_being_landed_are_not_opened(spark, tmp_path, warehouse):
+    folder = tmp_path / "drops/landing/rail"
+    # This leaves a checksum that will not fit the old workbook, so opening that would fail the job.
+    Location(spark, str(folder / "old.xlsx")).write_text("other content")
+    for name in ("old", "new"):
+        (folder / f"{name}.xlsx").write_bytes(workbook({"FY26": [["v"], [name]]}))
+    events, uploads = read_drop_folder(spark, str(tmp_path / "drops"))
+    with pytest.raises(Exception, match="old.xlsx"):
+        uploads.collect()
+    land_drops(warehouse, events.where("object_name LIKE '%new%'"), uploads)
+    assert sorted_rows(warehouse.read("raw_rail"), "payload_json") == [('{"v": "new"}',)]
+
+
+def test_a_batch_too_large_to_list_its_ids_lands_whole(spark, drop, monkeypatch):
+    monkeypatch.setattr(sheets, "_SMALL_BATCH", 1)
+    assert landing.ingest_workbooks(spark, drop(*[workbook({"FY26": [["v"], [1]]})] * 5)).count() == 5
+
+
 def read_whole(content: bytes | None, sheet_name: str) -> dict[tuple[int, int], str] | None:
     """A naive second reader, good enough for the sample workbooks: texts by row and column, or None if unreadable."""
 
