@@ -26,6 +26,7 @@ Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
 _STREAMING_JOBS = {
     "drops": drops.watch_drops,
+    "drop-folder": drops.watch_drop_folder,
     "reloads": reloads.watch_reloads,
     "shipments": shipments.watch_charge_lines,
     "alerts": monitors.watch_leakage,
@@ -102,6 +103,13 @@ def screen(spark: SparkSession, options: Namespace) -> DataFrame:
     return warehouse.read("file_verdicts").where("missing_keys IS NOT NULL")
 
 
+def compact(spark: SparkSession, options: Namespace) -> None:
+    """Merge the small files that many small batches leave in the named tables."""
+    warehouse = _warehouse(spark, options)
+    for name in options.tables:
+        warehouse.compact(name)
+
+
 def watch(spark: SparkSession, options: Namespace) -> None:
     """Run a streaming job from the input folder to the warehouse."""
     pace = Pace(options.every, options.files_per_batch)
@@ -159,6 +167,7 @@ def build_parser() -> ArgumentParser:
     adding.add_argument("--provider", required=True)
     add(clear_feed, "warehouse").add_argument("feed")
     add(screen, "warehouse")
+    add(compact, "warehouse").add_argument("tables", nargs="+")
     watching = add(watch, "input", "warehouse")
     watching.add_argument("job", choices=_STREAMING_JOBS)
     watching.add_argument("--every", metavar="INTERVAL", help='such as "1 minute"; without it, stop when caught up')

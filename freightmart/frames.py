@@ -3,6 +3,7 @@
 import math
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -53,18 +54,20 @@ def join_dimension(rows: DataFrame, dimension: DataFrame, on: Sequence[str]) ->
     return rows.join(F.broadcast(aggregate(dimension.coalesce(1), on, values)), list(on), "left")
 
 
-def join_skewed_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], weight: str) -> DataFrame:
-    """Left-join a stored ``lookup`` with one row per key, whose ``weight`` tells how many rows each key has.
+def join_skewed_lookup(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], weight: str, how: Literal["inner", "left"] = "inner"
+) -> DataFrame:
+    """Join a stored ``lookup`` with one row per key, whose ``weight`` column tells how many rows each key has.
 
     If the lookup is too large to broadcast, its heaviest keys are broadcast all the same and their rows stay where
     they are. Only the rows of the light keys are shuffled, and none of those holds over 1 in ``HOT_KEYS`` of the
-    weight. ``rows`` is then scanned twice.
+    weight. ``rows`` is then scanned twice, so it should be stored as well.
     """
     if planned_bytes(lookup) <= BROADCAST_LIMIT_BYTES:
-        return join_lookup(rows, lookup.drop(weight), on, "left")
+        return join_lookup(rows, lookup.drop(weight), on, how)
     hot = F.broadcast(lookup.orderBy(F.desc(weight), *on).limit(HOT_KEYS).drop(weight))
     light_rows = rows.join(hot, list(on), "left_anti")
-    return rows.join(hot, list(on)).unionByName(light_rows.join(lookup.drop(weight), list(on), "left"))
+    return rows.join(hot, list(on)).unionByName(light_rows.join(lookup.drop(weight), list(on), how))
 
 
 def spread_small_table(rows: DataFrame, *keys: str) -> DataFrame:

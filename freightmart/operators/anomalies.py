@@ -99,7 +99,7 @@ def apply_rules(movements: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 def against_medians(movements: DataFrame, medians: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """``apply_rules`` with each lane's ``median_cpt`` at hand."""
-    with_baseline = join_skewed_lookup(movements, materialise(medians), ["lane"], weight="loads")
+    with_baseline = join_skewed_lookup(movements, materialise(medians), ["lane"], weight="loads", how="left")
     return apply_rules(with_baseline, rules).drop("median_cpt")
 
 

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from freightmart.feeds import ROAD_UK, Feed, Field
-from freightmart.frames import aggregate, join_lookup, union_all
+from freightmart.frames import aggregate, join_lookup, join_skewed_lookup, union_all
 from freightmart.functions.cells import number, utc_day
 from freightmart.functions.decimals import ratio
 from freightmart.functions.literals import quote
@@ -44,11 +44,9 @@ def repeated_rows(raw_tables: Mapping[Feed, DataFrame]) -> DataFrame:
     sets = aggregate(
         rows, ["digest", "feed"], {"members": "count(1)", "original": "min(struct(ingested_at, source_file, row_idx))"}
     )
-    originals = materialise(sets.where("members > 1").drop("members"))
-    copies = join_lookup(rows, originals, ["digest", "feed"]).where(
-        "struct(ingested_at, source_file, row_idx) <> original"
-    )
-    return copies.selectExpr(
+    originals = materialise(sets.where("members > 1"))
+    members = join_skewed_lookup(rows, originals, ["digest", "feed"], weight="members")
+    return members.where("struct(ingested_at, source_file, row_idx) <> original").selectExpr(
         "feed",
         *LINEAGE,
         "cost_gbp",
@@ -69,7 +67,8 @@ def shipment_conflicts(raw: DataFrame, feed: Feed) -> DataFrame:
         aggregate(typed_lines(raw, feed), [*shipment, *attributes], {"first_line": "min(struct(ingested_at, row_idx))"})
     )
     counted = aggregate(variants, shipment, {"variants": "count(1)", "first_line": "min(first_line)"})
-    disputed = join_lookup(variants.drop("first_line"), materialise(counted.where("variants > 1")), shipment)
+    varying = materialise(counted.where("variants > 1"))
+    disputed = join_skewed_lookup(variants.drop("first_line"), varying, shipment, weight="variants")
     pairs = ", ".join(f"{quote(name)}, {name}" for name in attributes)
     values = disputed.selectExpr("source_file", "first_line.*", f"explode(map({pairs})) AS (attribute, value)")
     spread = aggregate(

@@ -17,8 +17,8 @@ from freightmart.functions.literals import quote
 IN_SCOPE = "include_flag"
 PRICED = "tonnes > 0 AND cost_gbp > 0"
 GRAND_TOTAL = "total"
-# A percentile sketch of this accuracy is off by at most a ten-thousandth of a group's rows in rank.
-SKETCH_ACCURACY = 10_000
+# A percentile sketch of this accuracy is off by at most a thousandth of a group's rows in rank.
+SKETCH_ACCURACY = 1000
 
 DIMENSIONS = (
     "feed",

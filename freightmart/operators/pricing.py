@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from freightmart.frames import aggregate, join_lookup
+from freightmart.frames import aggregate, join_skewed_lookup
 from freightmart.operators.measures import IN_SCOPE, PRICED
 from freightmart.operators.normalise import LINEAGE
 from freightmart.sources.scratch import materialise
@@ -90,7 +90,7 @@ class LegCostModel:
         residual = f"greatest(-{_RESIDUAL_CAP}D, least({_RESIDUAL_CAP}D, ln(cost_gbp) - log_cost))"
         model = cls(intercept, slope, cheapest, dearest, ())
         for group in _FACTOR_GROUPS:
-            shrunk = {"log_factor": f"sum({residual}) / (count(1) + {_PRIOR_LEGS})"}
+            shrunk = {"legs": "count(1)", "log_factor": f"sum({residual}) / (count(1) + {_PRIOR_LEGS})"}
             factor = materialise(aggregate(model._with_log_cost(legs), group, shrunk))
             model = cls(intercept, slope, cheapest, dearest, (*model.factors, factor))
         return model
@@ -103,7 +103,7 @@ class LegCostModel:
     def _with_log_cost(self, legs: DataFrame) -> DataFrame:
         rows = _features(legs).selectExpr("*", f"{self.intercept!r}D + {self.slope!r}D * log_miles AS log_cost")
         for factor, group in zip(self.factors, _FACTOR_GROUPS):
-            rows = join_lookup(rows, factor, group, "left").selectExpr(
+            rows = join_skewed_lookup(rows, factor, group, weight="legs", how="left").selectExpr(
                 "* EXCEPT (log_cost, log_factor)", "log_cost + coalesce(log_factor, 0) AS log_cost"
             )
         return rows

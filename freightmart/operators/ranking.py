@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from freightmart.frames import aggregate, join_lookup
+from freightmart.frames import aggregate, join_lookup, join_skewed_lookup
 from freightmart.functions.decimals import exact_sum, magnitude_band
 from freightmart.sources.scratch import materialise
 
@@ -33,7 +33,7 @@ def exact_median(rows: DataFrame, group: str, value: str, sortable_rows: int = S
         banded = candidates.selectExpr(group, "value", f"{magnitude_band('value', resolution)} AS band")
         chosen = materialise(_middle_band(banded, group, chosen))
         (largest,) = chosen.selectExpr("max(band_rows)").first()
-        candidates = join_lookup(banded, chosen.select(group, "band"), [group, "band"], "left_semi")
+        candidates = join_skewed_lookup(banded, chosen.select(group, "band", "band_rows"), [group, "band"], "band_rows")
     middle = _middle_band(candidates.selectExpr(group, "value AS band"), group, chosen)
     return middle.selectExpr(group, "row_count", "band AS median")
 

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from freightmart.feeds import Feed, Field, text_or_empty
-from freightmart.frames import aggregate, join_lookup, union_all
+from freightmart.frames import aggregate, join_skewed_lookup, union_all
 from freightmart.functions.cells import utc_day
 from freightmart.functions.literals import quote
 from freightmart.functions.payload import cell_map
@@ -36,8 +36,8 @@ def _undated_lines(raw: DataFrame, feed: Feed) -> DataFrame:
     if len(shared) == len(feed.date_keys):
         return typed_lines(suspects, feed)
     suspects = materialise(suspects)
-    undated = feed_movements(suspects, feed).where("movement_date IS NULL").selectExpr("movement_id")
-    return join_lookup(typed_lines(suspects, feed), materialise(undated), ["movement_id"], "left_semi")
+    undated = feed_movements(suspects, feed).where("movement_date IS NULL").select("movement_id", "charge_lines")
+    return join_skewed_lookup(typed_lines(suspects, feed), materialise(undated), ["movement_id"], weight="charge_lines")
 
 
 def file_verdicts(raw_tables: Mapping[Feed, DataFrame]) -> DataFrame:

@@ -54,7 +54,10 @@ def log_drops(warehouse: Warehouse, drops: sheets.Drops) -> None:
 def land_folder(warehouse: Warehouse, drop_folder: str) -> None:
     """Land the files below ``drop_folder`` that are new, or were overwritten, since it was last landed."""
     events, uploads = read_drop_folder(warehouse.spark, drop_folder)
-    land_drops(warehouse, events.join(warehouse.read("ingest_log"), "event_id", "left_anti"), uploads)
+    with scratch_scope(warehouse.spark):
+        unseen = materialise(events.join(warehouse.read("ingest_log"), "event_id", "left_anti"))
+        if not unseen.isEmpty():
+            land_drops(warehouse, unseen, uploads)
 
 
 def apply_loads(warehouse: Warehouse, later_loads: DataFrame) -> None:

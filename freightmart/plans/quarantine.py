@@ -9,7 +9,8 @@ from freightmart.sources.warehouse import Warehouse
 
 def quarantine_undated(source: TableFolder, warehouse: Warehouse) -> None:
     """Replace ``undated_rows`` by the raw rows that normalising drops for want of a date."""
-    warehouse.replace("undated_rows", screening.undated_rows(source.raw_tables()))
+    # They are few and scattered over all tasks, each of which would otherwise write a tiny file.
+    warehouse.replace("undated_rows", screening.undated_rows(source.raw_tables()).hint("rebalance"))
 
 
 def screen_files(source: TableFolder, warehouse: Warehouse) -> None:

@@ -114,6 +114,15 @@ class Warehouse(TableFolder):
     def delete_rows(self, name: str, keys: DataFrame) -> None:
         self.upsert(name, self._no_rows(name), keys)
 
+    def compact(self, name: str) -> None:
+        """Rewrite the table with the same rows in files of a good size."""
+        self.require_finished(name)
+        if Location(self.spark, f"{self.path(name)}/_spark_metadata").exists():
+            raise ValueError(f"The files of {name} are tracked by the stream that writes them")
+        stored = self._scan(name)
+        if partitions := _partition_values(stored, _partition_label(table(name))):
+            self._rewrite(name, stored.hint("rebalance"), partitions)
+
     def _scan(self, name: str) -> DataFrame:
         return self._load(table(name), self.path(name))
 

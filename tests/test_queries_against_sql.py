@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 
+from freightmart import frames
 from freightmart.queries import audit, audit_sql, leakage, leakage_sql
 from freightmart.queries.results import all_queries
 from tests.awkward import write_awkward_folder
@@ -76,6 +77,16 @@ def test_results_do_not_depend_on_session_settings(spark, settings, folder, name
     assert_same(QUERIES[name](spark, str(folder)), run_sql(SQL[name], folder))
 
 
+@pytest.mark.parametrize(
+    "name", ["anomaly_source_rows", "double_counted_rows", "eu_shipment_conflicts", "quarantine_undated_rows"]
+)
+def test_results_are_the_same_when_only_hot_keys_can_be_broadcast(spark, settings, monkeypatch, folder, name):
+    settings("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(frames, "BROADCAST_LIMIT_BYTES", -1)
+    monkeypatch.setattr(frames, "HOT_KEYS", 3)
+    assert_same(QUERIES[name](spark, str(folder)), run_sql(SQL[name], folder))
+
+
 def test_only_queries_with_tests_of_their_own_have_no_sql():
     workbooks = {"scan_workbook_cells", "workbook_header_keys", "ingest_workbooks", "ingest_run_report"}
     whole_runs = {"file_drop_to_marts", "stream_file_drops"}

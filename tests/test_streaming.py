@@ -1,6 +1,7 @@
 """The streaming jobs: batch boundaries, arrival order, stops and restarts must not change the result."""
 
 import random
+import time
 from pathlib import Path
 
 import pytest
@@ -133,5 +134,18 @@ def test_drops_land_on_arrival_and_keep_every_mart_current(spark, tables, inbox,
     assert sorted_rows(streams.stream_file_drops(spark, all_at_once)) == expected
 
 
+def test_a_running_stream_notices_a_file_in_the_drop_folder(spark, inbox, warehouse):
+    (inbox / "landing/rail").mkdir(parents=True)
+    running = drops.watch_drop_folder(TableFolder(spark, inbox), warehouse, Pace(every="1 second"))
+    try:
+        (inbox / "landing/rail/June #1 [final].xlsx").write_bytes(upload(1, [train(), train()])[2])
+        deadline = time.monotonic() + 300
+        while not warehouse.is_built("reconciliation") and time.monotonic() < deadline:
+            running.processAllAvailable()
+    finally:
+        running.stop()
+    assert sorted_rows(warehouse.read("reconciliation"), "feed", "computed_cost_gbp") == [("rail", 6000)]
+
+
 def test_no_drops_land_no_files(spark, tables):
     assert streams.stream_file_drops(spark, tables()).count() == 0

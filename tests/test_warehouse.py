@@ -49,6 +49,14 @@ def test_a_new_file_rewrites_nothing(spark, warehouse, stored):
     assert sorted_rows(warehouse.read("raw_rail")) == sorted_rows(raw(spark, **stored, new="9"))
 
 
+def test_compacting_keeps_the_rows_in_one_file_per_bucket(spark, warehouse, stored):
+    for name in "xyz":
+        upsert(warehouse, raw(spark, **{name: "9"}))
+    warehouse.compact("raw_rail")
+    assert len(data_files(warehouse)) <= warehouse.file_buckets
+    assert sorted_rows(warehouse.read("raw_rail")) == sorted_rows(raw(spark, **stored, x="9", y="9", z="9"))
+
+
 def test_partitions_left_without_rows_are_emptied(spark, warehouse, stored):
     others = raw(spark, **{name: "1" for name in stored if name != "a"})
     warehouse.delete_rows("raw_rail", others.select("source_file"))
