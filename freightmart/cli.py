@@ -18,7 +18,7 @@ from freightmart.plans.refresh import bring_up_to_date
 from freightmart.queries.results import all_queries
 from freightmart.session import build_session
 from freightmart.sources.folder import TableFolder
-from freightmart.sources.warehouse import DEFAULT_FILE_BUCKETS, Warehouse
+from freightmart.sources.warehouse import DEFAULT_FILE_BUCKETS, UnfinishedInputError, Warehouse
 from freightmart.streaming import drops, monitors, reloads, shipments
 from freightmart.streaming.running import Pace
 
@@ -186,7 +186,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    result = options.command(build_session(), options)
+    try:
+        result = options.command(build_session(), options)
+    except (ValueError, UnfinishedInputError) as refusal:
+        raise SystemExit(f"freightmart: {refusal}") from refusal
     if result is not None and options.output:
         result.write.parquet(options.output)
     elif result is not None:
@@ -204,7 +207,7 @@ def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
 def _feed(options: Namespace) -> Feed:
     by_name = {feed.name: feed for feed in options.feeds}
     if options.feed not in by_name:
-        raise SystemExit(f"Unknown feed {options.feed}; choose from {sorted(by_name)} or pass --feeds")
+        raise ValueError(f"Unknown feed {options.feed}; choose from {sorted(by_name)} or pass --feeds")
     return by_name[options.feed]
 
 

@@ -22,10 +22,11 @@ def number(text: str) -> str:
 
 
 def utc_day(text: str) -> str:
-    """The UTC day of an ISO date or date-time. A time without an offset is taken as UTC."""
+    """The UTC day of an ISO date or date-time, in the years 1 to 9999. A time without an offset is taken as UTC."""
+    shifted = day_of(f"try_cast({text} AS timestamp_ltz)")
     return (
         f"CASE WHEN {_has_shape(text, f'{_DAY}(?:{_TIME}Z?)?')} THEN try_cast({text} AS date)"
-        f" WHEN {_has_shape(text, _DAY + _TIME + _OFFSET)} THEN {day_of(f'try_cast({text} AS timestamp_ltz)')} END"
+        f" WHEN {_has_shape(text, _DAY + _TIME + _OFFSET)} AND year({shifted}) BETWEEN 1 AND 9999 THEN {shifted} END"
     )
 
 

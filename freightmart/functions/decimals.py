@@ -5,6 +5,7 @@ about once in 20,000 rows, so the helpers here pick operand types for which the
 away from zero. Operands too large for those types fall back on Spark's own precision instead of failing.
 """
 
+# One readable number; any quotient of two of them; any sum of them.
 AMOUNT = "decimal(28,9)"
 QUOTIENT = "decimal(37,9)"
 TOTAL = "decimal(38,9)"

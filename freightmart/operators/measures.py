@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freightmart.frames import aggregate
-from freightmart.functions.decimals import ratio, rounded_ratio
+from freightmart.functions.decimals import product, ratio, rounded_ratio
 from freightmart.functions.literals import quote
 
 IN_SCOPE = "include_flag"
@@ -33,6 +33,8 @@ DIMENSIONS = (
     "equipment_type",
 )
 
+_EMPTY_SHARE = "(100 - utilisation_pct) * 0.01"
+
 # A multi-leg road order repeats its weight on every leg, so total_tonnes counts tonnes moved, not tonnes ordered.
 TOTALS = {
     "loads": "count(1)",
@@ -46,9 +48,7 @@ TOTALS = {
     "loads_60_to_100pct": "count_if(utilisation_pct BETWEEN 60 AND 100)",
     "loads_under_60pct_util": "count_if(utilisation_pct < 60)",
     "loads_over_100pct": "count_if(utilisation_pct > 100)",
-    "empty_space_cost_gbp": (
-        "sum(cost_gbp * (1 - try_cast(utilisation_pct AS decimal(4,1)) * 0.01)) FILTER (WHERE utilisation_in_range)"
-    ),
+    "empty_space_cost_gbp": f"sum({product('cost_gbp', _EMPTY_SHARE, 12)}) FILTER (WHERE utilisation_in_range)",
 }
 
 # cost_per_load spreads the cost over every load; avg_cost_per_load only over those that state a cost.

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from freightmart.feeds import Feed, Field
 from freightmart.frames import aggregate, join_dimension, union_all
 from freightmart.functions.cells import utc_day
-from freightmart.functions.decimals import AMOUNT, quotient
+from freightmart.functions.decimals import AMOUNT, TOTAL, quotient
 from freightmart.functions.literals import one_of, quote
 from freightmart.functions.payload import cell, parse_cells
 from freightmart.operators.capacity import with_capacity
@@ -45,10 +45,10 @@ FEED_COLUMNS = {
     "region": FeedColumn("string", "min"),
     "vehicles": FeedColumn(AMOUNT, "max"),
     "tonnes": FeedColumn(AMOUNT, "max"),
-    "cost_gbp": FeedColumn(AMOUNT, "sum"),
-    "freight_gbp": FeedColumn(AMOUNT, "sum"),
-    "fuel_gbp": FeedColumn(AMOUNT, "sum"),
-    "cancellation_gbp": FeedColumn(AMOUNT, "sum"),
+    "cost_gbp": FeedColumn(TOTAL, "sum"),
+    "freight_gbp": FeedColumn(TOTAL, "sum"),
+    "fuel_gbp": FeedColumn(TOTAL, "sum"),
+    "cancellation_gbp": FeedColumn(TOTAL, "sum"),
     "distance_miles": FeedColumn(AMOUNT, "max"),
     "include_flag": FeedColumn("boolean", "max", "true"),
 }
@@ -77,6 +77,8 @@ def read_fields(raw: DataFrame, fields: Mapping[str, Field], keep: Sequence[str]
 
 def typed_lines(raw: DataFrame, feed: Feed) -> DataFrame:
     """One row per raw row: its payload, the id of its movement, the feed's columns and its date texts."""
+    if unknown := set(feed.columns) - set(FEED_COLUMNS):
+        raise ValueError(f"Feed {feed.name} maps {sorted(unknown)}; a movement has only {list(FEED_COLUMNS)}")
     parsed = raw.selectExpr(*LINEAGE, "payload_json", parse_cells(feed.payload_keys))
     key_parts = [field.sql for field in feed.shipment_key] or ["string(row_idx)"]
     keyed = parsed.selectExpr("*", *(f"{part} AS key_{position}" for position, part in enumerate(key_parts)))

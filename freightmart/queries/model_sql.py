@@ -59,7 +59,7 @@ def cells(raw: str) -> str:
                     - to_minutes(coalesce(
                         TRY_CAST(moment.sign || moment.hours AS INT) * 60
                         + TRY_CAST(moment.sign || moment.minutes AS INT), 0))
-                )::DATE AS day
+                )::DATE AS any_day, if(year(any_day) BETWEEN 1 AND 9999, any_day, NULL) AS day
             FROM texts
         )
         SELECT * FROM pairs LEFT JOIN readings USING (text)"""

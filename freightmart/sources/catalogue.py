@@ -40,7 +40,9 @@ _SHIPMENT = {
     **_typed("string", "financial_period origin destination lane origin_country dest_country"),
     "is_international": "boolean",
     **_typed("string", "trip_type commodity equipment_type carrier customer region"),
-    **_typed(AMOUNT, "tonnes cost_gbp freight_gbp fuel_gbp cancellation_gbp distance_miles"),
+    "tonnes": AMOUNT,
+    **_typed(TOTAL, "cost_gbp freight_gbp fuel_gbp cancellation_gbp"),
+    "distance_miles": AMOUNT,
     "cost_per_tonne": QUOTIENT,
     "capacity_tonnes": TOTAL,
     "utilisation_pct": PERCENTAGE,

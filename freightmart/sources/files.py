@@ -19,9 +19,9 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
-    def has_matches(self) -> bool:
-        """Whether anything matches this path taken as a glob pattern."""
-        return bool(self._fs.globStatus(self._path))
+    def names(self) -> list[str]:
+        """What lies directly in this folder; nothing if there is no such folder."""
+        return [status.getPath().getName() for status in self._fs.listStatus(self._path)] if self.exists() else []
 
     def is_file(self) -> bool:
         return self._fs.isFile(self._path)

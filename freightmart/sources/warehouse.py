@@ -38,9 +38,12 @@ class Warehouse(TableFolder):
         super().__init__(spark, root, feeds)
         recorded = self.note("file_buckets").read_text()
         self.file_buckets = int(recorded or file_buckets)
+        held = {name.removesuffix(".parquet") for name in Location(spark, self.root).names() if ".parquet" in name}
+        if held and not recorded:
+            raise ValueError(f"{root} holds tables but is no warehouse; choose an empty folder")
+        if left_out := {name for name in held if name.startswith("raw_")} - {feed.raw_table for feed in self.feeds}:
+            raise ValueError(f"Pass the feeds of {sorted(left_out)} too, or a rebuild would lose their movements")
         if not recorded:
-            if Location(spark, self.path("*")).has_matches():
-                raise ValueError(f"{root} holds tables but is no warehouse; choose an empty folder")
             self.note("file_buckets").write_text(str(file_buckets))
 
     @classmethod

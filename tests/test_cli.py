@@ -1,6 +1,7 @@
 """The command line, from an empty folder to answers."""
 
 import pyarrow.parquet as pq
+import pytest
 
 from freightmart.cli import main
 from freightmart.feeds import FEEDS, SEA
@@ -31,6 +32,8 @@ def test_a_warehouse_from_set_up_to_questions(spark, tables, tmp_path, capsys):
     summary = run("reload", "--input", source, *four_feeds)
     assert sorted_rows(summary, "feed", "computed_cost_gbp") == [("rail", 3000), ("road_uk", 500), ("sea", 70000)]
     assert run("screen", *four_feeds).num_rows == 0
+    with pytest.raises(SystemExit, match="raw_sea"):
+        run("rebuild-marts", "--warehouse", root)
 
     assert sorted_rows(run("query", "reconciled_total", "--input", root)) == [(73500, 4)]
     by_mode = run("measure", "loads", "--by", "mode", "--input", root)

@@ -39,6 +39,11 @@ def test_charge_lines_fold_into_shipments(spark, tables):
     assert sorted_rows(proof, "raw_rows", "movements", "cost_delta") == [(10, 4, -2000)]
 
 
+def test_a_shipment_may_cost_more_than_any_one_cell_can_hold(spark, tables):
+    folder = tables(raw_road_eu=load("road_eu", "a", [charge(revenue_amount_gbp="9e18")] * 20))
+    assert sorted_rows(finance.cost_per_load(spark, folder), "total_cost_gbp", "cost_per_tonne") == [(1.8e20, 9e18)]
+
+
 def test_a_separator_inside_a_key_does_not_merge_shipments(spark, tables):
     lines = [charge(code="A|1|B", actual_col_date_time="C"), charge(code="A", actual_col_date_time="B|1|C")]
     assert marts.eu_shipments(spark, tables(raw_road_eu=load("road_eu", "a", lines))).count() == 2

@@ -44,6 +44,7 @@ def test_dates_are_utc_days_in_any_session_zone(spark, settings, zone):
     unreadable = [None, "", "45812", "2025", "2025-09", "09:45:00", "14/07/2025", "2025-06-31", "2025-02-29"]
     unreadable += ["2025-06-02 07:30", "2025-06-02 24:00:00", "2025-06-02 07:60:00", "2025-06-02Z", "2025-06-02 soon"]
     unreadable += ["0000-01-01", "12025-06-02", "2025-06-31T07:30:00+01:00", "2025-06-02T07:30:00 CET"]
+    unreadable += ["0001-01-01T00:00:00+01:00", "9999-12-31T23:00:00-05:00"]
     expected = {**dict.fromkeys(second_of_june, date(2025, 6, 2)), **dict.fromkeys(unreadable)}
     assert_reads(spark, utc_day, {**expected, "1969-12-31T12:00:00+01:00": date(1969, 12, 31)})
 

@@ -143,6 +143,13 @@ def test_seeding_replaces_the_lookups_and_keeps_raw_rows(source, built, warehous
         lookups.seed_capacities(built, source.read("dim_capacity").union(source.read("dim_capacity")))
 
 
+def test_a_warehouse_can_be_seeded_from_its_own_lookups(source, built):
+    lookups.seed_feeds(built, built.read("dim_feed"))
+    lookups.seed_capacities(built, built.read("dim_capacity"))
+    for name in lookups.LOOKUPS:
+        assert_same(built.read(name), source.read(name))
+
+
 def test_a_folder_is_never_copied_onto_itself(built):
     with pytest.raises(ValueError, match="source itself"):
         lookups.working_copy(built, f"file:{built.root}/")
