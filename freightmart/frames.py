@@ -70,13 +70,14 @@ def join_skewed_lookup(
     return rows.join(hot, list(on)).unionByName(light_rows.join(lookup.drop(weight), list(on), how))
 
 
-def spread_small_table(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal a table too small to occupy every core out by ``keys``. Larger tables are returned as they are.
+def spread_if_few(raw: DataFrame, size: int | None = None) -> DataFrame:
+    """Deal out raw rows that are too few to occupy every core. Any larger table is returned as it is, unshuffled.
 
-    Payloads compress about tenfold and parsing them is the dearest step, so a few megabytes are seconds of work.
+    Payloads compress about tenfold and parsing them is the dearest step, so a few megabytes are seconds of work. Give
+    the ``size`` in bytes where the plan cannot tell it, as for a stream.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = planned_bytes(rows)
+    cores = raw.sparkSession.sparkContext.defaultParallelism
+    size = planned_bytes(raw) if size is None else size
     if not 2 * _WORTH_A_TASK_BYTES <= size < cores * _LEAST_SPLIT_BYTES / 2:
-        return rows
-    return rows.repartition(min(cores, math.ceil(size / _WORTH_A_TASK_BYTES)), *keys)
+        return raw
+    return raw.repartition(min(cores, math.ceil(size / _WORTH_A_TASK_BYTES)), "source_file", "row_idx")

@@ -16,7 +16,6 @@ from freightmart.functions.literals import quote
 
 IN_SCOPE = "include_flag"
 PRICED = "tonnes > 0 AND cost_gbp > 0"
-GRAND_TOTAL = "total"
 # A percentile sketch of this accuracy is off by at most a thousandth of a group's rows in rank.
 SKETCH_ACCURACY = 1000
 
@@ -72,12 +71,12 @@ def rounded(measure: str, places: int, alias: str | None = None) -> str:
 
 def totals(movements: DataFrame, measures: Sequence[str], dimensions: Sequence[str]) -> DataFrame:
     """The totals that ``measures`` are made of, per value of ``dimensions``."""
-    return aggregate(movements, dimensions, {name: TOTALS[name] for name in _totals_behind(measures)})
+    return aggregate(movements, dimensions, _sums(measures))
 
 
 def coarser_totals(finer: DataFrame, measures: Sequence[str], dimensions: Sequence[str]) -> DataFrame:
     """As ``totals``, from a table that already holds those totals at a finer grain."""
-    return aggregate(finer, dimensions, {name: f"sum({name})" for name in _totals_behind(measures)})
+    return aggregate(finer, dimensions, _sums_of_sums(measures))
 
 
 def slice_measures(
@@ -87,12 +86,13 @@ def slice_measures(
     return totals(movements.where(where), measures, dimensions).selectExpr(*dimensions, *map(_unrounded, measures))
 
 
-def slice_at_grains(
-    movements: DataFrame, measures: Sequence[str], grains: Sequence[Sequence[str]], where: str = IN_SCOPE
+def slice_by_each(
+    movements: DataFrame, measures: Sequence[str], dimensions: Sequence[str] = DIMENSIONS, where: str = IN_SCOPE
 ) -> DataFrame:
-    """``slice_measures`` for several unrelated lists of dimensions in one pass; ``grain`` names each row's list."""
-    sums = {name: TOTALS[name] for name in _totals_behind(measures)}
-    return _grouping_sets(movements.where(where), grains, sums, measures)
+    """``slice_measures`` by each of the text ``dimensions`` on its own, all in one pass and one shuffle."""
+    each = _grouping_sets(movements.where(where), [[name] for name in dimensions], _sums(measures))
+    value = f"coalesce({', '.join(dimensions)}) AS dimension_value"
+    return each.selectExpr("grain AS dimension", value, *map(_unrounded, measures))
 
 
 def slice_with_subtotals(
@@ -104,7 +104,8 @@ def slice_with_subtotals(
     """
     finest = totals(movements.where(where), measures, dimensions)
     subsets = [subset for size in range(len(dimensions), -1, -1) for subset in combinations(dimensions, size)]
-    return _grouping_sets(finest, subsets, {name: f"sum({name})" for name in _totals_behind(measures)}, measures)
+    subtotals = _grouping_sets(finest, subsets, _sums_of_sums(measures))
+    return subtotals.selectExpr("if(grain = '', 'total', grain) AS grain", *dimensions, *map(_unrounded, measures))
 
 
 def with_overall_row(rows: DataFrame, key: str, sums: Mapping[str, str]) -> DataFrame:
@@ -116,8 +117,8 @@ def with_overall_row(rows: DataFrame, key: str, sums: Mapping[str, str]) -> Data
 
 def totals_with_overall(movements: DataFrame, measures: Sequence[str], dimension: str) -> DataFrame:
     """The named ``measures`` per value of one dimension, and one row ``ALL`` over all movements."""
-    sums = {name: TOTALS[name] for name in _totals_behind(measures)}
-    return with_overall_row(movements, dimension, sums).selectExpr(dimension, *map(_unrounded, measures))
+    summed = with_overall_row(movements, dimension, _sums(measures))
+    return summed.selectExpr(dimension, *map(_unrounded, measures))
 
 
 def distinct_counts(movements: DataFrame, counted: Mapping[str, str], dimensions: Sequence[str]) -> DataFrame:
@@ -136,24 +137,26 @@ def distinct_counts(movements: DataFrame, counted: Mapping[str, str], dimensions
     return aggregate(scoped.union(even_if_empty), ["dimension", "dimension_value"], counts)
 
 
-def _totals_behind(measures: Sequence[str]) -> list[str]:
+def _sums(measures: Sequence[str]) -> dict[str, str]:
+    """The totals that ``measures`` are made of, with their aggregates over movements."""
     unknown = [name for name in measures if not is_measure(name)]
     if unknown:
         raise ValueError(f"Unknown measures {unknown}; choose from {[*TOTALS, *RATIOS]}")
-    return list(dict.fromkeys(total for name in measures for total in RATIOS.get(name, (name,))))
+    return {total: TOTALS[total] for name in measures for total in RATIOS.get(name, (name,))}
+
+
+def _sums_of_sums(measures: Sequence[str]) -> dict[str, str]:
+    return {total: f"sum({total})" for total in _sums(measures)}
 
 
 def _unrounded(measure: str) -> str:
     return f"{ratio(*RATIOS[measure])} AS {measure}" if measure in RATIOS else measure
 
 
-def _grouping_sets(
-    rows: DataFrame, grains: Sequence[Sequence[str]], sums: Mapping[str, str], measures: Sequence[str]
-) -> DataFrame:
+def _grouping_sets(rows: DataFrame, grains: Sequence[Sequence[str]], sums: Mapping[str, str]) -> DataFrame:
+    """The ``sums`` at several grains at once; ``grain`` lists a row's dimensions, joined by commas."""
     dimensions = list(dict.fromkeys(name for grain in grains for name in grain))
     present = ", ".join(f"if(grouping({name}) = 0, {quote(name)}, NULL)" for name in dimensions)
-    grouped = rows.groupingSets([list(grain) for grain in grains], *dimensions).agg(
+    return rows.groupingSets([list(grain) for grain in grains], *dimensions).agg(
         F.expr(f"concat_ws(',', {present}) AS grain"), *(F.expr(f"{sql} AS {name}") for name, sql in sums.items())
     )
-    grain = f"if(grain = '', {quote(GRAND_TOTAL)}, grain) AS grain"
-    return grouped.selectExpr(grain, *dimensions, *map(_unrounded, measures))

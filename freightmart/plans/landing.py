@@ -15,19 +15,13 @@ from freightmart.sources.warehouse import Warehouse
 
 
 def replace_files(warehouse: Warehouse, rows: DataFrame, files: DataFrame) -> None:
-    """Put ``rows`` in place of whatever the raw tables hold for ``files``, a stored list of feed and source_file.
+    """Put ``rows`` in place of whatever the raw tables hold for ``files``, a stored list of feed and source_file."""
+    _upsert_raw(warehouse, rows, files, keys=files.select(*loads.FILE))
 
-    The files are noted in ``stale_files`` first, so that the next refresh covers them even after a stop.
-    """
-    warehouse.append("stale_files", files)
-    feed_rows, feed_files = loads.by_feed(rows, warehouse.feeds), loads.by_feed(files, warehouse.feeds)
-    side_by_side(
-        warehouse.spark,
-        (
-            partial(warehouse.upsert, feed.raw_table, feed_rows[feed], feed_files[feed].select("source_file"))
-            for feed in warehouse.feeds
-        ),
-    )
+
+def extend_files(warehouse: Warehouse, rows: DataFrame, files: DataFrame) -> None:
+    """Add more ``rows`` of the very loads that the raw tables hold for ``files``. No row is added twice."""
+    _upsert_raw(warehouse, rows, files, keys=rows.select(*loads.FILE, "row_idx"))
 
 
 def land_drops(warehouse: Warehouse, events: DataFrame, uploads: DataFrame) -> None:
@@ -99,3 +93,14 @@ def reset_feed(warehouse: Warehouse, feed: Feed, later_loads: DataFrame) -> None
         newest = materialise(loads.newest_loads(later_loads, [feed]))
         warehouse.append(feed.raw_table, loads.rows_of_loads(later_loads, newest))
     rebuild(warehouse, warehouse)
+
+
+def _upsert_raw(warehouse: Warehouse, rows: DataFrame, files: DataFrame, keys: DataFrame) -> None:
+    # The files are noted first, so that the next refresh covers them even after a stop.
+    warehouse.append("stale_files", files)
+    feed_rows, feed_keys = loads.by_feed(rows, warehouse.feeds), loads.by_feed(keys, warehouse.feeds)
+    upserts = (
+        partial(warehouse.upsert, feed.raw_table, feed_rows[feed], feed_keys[feed].drop("feed"))
+        for feed in warehouse.feeds
+    )
+    side_by_side(warehouse.spark, upserts)

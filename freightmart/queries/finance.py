@@ -90,11 +90,7 @@ def monthly_cost_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def measures_by_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline measures for every value of every business dimension, from one pass over the movements."""
-    names = (*_COST_MEASURES, "avg_utilisation_pct")
-    grains = [(dimension,) for dimension in measures.DIMENSIONS]
-    sliced = measures.slice_at_grains(CostModel(spark, data_dir).movements(), names, grains)
-    value = f"coalesce({', '.join(measures.DIMENSIONS)}) AS dimension_value"
-    return sliced.selectExpr("grain AS dimension", value, *names)
+    return measures.slice_by_each(CostModel(spark, data_dir).movements(), (*_COST_MEASURES, "avg_utilisation_pct"))
 
 
 @query

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightmart.feeds import FEEDS, Feed
-from freightmart.frames import spread_small_table, union_all
+from freightmart.frames import spread_if_few, union_all
 from freightmart.functions.literals import quote
 from freightmart.sources.catalogue import MARTS, TABLES, table
 from freightmart.sources.files import Location
@@ -31,6 +31,10 @@ class TableFolder:
     def exists(self, name: str) -> bool:
         return Location(self.spark, self.path(name)).exists()
 
+    def size(self, name: str) -> int:
+        """The table's bytes on disk; 0 if there is no such table."""
+        return Location(self.spark, self.path(name)).size()
+
     def is_built(self, name: str) -> bool:
         """Whether a job has written the table to its end."""
         return Location(self.spark, f"{self.path(name)}/_SUCCESS").exists()
@@ -45,7 +49,7 @@ class TableFolder:
 
     def raw(self, feed: Feed) -> DataFrame:
         """A feed's raw table, laid out for parsing its payloads."""
-        return spread_small_table(self.read(feed.raw_table), "source_file", "row_idx")
+        return spread_if_few(self.read(feed.raw_table))
 
     def raw_tables(self) -> dict[Feed, DataFrame]:
         return {feed: self.raw(feed) for feed in self.feeds}

@@ -50,7 +50,7 @@ class Warehouse(TableFolder):
     def for_source(cls, source: TableFolder, root: str | None = None) -> "Warehouse":
         """A warehouse at ``root``, or else in working storage, with the source's feeds and buckets to suit its size."""
         inputs = ("landing_files", *(feed.raw_table for feed in source.feeds))
-        largest = max(Location(source.spark, source.path(name)).size() for name in inputs)
+        largest = max(map(source.size, inputs))
         buckets = min(_MOST_FILE_BUCKETS, max(1, math.ceil(largest / _BUCKET_BYTES)))
         return cls(source.spark, root or scratch_folder(source.spark), source.feeds, buckets)
 

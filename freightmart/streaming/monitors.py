@@ -1,11 +1,7 @@
 """Watching raw rows land: leakage alerts for single rows, and running control totals."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from freightmart.feeds import Feed
 from freightmart.frames import aggregate
 from freightmart.functions.cells import day_of
 from freightmart.operators.anomalies import ROW_RULES, apply_rules
@@ -14,7 +10,7 @@ from freightmart.operators.quality import CONTROL_TOTALS, source_amounts
 from freightmart.sources.catalogue import table
 from freightmart.sources.folder import TableFolder
 from freightmart.sources.warehouse import Warehouse
-from freightmart.streaming.running import CATCH_UP, Pace, start
+from freightmart.streaming.running import CATCH_UP, Pace, raw_stream, start
 
 # The state is one row per feed and day, and every partition of it costs a checkpoint file per batch.
 _STATE_PARTITIONS = 2
@@ -25,7 +21,7 @@ def watch_leakage(source: TableFolder, warehouse: Warehouse, pace: Pace = CATCH_
 
     Feeds of charge lines are left out, because one line alone is no movement.
     """
-    streams = _raw_streams(source, [feed for feed in source.feeds if not feed.shipment_key], pace)
+    streams = {feed: raw_stream(source, feed, pace) for feed in source.feeds if not feed.shipment_key}
     arriving = shipments(streams, source.read("dim_feed"), source.read("dim_capacity"))
     alerts = apply_rules(arriving, ROW_RULES).selectExpr(*table("live_alerts").columns)
     writer = alerts.writeStream.format("parquet").option("path", warehouse.path("live_alerts"))
@@ -35,7 +31,7 @@ def watch_leakage(source: TableFolder, warehouse: Warehouse, pace: Pace = CATCH_
 def watch_control_totals(source: TableFolder, warehouse: Warehouse, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep ``live_controls`` at the control totals of each feed and UTC ingest day."""
     running = aggregate(
-        source_amounts(_raw_streams(source, source.feeds, pace)),
+        source_amounts({feed: raw_stream(source, feed, pace) for feed in source.feeds}),
         ["feed", f"{day_of('ingested_at')} AS ingest_date"],
         {**CONTROL_TOTALS, "last_ingested_at": "max(ingested_at)"},
     )
@@ -49,7 +45,3 @@ def watch_control_totals(source: TableFolder, warehouse: Warehouse, pace: Pace =
         return start(writer, warehouse, "controls", pace)
     finally:
         settings.set("spark.sql.shuffle.partitions", shuffle_partitions)
-
-
-def _raw_streams(source: TableFolder, feeds: Sequence[Feed], pace: Pace) -> dict[Feed, DataFrame]:
-    return {feed: source.stream(feed.raw_table, pace.files_per_batch) for feed in feeds}

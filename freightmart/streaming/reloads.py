@@ -5,9 +5,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from freightmart.frames import union_all
-from freightmart.operators.loads import FILE, by_feed, newest_loads, rows_of_loads
-from freightmart.plans.landing import replace_files, report_unknown_feeds
+from freightmart.operators.loads import FILE, newest_loads, rows_of_loads
+from freightmart.plans.landing import extend_files, replace_files, report_unknown_feeds
 from freightmart.plans.refresh import refresh
 from freightmart.plans.stages import side_by_side
 from freightmart.sources.folder import TableFolder
@@ -38,13 +37,8 @@ def merge_load_rows(warehouse: Warehouse, batch: DataFrame) -> None:
     stored = warehouse.read("streamed_loads").withColumnRenamed("ingested_at", "stored_at")
     compared = newest_loads(batch, warehouse.feeds).join(stored, FILE, "left")
     current = materialise(compared.where("stored_at IS NULL OR stored_at <= ingested_at"))
-    continued = current.where("stored_at = ingested_at")
-    rows = rows_of_loads(batch, current)
-    if not continued.isEmpty():
-        earlier_rows = (
-            warehouse.read_matching(feed.raw_table, files.select("source_file", "ingested_at"))
-            for feed, files in by_feed(continued, warehouse.feeds).items()
-        )
-        rows = materialise(union_all([rows, *earlier_rows]).distinct())
-    replace_files(warehouse, rows, current)
+    for store, which in ((replace_files, "NOT stored_at <=> ingested_at"), (extend_files, "stored_at = ingested_at")):
+        files = current.where(which)
+        if not files.isEmpty():
+            store(warehouse, rows_of_loads(batch, files), files)
     warehouse.upsert("streamed_loads", current, current.select(*FILE))

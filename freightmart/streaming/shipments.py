@@ -13,7 +13,7 @@ from freightmart.operators.normalise import fold_lines, in_shared_columns, typed
 from freightmart.sources.folder import TableFolder
 from freightmart.sources.scratch import materialise
 from freightmart.sources.warehouse import Warehouse
-from freightmart.streaming.running import CATCH_UP, Pace, for_each_batch, start
+from freightmart.streaming.running import CATCH_UP, Pace, for_each_batch, raw_stream, start
 
 _SHIPMENT = ["source_file", "movement_id"]
 
@@ -22,7 +22,7 @@ def watch_charge_lines(
     source: TableFolder, warehouse: Warehouse, pace: Pace = CATCH_UP, feed: Feed = ROAD_EU
 ) -> StreamingQuery:
     """Upsert into ``live_shipments`` each shipment that the stream of the feed's charge lines adds to."""
-    lines = typed_lines(source.stream(feed.raw_table, pace.files_per_batch), feed)
+    lines = typed_lines(raw_stream(source, feed, pace), feed)
     writer = for_each_batch(lines, lambda batch, batch_id: merge_lines(warehouse, feed, batch, batch_id))
     return start(writer, warehouse, f"shipments_{feed.name}", pace)
 

@@ -96,7 +96,10 @@ def test_loads_in_pieces_and_out_of_order(spark, tables, inbox, warehouse, stop)
     with stopped_after_writing(stop):
         reloads.watch_reloads(TableFolder(spark, inbox), warehouse).awaitTermination()
     deliver(inbox, "raw_reloads", [*load("road_eu", "a", [charge()] * 6, hours=4), *load("sea", "c", [{}])])
+    reloads.watch_reloads(TableFolder(spark, inbox), warehouse, FILE_BY_FILE).awaitTermination()
     deliver(inbox, "raw_reloads", [newest[2], *same_instant, newest[0]])
+    with stopped_after_writing("streamed_loads"):
+        reloads.watch_reloads(TableFolder(spark, inbox), warehouse).awaitTermination()
     reloads.watch_reloads(TableFolder(spark, inbox), warehouse, FILE_BY_FILE).awaitTermination()
 
     expected = CostModel(spark, tables(raw_rail=kept, raw_road_eu=newest, raw_road_uk=same_instant))
