@@ -36,16 +36,18 @@ def rail_component_gaps(raw_rail: DataFrame) -> DataFrame:
 def repeated_rows(raw_tables: Mapping[Feed, DataFrame]) -> DataFrame:
     """Every costed raw row whose payload repeats an earlier row of its feed, with that original and the ``kind``.
 
-    Payloads are compared by SHA-256, so they are never shuffled. Originals come from an aggregate and a join, not
-    from a window, so that a set of a great many copies does not end up in one task.
+    Payloads are compared by SHA-256. Nearly all are unique, so only an eight-byte fingerprint of each is shuffled to
+    find those that may not be. Originals then come from an aggregate and a join, not from a window, so that a set of
+    a great many copies does not end up in one task.
     """
     costed = source_amounts(raw_tables).where("cost_gbp IS NOT NULL")
     rows = materialise(costed.selectExpr("feed", *LINEAGE, "cost_gbp", "unhex(sha2(payload_json, 256)) AS digest"))
-    sets = aggregate(
-        rows, ["digest", "feed"], {"members": "count(1)", "original": "min(struct(ingested_at, source_file, row_idx))"}
-    )
-    originals = materialise(sets.where("members > 1"))
-    members = join_skewed_lookup(rows, originals, ["digest", "feed"], weight="members")
+    marked = rows.selectExpr("*", "xxhash64(digest) AS fingerprint")
+    shared = materialise(aggregate(marked, ["fingerprint"], {"members": "count(1)"}).where("members > 1"))
+    suspects = materialise(join_skewed_lookup(marked, shared, ["fingerprint"], weight="members"))
+    earliest = {"members": "count(1)", "original": "min(struct(ingested_at, source_file, row_idx))"}
+    originals = materialise(aggregate(suspects, ["digest", "feed"], earliest))
+    members = join_skewed_lookup(suspects, originals, ["digest", "feed"], weight="members")
     return members.where("struct(ingested_at, source_file, row_idx) <> original").selectExpr(
         "feed",
         *LINEAGE,
@@ -112,10 +114,10 @@ def source_rows(findings: DataFrame, raw_tables: Mapping[Feed, DataFrame]) -> Da
 
     def evidence(feed: Feed, raw: DataFrame) -> DataFrame:
         # A file loaded twice repeats its movement ids, unless its lines were folded together.
-        on = ["movement_id"] if feed.shipment_key else list(LINEAGE)
-        carried = dict.fromkeys([*on, "movement_id", "rule_id", "impact_score", "row_idx AS movement_row_idx"])
-        lines = typed_lines(raw, feed).selectExpr(*dict.fromkeys([*on, "feed", *LINEAGE, "cost_gbp", "payload_json"]))
-        matched = join_lookup(lines, findings.where(f"feed = {quote(feed.name)}").selectExpr(*carried), on)
+        on = ["movement_id"] if feed.shipment_key else ["movement_id", "ingested_at"]
+        own = findings.where(f"feed = {quote(feed.name)}")
+        lookup = own.selectExpr(*on, "rule_id", "impact_score", "row_idx AS movement_row_idx")
+        matched = join_lookup(typed_lines(raw, feed), lookup, on)
         return matched.selectExpr(
             *("rule_id", "feed", *LINEAGE, "movement_id", "movement_row_idx", "impact_score"),
             *("cost_gbp AS line_cost_gbp", "payload_json"),

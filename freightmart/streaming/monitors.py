@@ -19,7 +19,7 @@ _STATE_PARTITIONS = 2
 def watch_leakage(source: TableFolder, warehouse: Warehouse, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Append to ``live_alerts`` the findings that need no lane history. The file sink writes each exactly once.
 
-    Feeds of charge lines are left out, because one line alone is no movement.
+    Feeds of charge lines are left out, because one line alone is no movement. Restart it when the lookups change.
     """
     streams = {feed: raw_stream(source, feed, pace) for feed in source.feeds if not feed.shipment_key}
     arriving = shipments(streams, source.read("dim_feed"), source.read("dim_capacity"))

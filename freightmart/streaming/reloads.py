@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from freightmart.operators.loads import FILE, newest_loads, rows_of_loads
 from freightmart.plans.landing import extend_files, replace_files, report_unknown_feeds
+from freightmart.plans.rebuild import current_stages, rebuild
 from freightmart.plans.refresh import refresh
 from freightmart.plans.stages import side_by_side
 from freightmart.sources.folder import TableFolder
@@ -17,6 +18,8 @@ from freightmart.streaming.running import CATCH_UP, Pace, for_each_batch, start
 
 def watch_reloads(source: TableFolder, warehouse: Warehouse, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Apply the stream of ``raw_reloads`` and, after each batch, refresh the marts that the warehouse holds."""
+    if "unify" not in current_stages(warehouse):
+        rebuild(warehouse, warehouse)
 
     def apply(batch: DataFrame, _: int) -> None:
         rows = materialise(batch, warehouse.spark)
