@@ -199,6 +199,8 @@ _LIVE = {
     "live_controls": Table({"feed": "string", "ingest_date": "date", **_CONTROLS, "last_ingested_at": "timestamp"}),
 }
 
+# The inputs that people edit by hand, which may therefore be CSV files.
+HAND_KEPT = ("dim_feed", "dim_capacity", "fleet_spec")
 # The tables that say which version of each file the raw tables hold.
 LANDING_HISTORY = ("ingest_log", "streamed_loads")
 

@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 from freightmart.feeds import FEEDS, Feed
 from freightmart.frames import spread_if_few, union_all
 from freightmart.functions.literals import quote
-from freightmart.sources.catalogue import MARTS, TABLES, table
+from freightmart.sources.catalogue import HAND_KEPT, MARTS, TABLES, table
 from freightmart.sources.files import Location
 
 
 class TableFolder:
-    """A folder in which table ``name`` is the Parquet file or folder ``<name>.parquet``."""
+    """A folder in which table ``name`` is the Parquet file or folder ``<name>.parquet``.
+
+    A hand-kept table may instead be ``<name>.csv``, with a header that names its columns in order.
+    """
 
     def __init__(self, spark: SparkSession, root: str, feeds: Sequence[Feed] = FEEDS):
         self.spark = spark
@@ -83,4 +86,7 @@ class TableFolder:
         return [own_feed.get(column, column) for column in table(name).columns]
 
     def _scan(self, name: str) -> DataFrame:
-        return self.spark.read.schema(table(name).ddl).parquet(self.path(name))
+        reader, as_text = self.spark.read.schema(table(name).ddl), f"{self.root}/{name}.csv"
+        if name in HAND_KEPT and not self.exists(name) and Location(self.spark, as_text).exists():
+            return reader.csv(as_text, header=True, escape='"', enforceSchema=False, mode="FAILFAST")
+        return reader.parquet(self.path(name))

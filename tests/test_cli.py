@@ -5,6 +5,7 @@ import pytest
 
 from freightmart.cli import main
 from freightmart.feeds import FEEDS, SEA
+from freightmart.sources.folder import TableFolder
 from tests.builders import leg, load, train, upload
 from tests.compare import sorted_rows
 
@@ -42,3 +43,16 @@ def test_a_warehouse_from_set_up_to_questions(spark, tables, tmp_path, capsys):
     assert sorted_rows(run("sql", statement, "--input", root)) == [(500,)]
     main(["ask", "What is the cost per tonne by sea?", "--input", root])
     assert "|14.0" in capsys.readouterr().out
+
+
+def test_seeds_may_be_csv_and_a_bad_one_replaces_nothing(spark, tmp_path):
+    header = "feed,equipment_key,capacity_tonnes,basis\n"
+    (tmp_path / "dim_feed.csv").write_text("feed_id,mode,provider,provider_note\nrail,Rail,Rail Co,\n")
+    (tmp_path / "dim_capacity.csv").write_text(header + 'rail,WAGON,72.5,"a ""fair"", round guess"\n')
+    set_up = ["set-up", "--input", str(tmp_path), "--warehouse", str(tmp_path / "warehouse")]
+    main(set_up)
+    (tmp_path / "dim_capacity.csv").write_text(header + "rail,WAGON,heavy,typo\n")
+    with pytest.raises(Exception, match="dim_capacity.csv"):
+        main(set_up)
+    stored = TableFolder(spark, tmp_path / "warehouse").read("dim_capacity")
+    assert sorted_rows(stored) == [("rail", "WAGON", 72.5, 'a "fair", round guess')]

@@ -187,6 +187,8 @@ def test_files_in_a_drop_folder_land_and_land_again_when_overwritten(tmp_path, w
         (root / path).write_bytes(content)
         os.utime(root / path, (modified, modified))
 
+    root.mkdir()
+    land_folder(warehouse, f"file://{root}/")
     put(name, workbook({"Data": [["v"], ["a"], ["b"]]}), 1000)
     put("landing/rail/broken.xlsx", b"no workbook", 1000)
     put("landing/barge/b.xlsx", b"unread", 1000)
@@ -194,7 +196,7 @@ def test_files_in_a_drop_folder_land_and_land_again_when_overwritten(tmp_path, w
     assert sorted_rows(warehouse.read("ingest_log"), "status") == [("FAILED",), ("OK",), ("SKIPPED",)]
     put(name, workbook({"Data": [["v"], ["c"]]}), 2000)
     put("landing/rail/copied with its old time.xlsx", workbook({"Data": [["v"], ["d"]]}), 500)
-    land_folder(warehouse, str(root))
+    land_folder(warehouse, f"file://{root}/")
     land_folder(warehouse, str(root))
     assert sorted_rows(warehouse.read("raw_road_uk"), "source_file", "payload_json") == [(name, '{"v": "c"}')]
     assert warehouse.read("raw_rail").count() == 1
@@ -214,8 +216,10 @@ def test_files_that_are_not_being_landed_are_not_opened(spark, tmp_path, warehou
     assert sorted_rows(warehouse.read("raw_rail"), "payload_json") == [('{"v": "new"}',)]
 
 
-def test_a_batch_too_large_to_list_its_ids_lands_whole(spark, drop, monkeypatch):
+def test_a_large_backlog_lands_whole_without_a_list_of_ids_or_a_shuffle_of_contents(spark, drop, monkeypatch):
     monkeypatch.setattr(sheets, "_SMALL_BATCH", 1)
+    monkeypatch.setattr(workbooks, "PLENTY_OF_BYTES", 0)
+    monkeypatch.setattr(type(spark.range(0)), "repartitionById", None)
     assert landing.ingest_workbooks(spark, drop(*[workbook({"FY26": [["v"], [1]]})] * 5)).count() == 5
 
 
