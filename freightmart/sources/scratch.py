@@ -1,9 +1,10 @@
 """Working storage for intermediate results, in the shared folder that ``spark.checkpoint.dir`` names."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,9 +37,24 @@ def materialise(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     The result has no lineage, survives the loss of any executor, can be read column by column and has a known size.
     """
     spark = spark or rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, scratch_folder(spark), spark)
+
+
+def keep_only_result(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function of a DataFrame store its result and release all working storage that it took on the way."""
+
+    @wraps(step)
+    def run(rows: DataFrame, *args, **kwargs) -> DataFrame:
+        folder = scratch_folder(rows.sparkSession)
+        with scratch_scope(rows.sparkSession):
+            return _store(step(rows, *args, **kwargs), folder, rows.sparkSession)
+
+    return run
+
+
+def _store(rows: DataFrame, folder: str, spark: SparkSession) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
 def _new_folder(spark: SparkSession) -> TemporaryFolder:
