@@ -43,6 +43,12 @@ def reduce_items(operation: np.ufunc, values: np.ndarray, offsets: np.ndarray, e
     return result
 
 
+def numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The number of each value among the distinct values, and those in order of first appearance."""
+    encoded = pa.array(values).dictionary_encode()
+    return encoded.indices.to_numpy().astype(np.int64), encoded.dictionary.to_numpy()
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one mix of unsigned 64-bit values: the finaliser of SplitMix64."""
     values = values ^ (values >> 30)

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from freightmart.frames import aggregate, join_lookup
-from freightmart.llm.arrays import eight_bytes_at, reduce_items, struct_array
+from freightmart.llm.arrays import eight_bytes_at, numbered, reduce_items, struct_array
 from freightmart.llm.corpus import TEXT, per_text, with_fields
 from freightmart.llm.texts import Texts
 from freightmart.sources.scratch import materialise, scratch_scope
@@ -36,7 +36,7 @@ class ContextTree:
 
     def __init__(self, grams: np.ndarray, counts: np.ndarray):
         self._grams = pd.Index(grams)
-        context, contexts = pd.factorize(grams >> 8)
+        context, contexts = numbered(grams >> 8)
         self._contexts = pd.Index(contexts)
         escapes = np.bincount(context)
         totals = np.bincount(context, counts) + escapes
@@ -70,7 +70,7 @@ class LanguageModels:
         """The bits that each text (row) takes under each language (column)."""
         bits = np.zeros((len(texts), len(self.trees)))
         for strings, offsets in _strings(texts, self.order):
-            numbers, distinct = pd.factorize(strings)
+            numbers, distinct = numbered(strings)
             is_text = distinct & 0xFF != _BEFORE_START
             for column, tree in enumerate(self.trees.values()):
                 costs = tree.code_lengths(distinct, self.order) * is_text

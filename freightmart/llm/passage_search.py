@@ -18,6 +18,7 @@ from freightmart.llm.arrays import (
     changes,
     eight_bytes_at,
     list_array,
+    numbered,
     odd_multipliers,
     offsets_of,
     ranges,
@@ -57,9 +58,9 @@ class _Block:
     """The distinct parts of text in a block, ordered by the first document that holds each."""
 
     def __init__(self, rows: pa.Table):
-        numbered = rows.drop_columns("part").append_column("row", pa.array(np.arange(len(rows))))
+        keys = rows.drop_columns("part").append_column("row", pa.array(np.arange(len(rows))))
         totals = [("first_doc", "min"), ("copies", "sum"), ("row", "min")]
-        distinct = numbered.group_by(["text_key", "offset"], use_threads=False).aggregate(totals)
+        distinct = keys.group_by(["text_key", "offset"], use_threads=False).aggregate(totals)
         self.parts = distinct.sort_by([(name, "ascending") for name in ("first_doc_min", "text_key", "offset")])
         self.texts = Texts.of(rows["part"].take(self.parts["row_min"]))
 
@@ -97,7 +98,7 @@ class PassageSearch:
     def find_shared_anchors(self, bucket: int, parcels: pa.Table) -> pa.Table:
         """Step 2, per bucket: tell each block which of its anchors occur more than once. No other can be in a repeat."""
         records, blocks = unpack(parcels, _ANCHOR)
-        numbers, _ = pd.factorize(records["anchor"].astype(np.int64))
+        numbers, _ = numbered(records["anchor"].copy())
         counts = np.bincount(numbers, records["count"])[numbers]
         shared = records[counts > 1]
         shared["count"] = np.minimum(counts[counts > 1], _HOT_COUNT)

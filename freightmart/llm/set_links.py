@@ -6,12 +6,11 @@ of near copies in linear time. Only the strays meet every block. The components
 """
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from freightmart.frames import aggregate, join_lookup, join_skewed_lookup
-from freightmart.llm.arrays import lowest_connected
+from freightmart.llm.arrays import lowest_connected, numbered
 from freightmart.llm.texts import Texts
 from freightmart.sources.scratch import materialise
 
@@ -73,7 +72,7 @@ def _compare_tile(tile: pa.Table, percent: int) -> pa.Table:
 
 def _intersection_sizes(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The shingles common to each two different sets: the incidence matrix times itself, some columns at a time."""
-    numbers, _ = pd.factorize(shingles)
+    numbers, _ = numbered(shingles)
     is_shared = np.bincount(numbers) > 1
     wanted = is_shared[numbers]
     rows, columns = np.repeat(np.arange(len(sizes)), sizes)[wanted], (np.cumsum(is_shared) - 1)[numbers[wanted]]
