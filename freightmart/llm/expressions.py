@@ -1,14 +1,6 @@
 """Building blocks for SQL expressions over arrays."""
 
-
-def let(body: str, **bindings: str) -> str:
-    """``body`` with named values, each of which may use those before it.
-
-    A value is computed once per row. As a column it might be inlined into a lambda and computed once per element.
-    """
-    for name, value in reversed(bindings.items()):
-        body = f"transform(array({value}), {name} -> {body})[0]"
-    return body
+from freightmart.functions.binding import let
 
 
 def running(combine: str, values: str) -> str:

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from freightmart.llm.expressions import let
+from freightmart.functions.binding import let
 
 _DIRECT_PROBES = 12
 

@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freightmart.frames import aggregate, join_lookup
+from freightmart.functions.binding import let
 from freightmart.llm.corpus import spare_name
-from freightmart.llm.expressions import let
 from freightmart.llm.tokenization import ID_BYTES
 from freightmart.sources.scratch import materialise
 

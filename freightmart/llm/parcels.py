@@ -1,43 +1,84 @@
-"""Shuffle very many tiny records as one compressed row per sender and receiver.
+"""Shuffle very many tiny records as a few compressed rows.
 
-As Spark rows, records of a few bytes would take several times their size and a microsecond each.
+As Spark rows, records of a few bytes would take several times their size and a microsecond each. So all records from
+one sender to one receiver travel as one parcel. With millions of receivers such parcels would be nearly empty; they then
+go through relays, each of which narrows the range of receivers down, as in a butterfly network.
 """
 
+import math
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
-from freightmart.llm.arrays import changes, run_offsets
+from freightmart.llm.arrays import changes, reduce_items, run_offsets
+from freightmart.llm.texts import Texts
 
-PARCEL = "receiver int, sender int, size int, payload binary"
+PARCEL = "address int, letters binary, payload binary"
+FAN_OUT = 16_384
 
+# A parcel lists the runs of records in its payload.
+_LETTER = np.dtype([("sender", "<i4"), ("receiver", "<i4"), ("records", "<i4")])
 _WORTH_COMPRESSING_BYTES = 256
 
 
-def post(records: np.ndarray, receivers: np.ndarray, sender: int) -> pa.Table:
-    """One parcel for each receiver, holding its records in their order."""
-    order = np.argsort(receivers.astype(np.min_scalar_type(receivers.max(initial=0))), kind="stable")
-    receivers, content = receivers[order], records.take(order).tobytes()
-    bounds = run_offsets(changes(receivers))
-    edges = (bounds * records.itemsize).tolist()
-    return pa.table(
-        {
-            "receiver": receivers[bounds[:-1]].astype(np.int32),
-            "sender": np.full(len(bounds) - 1, sender, np.int32),
-            "size": np.diff(edges).astype(np.int32),
-            "payload": pa.array([_shrunk(content[start:end]) for start, end in zip(edges, edges[1:])], pa.binary()),
-        }
-    )
+@dataclass(frozen=True)
+class Post:
+    """Delivery among ``addresses`` senders and as many receivers. No task writes to more than ``fan_out`` of them."""
+
+    addresses: int
+    fan_out: int = FAN_OUT
+
+    def send(self, records: np.ndarray, receivers: np.ndarray, sender: int) -> pa.Table:
+        """In a task: the parcels that start the records on their way."""
+        return _bundle(records, np.full(len(records), sender), receivers, self._ranges()[0])
+
+    def deliver(self, parcels: DataFrame, dtype: np.dtype) -> DataFrame:
+        """The records of sent parcels, in parcels whose ``address`` is their receiver."""
+        for width in self._ranges()[1:]:
+            parcels = _relayed(parcels, dtype, width)
+        return parcels
+
+    def _ranges(self) -> list[int]:
+        """After each hop, how many receivers the records at one address can still be meant for."""
+        hops = max(math.ceil(math.log(self.addresses, self.fan_out)), 1)
+        return [math.ceil(self.addresses ** (1 / hops)) ** left for left in reversed(range(hops))]
 
 
-def unpack(parcels: pa.Table, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-    """The records of some parcels and the sender of each, ordered by sender whatever order they arrived in."""
-    parcels = parcels.sort_by("sender")
-    sizes = parcels["size"].to_numpy()
+def unpack(parcels: pa.Table, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The records of some parcels, and the sender and receiver of each."""
+    lists = Texts.of(parcels["letters"])
+    letters = lists.data.view(_LETTER)
+    sizes = reduce_items(np.add, letters["records"].astype(np.int64), lists.offsets // _LETTER.itemsize) * dtype.itemsize
     content = b"".join(
         payload if len(payload) == size else pa.decompress(payload, size, "zstd", asbytes=True)
         for payload, size in zip(parcels["payload"].to_pylist(), sizes.tolist())
     )
-    return np.frombuffer(content, dtype), np.repeat(parcels["sender"].to_numpy(), sizes // dtype.itemsize)
+    senders, receivers = (np.repeat(letters[role], letters["records"]) for role in ("sender", "receiver"))
+    return np.frombuffer(content, dtype), senders, receivers
+
+
+def _relayed(parcels: DataFrame, dtype: np.dtype, width: int) -> DataFrame:
+    return parcels.groupBy("address").applyInArrow(lambda arrived: _bundle(*unpack(arrived, dtype), width), PARCEL)
+
+
+def _bundle(records: np.ndarray, senders: np.ndarray, receivers: np.ndarray, width: int) -> pa.Table:
+    """A record goes to its receiver's range of ``width`` addresses, within which its sender picks the one."""
+    addresses = receivers - receivers % width + senders % width if width > 1 else receivers
+    order = np.argsort(addresses.astype(np.min_scalar_type(addresses.max(initial=0))), kind="stable")
+    addresses, senders, receivers = addresses[order], senders[order], receivers[order]
+    runs, bounds = run_offsets(changes(senders) | changes(receivers)), run_offsets(changes(addresses))
+    letters = np.rec.fromarrays([senders[runs[:-1]], receivers[runs[:-1]], np.diff(runs)], dtype=_LETTER)
+    lists = Texts(np.frombuffer(letters.tobytes(), np.uint8), np.searchsorted(runs, bounds) * _LETTER.itemsize)
+    content, edges = records.take(order).tobytes(), (bounds * records.itemsize).tolist()
+    return pa.table(
+        {
+            "address": addresses[bounds[:-1]].astype(np.int32),
+            "letters": lists.to_arrow().cast(pa.binary()),
+            "payload": pa.array([_shrunk(content[start:end]) for start, end in zip(edges, edges[1:])], pa.binary()),
+        }
+    )
 
 
 def _shrunk(content: bytes) -> bytes:

@@ -27,11 +27,11 @@ from freightmart.llm.arrays import (
     struct_array,
 )
 from freightmart.llm.bwt import END, merge, transform
-from freightmart.llm.parcels import post, unpack
+from freightmart.llm.parcels import Post, unpack
 from freightmart.llm.texts import Texts, span_hashes
 
-_ANCHOR = np.dtype([("anchor", "<u4"), ("count", "u1")])
-_VERDICT = np.dtype([("start", "<u4"), ("repeated", "<u4")])
+ANCHOR = np.dtype([("anchor", "<u4"), ("count", "u1")])
+VERDICT = np.dtype([("start", "<u4"), ("repeated", "<u4")])
 _HOT_COUNT = 255
 _HASHED_AT_ONCE = 1 << 15
 _MERGED_AT_ONCE = 1024
@@ -73,67 +73,67 @@ class _Block:
 
 @dataclass(frozen=True)
 class PassageSearch:
-    """A search for windows of ``length`` bytes, with anchors dealt into so many ``buckets``."""
+    """A search for windows of ``length`` bytes, among as many blocks and buckets as ``post`` has addresses."""
 
     length: int
-    buckets: int
+    post: Post
 
     @property
     def _reach(self) -> int:
         """How many shorter strings a window chooses its anchor from, and so the most windows in a segment."""
-        return min(self.length * 2 // 5 + 1, 8 * _VERDICT["repeated"].itemsize)
+        return min(self.length * 2 // 5 + 1, 8 * VERDICT["repeated"].itemsize)
 
     @property
-    def _segment(self) -> np.dtype:
+    def segment(self) -> np.dtype:
         symbols = ("symbols", "u1", (self.length + self._reach,))
         return np.dtype([("anchor", "<u4"), ("start", "<u4"), ("doc", "<i8"), symbols])
 
     def count_anchors(self, block: int, rows: pa.Table) -> pa.Table:
         """Step 1, per block: tell each bucket which of its anchors occur here, and how often."""
         anchors, counts = np.unique(self._segments(_Block(rows).texts).anchors, return_counts=True)
-        records = np.empty(len(anchors), _ANCHOR)
+        records = np.empty(len(anchors), ANCHOR)
         records["anchor"], records["count"] = anchors, np.minimum(counts, _HOT_COUNT)
-        return post(records, anchors >> 32, block)
+        return self.post.send(records, anchors >> 32, block)
 
     def find_shared_anchors(self, bucket: int, parcels: pa.Table) -> pa.Table:
         """Step 2, per bucket: tell each block which of its anchors occur more than once. No other can be in a repeat."""
-        records, blocks = unpack(parcels, _ANCHOR)
+        records, blocks, _ = unpack(parcels, ANCHOR)
         numbers, _ = numbered(records["anchor"].copy())
         counts = np.bincount(numbers, records["count"])[numbers]
         shared = records[counts > 1]
         shared["count"] = np.minimum(counts[counts > 1], _HOT_COUNT)
-        return post(shared, blocks[counts > 1], bucket)
+        return self.post.send(shared, blocks[counts > 1], bucket)
 
     def send_segments(self, rows: pa.Table, shared: pa.Table) -> pa.Table:
         """Step 3, per block: send each distinct segment with a shared anchor to that anchor's bucket."""
         block = _Block(rows)
         segments, _ = self._candidates(block.texts, shared)
-        records = np.empty(len(segments.starts), self._segment)
+        records = np.empty(len(segments.starts), self.segment)
         records["anchor"], records["start"] = segments.anchors, segments.starts
         records["doc"], records["symbols"] = block.doc_at(segments.starts), self._symbols(block.texts, segments)
-        return post(records, segments.anchors >> 32, rows["block"][0].as_py())
+        return self.post.send(records, segments.anchors >> 32, rows["block"][0].as_py())
 
     def judge_segments(self, bucket: int, parcels: pa.Table) -> pa.Table:
         """Step 4, per bucket: tell each block which windows of its segments also occur in an earlier document.
 
         Segments with different anchors share no window, so they are merged in portions that fit the processor's cache.
         """
-        records, blocks = unpack(parcels, self._segment)
+        records, blocks, _ = unpack(parcels, self.segment)
         portions = records["anchor"] % (len(records) // _MERGED_AT_ONCE + 1)
         order = np.argsort(portions, kind="stable")
-        verdicts = np.empty(len(records), _VERDICT)
+        verdicts = np.empty(len(records), VERDICT)
         verdicts["start"] = records["start"]
         for portion in np.split(order, np.flatnonzero(changes(portions[order]))[1:]):
             shards = np.array_split(records[portion], min(_SHARDS, len(portion)))
             is_repeat = self._earliest_docs(shards) < records["doc"][portion, None]
             verdicts["repeated"][portion] = is_repeat @ (1 << np.arange(self._reach))
         found = verdicts["repeated"] > 0
-        return post(verdicts[found], blocks[found], bucket)
+        return self.post.send(verdicts[found], blocks[found], bucket)
 
     def collect_spans(self, rows: pa.Table, parcels: pa.Table) -> pa.Table:
         """Step 5, per block: the byte ranges that repeated windows cover, for each part that has some or has copies."""
         block = _Block(rows)
-        verdicts, _ = unpack(parcels.filter(parcels["is_verdict"]), _VERDICT)
+        verdicts, _, _ = unpack(parcels.filter(parcels["is_verdict"]), VERDICT)
         is_repeat = np.zeros(len(block.texts.data), bool)
         for window in range(self._reach):
             is_repeat[verdicts["start"][verdicts["repeated"] >> window & 1 == 1] + window] = True
@@ -212,7 +212,7 @@ class PassageSearch:
 
     def _anchors(self, hashes: np.ndarray) -> np.ndarray:
         hashes = scramble(hashes)
-        return ((hashes >> 32) * self.buckets >> 32 << 32 | hashes & 0xFFFFFFFF).view(np.int64)
+        return ((hashes >> 32) * self.post.addresses >> 32 << 32 | hashes & 0xFFFFFFFF).view(np.int64)
 
     def _candidates(self, texts: Texts, shared: pa.Table) -> tuple[_Segments, list[_Copies]]:
         """The distinct segments to be judged, and the copies that take over their verdicts, in the order that they do.
@@ -220,7 +220,7 @@ class PassageSearch:
         A frequent phrase is the anchor of countless different windows, which would swamp its bucket. Those windows go
         one by one, each to the bucket of its own hash.
         """
-        records, buckets = unpack(shared, _ANCHOR)
+        records, buckets, _ = unpack(shared, ANCHOR)
         known = pd.Index(buckets.astype(np.int64) << 32 | records["anchor"])
         segments = self._segments(texts)
         distinct, segment_copies = self._distinct(texts, segments.take(known.get_indexer(segments.anchors) >= 0))

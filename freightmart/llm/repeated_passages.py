@@ -21,10 +21,11 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from freightmart.frames import aggregate, join_skewed_lookup
+from freightmart.functions.binding import let
 from freightmart.llm.corpus import TEXT, spare_name
-from freightmart.llm.expressions import between, let, union_of
-from freightmart.llm.parcels import PARCEL
-from freightmart.llm.passage_search import PassageSearch
+from freightmart.llm.expressions import between, union_of
+from freightmart.llm.parcels import FAN_OUT, PARCEL, Post
+from freightmart.llm.passage_search import ANCHOR, VERDICT, PassageSearch
 from freightmart.sources.scratch import materialise
 
 PASSAGE_BYTES = 50
@@ -86,7 +87,8 @@ def _spans_by_text(docs: DataFrame, length: int, block_bytes: int) -> DataFrame:
         f"{_TEXT_KEY} AS text_key", "bigint(doc_id) AS doc_id", f"{_BYTES} AS bytes"
     )
     count = math.ceil((texts.selectExpr("sum(length(bytes))").first()[0] or 1) / block_bytes)
-    search = PassageSearch(length, buckets=count)
+    post = Post(count, FAN_OUT)
+    search = PassageSearch(length, post)
     parts = texts.mapInArrow(partial(_distinct_parts, step=max(block_bytes // 8, 1), length=length), _PARTS)
     blocks = parts.withColumn("block", F.expr(f"int(pmod(xxhash64(text_key, offset), {count}))")).groupBy("block")
 
@@ -94,12 +96,12 @@ def _spans_by_text(docs: DataFrame, length: int, block_bytes: int) -> DataFrame:
         return groups.applyInArrow(lambda key, rows: step(key[0].as_py(), rows), PARCEL)
 
     def with_blocks(parcels: DataFrame, step: Callable, schema: str) -> DataFrame:
-        return blocks.cogroup(parcels.groupBy("receiver")).applyInArrow(lambda rows, mail: step(rows, mail), schema)
+        return blocks.cogroup(parcels.groupBy("address")).applyInArrow(lambda rows, mail: step(rows, mail), schema)
 
-    anchors = per_group(blocks, search.count_anchors)
-    shared = per_group(anchors.groupBy("receiver"), search.find_shared_anchors)
-    segments = with_blocks(shared, search.send_segments, PARCEL)
-    verdicts = per_group(segments.groupBy("receiver"), search.judge_segments)
+    anchors = post.deliver(per_group(blocks, search.count_anchors), ANCHOR)
+    shared = post.deliver(per_group(anchors.groupBy("address"), search.find_shared_anchors), ANCHOR)
+    segments = post.deliver(with_blocks(shared, search.send_segments, PARCEL), search.segment)
+    verdicts = post.deliver(per_group(segments.groupBy("address"), search.judge_segments), VERDICT)
     answers = shared.withColumn("is_verdict", F.lit(False)).unionByName(verdicts.withColumn("is_verdict", F.lit(True)))
     found = with_blocks(answers, search.collect_spans, _FOUND)
     spans = union_of("sort_array(flatten(collect_list(spans)))")

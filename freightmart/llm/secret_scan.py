@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freightmart.frames import join_lookup
+from freightmart.functions.binding import let
 from freightmart.functions.literals import quote
 from freightmart.llm.corpus import spare_name
-from freightmart.llm.expressions import between, let, running, union_of
+from freightmart.llm.expressions import between, running, union_of
 from freightmart.llm.trigrams import POSTING_KEY, build_index, find_candidates, trigram_query
 from freightmart.sources.scratch import materialise
 

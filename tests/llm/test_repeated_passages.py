@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from freightmart.llm import queries
+from freightmart.llm import queries, repeated_passages
 from freightmart.llm.bwt import merge, transform
 from freightmart.llm.repeated_passages import find_repeated_passages, remove_repeated_passages
 from tests.llm.corpora import corpus, odd_rows, prose
@@ -67,7 +67,8 @@ def test_spans_equal_those_of_looking_up_every_window(spark):
 
 
 @pytest.mark.parametrize("length", [6, 100])
-def test_other_lengths_on_text_of_two_letters(spark, length):
+def test_other_lengths_on_text_of_two_letters_and_through_relays(spark, monkeypatch, length):
+    monkeypatch.setattr(repeated_passages, "FAN_OUT", 2)
     choose = random.Random(length)
     units = ["".join(choose.choices("ab", k=length // 3)) for _ in range(9)]
     rows = [(choose.randrange(50), "".join(choose.choices(units, k=choose.randrange(12)))) for _ in range(60)]
