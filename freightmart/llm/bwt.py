@@ -3,18 +3,20 @@
 Merging keeps each shard's suffixes in their order, so all that is unknown is the interleave: which shard each merged
 row comes from. If the interleave is right for the first h symbols, dealing its rows into buckets by their transform
 symbol makes it right for h + 1 (Holt and McMillan, 2014). The round in which two neighbours first fall apart is the
-length of their common prefix (Egidi and Manzini, 2017). No suffix is compared or sorted again.
+length of their common prefix (Egidi and Manzini, 2017). No suffix is compared or sorted again. The transforms also
+give the symbols further back, so a round can take several at a stride.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
 
-from freightmart.llm.arrays import offsets_of
+from freightmart.llm.arrays import changes, offsets_of, owners_of
 from freightmart.llm.suffix_array import suffix_array
 
 END = 0
+LONGEST_STRIDE = 7
 
 
 class Transform(NamedTuple):
@@ -47,43 +49,56 @@ def transform(strings: np.ndarray) -> Transform:
     return Transform(strings[starts - 1], starts)
 
 
-def merge(shards: Sequence[np.ndarray], depth: int) -> Merged:
-    """Merge the transform symbols of some shards, far enough to order the suffixes by their first ``depth`` symbols.
+def merge(shards: Sequence[np.ndarray], rounds: int, stride: int = 1) -> Merged:
+    """Merge the transform symbols of some shards, ordering the suffixes by ``stride`` more symbols in each round.
 
-    Common prefixes are exact up to ``depth``, and never run past the end of a string.
+    Common prefixes are counted in whole strides, up to ``rounds`` of them, and never run past the end of a string.
     """
-    symbols = np.concatenate(shards)
     bounds = offsets_of([len(shard) for shard in shards])
     one_longer = np.concatenate([_last_to_first(shard) + first for shard, first in zip(shards, bounds)])
-    end_rows = one_longer[symbols == END]
-    bucket_starts = offsets_of(np.bincount(symbols))[:-1]
+    heads, longer = _heads(np.concatenate(shards), one_longer, stride)
 
     # A merged row is held as its number among all shards' rows, which spares counting through the interleave.
-    rows = np.arange(len(symbols))
-    interval = np.zeros(len(symbols), np.int32)
-    prefixes = np.zeros(len(symbols), np.min_scalar_type(depth))
-    is_tied = np.zeros(len(symbols), bool)
-    for _ in range(depth):
-        dealt = _deal(symbols.take(rows))
-        rows = one_longer.take(rows.take(dealt))
-        rows[: len(end_rows)] = end_rows
-        came_from = interval.take(dealt)
-        np.equal(came_from[1:], came_from[:-1], out=is_tied[1:])
-        is_tied[bucket_starts] = is_tied[: len(end_rows)] = False
-        if not is_tied.any():
-            break
-        prefixes += is_tied
-        np.cumsum(~is_tied, dtype=np.int32, out=interval)
-    return Merged(np.searchsorted(bounds, rows, "right") - 1, prefixes)
-
-
-def _deal(symbols: np.ndarray) -> np.ndarray:
-    """The positions of each byte value in turn. For bytes, NumPy's stable sort is a single counting pass."""
-    return np.argsort(symbols, kind="stable")
+    # The first round merges the shards' ascending heads. It fixes the buckets, and the rows whose string ends in them.
+    rows = np.argsort(heads, kind="stable")
+    opens_bucket, has_ended = changes(heads[rows]), heads[rows] & 0xFF == END
+    ended = np.flatnonzero(has_ended)
+    ended_rows, may_tie = rows[ended], ~opens_bucket & ~has_ended
+    bucket = np.empty_like(rows)
+    bucket[rows] = np.cumsum(opens_bucket)
+    deal = _dealer(bucket[longer])
+
+    is_tied, tied_rounds = may_tie, may_tie.astype(np.min_scalar_type(rounds))
+    for _ in range(1, rounds):
+        dealt = deal(rows)
+        rows = longer.take(rows.take(dealt))
+        rows[ended] = ended_rows
+        is_tied = may_tie & ~changes(np.cumsum(~is_tied, dtype=np.int32).take(dealt))
+        tied_rounds += is_tied
+    return Merged(owners_of(bounds)[rows], tied_rounds.astype(np.int64) * stride)
 
 
 def _last_to_first(symbols: np.ndarray) -> np.ndarray:
     """For each row of a transform, the row of the suffix that starts one symbol earlier."""
     mapping = np.empty(len(symbols), np.int64)
-    mapping[_deal(symbols)] = np.arange(len(symbols))
+    mapping[np.argsort(symbols, kind="stable")] = np.arange(len(symbols))
     return mapping
+
+
+def _heads(symbols: np.ndarray, one_longer: np.ndarray, stride: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each row, its first ``stride`` symbols as a number, and the row of the suffix that is that much longer."""
+    read, longer = np.zeros(len(symbols), np.int64), np.arange(len(symbols))
+    for step in range(stride):
+        symbol = symbols.take(longer)
+        read, longer = (read | symbol.astype(np.int64) << 8 * step) * (symbol != END), one_longer.take(longer)
+    heads = np.empty_like(read)
+    heads[longer] = read
+    return heads, longer
+
+
+def _dealer(bucket: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """A function that deals rows into their buckets in the order given, and says where each came from."""
+    bits = len(bucket).bit_length()
+    kind = np.min_scalar_type(int(bucket.max()) << bits)
+    high, places = (bucket << bits).astype(kind), np.arange(len(bucket), dtype=kind)
+    return lambda rows: (np.sort(high.take(rows) | places) & (1 << bits) - 1).astype(np.int64)

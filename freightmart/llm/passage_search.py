@@ -26,7 +26,7 @@ from freightmart.llm.arrays import (
     scramble,
     struct_array,
 )
-from freightmart.llm.bwt import END, merge, transform
+from freightmart.llm.bwt import END, LONGEST_STRIDE, merge, transform
 from freightmart.llm.parcels import Post, unpack
 from freightmart.llm.texts import Texts, span_hashes
 
@@ -165,7 +165,8 @@ class PassageSearch:
             lengths.append(sizes[numbers] - 1)
             size += len(own.symbols)
 
-        merged = merge([own.symbols for own in transforms], self.length)
+        stride = max(symbols for symbols in range(1, LONGEST_STRIDE + 1) if self.length % symbols == 0)
+        merged = merge([own.symbols for own in transforms], self.length // stride, stride)
         suffixes = merged.weave([own.starts for own in transforms])
         intervals = run_offsets(merged.common_prefixes < self.length)
         earliest = np.concatenate(docs)

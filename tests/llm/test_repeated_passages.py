@@ -41,15 +41,15 @@ def found_in(docs, *options) -> Counter:
     return Counter((row.doc_id, tuple(map(tuple, row.repeated_spans)), bytes(row.kept_bytes)) for row in found)
 
 
-@given(st.lists(STRINGS.map(b"".join), min_size=1, max_size=4), st.sampled_from([1, 3, 13]))
-def test_merged_transforms_are_the_transform_of_all_strings(shards, depth):
+@given(st.lists(STRINGS.map(b"".join), min_size=1, max_size=4), st.sampled_from([1, 3, 13]), st.integers(1, 7))
+def test_merged_transforms_are_the_transform_of_all_strings(shards, rounds, stride):
     whole = b"".join(shards)
     suffixes = sorted((whole[start : whole.index(0, start)], start) for start in range(len(whole)))
     symbols = [transform(np.frombuffer(shard, np.uint8)).symbols for shard in shards]
-    merged = merge(symbols, depth)
+    merged = merge(symbols, rounds, stride)
     shared = [len(commonprefix([one[0], other[0]])) for one, other in zip(suffixes, suffixes[1:])]
-    assert merged.common_prefixes.tolist() == [0, *(min(length, depth) for length in shared)]
-    if depth == 13:
+    assert merged.common_prefixes.tolist() == [0, *(min(length // stride, rounds) * stride for length in shared)]
+    if rounds * stride > 12:
         assert merged.weave(symbols).tolist() == [whole[start - 1] for _, start in suffixes]
 
 
