@@ -7,9 +7,7 @@ digits of any script would be numbers. Each cast is therefore guarded by the sha
 from freightmart.functions.decimals import AMOUNT
 from freightmart.functions.literals import quote
 
-# Exponents stop at four digits: scaling by a longer one could keep a task busy for minutes.
-_NUMBER = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?0*\d{1,4})?"
-_ZERO_BY_EXPONENT = r"[+-]?(?:(?:0++\.?0*+|\.0++)[eE]\+?|(?:\d++\.?\d*+|\.\d++)[eE]-)\d++"
+_MANTISSA = r"[+-]?(?:\d++\.?\d*+|\.\d++)"
 _DAY = r"(?!0000)\d{4}-\d\d?-\d\d?"
 _TIME = r"[ T](?:[01]?\d|2[0-3]):[0-5]?\d:[0-5]?\d(?:\.\d++)?"
 _OFFSET = r"[+-]\d\d:\d\d"
@@ -17,8 +15,15 @@ _OFFSET = r"[+-]\d\d:\d\d"
 
 def number(text: str) -> str:
     """A signed decimal with optional exponent, below 1e19 in size, rounded to nine decimals."""
-    value = f"CASE WHEN {_has_shape(text, _NUMBER)} THEN try_cast({text} AS {AMOUNT}) END"
-    return f"coalesce({value}, CASE WHEN {_has_shape(text, _ZERO_BY_EXPONENT)} THEN 0 END)"
+    value = f"try_cast({text} AS {AMOUNT})"
+    exponent = f"double(substring_index(lower({text}), 'e', -1))"
+    # Scaling by a huge exponent could take minutes. Unless the digits can make up for it, the outcome is known without.
+    scaled = (
+        f"CASE WHEN {text} NOT RLIKE '^[^1-9eE]*+[1-9]' THEN 0"
+        f" WHEN abs({exponent}) <= length({text}) + 20 THEN {value} WHEN {exponent} < 0 THEN 0 END"
+    )
+    has_exponent = _has_shape(text, _MANTISSA + r"[eE][+-]?\d++")
+    return f"CASE WHEN {_has_shape(text, _MANTISSA)} THEN {value} WHEN {has_exponent} THEN {scaled} END"
 
 
 def utc_day(text: str) -> str:

@@ -2,14 +2,19 @@
 
 Spark shortens the scale of a wide product or quotient to as little as six decimals. Rounding that result again is wrong
 about once in 20,000 rows, so the helpers here pick operand types for which the result is rounded exactly once, halves
-away from zero. Operands too large for those types fall back on Spark's own precision instead of failing.
+away from zero. Operands too large for those types are split into a whole and a fractional part, which is slower and
+just as exact. Only an operand of 1e26 or more, or a result that its type cannot hold, gives null.
 """
 
+from freightmart.functions.binding import let
+
 # One readable number; any quotient of two of them; any sum of them.
 AMOUNT = "decimal(28,9)"
 QUOTIENT = "decimal(37,9)"
 TOTAL = "decimal(38,9)"
 
+_OPERAND = "decimal(35,9)"
+
 
 def exact_sum(left: str, right: str) -> str:
     """The sum of two totals with all nine decimals. Adding them at full width would round the last one away."""
@@ -23,17 +28,15 @@ def exact_difference(left: str, right: str) -> str:
 def quotient(dividend: str, divisor: str) -> str:
     """The quotient of two nine-decimal values at nine decimals; null for a zero divisor."""
     # decimal(29,9) is the one dividend type whose result Spark gives a scale of nine.
-    exact = f"try_divide(try_cast({dividend} AS decimal(29,9)), {divisor})"
-    wide = f"try_divide({dividend}, {divisor})"
-    return f"coalesce(try_cast({exact} AS {QUOTIENT}), try_cast({wide} AS {QUOTIENT}))"
+    narrow = f"try_cast(try_divide(try_cast({dividend} AS decimal(29,9)), {divisor}) AS {QUOTIENT})"
+    return f"if(abs({dividend}) >= 1e20BD, {_long_division(dividend, divisor, 9)}, {narrow})"
 
 
 def product(left: str, right: str, places: int) -> str:
     """The product of two nine-decimal values, rounded to ``places`` decimals."""
-    exact = f"try_cast({left} AS decimal(18,9)) * try_cast({right} AS decimal(19,9))"
-    wide = f"try_multiply({left}, {right})"
-    result = f"decimal(38,{places})"
-    return f"coalesce(cast(round({exact}, {places}) AS {result}), try_cast(round({wide}, {places}) AS {result}))"
+    narrow = f"round(try_cast({left} AS decimal(18,9)) * try_cast({right} AS decimal(19,9)), {places})"
+    is_large = f"abs({left}) >= 1e9BD OR abs({right}) >= 1e10BD"
+    return f"if({is_large}, {_product_by_parts(left, right, places)}, cast({narrow} AS decimal(38,{places})))"
 
 
 def ratio(dividend: str, divisor: str) -> str:
@@ -43,14 +46,39 @@ def ratio(dividend: str, divisor: str) -> str:
 
 def rounded_ratio(dividend: str, divisor: str, places: int) -> str:
     """The quotient of two exact totals, rounded to at most five ``places``; null for a zero divisor."""
-    # Cutting the quotient off one digit after the last one wanted cannot change how it rounds.
-    shift = 10 ** (places + 1)
-    shifted = f"try_cast({dividend} AS decimal(29,9)) * {shift}BD"
-    exact_divisor = f"cast({divisor} AS {TOTAL})"
-    digits = f"try_divide({shifted} - try_mod({shifted}, {exact_divisor}), {exact_divisor})"
-    return f"coalesce(round({digits} / {shift}BD, {places}), round(try_divide({dividend}, {exact_divisor}), {places}))"
+    return _long_division(dividend, divisor, places)
 
 
 def magnitude_band(value: str, resolution: int) -> str:
     """A whole number that never falls as ``value`` rises, with ``resolution`` steps per factor of e."""
     return f"floor(signum(double({value})) * log1p(abs(double({value}))) * {resolution})"
+
+
+def _long_division(dividend: str, divisor: str, places: int) -> str:
+    """Digit by digit. Cutting the quotient off one digit after the last one wanted cannot change how it rounds."""
+
+    def state(digits: str, rest: str) -> str:
+        return f"named_struct('digits', {digits}, 'rest', cast({rest} % pair.y AS {_OPERAND}))"
+
+    step = state("so_far.digits * 10 + so_far.rest * 10BD div pair.y", "so_far.rest * 10BD")
+    digits = f"aggregate(sequence(0, {places}), {state('0L', 'pair.x')}, (so_far, place) -> {step}).digits"
+    value = _whole_plus("try_divide(pair.x - pair.x % pair.y, pair.y)", f"{digits} * 1e-{places + 1}BD", places)
+    return let(f"CASE WHEN pair.y <> 0 THEN {value} END", pair=_pair(dividend, divisor))
+
+
+def _product_by_parts(left: str, right: str, places: int) -> str:
+    """All four partial products have the same sign, so only the sum of their fractions needs rounding."""
+    x_whole, y_whole = (f"cast({value} - {value} % 1 AS decimal(26,0))" for value in ("pair.x", "pair.y"))
+    x_part, y_part = (f"cast({value} % 1 AS decimal(9,9))" for value in ("pair.x", "pair.y"))
+    whole = f"try_add(try_multiply({x_whole}, {y_whole}), cast(mixed - mixed % 1 AS decimal(27,0)))"
+    value = _whole_plus(whole, f"mixed % 1 + {x_part} * {y_part}", places)
+    return let(value, pair=_pair(left, right), mixed=f"{x_whole} * {y_part} + {x_part} * {y_whole}")
+
+
+def _pair(left: str, right: str) -> str:
+    return f"named_struct('x', try_cast({left} AS {_OPERAND}), 'y', try_cast({right} AS {_OPERAND}))"
+
+
+def _whole_plus(whole: str, fraction: str, places: int) -> str:
+    rounded = f"cast({fraction} AS decimal({places + 1},{places}))"
+    return f"try_cast(try_cast({whole} AS decimal({37 - places},0)) + {rounded} AS decimal(37,{places}))"

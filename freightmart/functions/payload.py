@@ -4,8 +4,11 @@ from collections.abc import Iterable
 
 from freightmart.functions.literals import quote
 
-# from_json stops at the first value's end, so it would overlook anything written behind the object.
-_DOCUMENT = r"CASE WHEN endswith(payload_json, '}') OR payload_json RLIKE '[}]\\s*\\z' THEN payload_json END"
+# from_json stops at the first value's end, so it would overlook anything written behind the object. Nothing can be if
+# the first closing brace ends the text. Any other text is one value exactly if it makes one element of a longer array.
+_DOCUMENT = """CASE WHEN octet_length(substring_index(payload_json, '}', 1)) = octet_length(payload_json) - 1
+    OR json_array_length('[' || payload_json || ']') = 1 AND json_array_length('[' || payload_json || ',0]') = 2
+    THEN payload_json END"""
 _STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 

@@ -5,9 +5,10 @@ from freightmart.functions.literals import quote
 # Punctuation after which a new word starts. Apostrophes and digits are not among it: "O'vark 4x4".
 WORD_BREAKS = '[](){}/|\\<>!?@"^#$&~_,.:;*%+-'
 
-_WORD_BREAK = quote("[" + "".join("\\" + mark for mark in WORD_BREAKS) + r"\p{IsWhite_Space}]")
+_WORD_START = quote("(?<=[" + "".join("\\" + mark for mark in WORD_BREAKS) + r"\p{IsWhite_Space}])")
 _BETWEEN_BLANKS = quote(r"(?s)\P{IsWhite_Space}(?:.*\P{IsWhite_Space})?")
-_ONLY_SPACES_BREAK = quote(r"^[\p{L}0123456789 ']*+\z")
+# initcap starts words after spaces only, and beyond ASCII its capitals are not always those of upper.
+_SUITS_INITCAP = quote(r"^[A-Za-z0-9 ']*+\z")
 
 
 def unchanged(text: str) -> str:
@@ -27,12 +28,12 @@ def upper_code(text: str) -> str:
 
 def title_case(text: str) -> str:
     """Lower case with a capital at the start and after each white space or ``WORD_BREAKS`` character."""
-    return f"if({text} RLIKE {_ONLY_SPACES_BREAK}, initcap({text}), {_capitalise_words(text)})"
+    return f"if({text} RLIKE {_SUITS_INITCAP}, initcap({text}), {_capitalise_words(text)})"
 
 
 def clean_name(text: str) -> str:
     """A place, carrier or customer name: trimmed, in title case."""
-    return f"if({text} RLIKE {_ONLY_SPACES_BREAK}, initcap(trim({text})), {_capitalise_words(trimmed(text))})"
+    return f"if({text} RLIKE {_SUITS_INITCAP}, initcap(trim({text})), {_capitalise_words(trimmed(text))})"
 
 
 def field_key(header: str) -> str:
@@ -41,6 +42,5 @@ def field_key(header: str) -> str:
 
 
 def _capitalise_words(text: str) -> str:
-    # initcap starts words after spaces only, so "- " is put behind every break and taken out again afterwards.
-    # A hyphen of the text itself is a break too, hence followed by the marker and never mistaken for it.
-    return f"replace(initcap(regexp_replace({text}, {_WORD_BREAK}, '$0- ')), '- ')"
+    words = f"split(lower({text}), {_WORD_START})"
+    return f"array_join(transform({words}, word -> upper(substr(word, 1, 1)) || substr(word, 2)), '')"

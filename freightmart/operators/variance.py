@@ -12,6 +12,8 @@ def cost_bridge(lane_monthly: DataFrame) -> DataFrame:
     A lane that carried weight in both months has a volume effect, its change in tonnes at last month's cost per tonne,
     and the rest of its change is its price effect. The change on all other lanes is the network effect. Each lane
     month is handed on to its successor, so the two months meet in an aggregation and no join is needed.
+
+    A month in which a feed stops, resumes or starts has its row. Only the first month of all the data has none.
     """
     following = "date_format(add_months(to_date(financial_period || '-01'), 1), 'yyyy-MM')"
     both_roles = lane_monthly.selectExpr(
@@ -40,7 +42,6 @@ def cost_bridge(lane_monthly: DataFrame) -> DataFrame:
         compared,
         ["financial_period", "feed"],
         {
-            "has_both_months": "sum(previous_loads) > 0 AND sum(current_loads) > 0",
             "previous_cost_gbp": "sum(previous_cost_gbp)",
             "price_effect_gbp": f"sum(if(continued, {exact_difference('cost_change', volume)}, 0))",
             "volume_effect_gbp": f"sum(if(continued, {volume}, 0))",
@@ -48,4 +49,6 @@ def cost_bridge(lane_monthly: DataFrame) -> DataFrame:
             "total_cost_gbp": "sum(current_cost_gbp)",
         },
     )
-    return months.where("has_both_months").drop("has_both_months")
+    first, beyond_last = (f"{end}(financial_period) OVER ()" for end in ("min", "max"))
+    inside = months.selectExpr("*", f"{first} < financial_period AND financial_period < {beyond_last} AS is_inside")
+    return inside.where("is_inside").drop("is_inside")

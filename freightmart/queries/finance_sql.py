@@ -1,5 +1,6 @@
 """DuckDB SQL that the tests compare the queries of ``finance`` with."""
 
+from freightmart.queries.leakage_sql import ANOMALY_DIGEST
 from freightmart.queries.model_sql import IN_SCOPE, MOVEMENTS, divided, figures, lines, raw_rows
 
 _POUNDS = "round(spend)::DOUBLE"
@@ -41,12 +42,12 @@ MONTHLY_COST_BRIDGE = f"""
                 AS volume
         FROM lane FULL JOIN earlier USING (feed, lane, month)
     )
-    SELECT strftime(month, '%Y-%m') AS financial_period, feed, sum(was)::DOUBLE AS previous_cost_gbp,
+    SELECT strftime(month, '%Y-%m') AS financial_period, feed, coalesce(sum(was), 0)::DOUBLE AS previous_cost_gbp,
         coalesce(sum(now - was - volume), 0)::DOUBLE AS price_effect_gbp,
         coalesce(sum(volume), 0)::DOUBLE AS volume_effect_gbp,
         sum(if(volume ISNULL, coalesce(now, 0) - coalesce(was, 0), 0))::DOUBLE AS network_effect_gbp,
-        sum(now)::DOUBLE AS total_cost_gbp
-    FROM pair GROUP BY ALL HAVING count(was) > 0 AND count(now) > 0"""
+        coalesce(sum(now), 0)::DOUBLE AS total_cost_gbp
+    FROM pair WHERE month > (SELECT min(month) FROM lane) AND month <= (SELECT max(month) FROM lane) GROUP BY ALL"""
 
 _BY_DIMENSION = f"FROM ({IN_SCOPE}) UNPIVOT INCLUDE NULLS (dimension_value FOR dimension IN ({_DIMENSIONS}))"
 MEASURES_BY_DIMENSION = f"""
@@ -108,3 +109,41 @@ UK_ORDER_TONNAGE = f"""
         sum(cost_gbp)::DOUBLE AS total_cost_gbp, total_cost_gbp / nullif(leg_tonnes, 0) AS leg_cost_per_tonne,
         total_cost_gbp / nullif(order_tonnes, 0) AS order_cost_per_tonne
     FROM ordered GROUP BY financial_period"""
+
+ANSWER_EVERYDAY_QUESTIONS = f"""
+    WITH scoped AS MATERIALIZED ({IN_SCOPE}), answer (question_no, label, amount) AS (
+        SELECT 1, NULL, sum(cost_gbp) FROM scoped WHERE year(movement_date) = 2025
+        UNION ALL SELECT 2, NULL, sum(cost_gbp) FROM scoped WHERE mode = 'Road'
+        UNION ALL (
+            SELECT 3, carrier, sum(cost_gbp) FROM scoped WHERE carrier <> ''
+            GROUP BY carrier ORDER BY count(*) DESC, carrier LIMIT 1)
+        UNION ALL (SELECT 4, lane, sum(cost_gbp) FROM scoped GROUP BY lane ORDER BY count(*) DESC, lane LIMIT 1)
+        UNION ALL SELECT 5, financial_period, sum(cost_gbp) FROM scoped GROUP BY financial_period
+        UNION ALL SELECT 6, rule_id, impact_score FROM ({ANOMALY_DIGEST})
+    )
+    SELECT question_no::BIGINT AS question_no,
+        row_number() OVER (PARTITION BY question_no ORDER BY amount DESC NULLS LAST, label) AS answer_no,
+        label, amount::DOUBLE AS amount_gbp
+    FROM answer"""
+
+LATE_BILLING_ACCRUAL = f"""
+    WITH bill AS MATERIALIZED (
+        SELECT feed, financial_period, coalesce(cost_gbp, 0) AS cost, max(ingested_at) OVER () AS as_of,
+            date_trunc('month', movement_date) AS moved_in,
+            greatest(date_diff('month', moved_in, date_trunc('month', ingested_at)), 0) AS lag,
+            greatest(date_diff('month', moved_in, date_trunc('month', as_of)), 0) AS age_months
+        FROM ({MOVEMENTS})
+    ), step AS (
+        SELECT feed, k, sum(cost) FILTER (lag <= k) AS before, sum(cost) FILTER (lag <= k + 1) AS grown,
+            if(before > 0 AND grown > 0, grown::DOUBLE / before::DOUBLE, 1) AS factor
+        FROM bill JOIN (SELECT DISTINCT feed, lag - 1 AS k FROM bill WHERE lag > 0) USING (feed)
+        WHERE age_months > k GROUP BY feed, k
+    ), billed AS (
+        SELECT feed, financial_period, strftime(as_of, '%Y-%m') AS as_of_period, age_months,
+            sum(cost)::DOUBLE AS billed_cost_gbp
+        FROM bill GROUP BY ALL
+    )
+    SELECT billed.*, billed_cost_gbp * coalesce(product(factor ORDER BY k DESC), 1) AS expected_cost_gbp,
+        expected_cost_gbp - billed_cost_gbp AS accrual_gbp
+    FROM billed LEFT JOIN step ON step.feed = billed.feed AND k >= age_months
+    GROUP BY billed.feed, financial_period, as_of_period, age_months, billed_cost_gbp"""

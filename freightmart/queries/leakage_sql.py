@@ -9,27 +9,52 @@ def lane_medians(movements: str) -> str:
         FROM ({movements}) WHERE include_flag AND has_tonnes AND has_cost GROUP BY lane"""
 
 
-def findings(movements: str) -> str:
+# Each rule's id, label, condition, the value that it tests and its baseline.
+_RULES = (
+    (
+        "R1_COST_PER_TONNE_SPIKE",
+        "Cost per tonne ≥ 50% above lane median",
+        "tonnes > 0 AND cost_gbp > 0 AND median_cpt > 0 AND cost_per_tonne >= 1.5 * median_cpt::DECIMAL(28, 9)",
+        "cost_per_tonne",
+        "median_cpt",
+    ),
+    ("R2_COST_NO_TONNAGE", "Cost charged against zero / null tonnage", "cost_gbp > 0 AND tonnes <= 0", "NULL", "NULL"),
+    (
+        "R3_CREDIT_OR_CANCELLATION",
+        "Negative / credit cost (cancellation or rebate)",
+        "cost_gbp < 0 OR cancellation_gbp < 0",
+        "NULL",
+        "NULL",
+    ),
+    (
+        "R4_UNDER_UTILISED",
+        "Load below 40% capacity utilisation",
+        "cost_gbp > 0 AND utilisation_pct >= 0 AND utilisation_pct < 40",
+        "utilisation_pct",
+        "40",
+    ),
+    (
+        "R5_UTILISATION_OVER_100",
+        "Utilisation > 100% — capacity assumption or data error",
+        "utilisation_pct > 100",
+        "utilisation_pct",
+        "100",
+    ),
+)
+
+
+def findings(movements: str, history: str = "FROM movement") -> str:
+    """The findings in some movements, against the lane medians of ``history``: by default, of those movements."""
+    met = " UNION ALL ".join(
+        f"""SELECT *, '{rule_id}' AS rule_id, '{label}' AS rule_label, ({tested})::DECIMAL(28, 9) AS tested,
+            ({baseline})::DECIMAL(28, 9) AS baseline FROM judged WHERE {condition}"""
+        for rule_id, label, condition, tested, baseline in _RULES
+    )
     return f"""
-        WITH movement AS MATERIALIZED ({movements}), tried AS (
-            SELECT *, unnest([1, 2, 3, 4, 5]) AS rule, unnest([
-                has_cost AND has_tonnes AND median_cpt > 0 AND 2 * cost_per_tonne >= 3 * median_cpt,
-                has_cost AND tonnes <= 0,
-                -1 IN (sign(cost_gbp), sign(cancellation_gbp)),
-                has_cost AND utilisation_pct BETWEEN 0 AND 39.9,
-                utilisation_pct >= 100.1
-            ]) AS met
-            FROM movement LEFT JOIN ({lane_medians("FROM movement")}) USING (lane) WHERE include_flag
-        ), measured AS (
-            SELECT *, [median_cpt, NULL, NULL, 40, 100][rule] AS baseline,
-                if(rule = 1, cost_per_tonne, utilisation_pct::DECIMAL(28, 9)) AS tested
-            FROM tried WHERE met
-        )
-        SELECT ['R1_COST_PER_TONNE_SPIKE', 'R2_COST_NO_TONNAGE', 'R3_CREDIT_OR_CANCELLATION', 'R4_UNDER_UTILISED',
-                'R5_UTILISATION_OVER_100'][rule] AS rule_id,
-            ['Cost per tonne ≥ 50% above lane median', 'Cost charged against zero / null tonnage',
-                'Negative / credit cost (cancellation or rebate)', 'Load below 40% capacity utilisation',
-                'Utilisation > 100% — capacity assumption or data error'][rule] AS rule_label,
+        WITH movement AS MATERIALIZED ({movements}), judged AS MATERIALIZED (
+            FROM movement LEFT JOIN ({lane_medians(history)}) USING (lane) WHERE include_flag
+        ), measured AS ({met})
+        SELECT rule_id, rule_label,
             feed, mode, provider, movement_id, source_file, ingested_at, row_idx, movement_date, financial_period,
             trip_type, lane, origin, destination, commodity, equipment_type, carrier, customer, tonnes, cost_gbp,
             cost_per_tonne, capacity_tonnes, utilisation_pct, baseline,

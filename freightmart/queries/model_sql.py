@@ -168,9 +168,8 @@ def movements(raw: str, **lookups: str) -> str:
             commodity, equipment_type, carrier, customer, region, tonnes, cost_gbp, freight_gbp, fuel_gbp,
             cancellation_gbp, distance_miles, {divided("cost_gbp", "tonnes", 9)} AS cost_per_tonne, capacity_tonnes,
             round(100 * {divided("tonnes", "capacity_tonnes", 9)}, 1) AS utilisation_pct, include_flag,
-            sign(tonnes) = 1 AS has_tonnes, coalesce(sign(cost_gbp), 0) = 1 AS has_cost,
-            sign(capacity_tonnes) = 1 AS has_capacity,
-            coalesce(abs(utilisation_pct - 50) <= 50, false) AS utilisation_in_range
+            tonnes > 0 AS has_tonnes, (cost_gbp > 0) IS TRUE AS has_cost, capacity_tonnes > 0 AS has_capacity,
+            (utilisation_pct BETWEEN 0 AND 100) IS TRUE AS utilisation_in_range
         FROM ({trips(raw, **lookups)}) WHERE movement_date NOTNULL"""
 
 

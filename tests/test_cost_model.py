@@ -132,7 +132,11 @@ def test_the_cost_bridge_adds_up(spark, tables):
         leg(delivery_date_start="2025-09-01"),
     ]
     bridge = finance.monthly_cost_bridge(spark, tables(raw_road_uk=load("road_uk", "a", legs)))
-    assert sorted_rows(bridge) == [("2025-07", "road_uk", 470, 50, 100, 30, 650)]
+    assert sorted_rows(bridge) == [
+        ("2025-07", "road_uk", 470, 50, 100, 30, 650),
+        ("2025-08", "road_uk", 650, 0, 0, -650, 0),
+        ("2025-09", "road_uk", 0, 0, 0, 400, 400),
+    ]
 
 
 def test_a_renamed_column_shows_as_drift(spark, tables):

@@ -10,6 +10,7 @@ import pytest
 from freightmart.functions import decimals
 from freightmart.functions.cells import number, utc_day
 from freightmart.functions.literals import quote
+from freightmart.functions.payload import cell_map
 from freightmart.functions.sql import register_functions
 from freightmart.functions.text import WORD_BREAKS, clean_name, field_key, title_case, trimmed, upper_code
 
@@ -36,6 +37,20 @@ def test_numbers(spark):
     assert_reads(spark, number, {**{k: Decimal(v) for k, v in readable.items()}, **dict.fromkeys(unreadable)})
 
 
+def test_digits_and_exponent_decide_together(spark):
+    zeros = "0" * 20_000
+    expected = {f"1{zeros}e-20000": 1, f"0.{zeros}25e20001": 2.5, f"1{zeros}e-19980": None, f"1{zeros}e-20010": 0}
+    assert_reads(spark, number, {**expected, f"0e{'9' * 400}": 0, f"1e{zeros}2": 100, f"1{'0' * 24}e-1": None})
+
+
+def test_a_payload_is_one_object_and_nothing_more(spark):
+    objects = {'{"a":"5"}': "5", ' {"a": "}{é"} \n': "}{é", '{"a":"6"}\t': "6"}
+    others = ['{"a":"5"}{"x":"1"}', '{"a":"6"}}', '{"a":"5"},{"x":"1"}', '{"a":"5"}]}', '{"a":"5"},0]}', '{"a":"5"} x']
+    others += ['[{"a":"5"}]', '{"a":"5"', '{"a":"}', "5", "", None]
+    texts = [*objects, *others]
+    assert evaluate(spark, f"{cell_map()}['a']", payload_json=texts) == [objects.get(text) for text in texts]
+
+
 @pytest.mark.parametrize("zone", ["UTC", "Pacific/Kiritimati", "America/Los_Angeles"])
 def test_dates_are_utc_days_in_any_session_zone(spark, settings, zone):
     settings("spark.sql.session.timeZone", zone)
@@ -52,6 +67,7 @@ def test_dates_are_utc_days_in_any_session_zone(spark, settings, zone):
 def test_names(spark):
     expected = {"o'VARK-ÉLAN (uk) 4X4": "O'vark-Élan (Uk) 4x4", "  p&p\t": "P&P", "a - b--c": "A - B--C"}
     assert_reads(spark, clean_name, {**expected, "two  spaces": "Two  Spaces", " ": "", "": "", None: None})
+    assert_reads(spark, clean_name, {"ßeta": "SSeta", "ǆep": "Ǆep", "ﬁle-ﬁle": "FIle-FIle"})
     assert_reads(spark, title_case, {" coil ": " Coil ", "\tst.helens ": "\tSt.Helens "})
     assert_reads(spark, upper_code, {" bâché méga\n": "BÂCHÉ MÉGA", "\t": "", None: None})
 
@@ -62,7 +78,7 @@ def test_random_names_match_a_character_by_character_version(spark):
         return "".join(c.upper() if b.isspace() or b in WORD_BREAKS else c.lower() for b, c in zip(before, text))
 
     chance = random.Random(1)
-    alphabet = "abXYéÔŵ4'=`́🚚" * 2 + "-- \t\n  " * 2 + WORD_BREAKS
+    alphabet = "abXYéÔŵßǆﬁ4'=`́🚚" * 2 + "-- \t\n  " * 2 + WORD_BREAKS
     texts = ["".join(chance.choices(alphabet, k=chance.randrange(9))) for _ in range(3000)]
     assert_reads(spark, trimmed, {text: text.strip() for text in texts})
     assert_reads(spark, title_case, {text: capitalised(text) for text in texts})
@@ -101,6 +117,28 @@ def test_decimal_arithmetic_rounds_once(spark):
     check(decimals.exact_difference("a", "b"), lambda x, y: x - y, 9)
 
 
+def test_decimal_arithmetic_is_as_exact_on_large_operands(spark):
+    chance = random.Random(3)
+
+    def some(digits: int) -> list[Decimal]:
+        return [Decimal(f"{chance.choice('+-')}{chance.randrange(1, 10 ** (digits + 9))}e-9") for _ in range(300)]
+
+    def check(sql: str, exact, places: int, a: list, b: list) -> None:
+        with localcontext(prec=80):
+            expected = [exact(x, y).quantize(Decimal(1).scaleb(-places), ROUND_HALF_UP) for x, y in zip(a, b)]
+        assert evaluate(spark, sql, pa.decimal128(38, 9), a=a, b=b) == expected
+
+    just_under_half = [Decimal("1000000000000000000000.004999999")], [Decimal(1)]
+    for left, right in ((22, 2), (25, 24), (21, 0), (5, 25)):
+        a, b = some(left) + just_under_half[0], some(right) + just_under_half[1]
+        check(decimals.quotient("a", "b"), lambda x, y: x / y, 9, a, b)
+        check(decimals.rounded_ratio("a", "b", 2), lambda x, y: x / y, 2, a, b)
+    for left, right in ((19, 5), (12, 12), (0, 24)):
+        a, b = some(left) + just_under_half[0], some(right) + just_under_half[1]
+        for places in (2, 12):
+            check(decimals.product("a", "b", places), lambda x, y: x * y, places, a, b)
+
+
 def test_decimal_arithmetic_survives_zero_null_and_huge_operands(spark):
     columns = {"a": [Decimal(1), None, Decimal(10) ** 24], "b": [Decimal(0), Decimal(1), Decimal(4)]}
     for sql in (decimals.quotient("a", "b"), decimals.rounded_ratio("a", "b", 2)):

@@ -252,7 +252,8 @@ def read_whole(content: bytes | None, sheet_name: str) -> dict[tuple[int, int],
         elif kind == "b":
             grid[place] = str(stored == "1")
         elif not kind and stored and cell.getAttribute("s") in ("1", "2", "3"):
-            grid[place] = str(datetime(1899, 12, 30) + timedelta(seconds=round(float(stored) * 86400)))
+            moment = datetime(1899, 12, 30) + timedelta(seconds=round(float(stored) * 86400))
+            grid[place] = str(moment.time() if float(stored) < 1 else moment)
         elif not kind and stored:
             grid[place] = str(float(stored)).removesuffix(".0")
     return grid
