@@ -8,18 +8,15 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from freightmart.feeds import FEEDS, Feed
-from freightmart.frames import aggregate
-from freightmart.functions.sql import register_functions
-from freightmart.operators import questions
 from freightmart.operators.measures import IN_SCOPE, slice_measures
-from freightmart.plans import landing, lookups, quarantine, rebuild
+from freightmart.plans import analysis, landing, lookups, quarantine, rebuild, runs
 from freightmart.plans.model import CostModel
 from freightmart.plans.refresh import bring_up_to_date
 from freightmart.queries.results import all_queries
 from freightmart.session import build_session
 from freightmart.sources.folder import TableFolder
 from freightmart.sources.warehouse import DEFAULT_FILE_BUCKETS, UnfinishedInputError, Warehouse
-from freightmart.streaming import drops, monitors, reloads, shipments
+from freightmart.streaming import drops, monitors, reloads, shipments, spikes
 from freightmart.streaming.running import Pace
 
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
@@ -30,6 +27,7 @@ _STREAMING_JOBS = {
     "reloads": reloads.watch_reloads,
     "shipments": shipments.watch_charge_lines,
     "alerts": monitors.watch_leakage,
+    "spikes": spikes.watch_spikes,
     "controls": monitors.watch_control_totals,
 }
 
@@ -48,16 +46,19 @@ def run(spark: SparkSession, options: Namespace) -> DataFrame:
     source = _source(spark, options)
     warehouse = lookups.working_copy(source, options.warehouse)
     landing.drops_to_marts(warehouse, source.read("landing_events"), source.read("landing_files"))
+    own_drops = warehouse.read_matching("ingest_log", source.read("landing_events").select("event_id"))
+    failures = own_drops.where("status = 'FAILED'").select("object_name", "detail")
+    if not failures.isEmpty():
+        raise runs.FailedDropsError(failures, rebuild.run_summary(warehouse))
     return rebuild.run_summary(warehouse)
 
 
 def ingest(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Land the new and overwritten workbooks of a drop folder, and update the marts."""
+    """Land the new and overwritten workbooks of a drop folder, update the marts, and list this run's files."""
     warehouse = _warehouse(spark, options)
-    landing.land_folder(warehouse, options.drop_folder)
+    report = runs.run_on_folder(warehouse, options.drop_folder)
     bring_up_to_date(warehouse)
-    counts = {"drops": "count(1)", "rows_loaded": "sum(rows_loaded)"}
-    return aggregate(warehouse.read("ingest_log"), ["status", "feed"], counts).orderBy("status", "feed")
+    return report
 
 
 def reload(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -110,10 +111,17 @@ def compact(spark: SparkSession, options: Namespace) -> None:
         warehouse.compact(name)
 
 
+def rebucket(spark: SparkSession, options: Namespace) -> None:
+    """Change the number of file buckets, as the monthly volume grows."""
+    _warehouse(spark, options).rebucket(options.file_buckets)
+
+
 def watch(spark: SparkSession, options: Namespace) -> None:
     """Run a streaming job from the input folder to the warehouse."""
-    pace = Pace(options.every, options.files_per_batch)
-    _STREAMING_JOBS[options.job](_source(spark, options), _warehouse(spark, options), pace).awaitTermination()
+    warehouse, pace = _warehouse(spark, options), Pace(options.every, options.files_per_batch)
+    earlier_runs = runs.last_run(warehouse)
+    _STREAMING_JOBS[options.job](_source(spark, options), warehouse, pace).awaitTermination()
+    runs.require_success(runs.run_reports(warehouse).where(f"run_no > {earlier_runs}"))
 
 
 def query(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -129,15 +137,13 @@ def measure(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def ask(spark: SparkSession, options: Namespace) -> DataFrame:
     """Answer a cost question in plain English."""
-    question = questions.interpret(options.question)
-    return questions.answer(CostModel(spark, options.input, options.feeds).movements(), question)
+    ((_, answer),) = analysis.Desk(CostModel(spark, options.input, options.feeds)).ask([options.question])
+    return answer
 
 
 def sql(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run Spark SQL over a folder's tables, with the library's text readers as functions."""
-    _source(spark, options).register_views()
-    register_functions(spark)
-    return spark.sql(options.statement)
+    return analysis.run_sql(_source(spark, options), options.statement)
 
 
 def build_parser() -> ArgumentParser:
@@ -168,6 +174,7 @@ def build_parser() -> ArgumentParser:
     add(clear_feed, "warehouse").add_argument("feed")
     add(screen, "warehouse")
     add(compact, "warehouse").add_argument("tables", nargs="+")
+    add(rebucket, "warehouse").add_argument("file_buckets", type=int)
     watching = add(watch, "input", "warehouse")
     watching.add_argument("job", choices=_STREAMING_JOBS)
     watching.add_argument("--every", metavar="INTERVAL", help='such as "1 minute"; without it, stop when caught up')
@@ -187,9 +194,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
-        result = options.command(build_session(), options)
+        _present(options.command(build_session(), options), options)
+    except runs.FailedDropsError as failure:
+        _present(failure.report, options)
+        raise SystemExit(f"freightmart: {failure}") from failure
     except (ValueError, UnfinishedInputError) as refusal:
         raise SystemExit(f"freightmart: {refusal}") from refusal
+
+
+def _present(result: DataFrame | None, options: Namespace) -> None:
     if result is not None and options.output:
         result.write.parquet(options.output)
     elif result is not None:

@@ -70,6 +70,15 @@ def join_skewed_lookup(
     return rows.join(hot, list(on)).unionByName(light_rows.join(lookup.drop(weight), list(on), how))
 
 
+def join_skewed_matches(rows: DataFrame, matches: DataFrame, on: Sequence[str], weight: str) -> DataFrame:
+    """An inner ``join_skewed_lookup`` with a stored table that has a few rows per key. It keeps ``weight``."""
+    if planned_bytes(matches) <= BROADCAST_LIMIT_BYTES:
+        return join_lookup(rows, matches, on)
+    values = ", ".join(name for name in matches.columns if name not in on)
+    lookup = aggregate(matches, on, {"key_rows": f"max({weight})", "matches": f"collect_list(struct({values}))"})
+    return join_skewed_lookup(rows, lookup, on, "key_rows").selectExpr("* EXCEPT (matches)", "inline(matches)")
+
+
 def spread_if_few(raw: DataFrame, size: int | None = None) -> DataFrame:
     """Deal out raw rows that are too few to occupy every core. Any larger table is returned as it is, unshuffled.
 

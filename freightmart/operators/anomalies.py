@@ -4,14 +4,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from freightmart.frames import aggregate, join_skewed_lookup
+from freightmart.frames import aggregate, join_lookup, join_skewed_lookup
 from freightmart.functions.decimals import QUOTIENT, exact_difference, exact_sum, product, quotient
 from freightmart.functions.literals import quote
 from freightmart.operators.measures import IN_SCOPE, PRICED, SKETCH_ACCURACY
 from freightmart.operators.normalise import LINEAGE
 from freightmart.operators.ranking import exact_median
-from freightmart.sources.scratch import materialise
 
 
 @dataclass(frozen=True)
@@ -63,6 +63,8 @@ ROW_RULES = (
 RULES = (COST_SPIKE, *ROW_RULES)
 SPIKE_INPUTS = ("include_flag", "lane", "tonnes", "cost_gbp", "cost_per_tonne")
 RULE_INPUTS = (*SPIKE_INPUTS, "cancellation_gbp", "utilisation_pct")
+FINDING = ("rule_id", "feed", *LINEAGE)
+DIGEST_INPUTS = (*FINDING, "carrier", "lane", "cost_gbp", "utilisation_pct", "impact_score")
 
 
 def lane_prices(movements: DataFrame) -> DataFrame:
@@ -70,9 +72,9 @@ def lane_prices(movements: DataFrame) -> DataFrame:
     return movements.where(f"{IN_SCOPE} AND {PRICED}").selectExpr("lane", "cost_per_tonne")
 
 
-def lane_medians(prices: DataFrame) -> DataFrame:
-    """Each lane's exact median of stored ``lane_prices``."""
-    return exact_median(prices, "lane", "cost_per_tonne").toDF("lane", "loads", "median_cpt")
+def lane_medians(movements: DataFrame) -> DataFrame:
+    """Each lane's exact median of its ``lane_prices``, from one pass over the movements."""
+    return exact_median(lane_prices(movements), ["lane"], "cost_per_tonne").toDF("lane", "loads", "median_cpt")
 
 
 def approximate_lane_medians(prices: DataFrame) -> DataFrame:
@@ -98,8 +100,8 @@ def apply_rules(movements: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 
 def against_medians(movements: DataFrame, medians: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """``apply_rules`` with each lane's ``median_cpt`` at hand."""
-    with_baseline = join_skewed_lookup(movements, materialise(medians), ["lane"], weight="loads", how="left")
+    """``apply_rules`` with each lane's ``median_cpt`` at hand, from the stored ``medians``."""
+    with_baseline = join_skewed_lookup(movements, medians, ["lane"], weight="loads", how="left")
     return apply_rules(with_baseline, rules).drop("median_cpt")
 
 
@@ -122,7 +124,33 @@ def exposure_by(findings: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     return aggregate(movements, dimensions, {"flagged_loads": "count(1)", **sums})
 
 
-def detect(movements: DataFrame) -> DataFrame:
-    """All findings in stored ``movements``, which need the ``RULE_INPUTS``; other columns are carried along."""
-    findings = against_medians(movements, lane_medians(lane_prices(movements)))
-    return findings.selectExpr("*", "current_timestamp() AS computed_at")
+def detect(movements: DataFrame, medians: DataFrame) -> DataFrame:
+    """All findings in ``movements``, which need the ``RULE_INPUTS``; other columns are carried along."""
+    return against_medians(movements, medians).selectExpr("*", "current_timestamp() AS computed_at")
+
+
+def digest(findings: DataFrame, count: int | None) -> DataFrame:
+    """The findings by the whole pounds at stake in them, greatest first: ``count`` of them, or all."""
+    ranked = findings.orderBy(F.round("impact_score").desc(), *FINDING)
+    return (ranked if count is None else ranked.limit(count)).selectExpr(
+        *("rule_id", "feed", "carrier", "lane", "round(cost_gbp, 2) AS cost_gbp"),
+        *("utilisation_pct", "round(impact_score) AS impact_score"),
+    )
+
+
+def changes_between(old: DataFrame, new: DataFrame, reloaded_files: DataFrame) -> DataFrame:
+    """One row per finding that was OPENED, CLEARED or RESCORED, with its baseline and score on either side."""
+
+    def side(findings: DataFrame, name: str) -> DataFrame:
+        return findings.selectExpr(*FINDING, f"struct(lane, baseline, impact_score) AS {name}")
+
+    both = side(old, "old").join(side(new, "new"), list(FINDING), "full")
+    changed = both.where("old IS NULL OR new IS NULL OR NOT old.impact_score <=> new.impact_score")
+    marked = join_lookup(changed, reloaded_files.selectExpr("*", "true AS reloaded"), reloaded_files.columns, "left")
+    return marked.selectExpr(
+        *FINDING,
+        "CASE WHEN old IS NULL THEN 'OPENED' WHEN new IS NULL THEN 'CLEARED' ELSE 'RESCORED' END AS change_type",
+        "coalesce(new.lane, old.lane) AS lane",
+        "reloaded IS TRUE AS file_reloaded",
+        *(f"{name}.{value} AS {name}_{value}" for value in ("baseline", "impact_score") for name in ("old", "new")),
+    )

@@ -5,12 +5,13 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from freightmart.feeds import ROAD_UK, Feed, Field
-from freightmart.frames import aggregate, join_lookup, join_skewed_lookup, union_all
+from freightmart.frames import aggregate, join_skewed_lookup, union_all
 from freightmart.functions.cells import number, utc_day
 from freightmart.functions.decimals import ratio
 from freightmart.functions.literals import quote
 from freightmart.functions.text import unchanged
-from freightmart.operators.normalise import LINEAGE, PERIOD, read_fields, typed_lines
+from freightmart.operators.anomalies import against_medians
+from freightmart.operators.normalise import LINEAGE, PERIOD, read_fields, shipments, typed_lines
 from freightmart.operators.quality import source_amounts
 from freightmart.sources.scratch import materialise
 
@@ -109,16 +110,24 @@ def order_tonnage(raw_road_uk: DataFrame) -> DataFrame:
     )
 
 
-def source_rows(findings: DataFrame, raw_tables: Mapping[Feed, DataFrame]) -> DataFrame:
-    """Each of the stored ``findings`` beside every raw row behind its movement."""
+def source_rows(
+    raw_tables: Mapping[Feed, DataFrame], dim_feed: DataFrame, dim_capacity: DataFrame, medians: DataFrame
+) -> DataFrame:
+    """Each finding against the stored lane ``medians``, beside every raw row behind its movement.
+
+    A train or leg is judged on its raw row, which keeps its payload, so no finding has to be joined back. Only charge
+    lines are joined to their shipment's findings, and the lines of the largest shipments stay where they are.
+    """
 
     def evidence(feed: Feed, raw: DataFrame) -> DataFrame:
-        # A file loaded twice repeats its movement ids, unless its lines were folded together.
-        on = ["movement_id"] if feed.shipment_key else ["movement_id", "ingested_at"]
-        own = findings.where(f"feed = {quote(feed.name)}")
-        lookup = own.selectExpr(*on, "rule_id", "impact_score", "row_idx AS movement_row_idx")
-        matched = join_lookup(typed_lines(raw, feed), lookup, on)
-        return matched.selectExpr(
+        movements = shipments({feed: raw}, dim_feed, dim_capacity, keep=["charge_lines", "payload_json"])
+        found = against_medians(movements, medians).selectExpr("*", "row_idx AS movement_row_idx")
+        if feed.shipment_key:
+            listed = {"findings": "collect_list(struct(rule_id, impact_score, movement_row_idx))"}
+            flagged = materialise(aggregate(found, ["movement_id", "charge_lines"], listed))
+            lines = join_skewed_lookup(typed_lines(raw, feed), flagged, ["movement_id"], weight="charge_lines")
+            found = lines.selectExpr("*", "inline(findings)")
+        return found.selectExpr(
             *("rule_id", "feed", *LINEAGE, "movement_id", "movement_row_idx", "impact_score"),
             *("cost_gbp AS line_cost_gbp", "payload_json"),
         )

@@ -2,13 +2,13 @@
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from freightmart.frames import aggregate
+from freightmart.frames import aggregate, join_skewed_lookup
 from freightmart.operators import packing
 from freightmart.operators.measures import IN_SCOPE, PRICED, totals
 from freightmart.operators.normalise import BOTH_ENDS_KNOWN
+from freightmart.sources.scratch import keep_only_result, materialise
 
 # The packing travels with each task, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(packing)
@@ -18,36 +18,43 @@ _POOL = ["feed", "lane", "movement_date", "capacity_tonnes"]
 _FIGURES = ["loads", "total_tonnes", "total_cost_gbp"]
 
 
+@keep_only_result
 def consolidate(movements: DataFrame) -> DataFrame:
     """Per pool of two or more part loads, the vehicles they would need together and the share of cost saved.
 
-    A pool is a feed, lane, day and vehicle capacity. Its loads are first counted per weight, so what reaches a task is
-    a histogram with at most one entry per weighbridge step below the part-load limit, however many loads there are.
+    A pool is a feed, lane, day and vehicle capacity. Most pools fit one vehicle or have two loads, and need no packing.
+    First-fit decreasing is sequential, so each of the others goes to one task, as sixteen bytes per distinct weight.
     """
     part_loads = movements.where(
         f"{IN_SCOPE} AND {PRICED} AND capacity_tonnes > 0 AND utilisation_pct < {PART_LOAD_PCT} AND {BOTH_ENDS_KNOWN}"
     )
-    pools = aggregate(
-        totals(part_loads, _FIGURES, [*_POOL, "tonnes"]),
-        _POOL,
-        {**{name: f"sum({name})" for name in _FIGURES}, "histogram": "sort_array(collect_list(struct(tonnes, loads)))"},
-    )
-    packed = pools.where("loads > 1").withColumn("vehicles_needed", _vehicles_needed())
+    histograms = materialise(totals(part_loads, _FIGURES, [*_POOL, "tonnes"]))
+    obvious = "CASE WHEN total_tonnes <= capacity_tonnes THEN 1L WHEN loads = 2 THEN 2L END AS obvious"
+    pools = aggregate(histograms, _POOL, {name: f"sum({name})" for name in _FIGURES}).where("loads > 1")
+    pools = materialise(pools.selectExpr("*", obvious, "monotonically_increasing_id() AS pool_id"))
+    open_pools = pools.where("obvious IS NULL").selectExpr(*_POOL, "pool_id", "loads AS pool_loads")
+    packed = _pack(join_skewed_lookup(histograms, open_pools, _POOL, weight="pool_loads"))
+    counted = pools.join(packed, "pool_id", "left").selectExpr("*", "coalesce(obvious, packed) AS vehicles_needed")
     saving = "double(total_cost_gbp) * (loads - vehicles_needed) / loads AS saving_gbp"
-    return packed.selectExpr(*_POOL, *_FIGURES, "vehicles_needed", saving)
-
-
-def _vehicles_needed() -> Column:
-    @F.arrow_udf("bigint")
-    def pack(capacities: pa.Array, weights: pa.Array, counts: pa.Array) -> pa.Array:
-        def billionths(tonnes):
-            numerator, denominator = tonnes.as_integer_ratio()
-            return numerator * 10**9 // denominator
-
-        needed = [
-            packing.vehicles_needed(billionths(capacity.as_py()), [*map(billionths, tonnes.as_py())], loads.as_py())
-            for capacity, tonnes, loads in zip(capacities, weights, counts)
-        ]
-        return pa.array(needed, pa.int64())
-
-    return pack("capacity_tonnes", "histogram.tonnes", "histogram.loads")
+    return counted.selectExpr(*_POOL, *_FIGURES, "vehicles_needed", saving)
+
+
+def _pack(histograms: DataFrame) -> DataFrame:
+    def pack_partition(batches):
+        def billionths(decimals):
+            raw = decimals.view(pa.binary(16)).to_pylist()
+            return (int.from_bytes(value, "little") for value in raw)
+
+        entries = (
+            entry
+            for pools, capacities, weights, counts in (batch.columns for batch in batches)
+            for entry in zip(pools.to_pylist(), billionths(capacities), billionths(weights), counts.to_pylist())
+        )
+        pools, vehicles = packing.pack_pools(entries)
+        yield pa.record_batch({"pool_id": pa.array(pools, pa.int64()), "packed": pa.array(vehicles, pa.int64())})
+
+    exact = (f"cast({name} AS decimal(38,9)) AS {name}" for name in ("capacity_tonnes", "tonnes"))
+    in_order = histograms.selectExpr("pool_id", *exact, "loads").repartition("pool_id").sortWithinPartitions(
+        "pool_id", "tonnes"
+    )
+    return in_order.mapInArrow(pack_partition, "pool_id bigint, packed bigint")

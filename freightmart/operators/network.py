@@ -7,7 +7,7 @@ from freightmart.frames import aggregate, join_lookup
 from freightmart.functions.decimals import rounded_ratio
 from freightmart.operators.measures import IN_SCOPE, PRICED, RATIOS, totals
 from freightmart.operators.normalise import BOTH_ENDS_KNOWN
-from freightmart.sources.scratch import materialise
+from freightmart.sources.scratch import keep_only_result, materialise
 
 _PRICE = "decimal(36,2)"
 
@@ -26,6 +26,7 @@ def busiest_origin(links: DataFrame) -> DataFrame:
     return origins.orderBy(F.desc("loads"), "start_place").limit(1).drop("loads")
 
 
+@keep_only_result
 def cheapest_chains(links: DataFrame, starts: DataFrame) -> DataFrame:
     """From each ``start_place`` to every other place in reach, the least sum of prices and its fewest ``legs``.
 

@@ -112,7 +112,7 @@ def fold_lines(lines: DataFrame, feed: Feed) -> DataFrame:
 
 
 def in_shared_columns(rows: DataFrame, feed: Feed) -> DataFrame:
-    """Date one feed's movements and fill in the columns that it lacks."""
+    """Date one feed's movements and fill in the columns that it lacks. One of several rows has no payload."""
     days = ", ".join(utc_day(f"date_texts[{position}]") for position in range(len(feed.date_keys)))
     return rows.selectExpr(
         "feed",
@@ -125,6 +125,7 @@ def in_shared_columns(rows: DataFrame, feed: Feed) -> DataFrame:
         ),
         "date_texts",
         "charge_lines",
+        "string(NULL) AS payload_json" if feed.shipment_key else "payload_json",
     )
 
 
@@ -149,8 +150,13 @@ def with_provider(rows: DataFrame, feeds: Sequence[Feed], dim_feed: DataFrame) -
     return joined.selectExpr("* EXCEPT (carrier)", f"if({own_fleet}, provider, carrier) AS carrier")
 
 
-def shipments(raw_tables: Mapping[Feed, DataFrame], dim_feed: DataFrame, dim_capacity: DataFrame) -> DataFrame:
-    """The dated movements of all feeds with lane, trip type, capacity, utilisation and cost per tonne."""
+def shipments(
+    raw_tables: Mapping[Feed, DataFrame], dim_feed: DataFrame, dim_capacity: DataFrame, keep: Sequence[str] = ()
+) -> DataFrame:
+    """The dated movements of all feeds with lane, trip type, capacity, utilisation and cost per tonne.
+
+    ``keep`` names further columns of ``feed_movements`` to carry along.
+    """
     feeds = list(raw_tables)
     dated = unify(raw_tables).where("movement_date IS NOT NULL")
     described = with_capacity(with_provider(dated, feeds, dim_feed), feeds, dim_capacity)
@@ -161,7 +167,8 @@ def shipments(raw_tables: Mapping[Feed, DataFrame], dim_feed: DataFrame, dim_cap
         "trip_type": "CASE WHEN origin_country <> dest_country THEN 'Cross-border' ELSE 'Domestic' END",
         "cost_per_tonne": quotient("cost_gbp", "tonnes"),
     }
-    return described.selectExpr(*(f"{derived.get(name, name)} AS {name}" for name in MARTS["shipments"].columns))
+    columns = (*MARTS["shipments"].columns, *keep)
+    return described.selectExpr(*(f"{derived.get(name, name)} AS {name}" for name in columns))
 
 
 def with_quality_flags(shipment_rows: DataFrame) -> DataFrame:

@@ -1,7 +1,23 @@
 """How many vehicles first-fit decreasing needs, worked out from a histogram of weights."""
 
+from array import array
 from bisect import bisect_right
-from collections.abc import Sequence
+from collections.abc import Iterable, MutableSequence, Sequence
+from itertools import chain, groupby
+from operator import itemgetter
+
+
+def pack_pools(entries: Iterable[tuple[int, int, int, int]]) -> tuple[Sequence[int], Sequence[int]]:
+    """The pools and the vehicles of each, from ``(pool, capacity, weight, count)`` sorted by pool and weight."""
+    pools, vehicles = array("q"), array("q")
+    for (pool, capacity), histogram in groupby(entries, itemgetter(0, 1)):
+        weights, counts = _whole_numbers((), capacity), array("q")
+        for _, _, weight, count in histogram:
+            weights.append(weight)
+            counts.append(count)
+        pools.append(pool)
+        vehicles.append(vehicles_needed(capacity, weights, counts))
+    return pools, vehicles
 
 
 def vehicles_needed(capacity: int, weights: Sequence[int], counts: Sequence[int]) -> int:
@@ -12,8 +28,8 @@ def vehicles_needed(capacity: int, weights: Sequence[int], counts: Sequence[int]
     distinct weights and not on the number of loads.
     """
     # Position 0 stands for "no load fits". A weight that has run out points on to a lighter one.
-    weights, waiting = [0, *weights], [0, *counts]
-    onward = list(range(len(weights)))
+    weights, waiting = _whole_numbers(chain([0], weights), capacity), array("q", chain([0], counts))
+    onward = array("q", range(len(weights)))
 
     def heaviest_waiting(room: int, below: int) -> int:
         position = bisect_right(weights, room, hi=below) - 1
@@ -36,3 +52,8 @@ def vehicles_needed(capacity: int, weights: Sequence[int], counts: Sequence[int]
             if not waiting[position]:
                 onward[position] = position - 1
     return vehicles
+
+
+def _whole_numbers(values: Iterable[int], greatest: int) -> MutableSequence[int]:
+    """Eight bytes for each value, where that is enough."""
+    return array("q", values) if greatest < 2**63 else list(values)

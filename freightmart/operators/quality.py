@@ -13,6 +13,11 @@ from freightmart.operators.normalise import LINEAGE, read_fields
 from freightmart.sources.catalogue import MARTS
 
 CONTROL_TOTALS = {"raw_rows": "count(1)", "source_cost_gbp": "sum(cost_gbp)", "source_tonnes": "sum(tonnes)"}
+_COMPUTED_TOTALS = {
+    "movements": TOTALS["loads"],
+    "computed_cost_gbp": TOTALS["total_cost_gbp"],
+    "computed_tonnes": TOTALS["total_tonnes"],
+}
 COST_GAP = exact_difference("computed_cost_gbp", "source_cost_gbp")
 
 # In order of precedence. A negative cost needs no reason of its own: it makes has_cost false.
@@ -46,24 +51,17 @@ def source_amounts(raw_tables: Mapping[Feed, DataFrame]) -> DataFrame:
     return union_all(amounts(feed, raw) for feed, raw in raw_tables.items())
 
 
-def file_controls(raw_tables: Mapping[Feed, DataFrame]) -> DataFrame:
-    """The control totals of each source file."""
-    return aggregate(source_amounts(raw_tables), ["feed", "source_file"], CONTROL_TOTALS)
+def file_controls(raw_tables: Mapping[Feed, DataFrame], movements: DataFrame) -> DataFrame:
+    """The control totals of each source file, beside the totals of its movements, in scope or not."""
+    keys = ["feed", "source_file"]
+    source = aggregate(source_amounts(raw_tables), keys, CONTROL_TOTALS)
+    return source.join(aggregate(movements, keys, _COMPUTED_TOTALS), keys, "left").fillna(0, ["movements"])
 
 
-def reconciliation(controls: DataFrame, movements: DataFrame) -> DataFrame:
-    """Per feed with movements, in scope or not, the computed totals beside those of its ``file_controls``."""
-    source = aggregate(controls, ["feed"], {name: f"sum({name})" for name in CONTROL_TOTALS})
-    computed = aggregate(
-        movements,
-        ["feed"],
-        {
-            "movements": TOTALS["loads"],
-            "computed_cost_gbp": TOTALS["total_cost_gbp"],
-            "computed_tonnes": TOTALS["total_tonnes"],
-        },
-    )
-    return computed.join(source, "feed", "left").selectExpr(
+def reconciliation(controls: DataFrame) -> DataFrame:
+    """Per feed with movements, the sums of its ``file_controls`` and the gap between them."""
+    feeds = aggregate(controls, ["feed"], {name: f"sum({name})" for name in (*CONTROL_TOTALS, *_COMPUTED_TOTALS)})
+    return feeds.where("movements > 0").selectExpr(
         "*",
         f"round({COST_GAP}, 2) AS cost_delta",
         f"{ratio(COST_GAP, 'source_cost_gbp')} AS cost_delta_pct",

@@ -1,35 +1,40 @@
-"""Plain-English cost questions, answered from the governed measures.
+"""Plain-English cost questions, answered from the governed measures and the anomalies.
 
-The words only choose measures, dimensions and filters; every figure is an aggregate over the movements. A question
-with a word outside the vocabulary is refused, since ignoring it would answer a different question.
+The words only choose measures, dimensions, filters and a ranking; every figure is an aggregate over the movements. A
+question that has an unknown word, or that cannot be answered as it is put, is refused with the reason.
 """
 
 import re
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from freightmart.feeds import FEEDS, SEA
 from freightmart.functions.literals import one_of, quote
+from freightmart.operators.anomalies import digest
 from freightmart.operators.measures import DIMENSIONS, IN_SCOPE, slice_measures
 
 QUESTION_COLUMNS = (
     *DIMENSIONS,
     *("financial_period", "include_flag", "tonnes", "cost_gbp", "utilisation_pct", "utilisation_in_range"),
 )
-DEFAULT_TOP = 10
 UNDER_UTILISED_PCT = 60
+# Stands among a question's measures if it asks for the findings themselves.
+ANOMALIES = "impact_score"
 
 # The vocabulary. Within each table, longer phrases come before the phrases that they contain.
 _MEASURES = {
+    r"anomal(?:y|ies)|findings?": ANOMALIES,
     r"(?:average |mean )?costs? per tonne": "cost_per_tonne",
     r"(?:average|mean) costs?(?: per load)?": "avg_cost_per_load",
     r"costs? per load": "cost_per_load",
     r"(?:average |mean )?utili[sz]ation(?: per load)?": "avg_utilisation_pct",
     r"costs?|spend|spent|pay|paying|paid": "total_cost_gbp",
     r"tonnes|tonnage|weight": "total_tonnes",
-    r"loads|movements|trips": "loads",
+    r"(?:number of )?(?:loads|movements|trips)": "loads",
 }
 _DIMENSIONS = {
     r"lanes?|routes?|where": "lane",
@@ -43,104 +48,229 @@ _DIMENSIONS = {
     r"modes?|modality": "mode",
     r"feeds?": "feed",
     r"months?|monthly|periods?": "financial_period",
+    r"years?|yearly|annual": "year",
 }
 _VALUES = {
     r"uk road|domestic road": ("feed", "road_uk"),
     r"eu road|european road|cross-border road": ("feed", "road_eu"),
-    r"rail": ("feed", "rail"),
-    r"road": ("feed", "road_uk", "road_eu"),
-    r"sea": ("feed", "sea"),
+    r"rail": ("mode", "Rail"),
+    r"road": ("mode", "Road"),
+    r"sea": ("mode", "Sea"),
     r"cross-border|international": ("trip_type", "Cross-border"),
     r"domestic": ("trip_type", "Domestic"),
     r"coils?": ("commodity", "Coil"),
     r"slabs?": ("commodity", "Slab"),
     r"ore": ("commodity", "Ore"),
 }
+_FEEDS_OF_MODE = {"Rail": ["rail"], "Road": ["road_uk", "road_eu"], "Sea": ["sea"]}
+_WITHOUT_COMMODITY = [feed.name for feed in (*FEEDS, SEA) if "commodity" not in feed.columns]
 _MONTHS = "january february march april may june july august september october november december".split()
 _DESCENDING = {r"highest|most|biggest|largest|top": True, r"lowest|least|fewest|smallest|bottom": False}
-_FILLER = frozenset(
-    "a against all and are by compare compared did do does each for give had has have how in is logistics "
-    "many me much of on our overall per s show split the to total versus vs was we were what which with".split()
+_PREPOSITIONS = frozenset("against by for in of on per to versus vs with".split())
+_FILLER = _PREPOSITIONS | frozenset(
+    "a all and are compare compared did do does each give had has have how is list logistics many me much our overall "
+    "rank s show split the total was we were what which".split()
 )
+# The columns whose values a question may name, with the words that may introduce one.
+_NAMED_BY = {"carrier": "carriers?|hauliers?", "lane": "lanes?|routes?|from", "mode": "modes?"}
+_MONTH = rf"(?:{'|'.join(_MONTHS)}) \d{{4}}|\d{{4}}-\d\d"
+
+
+class Name(NamedTuple):
+    """A value in the data, and how a question spells it."""
+
+    column: str
+    value: str
+    spelling: str
 
 
 @dataclass(frozen=True)
 class Question:
-    """What a question asks for. If it ranks, it is by its first measure."""
+    """What a question asks for. A ranking is whole unless the question gives the number ``top``."""
 
     text: str
     measures: tuple[str, ...]
     dimensions: tuple[str, ...]
     conditions: tuple[str, ...]
     latest_month: bool
+    ranked_by: str | None
     descending: bool
     top: int | None
 
+    @property
+    def order(self) -> list[Column]:
+        by_measure = [
+            (F.desc_nulls_last if self.descending else F.asc_nulls_last)(self.ranked_by)
+        ] if self.ranked_by else []
+        return [*by_measure, *map(F.col, self.dimensions)]
+
 
 class _Words:
-    """The part of a question that has not been understood yet."""
+    """The part of a question that has not been understood yet. What is taken leaves a gap, so positions stay."""
 
     def __init__(self, text: str):
-        self.rest = " ".join(re.findall(r"[\w-]+(?:\.\d+)?", text.lower()))
+        self.rest = " ".join(re.findall(r"[\w-]+(?:\.\d+)?|[→<>=\0]", text))
 
-    def take(self, pattern: str) -> list[str]:
+    def take(self, pattern: str) -> list[re.Match]:
         phrase = re.compile(rf"(?<!\S)(?:{pattern})(?!\S)")
-        found, self.rest = phrase.findall(self.rest), phrase.sub(" ", self.rest)
+        found, self.rest = list(phrase.finditer(self.rest)), phrase.sub(lambda match: "\0" * len(match[0]), self.rest)
         return found
 
-    def take_meanings(self, vocabulary: Mapping) -> list:
-        return [meaning for pattern, meaning in vocabulary.items() if self.take(pattern)]
+    def take_meanings[T](self, vocabulary: Mapping[str, T]) -> list[tuple[int, T]]:
+        """The position and meaning of each phrase of the vocabulary, in the order of the question."""
+        return sorted(
+            (match.start(), meaning) for pattern, meaning in vocabulary.items() for match in self.take(pattern)
+        )
+
+    def unknown(self) -> list[str]:
+        """The words that mean nothing here, and a preposition that nothing understood follows."""
+        strange = [word for word in self.rest.replace("\0", " ").split() if word not in _FILLER]
+        return strange or [
+            f"{word} ..." for word in self.rest.rpartition("\0")[2].split() if word in ("with", "on", "by")
+        ]
+
 
+def find_names(movements: DataFrame, texts: Sequence[str]) -> list[Name]:
+    """The carriers, lanes and modes of the movements that some of the questions spell out, in any case."""
+    pairs = ", ".join(f"{quote(column)}, {column}" for column in _NAMED_BY)
+    values = movements.selectExpr(f"explode(map({pairs})) AS (name, value)").where("value <> ''").distinct()
+    spellings = "transform(array('→', '->', 'to'), arrow -> replace(lower(value), ' → ', ' ' || arrow || ' '))"
+    spelt = values.selectExpr("*", f"explode(array_distinct({spellings})) AS spelling")
+    return [Name(*row) for row in spelt.where(F.lit("\n".join(texts).lower()).contains(F.col("spelling"))).collect()]
 
-def interpret(text: str) -> Question:
-    """Map a question to measures, dimensions and filters, or raise ``ValueError`` naming what was not understood."""
-    words = _Words(text)
-    limits = words.take(r"(?:under|below) (\d+(?:\.\d+)?) (?:percent )?(?:utili[sz]ed|utili[sz]ation|full)")
+
+def interpret(text: str, names: Collection[Name] = ()) -> Question:
+    """Map a question to measures, dimensions, filters and a ranking, or raise ``ValueError`` with the reason."""
+    rest, named = _take_names(text.lower(), names)
+    words = _Words(rest)
+    limits = [
+        m[1] for m in words.take(r"(?:under|below) (\d+(?:\.\d+)?) (?:percent )?(?:utili[sz]ed|utili[sz]ation|full)")
+    ]
     limits += [UNDER_UTILISED_PCT for _ in words.take(r"under-?utili[sz]ed")]
-    conditions = [f"utilisation_in_range AND utilisation_pct < {limit}" for limit in limits]
+    conditions = [f"utilisation_pct BETWEEN 0 AND 100 AND utilisation_pct < {limit}" for limit in limits]
     latest_month = bool(words.take(r"(?:last|latest) month"))
-    spelt_out = words.take(rf"({'|'.join(_MONTHS)}) (\d{{4}})")
-    periods = [f"{year}-{_MONTHS.index(month) + 1:02}" for month, year in spelt_out]
-    named = {"financial_period": periods + words.take(r"\d{4}-\d\d")}
-    for column, *values in words.take_meanings(_VALUES):
-        named.setdefault(column, []).extend(values)
-    for column, values in named.items():
-        if values:
-            # Road feeds record no commodity. Where they are asked about by name, they are taken whole.
-            unrecorded = " OR feed LIKE 'road%'" if column == "commodity" and "feed" in named else ""
-            conditions.append(f"({one_of(column, values)}{unrecorded})")
-    measures = words.take_meanings(_MEASURES)
-    dimensions = [*words.take_meanings(_DIMENSIONS), *(column for column, values in named.items() if len(values) > 1)]
-    directions = words.take_meanings(_DESCENDING)
-    counts = words.take(r"\d{1,3}") if directions else []
-    unknown = [word for word in words.rest.split() if word not in _FILLER]
-    if unknown:
-        raise ValueError(f"Not understood in {text!r}: {', '.join(unknown)}")
-    if not measures:
-        raise ValueError(f"{text!r} names no measure, such as cost, cost per tonne, tonnage, loads or utilisation")
-    top = (int(counts[0]) if counts else DEFAULT_TOP) if directions else None
-    slices = tuple(dict.fromkeys(["financial_period"] * latest_month + dimensions))
-    return Question(text, tuple(measures), slices, tuple(conditions), latest_month, all(directions), top)
-
-
-def answer(movements: DataFrame, question: Question) -> DataFrame:
-    """The question's dimensions and measures over the movements in scope. Last month is the latest one they have."""
+    spans = words.take(
+        rf"(?:from )?({_MONTH}|\d{{4}}) (?:to|until) ({_MONTH}|\d{{4}})"
+    ) if "compare" not in rest else []
+    spans += words.take(rf"between ({_MONTH}|\d{{4}}) and ({_MONTH}|\d{{4}})")
+    conditions += [f"financial_period BETWEEN '{_period(m[1], '01')}' AND '{_period(m[2], '12')}'" for m in spans]
+    counts = [int(match[0]) for match in words.take(r"(?:(?<=top )|(?<=bottom ))\d{1,9}|\d{1,3}")]
+    named += [("financial_period", _period(match[0])) for match in words.take(_MONTH)]
+    named += [("year", match[0]) for match in words.take(r"\d{4}")]
+    chosen = _by_column([*named, *(meaning for _, meaning in words.take_meanings(_VALUES))])
+    measures, directions = words.take_meanings(_MEASURES), words.take_meanings(_DESCENDING)
+    dimensions = [name for _, name in words.take_meanings(_DIMENSIONS)]
+    dimensions += [column for column, values in chosen.items() if len(values) > 1]
+    feeds = set(chosen.get("feed") or _feeds_of(chosen.get("mode", ())))
+    unrecorded = sorted(feeds.intersection(_WITHOUT_COMMODITY)) if "commodity" in chosen else []
+    lists_anomalies = ANOMALIES in dict(measures).values()
+
+    refusals = {
+        f"not understood: {', '.join(words.unknown())}": words.unknown(),
+        "it names no measure, such as cost, cost per tonne, tonnage, loads or utilisation": not measures,
+        "it asks for both ends of a ranking": len(set(dict(directions).values())) > 1,
+        "it does not say what to rank, such as lanes or carriers": directions and not (dimensions or lists_anomalies),
+        "a number must be the length of one ranking": len(counts) > bool(directions),
+        "it names the time in more than one way": latest_month + len(spans) + len(
+            {"year", "financial_period"} & {*chosen}
+        ) > 1,
+        "road feeds record no commodity": unrecorded and feeds == set(unrecorded),
+        "anomalies are only listed, the greatest impact first": lists_anomalies
+        and (
+            len(measures) > 1 or dimensions or False in dict(directions).values() or re.search("many|much|total", rest)
+        ),
+    }
+    if reason := next((reason for reason, applies in refusals.items() if applies), None):
+        raise ValueError(f"Cannot answer {text!r}; {reason}")
+
+    # Beside a feed that records commodities, one that does not is taken whole, and its rows show that they have none.
+    taken_whole = {"commodity": f" OR {one_of('feed', unrecorded)}"}
+    conditions += [f"({one_of(column, values)}{taken_whole.get(column, '')})" for column, values in chosen.items()]
+    slices = [
+        "rule_id", "feed", "carrier", "lane"
+    ] if lists_anomalies else ["financial_period"] * latest_month + dimensions
+    return Question(
+        text,
+        measures=tuple(dict.fromkeys(name for _, name in measures)),
+        dimensions=tuple(dict.fromkeys(slices + ["commodity"] * bool(unrecorded))),
+        conditions=tuple(conditions),
+        latest_month=latest_month,
+        ranked_by=_ranked_measure(words, measures, directions[-1][0]) if directions else None,
+        descending=all(dict(directions).values()),
+        top=counts[0] if counts else None,
+    )
+
+
+def answer(movements: DataFrame, question: Question, findings: DataFrame | None = None) -> DataFrame:
+    """The question's dimensions and measures over the movements in scope, or the ``findings`` that it asks for.
+
+    Last month is the latest one that the movements in scope have.
+    """
+    conditions = list(question.conditions)
     if question.latest_month:
         (latest,) = movements.where(IN_SCOPE).selectExpr("max(financial_period)").first()
-        movements = movements.where(F.col("financial_period") == F.lit(latest))
-    where = " AND ".join((IN_SCOPE, *question.conditions))
-    figures = slice_measures(movements, question.measures, question.dimensions, where)
-    if question.top is None:
-        return figures
-    by_measure = (F.desc_nulls_last if question.descending else F.asc_nulls_last)(question.measures[0])
-    return figures.orderBy(by_measure, *question.dimensions).limit(question.top)
+        conditions.append(f"financial_period = {quote(latest or '')}")
+    year = F.expr("left(financial_period, 4)")
+    if ANOMALIES in question.measures:
+        return digest(findings.withColumn("year", year).where(" AND ".join(["true", *conditions])), question.top)
+    where = " AND ".join([IN_SCOPE, *conditions])
+    figures = slice_measures(movements.withColumn("year", year), question.measures, question.dimensions, where)
+    ranked = figures.orderBy(*question.order) if question.ranked_by else figures
+    return ranked if question.top is None else ranked.limit(question.top)
 
 
-def answer_as_figures(movements: DataFrame, question: Question) -> DataFrame:
-    """``answer`` with one row per figure, so that the answers to different questions fit in one table."""
+def as_figures(answered: DataFrame, question: Question) -> DataFrame:
+    """An answer with one row per figure, so that the answers to different questions fit in one table."""
     labels = ", ".join(f"concat('{name}=', coalesce({name}, '(none)'))" for name in question.dimensions)
     subject = f"concat_ws('; ', {labels})" if labels else "'all'"
     figures = ", ".join(f"{quote(name)}, double({name})" for name in question.measures)
-    return answer(movements, question).selectExpr(
+    return answered.selectExpr(
         f"{quote(question.text)} AS question", f"{subject} AS subject", f"explode(map({figures})) AS (measure, value)"
     )
+
+
+def _take_names(text: str, names: Collection[Name]) -> tuple[str, list[tuple[str, str]]]:
+    """The text without the names in it, longest first, and their columns and values.
+
+    A name follows a preposition. One that is also a word of the vocabulary must be introduced as a name.
+    """
+    taken = []
+    for name in sorted(names, key=lambda name: (-len(name.spelling), name)):
+        is_word = name.spelling in _FILLER or re.fullmatch(
+            "|".join([*_VALUES, *_DIMENSIONS, *_MEASURES, r"\d+"]), name.spelling
+        )
+        cues = [_NAMED_BY[name.column], *["(?<=spend )with"] * (name.column == "carrier")]
+        cues += [] if is_word else [*_PREPOSITIONS, "and", "compare", "does", "did", "has"]
+        text, count = re.subn(rf"(?:\b(?:{'|'.join(cues)}) )+{re.escape(name.spelling)}(?![\w-])", "\0", text)
+        taken += [(name.column, name.value)] * bool(count)
+    return text, taken
+
+
+def _by_column(named: Sequence[tuple[str, str]]) -> dict[str, list[str]]:
+    """The values named for each column. Beside a feed, a mode stands for its feeds, so that they can be compared."""
+    chosen: dict[str, list[str]] = {}
+    for column, value in dict.fromkeys(named):
+        chosen.setdefault(column, []).append(value)
+    if "feed" in chosen:
+        chosen["feed"] += _feeds_of(chosen.pop("mode", ()))
+    return chosen
+
+
+def _feeds_of(modes: Collection[str]) -> list[str]:
+    return [feed for mode in modes for feed in _FEEDS_OF_MODE.get(mode, ())]
+
+
+def _ranked_measure(words: _Words, measures: Sequence[tuple[int, str]], direction_at: int) -> str:
+    """The measure after "by", else the one right behind the word that ranks, else the one before it, else the first."""
+    after_by = [name for at, name in measures if re.search(r"\bby (total )?$", words.rest[:at])]
+    right_behind = [name for at, name in measures if re.fullmatch(r"\0+ (total )?", words.rest[direction_at:at])]
+    before = [name for at, name in reversed(measures) if at < direction_at]
+    return [*after_by, *right_behind, *before, measures[0][1]][0]
+
+
+def _period(phrase: str, month_of_year: str = "") -> str:
+    """``june 2025`` or ``2025-06`` as a period; a bare year takes ``month_of_year``."""
+    if " " in phrase:
+        month, year = phrase.split()
+        return f"{year}-{_MONTHS.index(month) + 1:02}"
+    return phrase if "-" in phrase else f"{phrase}-{month_of_year}"

@@ -8,48 +8,51 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from freightmart.frames import aggregate, join_lookup, join_skewed_lookup
+from freightmart.frames import aggregate, join_lookup, union_all
 from freightmart.functions.decimals import exact_sum, magnitude_band
 from freightmart.sources.scratch import materialise
 
 # Powers of two, so each band lies within one band of the resolution before it, which holds at most 1,024 of them.
 _RESOLUTIONS = (2**8, 2**18, 2**28, 2**38)
-SORTABLE_ROWS = 200_000
+SORTABLE_VALUES = 200_000
 
 
-def exact_median(rows: DataFrame, group: str, value: str, sortable_rows: int = SORTABLE_ROWS) -> DataFrame:
-    """Per ``group``, its ``row_count`` and ``median``: its middle ``value``, the lower one for an even count.
+def exact_median(
+    rows: DataFrame, keys: Sequence[str], value: str, weight: str = "1", sortable_values: int = SORTABLE_VALUES
+) -> DataFrame:
+    """Per value of ``keys``, its ``row_count`` and ``median``: its middle ``value``, the lower one for an even count.
 
-    Each pass counts rows per band, map-side first, and keeps only the band that the middle row falls in. Once no kept
-    band holds more than ``sortable_rows``, its distinct values are counted the same way. ``rows`` is scanned once per
-    pass, so it should be a stored table; neither column may be null.
+    ``rows`` is read once, into a count per distinct value; a row counts ``weight`` times, and nothing may be null. A
+    group with at most ``sortable_values`` of those, such as a lane with a fixed price, is finished at once. In any
+    other, the values below and above the band of the middle row are lumped together, which leaves the median as it is.
     """
-    candidates = rows.selectExpr(group, f"{value} AS value")
-    chosen = None
-    largest = candidates.count()
+    counts = materialise(aggregate(rows, [*keys, f"{value} AS value"], {"weight": f"sum({weight})"}))
+    sortable = []
     for resolution in _RESOLUTIONS:
-        if largest <= sortable_rows:
+        crowded = materialise(counts.groupBy(*keys).count().where(f"count > {sortable_values}"))
+        if crowded.isEmpty():
             break
-        banded = candidates.selectExpr(group, "value", f"{magnitude_band('value', resolution)} AS band")
-        chosen = materialise(_middle_band(banded, group, chosen))
-        (largest,) = chosen.selectExpr("max(band_rows)").first()
-        candidates = join_skewed_lookup(banded, chosen.select(group, "band", "band_rows"), [group, "band"], "band_rows")
-    middle = _middle_band(candidates.selectExpr(group, "value AS band"), group, chosen)
-    return middle.selectExpr(group, "row_count", "band AS median")
+        sortable.append(join_lookup(counts, crowded, keys, "left_anti"))
+        counts = materialise(_lumped(join_lookup(counts, crowded, keys, "left_semi"), keys, resolution))
+    return _middle(union_all([*sortable, counts]), keys)
 
 
-def _middle_band(banded: DataFrame, group: str, wider: DataFrame | None) -> DataFrame:
-    """Per group, the band that holds the middle row and that row's ``position`` within the band."""
-    counts = aggregate(banded, [group, "band"], {"band_rows": "count(1)"}).selectExpr(
-        "*", f"sum(band_rows) OVER (PARTITION BY {group} ORDER BY band) - band_rows AS rows_before"
+def _lumped(counts: DataFrame, keys: Sequence[str], resolution: int) -> DataFrame:
+    banded = counts.selectExpr("*", f"{magnitude_band('value', resolution)} AS band")
+    bands = aggregate(banded, [*keys, "band"], {"weight": "sum(weight)"}).withColumnRenamed("band", "value")
+    middle = materialise(_middle(bands, keys).selectExpr(*keys, "median AS middle_band"))
+    lumps = [*keys, "signum(band - middle_band) AS side", "if(band = middle_band, value, NULL) AS inside"]
+    lumped = aggregate(join_lookup(banded, middle, keys), lumps, {"value": "min(value)", "weight": "sum(weight)"})
+    return lumped.select(*keys, "value", "weight")
+
+
+def _middle(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    group = f"PARTITION BY {', '.join(keys)}"
+    running = counts.selectExpr(
+        "*", f"sum(weight) OVER ({group} ORDER BY value) AS so_far", f"sum(weight) OVER ({group}) AS row_count"
     )
-    if wider is None:
-        counted = counts.selectExpr("*", f"sum(band_rows) OVER (PARTITION BY {group}) AS row_count")
-        placed = counted.selectExpr("*", "(row_count + 1) div 2 AS position")
-    else:
-        placed = join_lookup(counts, wider.select(group, "row_count", "position"), [group])
-    middle = placed.where("position > rows_before AND position <= rows_before + band_rows")
-    return middle.selectExpr(group, "row_count", "band", "band_rows", "position - rows_before AS position")
+    middle = running.where("(row_count + 1) div 2 BETWEEN so_far - weight + 1 AND so_far")
+    return middle.selectExpr(*keys, "row_count", "value AS median")
 
 
 def rank_by_value(rows: DataFrame, group: str, value: str, ties: Sequence[str]) -> DataFrame:

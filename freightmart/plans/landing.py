@@ -1,12 +1,15 @@
 """Getting rows into the raw tables, from dropped workbooks or from loads. A re-sent file replaces its earlier rows."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from freightmart.feeds import Feed
+from freightmart.functions.literals import quote
 from freightmart.operators import loads, sheets
-from freightmart.plans.rebuild import rebuild, require_rebuild
+from freightmart.plans.freshness import require_rebuild
+from freightmart.plans.rebuild import rebuild
 from freightmart.plans.stages import StageLog, side_by_side
 from freightmart.sources.catalogue import LANDING_HISTORY
 from freightmart.sources.drop_folder import read_drop_folder
@@ -80,10 +83,10 @@ def drops_to_marts(warehouse: Warehouse, events: DataFrame, uploads: DataFrame)
 def clear_feed(warehouse: Warehouse, feed: Feed) -> None:
     """Empty a feed's raw table and forget what was landed in it, so that the same drops land again."""
     require_rebuild(warehouse)
-    this_feed = warehouse.spark.sql("VALUES (:name) AS cleared (feed)", args={"name": feed.name})
     for name in filter(warehouse.exists, LANDING_HISTORY):
-        warehouse.delete_rows(name, this_feed)
+        warehouse.delete_rows(name, feed_names(warehouse, [feed]))
     warehouse.clear(feed.raw_table)
+    announce_feeds(warehouse, [feed])
 
 
 def reset_feed(warehouse: Warehouse, feed: Feed, later_loads: DataFrame) -> None:
@@ -92,9 +95,19 @@ def reset_feed(warehouse: Warehouse, feed: Feed, later_loads: DataFrame) -> None
     with scratch_scope(warehouse.spark):
         newest = materialise(loads.newest_loads(later_loads, [feed]))
         warehouse.append(feed.raw_table, loads.rows_of_loads(later_loads, newest))
+    announce_feeds(warehouse, [feed])
     rebuild(warehouse, warehouse)
 
 
+def announce_feeds(warehouse: Warehouse, feeds: Sequence[Feed]) -> None:
+    """Tell the streams that follow the warehouse that these feeds' raw tables were replaced whole."""
+    warehouse.append("changed_files", feed_names(warehouse, feeds).selectExpr("feed", "NULL AS source_file"))
+
+
+def feed_names(warehouse: Warehouse, feeds: Sequence[Feed]) -> DataFrame:
+    return warehouse.spark.sql(f"SELECT explode(array({', '.join(quote(feed.name) for feed in feeds)})) AS feed")
+
+
 def _upsert_raw(warehouse: Warehouse, rows: DataFrame, files: DataFrame, keys: DataFrame) -> None:
     # The files are noted first, so that the next refresh covers them even after a stop.
     warehouse.append("stale_files", files)
@@ -104,3 +117,4 @@ def _upsert_raw(warehouse: Warehouse, rows: DataFrame, files: DataFrame, keys: D
         for feed in warehouse.feeds
     )
     side_by_side(warehouse.spark, upserts)
+    warehouse.append("changed_files", files)

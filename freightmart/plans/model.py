@@ -1,6 +1,7 @@
 """The cost model over a folder of tables, for reading."""
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,13 +10,15 @@ from freightmart.functions.literals import one_of
 from freightmart.operators import anomalies, capacity, normalise, quality
 from freightmart.operators.measures import IN_SCOPE
 from freightmart.operators.rollups import rollup
+from freightmart.plans.freshness import outdated_marts
 from freightmart.sources.catalogue import MARTS
 from freightmart.sources.folder import TableFolder
-from freightmart.sources.scratch import materialise
+from freightmart.sources.scratch import keep_only_result, materialise, scratch_scope
+from freightmart.sources.warehouse import UnfinishedInputError, Warehouse
 
 
 class CostModel:
-    """Every mart as a DataFrame: read where the folder holds it finished, otherwise derived from the raw tables.
+    """Every mart as a DataFrame: read where the folder holds it finished and up to date, otherwise derived afresh.
 
     So one report runs on a built warehouse, where it touches no JSON, and equally on raw tables alone.
     """
@@ -23,13 +26,25 @@ class CostModel:
     def __init__(self, spark: SparkSession, data_dir: str, feeds: Sequence[Feed] = FEEDS):
         self.folder = TableFolder(spark, data_dir, feeds)
 
+    def is_stored(self, name: str) -> bool:
+        """Whether the mart can be read as it is."""
+        return self.folder.is_built(name) and name not in self._outdated
+
     def mart(self, name: str) -> DataFrame:
         """One of the nine ``MARTS``."""
-        if self.folder.is_built(name):
+        if self.is_stored(name):
             return self.folder.read(name)
         derived, columns = self._derive(name), MARTS[name].columns
         return derived if derived.columns == columns else derived.selectExpr(*columns)
 
+    def store(self, name: str, warehouse_dir: str | None) -> DataFrame:
+        """The mart as it is stored in ``warehouse_dir``, or else in working storage."""
+        warehouse = Warehouse.for_source(self.folder, warehouse_dir)
+        if not (warehouse.is_at(self.folder) and self.is_stored(name)):
+            with scratch_scope(warehouse.spark):
+                warehouse.replace(name, self.mart(name))
+        return warehouse.read(name)
+
     def movements(self) -> DataFrame:
         return self.mart("movements")
 
@@ -38,30 +53,56 @@ class CostModel:
 
     def movements_of(self, feeds: Sequence[Feed]) -> DataFrame:
         """The movements of some feeds. The raw tables of the others are not even listed."""
-        narrowed = CostModel(self.folder.spark, self.folder.root, feeds)
-        return narrowed.movements().where(one_of("feed", (feed.name for feed in feeds)))
+        if self.is_stored("movements"):
+            return self.movements().where(one_of("feed", (feed.name for feed in feeds)))
+        return normalise.with_quality_flags(derive_shipments(self._inputs, feeds=feeds))
+
+    def lane_medians(self) -> DataFrame:
+        """Each lane's median cost per tonne, as a stored table."""
+        if self.is_stored("anomalies") and self.folder.is_built("lane_medians"):
+            return self.folder.read("lane_medians")
+        return keep_only_result(anomalies.lane_medians)(self.movements())
 
     def anomalies(self, *columns: str) -> DataFrame:
         """These ``columns`` of the anomalies. Naming them keeps the others out of working storage."""
-        if self.folder.is_built("anomalies"):
+        if self.is_stored("anomalies"):
             return self.folder.read("anomalies").selectExpr(*columns)
+
+        @keep_only_result
+        def detect(in_scope: DataFrame) -> DataFrame:
+            stored = self.for_many_passes(in_scope)
+            return anomalies.detect(stored, materialise(anomalies.lane_medians(stored))).selectExpr(*columns)
+
         needed = [name for name in MARTS["movements"].columns if name in (*anomalies.RULE_INPUTS, *columns)]
-        return anomalies.detect(self.for_many_passes(self.in_scope().selectExpr(*needed))).selectExpr(*columns)
+        return detect(self.in_scope().selectExpr(*needed))
 
     def for_many_passes(self, movement_rows: DataFrame) -> DataFrame:
         """A selection of the movements made cheap to scan again: materialised, unless they are stored already."""
-        return movement_rows if self.folder.is_built("movements") else materialise(movement_rows)
+        return movement_rows if self.is_stored("movements") else materialise(movement_rows)
+
+    @cached_property
+    def _outdated(self) -> set[str]:
+        return outdated_marts(self.folder)
+
+    @cached_property
+    def _inputs(self) -> TableFolder:
+        """The folder to derive from. A warehouse is refused unless it holds the raw rows of just these feeds."""
+        if not self.folder.is_warehouse():
+            return self.folder
+        if not any(self.folder.exists(feed.raw_table) for feed in self.folder.feeds):
+            raise UnfinishedInputError(f"{self.folder.root} lacks a current mart and has no raw rows; rebuild it first")
+        return Warehouse(self.folder.spark, self.folder.root, self.folder.feeds)
 
     def _derive(self, name: str) -> DataFrame:
         match name:
             case "shipments":
-                return derive_shipments(self.folder)
+                return derive_shipments(self._inputs)
             case "movements":
                 return normalise.with_quality_flags(self.mart("shipments"))
             case "anomalies":
                 return self.anomalies(*MARTS[name].columns)
             case "reconciliation":
-                return quality.reconciliation(quality.file_controls(self.folder.raw_tables()), self.movements())
+                return quality.reconciliation(quality.file_controls(self._inputs.raw_tables(), self.movements()))
             case "dq_flags":
                 return quality.flag_movements(self.movements())
             case "assumptions":
@@ -70,10 +111,10 @@ class CostModel:
                 return rollup(self.movements(), name)
 
 
-def derive_shipments(source: TableFolder, lookups: TableFolder | None = None) -> DataFrame:
+def derive_shipments(source: TableFolder, lookups: TableFolder | None = None, feeds: Sequence[Feed] = ()) -> DataFrame:
     """The shipments of the raw tables in ``source``, with its own lookups unless another folder is given for them."""
-    lookups = lookups or source
-    return normalise.shipments(source.raw_tables(), lookups.read("dim_feed"), lookups.read("dim_capacity"))
+    lookups, raw_tables = lookups or source, {feed: source.raw(feed) for feed in feeds or source.feeds}
+    return normalise.shipments(raw_tables, lookups.read("dim_feed"), lookups.read("dim_capacity"))
 
 
 def derive_assumptions(source: TableFolder) -> DataFrame:

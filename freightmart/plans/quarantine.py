@@ -1,6 +1,6 @@
 """Setting aside what cannot become movements, with the reason. The raw tables are only read."""
 
-from freightmart.frames import join_lookup
+from freightmart.frames import join_skewed_lookup
 from freightmart.operators import screening
 from freightmart.operators.loads import FILE
 from freightmart.sources.folder import TableFolder
@@ -19,5 +19,6 @@ def screen_files(source: TableFolder, warehouse: Warehouse) -> None:
     ``status=QUARANTINED`` and ``status=ACCEPTED`` are written by one job, so each row is in exactly one of them.
     """
     warehouse.replace("file_verdicts", screening.file_verdicts(source.raw_tables()))
-    verdicts = warehouse.read("file_verdicts").select(*FILE, "status")
-    warehouse.replace("screened_rows", join_lookup(source.all_raw_rows(), verdicts, FILE), clustered=True)
+    verdicts = warehouse.read("file_verdicts").select(*FILE, "status", "raw_rows")
+    screened = join_skewed_lookup(source.all_raw_rows(), verdicts, FILE, weight="raw_rows")
+    warehouse.replace("screened_rows", screened, clustered=True)

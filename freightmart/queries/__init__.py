@@ -1,6 +1,6 @@
 """Ready-made queries. Each takes ``(spark, data_dir)`` and returns a DataFrame.
 
 ``data_dir`` is a folder of tables: raw tables and lookups alone, or a built warehouse, whose marts are then used.
-It is only ever read. A query that runs a job works on a scratch warehouse and returns what it stored there; to keep
-the tables, call the job in ``freightmart.plans`` or ``freightmart.streaming`` with a warehouse of your own.
+It is only ever read. A query that stores tables also takes ``warehouse_dir``, where they and a stream's checkpoint then
+last; without it they go to working storage.
 """

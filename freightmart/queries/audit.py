@@ -16,10 +16,10 @@ from freightmart.sources.warehouse import Warehouse
 
 
 @query
-def reconcile_to_source(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_to_source(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store the audit tables and return, per feed, the computed totals beside control totals from the raw rows."""
     model = CostModel(spark, data_dir)
-    warehouse = Warehouse.for_source(model.folder)
+    warehouse = Warehouse.for_source(model.folder, warehouse_dir)
     movements = model.for_many_passes(model.movements().selectExpr(*quality.AUDIT_INPUTS))
     write_audit_tables(model.folder, warehouse, movements)
     return warehouse.read("reconciliation")
@@ -56,12 +56,9 @@ def feed_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @query
-def dq_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_flags(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store and return every suspect movement with the first reason that applies."""
-    model = CostModel(spark, data_dir)
-    warehouse = Warehouse.for_source(model.folder)
-    warehouse.replace("dq_flags", model.mart("dq_flags"))
-    return warehouse.read("dq_flags")
+    return CostModel(spark, data_dir).store("dq_flags", warehouse_dir)
 
 
 @query
@@ -77,19 +74,19 @@ def dq_by_feed_reason(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @query
-def quarantine_undated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_undated_rows(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store and return the raw rows that normalising drops for want of a date, with the reason."""
     source = TableFolder(spark, data_dir)
-    warehouse = Warehouse.for_source(source)
+    warehouse = Warehouse.for_source(source, warehouse_dir)
     quarantine.quarantine_undated(source, warehouse)
     return warehouse.read("undated_rows")
 
 
 @query
-def quarantine_wrong_column_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_wrong_column_files(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Set aside the files that lack a key their feed needs, and return the verdict on every file."""
     source = TableFolder(spark, data_dir)
-    warehouse = Warehouse.for_source(source)
+    warehouse = Warehouse.for_source(source, warehouse_dir)
     quarantine.screen_files(source, warehouse)
     return warehouse.read("file_verdicts")
 

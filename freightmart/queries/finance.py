@@ -2,15 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from freightmart.feeds import RAIL, ROAD_EU, ROAD_UK
 from freightmart.frames import aggregate, union_all
 from freightmart.functions.decimals import ratio
-from freightmart.operators import billing, measures, questions, variance
+from freightmart.operators import accruals, billing, measures, questions, variance
 from freightmart.operators.measures import coarser_totals, rounded, totals
 from freightmart.operators.ranking import rank_by_value
+from freightmart.plans.analysis import Desk
 from freightmart.plans.model import CostModel
 from freightmart.queries.results import query, top
 
@@ -24,6 +25,15 @@ STANDING_QUESTIONS = (
     "On which lanes do we pay the most for loads below 60% full?",
     "Compare the cost per tonne of EU road with rail for coil",
 )
+# Each with the column whose most frequent value fills its gap.
+EVERYDAY_QUESTIONS = {
+    "What did we spend in 2025?": None,
+    "What is the total road cost?": None,
+    "What did we spend with {}?": "carrier",
+    "What did we spend on {}?": "lane",
+    "Which months had the highest cost?": None,
+    "Show the top 10 anomalies": None,
+}
 
 
 @query
@@ -169,7 +179,35 @@ def uk_order_tonnage(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def answer_english_question(spark: SparkSession, data_dir: str, asked: Sequence[str] = STANDING_QUESTIONS) -> DataFrame:
     """Plain-English cost questions answered from the governed measures, one row per figure."""
-    understood = [questions.interpret(text) for text in asked]
-    model = CostModel(spark, data_dir)
-    movements = model.for_many_passes(model.in_scope().selectExpr(*questions.QUESTION_COLUMNS))
-    return union_all(questions.answer_as_figures(movements, question) for question in understood)
+    answers = Desk(CostModel(spark, data_dir)).ask(asked)
+    return union_all(questions.as_figures(answer, question) for question, answer in answers)
+
+
+@query
+def answer_everyday_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``EVERYDAY_QUESTIONS``, about the busiest carrier and lane, with each answer's rows numbered in order."""
+    desk = Desk(CostModel(spark, data_dir))
+    asked = {}
+    for number, (text, about) in enumerate(EVERYDAY_QUESTIONS.items(), 1):
+        if not about:
+            asked[number] = text, None
+        elif busiest := top(
+            totals(desk.movements.where(f"{about} <> ''"), ["loads"], [about]), 1, "loads", about
+        ).first():
+            asked[number] = text.format(busiest[about]), busiest[about]
+    answers = desk.ask([text for text, _ in asked.values()])
+    return union_all(
+        answer.select(
+            F.lit(number).cast("bigint").alias("question_no"),
+            F.row_number().over(Window.orderBy(*question.order, F.lit(0))).cast("bigint").alias("answer_no"),
+            (F.col(question.dimensions[0]) if question.dimensions else F.lit(name).cast("string")).alias("label"),
+            F.col(question.measures[0]).cast("double").alias("amount_gbp"),
+        )
+        for (number, (_, name)), (question, answer) in zip(asked.items(), answers)
+    )
+
+
+@query
+def late_billing_accrual(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's cost that is not billed yet, estimated from how late each feed's rows usually arrive."""
+    return accruals.late_billing(CostModel(spark, data_dir).movements())

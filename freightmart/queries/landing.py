@@ -32,19 +32,19 @@ def workbook_header_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @query
-def ingest_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_workbooks(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Land all drops in empty raw tables and return the landed rows: per file, its latest version that has any."""
     source = TableFolder(spark, data_dir)
-    warehouse = Warehouse.for_source(source)
+    warehouse = Warehouse.for_source(source, warehouse_dir)
     landing.land_drops(warehouse, source.read("landing_events"), source.read("landing_files"))
     return warehouse.all_raw_rows()
 
 
 @query
-def ingest_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_run_report(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The ingest log: whether each drop was loaded, skipped or failed, with its row count or the reason."""
     source = TableFolder(spark, data_dir)
-    warehouse = Warehouse.for_source(source)
+    warehouse = Warehouse.for_source(source, warehouse_dir)
     landing.log_drops(warehouse, _drops(source))
     return warehouse.read("ingest_log").drop("finalized_at")
 

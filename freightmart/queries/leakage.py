@@ -8,29 +8,20 @@ from freightmart.operators import anomalies, billing
 from freightmart.operators.measures import PRICED
 from freightmart.operators.normalise import LINEAGE
 from freightmart.plans.model import CostModel
-from freightmart.queries.results import query, top
+from freightmart.queries.results import query
 from freightmart.sources.scratch import materialise
-from freightmart.sources.warehouse import Warehouse
 
 
 @query
-def detect_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def detect_anomalies(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store and return one row per movement in scope and leakage rule that it meets, scored by the money at stake."""
-    model = CostModel(spark, data_dir)
-    warehouse = Warehouse.for_source(model.folder)
-    warehouse.replace("anomalies", model.mart("anomalies"))
-    return warehouse.read("anomalies")
+    return CostModel(spark, data_dir).store("anomalies", warehouse_dir)
 
 
 @query
 def anomaly_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten findings with the most money at stake."""
-    described = ("rule_id", "feed", "carrier", "lane")
-    findings = CostModel(spark, data_dir).anomalies(*described, *LINEAGE, "cost_gbp", "utilisation_pct", "impact_score")
-    largest = top(findings, 10, "round(impact_score)", "rule_id", "feed", *LINEAGE)
-    return largest.selectExpr(
-        *described, "round(cost_gbp, 2) AS cost_gbp", "utilisation_pct", "round(impact_score) AS impact_score"
-    )
+    return anomalies.digest(CostModel(spark, data_dir).anomalies(*anomalies.DIGEST_INPUTS), 10)
 
 
 @query
@@ -56,15 +47,15 @@ def leakage_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
 def anomaly_source_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every finding beside the spreadsheet rows behind it, as evidence for a dispute."""
     model = CostModel(spark, data_dir)
-    findings = materialise(model.anomalies("rule_id", "feed", *LINEAGE, "movement_id", "impact_score"))
-    return billing.source_rows(findings, model.folder.raw_tables())
+    source = model.folder
+    lookups = source.read("dim_feed"), source.read("dim_capacity")
+    return billing.source_rows(source.raw_tables(), *lookups, model.lane_medians())
 
 
 @query
 def lane_median_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each lane's usual price: its exact median cost per tonne, the baseline for cost spikes."""
-    model = CostModel(spark, data_dir)
-    return anomalies.lane_medians(model.for_many_passes(anomalies.lane_prices(model.movements())))
+    return CostModel(spark, data_dir).lane_medians()
 
 
 @query
@@ -78,7 +69,8 @@ def cost_spikes_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loads priced at least half above their lane's approximate median cost per tonne."""
     model = CostModel(spark, data_dir)
     priced = model.for_many_passes(model.in_scope().where(PRICED).selectExpr("feed", *LINEAGE, *anomalies.SPIKE_INPUTS))
-    spikes = anomalies.against_medians(priced, anomalies.approximate_lane_medians(priced), [anomalies.COST_SPIKE])
+    medians = materialise(anomalies.approximate_lane_medians(priced))
+    spikes = anomalies.against_medians(priced, medians, [anomalies.COST_SPIKE])
     return spikes.selectExpr(
         "feed", *LINEAGE, "lane", "cost_gbp", "cost_per_tonne", "baseline", "deviation", "impact_score"
     )

@@ -17,28 +17,28 @@ from freightmart.sources.warehouse import Warehouse
 
 
 @query
-def seed_feed_registry(spark: SparkSession, data_dir: str) -> DataFrame:
+def seed_feed_registry(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Set a warehouse up with its raw tables and feed registry, and list the stored registry."""
     source = TableFolder(spark, data_dir)
-    warehouse = Warehouse.for_source(source)
+    warehouse = Warehouse.for_source(source, warehouse_dir)
     lookups.seed_feeds(warehouse, source.read("dim_feed"))
     return warehouse.read("dim_feed").orderBy("mode", "feed_id")
 
 
 @query
-def seed_capacity_assumptions(spark: SparkSession, data_dir: str) -> DataFrame:
+def seed_capacity_assumptions(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store the capacity assumptions and list them, each feed's largest first."""
     source = TableFolder(spark, data_dir)
-    warehouse = Warehouse.for_source(source)
+    warehouse = Warehouse.for_source(source, warehouse_dir)
     lookups.seed_capacities(warehouse, source.read("dim_capacity"))
     return warehouse.read("dim_capacity").orderBy("feed", F.desc("capacity_tonnes"), "equipment_key")
 
 
 @query
-def assumptions_register(spark: SparkSession, data_dir: str) -> DataFrame:
+def assumptions_register(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store and list every input that comes from no source file."""
     source = TableFolder(spark, data_dir)
-    warehouse = Warehouse.for_source(source)
+    warehouse = Warehouse.for_source(source, warehouse_dir)
     warehouse.replace("assumptions", derive_assumptions(source))
     return warehouse.read("assumptions").orderBy("assumption_type", "feed", "equipment_key")
 
@@ -83,10 +83,10 @@ def capacity_fallbacks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @query
-def apply_fleet_spec(spark: SparkSession, data_dir: str) -> DataFrame:
+def apply_fleet_spec(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Put the fleet's real capacities over the assumed ones, rebuild, and compare utilisation before and after."""
     source = TableFolder(spark, data_dir)
-    warehouse = lookups.working_copy(source, raw_tables=False)
+    warehouse = lookups.working_copy(source, warehouse_dir, raw_tables=False)
     lookups.apply_fleet_edits(warehouse, source.read("fleet_spec"))
     write_movements(source, warehouse, rollups=(), lookups=warehouse)
     warehouse.replace("assumptions", derive_assumptions(warehouse))
@@ -98,10 +98,10 @@ def apply_fleet_spec(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @query
-def onboard_sea_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def onboard_sea_feed(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The monthly headline figures with a fourth feed, added by a registry row and its field map alone."""
     source = TableFolder(spark, data_dir, (*FEEDS, SEA))
-    warehouse = lookups.working_copy(source, raw_tables=False)
+    warehouse = lookups.working_copy(source, warehouse_dir, raw_tables=False)
     lookups.register_feed(warehouse, SEA, mode="Sea", provider="Sea Desk")
     write_movements(source, warehouse, ["kpi_monthly"], lookups=warehouse)
     return warehouse.read("kpi_monthly")

@@ -1,16 +1,31 @@
 """The movement model: each feed normalised, the fact table and its monthly rollups."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from freightmart.feeds import RAIL, ROAD_EU, ROAD_UK
 from freightmart.operators.capacity import with_capacity
 from freightmart.operators.normalise import feed_columns, feed_movements, with_provider
 from freightmart.plans import rebuild
+from freightmart.plans.analysis import run_sql
 from freightmart.plans.model import CostModel
 from freightmart.queries.results import query
+from freightmart.session import session_like
 from freightmart.sources.folder import TableFolder
 from freightmart.sources.warehouse import Warehouse
 
+LANE_REVIEW = """
+    WITH moved AS (
+        SELECT feed, lane, count(*) AS loads, sum(tonnes) AS total_tonnes, sum(cost_gbp) AS total_cost_gbp
+        FROM movements WHERE include_flag AND movement_date BETWEEN :first_day AND :last_day GROUP BY feed, lane
+    ), found AS (
+        SELECT feed, lane, count(*) AS findings, sum(impact_score) AS total_impact
+        FROM anomalies WHERE movement_date BETWEEN :first_day AND :last_day GROUP BY feed, lane
+    )
+    SELECT feed, lane, loads, total_tonnes, total_cost_gbp, coalesce(findings, 0) AS findings, total_impact
+    FROM moved LEFT JOIN found USING (feed, lane)"""
+
 
 @query
 def rail_movements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,39 +49,39 @@ def eu_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @query
-def normalise_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
+def normalise_shipments(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store and return the dated movements of all feeds in one layout."""
     source = TableFolder(spark, data_dir)
-    warehouse = Warehouse.for_source(source)
+    warehouse = Warehouse.for_source(source, warehouse_dir)
     rebuild.normalise_stage(source, warehouse)
     return warehouse.read("shipments")
 
 
 @query
-def build_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_movements(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store the fact table and its three monthly rollups, and return the fact table."""
     source = TableFolder(spark, data_dir)
-    warehouse = Warehouse.for_source(source)
+    warehouse = Warehouse.for_source(source, warehouse_dir)
     rebuild.write_movements(source, warehouse)
     return warehouse.read("movements")
 
 
 @query
-def lane_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+def lane_monthly(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store and return the monthly loads, tonnes, cost and utilisation per lane."""
-    return _stored_rollup(CostModel(spark, data_dir), "lane_monthly")
+    return CostModel(spark, data_dir).store("lane_monthly", warehouse_dir)
 
 
 @query
-def carrier_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+def carrier_monthly(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store and return the monthly loads, tonnes, cost and utilisation per carrier."""
-    return _stored_rollup(CostModel(spark, data_dir), "carrier_monthly")
+    return CostModel(spark, data_dir).store("carrier_monthly", warehouse_dir)
 
 
 @query
-def kpi_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpi_monthly(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store and return the monthly headline figures per feed and trip type."""
-    return _stored_rollup(CostModel(spark, data_dir), "kpi_monthly")
+    return CostModel(spark, data_dir).store("kpi_monthly", warehouse_dir)
 
 
 @query
@@ -78,7 +93,18 @@ def rebuild_marts(spark: SparkSession, data_dir: str, warehouse_dir: str | None
     return rebuild.table_totals(warehouse)
 
 
-def _stored_rollup(model: CostModel, name: str) -> DataFrame:
-    warehouse = Warehouse.for_source(model.folder)
-    warehouse.replace(name, model.mart(name))
-    return warehouse.read(name)
+@query
+def publish_marts_for_sql(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    first_day: date = date(2025, 10, 15),
+    last_day: date = date(2026, 1, 14),
+) -> DataFrame:
+    """Store all nine marts, and answer ``LANE_REVIEW`` from them in a session that is told only where they are."""
+    source = TableFolder(spark, data_dir)
+    warehouse = Warehouse.for_source(source, warehouse_dir)
+    rebuild.rebuild(source, warehouse)
+    return run_sql(
+        TableFolder(session_like(spark), warehouse.root), LANE_REVIEW, first_day=first_day, last_day=last_day
+    )

@@ -77,3 +77,12 @@ REBUILD_MARTS = f"""
         UNION ALL SELECT 'assumptions', feed, NULL FROM dim_capacity
         UNION ALL SELECT 'assumptions', feed_id, NULL FROM dim_feed
     ) GROUP BY ALL"""
+
+PUBLISH_MARTS_FOR_SQL = f"""
+    WITH fact AS MATERIALIZED ({MOVEMENTS}), entry AS (
+        SELECT feed, lane, movement_date, tonnes, cost_gbp FROM fact WHERE include_flag
+        UNION ALL BY NAME SELECT feed, lane, movement_date, rule_id, impact_score FROM ({findings("FROM fact")})
+    )
+    SELECT feed, lane, count(*) FILTER (rule_id ISNULL) AS loads, sum(tonnes)::DOUBLE AS total_tonnes,
+        sum(cost_gbp)::DOUBLE AS total_cost_gbp, count(rule_id) AS findings, sum(impact_score)::DOUBLE AS total_impact
+    FROM entry WHERE movement_date BETWEEN '2025-10-15' AND '2026-01-14' GROUP BY feed, lane"""

@@ -15,19 +15,21 @@ from freightmart.sources.scratch import materialise
 
 
 @query
-def replace_raw_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+def replace_raw_by_file(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """All raw rows after each file's newest load has wholly replaced its earlier rows."""
     source = TableFolder(spark, data_dir)
-    warehouse = working_copy(source, lookups=False)
+    warehouse = working_copy(source, warehouse_dir, lookups=False)
     apply_loads(warehouse, source.read("raw_reloads"))
     return warehouse.all_raw_rows()
 
 
 @query
-def reset_feed_and_reload(spark: SparkSession, data_dir: str, feed: Feed = RAIL) -> DataFrame:
+def reset_feed_and_reload(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, feed: Feed = RAIL
+) -> DataFrame:
     """How every feed reconciles after one of them is cleared and landed again from its newest loads."""
     source = TableFolder(spark, data_dir)
-    warehouse = working_copy(source)
+    warehouse = working_copy(source, warehouse_dir)
     reset_feed(warehouse, feed, source.read("raw_reloads"))
     files = aggregate(warehouse.read("file_controls"), ["feed"], {"files": "count(1)"})
     return files.join(warehouse.read("reconciliation"), "feed").selectExpr(
@@ -36,10 +38,10 @@ def reset_feed_and_reload(spark: SparkSession, data_dir: str, feed: Feed = RAIL)
 
 
 @query
-def refresh_changed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_changed_files(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The stored lane rollup after the later loads, brought up to date by normalising only the changed files."""
     source = TableFolder(spark, data_dir)
-    warehouse = working_copy(source)
+    warehouse = working_copy(source, warehouse_dir)
     write_movements(source, warehouse, ["lane_monthly"])
     apply_loads(warehouse, source.read("raw_reloads"))
     refresh(warehouse)
@@ -52,3 +54,22 @@ def reload_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     source = TableFolder(spark, data_dir)
     later = source.read("raw_reloads")
     return loads.restatement(source.raw_tables(), later, materialise(loads.newest_loads(later, source.feeds)))
+
+
+@query
+def reload_row_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The audit trail of the later loads: the rows that each adds or withdraws, and the cost that moves with them."""
+    source = TableFolder(spark, data_dir)
+    later = source.read("raw_reloads")
+    return loads.row_changes(source.raw_tables(), later, materialise(loads.newest_loads(later, source.feeds)))
+
+
+@query
+def track_leakage_changes(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """The findings that the later loads open, clear or rescore, also in other files as lane medians move."""
+    source = TableFolder(spark, data_dir)
+    warehouse = working_copy(source, warehouse_dir)
+    write_movements(source, warehouse, rollups=(), with_anomalies=True)
+    apply_loads(warehouse, source.read("raw_reloads"))
+    refresh(warehouse)
+    return warehouse.read("finding_changes")

@@ -1,20 +1,32 @@
 """DuckDB SQL that the tests compare the queries of ``reloads`` with."""
 
 from freightmart.queries.audit_sql import tied_to_source
+from freightmart.queries.leakage_sql import findings
 from freightmart.queries.marts_sql import lane_months
-from freightmart.queries.model_sql import INGESTED_AT, MOVEMENTS, RAW_ROWS, as_doubles, figures, movements, raw_rows
+from freightmart.queries.model_sql import (
+    INGESTED_AT,
+    MOVEMENTS,
+    RAW_ROWS,
+    ROW,
+    as_doubles,
+    cells,
+    figures,
+    lines,
+    movements,
+    raw_rows,
+)
 
-_NEWEST_LOADS = f"""
+NEWEST_LOADS = f"""
     SELECT feed, source_file, {INGESTED_AT}, row_idx, payload_json
     FROM raw_reloads WHERE feed IN ('rail', 'road_uk', 'road_eu')
     QUALIFY rank() OVER (PARTITION BY feed, source_file ORDER BY raw_reloads.ingested_at DESC) = 1"""
 
 REPLACE_RAW_BY_FILE = f"""
-    SELECT * FROM ({RAW_ROWS}) ANTI JOIN raw_reloads USING (feed, source_file) UNION ALL {_NEWEST_LOADS}"""
+    SELECT * FROM ({RAW_ROWS}) ANTI JOIN raw_reloads USING (feed, source_file) UNION ALL {NEWEST_LOADS}"""
 
 RELOADED_MOVEMENTS = movements(REPLACE_RAW_BY_FILE)
 
-_AFTER_RAIL_RESET = f"{raw_rows('road_uk', 'road_eu')} UNION ALL FROM ({_NEWEST_LOADS}) WHERE feed = 'rail'"
+_AFTER_RAIL_RESET = f"{raw_rows('road_uk', 'road_eu')} UNION ALL FROM ({NEWEST_LOADS}) WHERE feed = 'rail'"
 RESET_FEED_AND_RELOAD = as_doubles(
     f"SELECT * EXCLUDE (gap, source_tonnes, computed_tonnes) FROM ({tied_to_source(_AFTER_RAIL_RESET)})",
     "source_cost_gbp computed_cost_gbp cost_delta",
@@ -28,3 +40,33 @@ RELOAD_RESTATEMENT = f"""
         (coalesce(now.spend, 0) - coalesce(was.spend, 0))::DOUBLE AS cost_change_gbp
     FROM ({figures(MOVEMENTS, "feed, financial_period")}) AS was
     FULL JOIN ({figures(RELOADED_MOVEMENTS, "feed, financial_period")}) AS now USING (feed, financial_period)"""
+
+
+def _numbered_among_alike(raw: str) -> str:
+    contents = f"""
+        SELECT {ROW}, list([field_key, text] ORDER BY field_key) AS filled
+        FROM ({cells(raw)}) WHERE text NOTNULL GROUP BY ALL"""
+    return f"""
+        SELECT {ROW}, cost_gbp, payload_json, coalesce(filled, []) AS content,
+            row_number() OVER (PARTITION BY feed, source_file, content ORDER BY ingested_at, row_idx) AS place
+        FROM ({lines(raw)}) LEFT JOIN ({contents}) USING ({ROW})"""
+
+
+RELOAD_ROW_CHANGES = f"""
+    WITH was AS ({_numbered_among_alike(f"FROM ({RAW_ROWS}) SEMI JOIN raw_reloads USING (feed, source_file)")}),
+        now AS ({_numbered_among_alike(NEWEST_LOADS)})
+    SELECT feed, source_file, 'WITHDRAWN' AS change_type, ingested_at, row_idx, -cost_gbp::DOUBLE AS cost_change_gbp,
+        payload_json
+    FROM was ANTI JOIN now USING (feed, source_file, content, place)
+    UNION ALL SELECT feed, source_file, 'ADDED', ingested_at, row_idx, cost_gbp::DOUBLE, payload_json
+    FROM now ANTI JOIN was USING (feed, source_file, content, place)"""
+
+TRACK_LEAKAGE_CHANGES = f"""
+    SELECT rule_id, {ROW},
+        CASE WHEN was.lane ISNULL THEN 'OPENED' WHEN now.lane ISNULL THEN 'CLEARED' ELSE 'RESCORED' END AS change_type,
+        coalesce(now.lane, was.lane) AS lane, reloaded IS TRUE AS file_reloaded,
+        was.baseline::DOUBLE AS old_baseline, now.baseline::DOUBLE AS new_baseline,
+        was.impact_score::DOUBLE AS old_impact_score, now.impact_score::DOUBLE AS new_impact_score
+    FROM ({findings(MOVEMENTS)}) AS was FULL JOIN ({findings(RELOADED_MOVEMENTS)}) AS now USING (rule_id, {ROW})
+    LEFT JOIN (SELECT DISTINCT feed, source_file, true AS reloaded FROM raw_reloads) USING (feed, source_file)
+    WHERE was.impact_score IS DISTINCT FROM now.impact_score"""

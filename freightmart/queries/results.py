@@ -34,7 +34,8 @@ def as_doubles(rows: DataFrame) -> DataFrame:
 
 def all_queries() -> dict[str, Query]:
     for module in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}."):
-        importlib.import_module(module.name)
+        if not module.name.endswith("_sql"):
+            importlib.import_module(module.name)
     return dict(_by_name)
 
 

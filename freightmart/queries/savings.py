@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from freightmart.feeds import ROAD_FEEDS, ROAD_UK
-from freightmart.operators import consolidation, network, pricing
+from freightmart.operators import consolidation, negotiation, network, pricing
 from freightmart.operators.normalise import feed_movements
 from freightmart.plans.model import CostModel
 from freightmart.queries.results import query
@@ -24,6 +24,14 @@ def cheapest_lane_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.cheapest_chains(links, network.busiest_origin(links))
 
 
+@query
+def carrier_switch_savings(
+    spark: SparkSession, data_dir: str, regular_loads: int = negotiation.REGULAR_LOADS
+) -> DataFrame:
+    """What each road carrier's loads would save at the price of the cheapest regular carrier on the same lane."""
+    return negotiation.switch_savings(CostModel(spark, data_dir).movements_of(ROAD_FEEDS), regular_loads)
+
+
 @query
 def carrier_rate_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fixed charge and rate per mile that each road carrier's bills imply."""

@@ -1,4 +1,7 @@
-"""The streaming jobs, each run until it has caught up with its input, and the table that it then holds."""
+"""The streaming jobs, each run until it has caught up with its input, and the table that it then holds.
+
+Called again with the same ``warehouse_dir``, a job resumes where it stopped.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,14 +13,17 @@ from freightmart.plans.refresh import bring_up_to_date
 from freightmart.queries.results import query
 from freightmart.sources.folder import TableFolder
 from freightmart.sources.warehouse import Warehouse
-from freightmart.streaming import drops, monitors, reloads, shipments
+from freightmart.streaming import drops, monitors, reloads, shipments, spikes
+from freightmart.streaming.running import has_started
 
 
 @query
-def stream_file_drops(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_file_drops(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Land each workbook as its event arrives and refresh the marts; per landed file, what it came to."""
     source = TableFolder(spark, data_dir)
-    warehouse = working_copy(source, raw_tables=False)
+    warehouse = Warehouse.for_source(source, warehouse_dir)
+    if not has_started(warehouse, "drops"):
+        working_copy(source, warehouse.root, raw_tables=False)
     drops.watch_drops(source, warehouse).awaitTermination()
     if not warehouse.exists("ingest_log"):
         bring_up_to_date(warehouse)
@@ -25,37 +31,47 @@ def stream_file_drops(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @query
-def stream_reloads_to_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_reloads_to_kpi(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The monthly headline figures, kept right while re-sent and late files stream in."""
     source = TableFolder(spark, data_dir)
-    warehouse = working_copy(source)
-    write_movements(source, warehouse, ["kpi_monthly"])
+    warehouse = Warehouse.for_source(source, warehouse_dir)
+    if not has_started(warehouse, "reloads"):
+        write_movements(source, working_copy(source, warehouse.root), ["kpi_monthly"])
     reloads.watch_reloads(source, warehouse).awaitTermination()
     return warehouse.read("kpi_monthly")
 
 
 @query
-def stream_eu_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_eu_shipments(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The cross-border shipments, built as their charge lines arrive and updated when late charges come."""
     source = TableFolder(spark, data_dir)
-    warehouse = Warehouse.for_source(source)
+    warehouse = Warehouse.for_source(source, warehouse_dir)
     shipments.watch_charge_lines(source, warehouse).awaitTermination()
     return shipments.live_shipments(warehouse, ROAD_EU).selectExpr(*feed_columns(ROAD_EU), "charge_lines")
 
 
 @query
-def stream_leakage_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_leakage_alerts(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The leakage findings that need no lane history, raised as soon as a train or leg lands."""
     source = TableFolder(spark, data_dir)
-    warehouse = Warehouse.for_source(source)
+    warehouse = Warehouse.for_source(source, warehouse_dir)
     monitors.watch_leakage(source, warehouse).awaitTermination()
     return warehouse.read("live_alerts")
 
 
 @query
-def stream_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_control_totals(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The source control totals per feed and ingest day, kept up as raw rows land."""
     source = TableFolder(spark, data_dir)
-    warehouse = Warehouse.for_source(source)
+    warehouse = Warehouse.for_source(source, warehouse_dir)
     monitors.watch_control_totals(source, warehouse).awaitTermination()
     return warehouse.read("live_controls")
+
+
+@query
+def stream_lane_spikes(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """The cost-per-tonne spikes of the later loads, raised as their rows land, against the stored lane medians."""
+    source = TableFolder(spark, data_dir)
+    warehouse = Warehouse.for_source(source, warehouse_dir)
+    spikes.watch_spikes(source, warehouse).awaitTermination()
+    return warehouse.read("live_spikes")

@@ -1,9 +1,9 @@
 """DuckDB SQL that the tests compare the queries of ``streams`` with: what each stream holds once it has caught up."""
 
-from freightmart.queries.leakage_sql import UNSTAMPED_ANOMALIES
+from freightmart.queries.leakage_sql import UNSTAMPED_ANOMALIES, findings, lane_medians
 from freightmart.queries.marts_sql import COUNTED_EU_SHIPMENTS, headline_months
-from freightmart.queries.model_sql import LINES, ROW
-from freightmart.queries.reloads_sql import RELOADED_MOVEMENTS
+from freightmart.queries.model_sql import LINES, MOVEMENTS, ROW, as_doubles, movements
+from freightmart.queries.reloads_sql import NEWEST_LOADS, RELOADED_MOVEMENTS
 
 STREAM_RELOADS_TO_KPI = headline_months(RELOADED_MOVEMENTS)
 
@@ -17,3 +17,11 @@ STREAM_CONTROL_TOTALS = f"""
     SELECT feed, ingested_at::DATE AS ingest_date, count(*) AS raw_rows, sum(cost_gbp)::DOUBLE AS source_cost_gbp,
         (sum(tonnes) FILTER (feed <> 'road_eu'))::DOUBLE AS source_tonnes, max(ingested_at) AS last_ingested_at
     FROM ({LINES}) GROUP BY ALL"""
+
+STREAM_LANE_SPIKES = as_doubles(
+    f"""SELECT {ROW}, movement_date, lane, carrier, tonnes, cost_gbp, cost_per_tonne, baseline, loads AS baseline_loads,
+            deviation, impact_score
+        FROM ({findings(movements(NEWEST_LOADS), MOVEMENTS)}) JOIN ({lane_medians(MOVEMENTS)}) USING (lane)
+        WHERE rule_id = 'R1_COST_PER_TONNE_SPIKE'""",
+    "tonnes cost_gbp cost_per_tonne baseline deviation impact_score",
+)

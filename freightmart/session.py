@@ -21,3 +21,13 @@ _SETTINGS = {
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Master, memory and ``spark.checkpoint.dir`` come from ``settings`` or spark-submit."""
     return SparkSession.builder.appName("freightmart").config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def session_like(spark: SparkSession, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A new session of the same application, with the SQL settings of ``spark`` and none of its temporary names."""
+    session = spark.newSession()
+    inherited = dict(spark.conf.getAll.items() - session.conf.getAll.items())
+    for name, value in {**inherited, **(settings or {})}.items():
+        if session.conf.isModifiable(name):
+            session.conf.set(name, value)
+    return session

@@ -6,6 +6,9 @@ from freightmart.functions.decimals import AMOUNT, QUOTIENT, TOTAL
 
 # A partition column derived from source_file. All rows of a file share it, so replacing a file touches one bucket.
 FILE_BUCKET = "file_bucket"
+# A partition column derived from ingested_at, so that what a re-sent file rewrites does not grow with history.
+INGEST_MONTH = "ingest_month"
+LAYOUT_TYPES = {INGEST_MONTH: "string", FILE_BUCKET: "int"}
 PERCENTAGE = "decimal(32,1)"
 
 
@@ -31,6 +34,8 @@ def _typed(kind: str, columns: str) -> dict[str, str]:
     return dict.fromkeys(columns.split(), kind)
 
 
+_BY_LOAD = (INGEST_MONTH, FILE_BUCKET)
+_FACT_ORDER = ("feed", "lane", "movement_date")
 _FILE = _typed("string", "feed source_file")
 _LINEAGE = {"source_file": "string", "ingested_at": "timestamp", "row_idx": "bigint"}
 _SHIPMENT = {
@@ -50,6 +55,9 @@ _SHIPMENT = {
 }
 _VOLUMES = {"loads": "bigint", "total_tonnes": TOTAL, "total_cost_gbp": TOTAL, "cost_per_tonne": "double"}
 _CONTROLS = {"raw_rows": "bigint", "source_cost_gbp": TOTAL, "source_tonnes": TOTAL}
+_DAILY_CONTROLS = {"ingest_date": "date", **_CONTROLS, "last_ingested_at": "timestamp"}
+_FINDING = {"rule_id": "string", "feed": "string", **_LINEAGE}
+_LANE_MEDIANS = Table({"lane": "string", "loads": "bigint", "median_cpt": QUOTIENT})
 
 
 def _as_in_shipments(columns: str) -> dict[str, str]:
@@ -58,7 +66,7 @@ def _as_in_shipments(columns: str) -> dict[str, str]:
 
 RAW = Table(
     {"feed": "string", **_LINEAGE, "payload_json": "string"},
-    partition_by=(FILE_BUCKET,),
+    partition_by=_BY_LOAD,
     sort_by=("source_file", "row_idx"),
     required=True,
 )
@@ -81,11 +89,11 @@ _INPUTS = {
 }
 
 MARTS = {
-    "shipments": Table(_SHIPMENT, partition_by=("financial_period", FILE_BUCKET), sort_by=("feed", "movement_date")),
+    "shipments": Table(_SHIPMENT, partition_by=("financial_period", FILE_BUCKET), sort_by=_FACT_ORDER),
     "movements": Table(
         {**_SHIPMENT, **_typed("boolean", "has_tonnes has_cost has_capacity utilisation_in_range")},
         partition_by=("financial_period", FILE_BUCKET),
-        sort_by=("feed", "movement_date"),
+        sort_by=_FACT_ORDER,
     ),
     "lane_monthly": Table(
         {
@@ -138,7 +146,7 @@ MARTS = {
             **_as_in_shipments("lane tonnes cost_gbp utilisation_pct"),
             "flag_reason": "string",
         },
-        partition_by=(FILE_BUCKET,),
+        partition_by=_BY_LOAD,
     ),
     "assumptions": Table(
         {
@@ -163,9 +171,34 @@ _BOOKKEEPING = {
     "stage_log": Table(
         {"started_at": "timestamp", **_typed("string", "stage status detail"), "duration_ms": "bigint"}
     ),
-    "file_controls": Table({**_FILE, **_CONTROLS}),
+    "run_log": Table(
+        {
+            **_typed("bigint", "run_no event_id"),
+            **_typed("string", "source_file feed status detail"),
+            **_typed("bigint", "rows_loaded raw_rows movements"),
+            "total_cost_gbp": TOTAL,
+        }
+    ),
+    "file_controls": Table(
+        {**_FILE, **_CONTROLS, "movements": "bigint", **_typed(TOTAL, "computed_cost_gbp computed_tonnes")},
+        partition_by=(FILE_BUCKET,),
+    ),
+    "lane_medians": _LANE_MEDIANS,
+    "finding_changes": Table(
+        {
+            **_FINDING,
+            **_typed("string", "change_type lane"),
+            "file_reloaded": "boolean",
+            **_typed(QUOTIENT, "old_baseline new_baseline"),
+            **_typed("decimal(38,2)", "old_impact_score new_impact_score"),
+        },
+        partition_by=_BY_LOAD,
+    ),
+    # Only ever appended to. A row without source_file stands for all files of its feed.
+    "changed_files": Table(_FILE),
     "stale_files": Table(_FILE),
     "stale_periods": Table(_as_in_shipments("financial_period feed")),
+    "stale_lanes": Table({"lane": "string", "median_moved": "boolean"}),
     "streamed_loads": Table({**_FILE, "ingested_at": "timestamp"}),
     "rejected_loads": Table({**_FILE, "ingested_at": "timestamp", "reason": "string"}),
     "rejected_edits": Table({**_INPUTS["fleet_spec"].types, "reason": "string"}),
@@ -186,23 +219,36 @@ _LIVE = {
             "date_texts": "array<string>",
             **_typed("bigint", "charge_lines batch_id"),
         },
-        partition_by=(FILE_BUCKET,),
+        partition_by=_BY_LOAD,
     ),
     "live_alerts": Table(
         {
-            "rule_id": "string",
+            **_FINDING,
+            **_as_in_shipments("movement_date lane carrier tonnes cost_gbp utilisation_pct"),
+            "impact_score": "decimal(38,2)",
+        },
+        partition_by=(FILE_BUCKET,),
+    ),
+    "live_controls": Table({"feed": "string", **_DAILY_CONTROLS}),
+    "live_file_controls": Table({**_FILE, **_DAILY_CONTROLS}, partition_by=(FILE_BUCKET,)),
+    "spike_baselines": _LANE_MEDIANS,
+    "live_spikes": Table(
+        {
             **_as_in_shipments("feed source_file ingested_at row_idx movement_date lane carrier"),
-            **_as_in_shipments("tonnes cost_gbp utilisation_pct"),
+            **_as_in_shipments("tonnes cost_gbp cost_per_tonne"),
+            "baseline": QUOTIENT,
+            "baseline_loads": "bigint",
+            "deviation": QUOTIENT,
             "impact_score": "decimal(38,2)",
-        }
+        },
+        partition_by=_BY_LOAD,
     ),
-    "live_controls": Table({"feed": "string", "ingest_date": "date", **_CONTROLS, "last_ingested_at": "timestamp"}),
 }
 
 # The inputs that people edit by hand, which may therefore be CSV files.
 HAND_KEPT = ("dim_feed", "dim_capacity", "fleet_spec")
 # The tables that say which version of each file the raw tables hold.
-LANDING_HISTORY = ("ingest_log", "streamed_loads")
+LANDING_HISTORY = ("ingest_log", "run_log", "streamed_loads")
 
 TABLES = {**_INPUTS, **MARTS, **_BOOKKEEPING, **_LIVE}
 

@@ -2,13 +2,14 @@
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Location:
     """A file or folder on any file system that the session can reach."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -23,6 +24,13 @@ class Location:
         """What lies directly in this folder; nothing if there is no such folder."""
         return [status.getPath().getName() for status in self._fs.listStatus(self._path)] if self.exists() else []
 
+    def matches(self) -> list["Location"]:
+        """What this path names if it is read as a pattern."""
+        return [Location(self._spark, status.getPath().toString()) for status in self._fs.globStatus(self._path) or ()]
+
+    def modified_millis(self) -> int:
+        return self._fs.getFileStatus(self._path).getModificationTime()
+
     def is_file(self) -> bool:
         return self._fs.isFile(self._path)
 
@@ -65,3 +73,11 @@ class TemporaryFolder(Location):
     def remove(self) -> None:
         self._fs.delete(self._path, True)
         self._fs.cancelDeleteOnExit(self._path)
+
+
+def listed_files(rows: DataFrame) -> DataFrame:
+    """The URI, as ``value``, of each file that Spark has listed for ``rows``, also of those that it would not open."""
+    spark = rows.sparkSession
+    uris = getattr(spark._jvm, "scala.Predef").genericWrapArray(rows._jdf.inputFiles()).toSeq()
+    as_text = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(uris, as_text).toDF(), spark)

@@ -1,6 +1,6 @@
 """Read access to a folder of tables."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +27,16 @@ class TableFolder:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
 
+    def note(self, name: str) -> Location:
+        """A short text kept beside the tables."""
+        return Location(self.spark, f"{self.root}/notes/{name}.txt")
+
+    def is_warehouse(self) -> bool:
+        return self.note("file_buckets").exists()
+
+    def table_names(self) -> set[str]:
+        return {name.removesuffix(".parquet") for name in Location(self.spark, self.root).names() if ".parquet" in name}
+
     def is_at(self, other: "TableFolder") -> bool:
         """Whether both name the same folder."""
         return Location(self.spark, self.root).qualified() == Location(self.spark, other.root).qualified()
@@ -73,11 +83,28 @@ class TableFolder:
             return reader.parquet(f"{self.root}/{{{name}}}.parquet")
         return reader.option("recursiveFileLookup", True).parquet(self.path(name))
 
-    def register_views(self) -> None:
-        """Make every table that the folder holds available to ``spark.sql`` under its name."""
-        for name in (*TABLES, *(feed.raw_table for feed in self.feeds)):
-            if self.is_built(name) if name in MARTS else self.exists(name):
-                self.read(name).createOrReplaceTempView(name)
+    def register_views(self, names: Collection[str] | None = None) -> None:
+        """Make the tables that the folder holds, or those of them among ``names``, available to ``spark.sql``."""
+        known = self.table_names() & {*TABLES, *(feed.raw_table for feed in self.feeds)}
+        for name in known if names is None else known.intersection(names):
+            if name not in MARTS or self.is_built(name):
+                is_dated = "financial_period" in table(name).partition_by and "movement_date" in table(name).types
+                (self._through_calendar(name) if is_dated else self.read(name)).createOrReplaceTempView(name)
+
+    def _through_calendar(self, name: str) -> DataFrame:
+        """The table joined to the days of its months, which changes no row.
+
+        Spark carries a filter on ``movement_date`` over to the calendar, and then reads only the months left in it.
+        """
+        folders = Location(self.spark, self.path(name)).names()
+        periods = [quote(folder.partition("=")[2]) for folder in folders if folder.startswith("financial_period=")]
+        if not periods:
+            return self.read(name)
+        months = self.spark.sql(f"SELECT explode(array({', '.join(periods)})) AS financial_period")
+        first_day = "date(financial_period || '-01')"
+        calendar = months.selectExpr("*", f"explode(sequence({first_day}, last_day({first_day}))) AS movement_date")
+        dated = self.read(name).join(F.broadcast(calendar), ["financial_period", "movement_date"])
+        return dated.selectExpr(*table(name).columns)
 
     @staticmethod
     def _select_list(name: str) -> list[str]:

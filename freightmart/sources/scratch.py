@@ -1,6 +1,9 @@
-"""Working storage for intermediate results, in the shared folder that ``spark.checkpoint.dir`` names."""
+"""Working storage for intermediate results, in the shared folder that ``spark.checkpoint.dir`` names.
 
-import tempfile
+Only a local session may leave that unset. It then takes ``FREIGHTMART_SCRATCH_DIR``, or else its own SQL warehouse.
+"""
+
+import os
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -69,4 +72,4 @@ def _shared_root(spark: SparkSession) -> str:
         return configured
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-    return f"file:{tempfile.gettempdir()}"
+    return os.environ.get("FREIGHTMART_SCRATCH_DIR") or spark.conf.get("spark.sql.warehouse.dir")

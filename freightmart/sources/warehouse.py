@@ -2,22 +2,25 @@
 
 import json
 import math
+import time
 import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from freightmart.feeds import FEEDS, Feed
-from freightmart.frames import join_lookup
+from freightmart.frames import join_lookup, spread_if_few
+from freightmart.functions.cells import day_of
 from freightmart.functions.literals import one_of, quote
-from freightmart.sources.catalogue import FILE_BUCKET, MARTS, Table, table
+from freightmart.sources.catalogue import FILE_BUCKET, INGEST_MONTH, LAYOUT_TYPES, MARTS, Table, table
 from freightmart.sources.files import Location, TemporaryFolder
 from freightmart.sources.folder import TableFolder
 from freightmart.sources.scratch import scratch_folder
 
 DEFAULT_FILE_BUCKETS = 16
 _BUCKET_BYTES = 256 * 1024**2
-_MOST_FILE_BUCKETS = 4096
+_REWRITE_PATIENCE_SECONDS = 3600
 
 
 class UnfinishedInputError(RuntimeError):
@@ -28,8 +31,8 @@ class Warehouse(TableFolder):
     """Plain partitioned Parquet tables, written by one application at a time.
 
     A folder that already holds other tables is refused, so only tables that the library wrote are ever replaced.
-    ``file_buckets`` is fixed when the warehouse is first opened. Choose it so that a bucket of the largest raw table
-    stays within a few gigabytes: that is what is rewritten when a file is sent again.
+    A re-sent file rewrites its bucket of the month it was loaded in, so choose ``file_buckets`` such that this stays
+    within a few gigabytes. The number is recorded when the warehouse is first opened; ``rebucket`` changes it.
     """
 
     def __init__(
@@ -38,26 +41,23 @@ class Warehouse(TableFolder):
         super().__init__(spark, root, feeds)
         recorded = self.note("file_buckets").read_text()
         self.file_buckets = int(recorded or file_buckets)
-        held = {name.removesuffix(".parquet") for name in Location(spark, self.root).names() if ".parquet" in name}
-        if held and not recorded:
+        held = self.table_names()
+        if held and not self.is_warehouse():
             raise ValueError(f"{root} holds tables but is no warehouse; choose an empty folder")
         if left_out := {name for name in held if name.startswith("raw_")} - {feed.raw_table for feed in self.feeds}:
-            raise ValueError(f"Pass the feeds of {sorted(left_out)} too, or a rebuild would lose their movements")
-        if not recorded:
+            raise ValueError(f"Pass the feeds of {sorted(left_out)} too, or their movements would be lost")
+        if wanted := self.note("wanted_file_buckets").read_text():
+            self.rebucket(int(wanted))
+        elif not recorded:
             self.note("file_buckets").write_text(str(file_buckets))
 
     @classmethod
     def for_source(cls, source: TableFolder, root: str | None = None) -> "Warehouse":
         """A warehouse at ``root``, or else in working storage, with the source's feeds and buckets to suit its size."""
-        inputs = ("landing_files", *(feed.raw_table for feed in source.feeds))
-        largest = max(map(source.size, inputs))
-        buckets = min(_MOST_FILE_BUCKETS, max(1, math.ceil(largest / _BUCKET_BYTES)))
+        largest = max(map(source.size, ("landing_files", *(feed.raw_table for feed in source.feeds))))
+        buckets = max(1, math.ceil(largest / _BUCKET_BYTES))
         return cls(source.spark, root or scratch_folder(source.spark), source.feeds, buckets)
 
-    def note(self, name: str) -> Location:
-        """A short text kept beside the tables."""
-        return Location(self.spark, f"{self.root}/notes/{name}.txt")
-
     def read(self, name: str) -> DataFrame:
         """A mart must be finished to be read. Any other table that was never written is empty."""
         self.require_finished(name)
@@ -76,6 +76,19 @@ class Warehouse(TableFolder):
             return self._no_rows(name)
         return self._matching(self._scan(name), keys).selectExpr(*table(name).columns)
 
+    def raw_rows_of(self, files: DataFrame, feeds: Sequence[Feed] | None = None) -> dict[Feed, DataFrame]:
+        """Each feed's raw rows of some stored ``(feed, source_file)``, laid out for parsing."""
+        names = {feed: files.where(f"feed = {quote(feed.name)}").select("source_file") for feed in feeds or self.feeds}
+        return {feed: spread_if_few(self.read_matching(feed.raw_table, own)) for feed, own in names.items()}
+
+    def await_rewrite(self, name: str) -> None:
+        """Wait while another job replaces partitions of the table."""
+        deadline = time.monotonic() + _REWRITE_PATIENCE_SECONDS
+        while self.note(f"rewrite_{name}").read_text().endswith("}"):
+            if time.monotonic() > deadline:
+                raise UnfinishedInputError(f"A rewrite of {name} was stopped; run the job that writes it again")
+            time.sleep(1)
+
     def create(self, name: str) -> None:
         """Create the table empty, unless it exists."""
         if not self.exists(name):
@@ -93,12 +106,18 @@ class Warehouse(TableFolder):
         self._finish_rewrite(name)
         self._writer(table(name), self._laid_out(table(name), rows)).parquet(self.path(name), "append")
 
-    def upsert(self, name: str, rows: DataFrame, keys: DataFrame) -> None:
+    def stream_into(self, name: str, rows: DataFrame) -> DataStreamWriter:
+        """A writer that appends a stream to the table, each row exactly once. Nothing else may then write it."""
+        writer = self._conformed(table(name), rows).writeStream.format("parquet").option("path", self.path(name))
+        return writer.partitionBy(*table(name).partition_by)
+
+    def upsert(self, name: str, rows: DataFrame, keys: DataFrame, at_once: bool = False) -> None:
         """Put ``rows`` in place of the stored rows that match a row of ``keys`` in all its columns.
 
         Only partitions that hold such stored rows are rewritten; rows for other partitions are appended, so new keys
         cost no rewrite at all. Doing it twice, or again after a stop, leaves the same rows. Neither argument may
-        read the table itself.
+        read the table itself. Say ``at_once`` if ``rows`` could not be made again without the rows they replace: their
+        own partitions are then rewritten in the same step, so that no stop can come in between.
         """
         self.require_finished(name)
         if not self.exists(name):
@@ -106,12 +125,13 @@ class Warehouse(TableFolder):
             return
         spec = table(name)
         stored, label = self._scan(name), _partition_label(spec)
-        partitions = _partition_values(self._matching(stored, keys), label)
-        incoming, rewritten = self._conformed(spec, rows), one_of(label, partitions)
+        outgoing, incoming = self._matching(stored, keys), self._conformed(spec, rows)
+        partitions = _partition_values(outgoing.unionByName(incoming) if at_once else outgoing, label)
+        rewritten = one_of(label, partitions)
         if partitions:
             kept = join_lookup(stored.where(rewritten), keys, keys.columns, "left_anti")
             self._rewrite(name, kept.unionByName(incoming.where(rewritten)), partitions)
-        if not partitions or self._varying(spec):
+        if not at_once and (not partitions or self._varying(spec)):
             self.append(name, incoming.where(f"NOT {rewritten}"))
 
     def delete_rows(self, name: str, keys: DataFrame) -> None:
@@ -120,8 +140,28 @@ class Warehouse(TableFolder):
     def compact(self, name: str) -> None:
         """Rewrite the table with the same rows in files of a good size."""
         self.require_finished(name)
-        if Location(self.spark, f"{self.path(name)}/_spark_metadata").exists():
+        if self._is_stream_sink(name):
             raise ValueError(f"The files of {name} are tracked by the stream that writes them")
+        self._lay_out_anew(name)
+
+    def rebucket(self, file_buckets: int) -> None:
+        """Spread every table over a new number of buckets. If this is stopped, opening the warehouse completes it."""
+        if file_buckets < 1:
+            raise ValueError("There must be at least one bucket")
+        self.note("wanted_file_buckets").write_text(str(file_buckets))
+        self.file_buckets = file_buckets
+        for name in sorted(self.table_names()):
+            self._finish_rewrite(name)
+            is_whole = name not in MARTS or self.is_built(name)
+            if FILE_BUCKET in table(name).partition_by and is_whole and not self._is_stream_sink(name):
+                self._lay_out_anew(name)
+        self.note("file_buckets").write_text(str(file_buckets))
+        self.note("wanted_file_buckets").write_text("")
+
+    def _is_stream_sink(self, name: str) -> bool:
+        return Location(self.spark, f"{self.path(name)}/_spark_metadata").exists()
+
+    def _lay_out_anew(self, name: str) -> None:
         stored = self._scan(name)
         if partitions := _partition_values(stored, _partition_label(table(name))):
             self._rewrite(name, stored.hint("rebalance"), partitions)
@@ -130,8 +170,8 @@ class Warehouse(TableFolder):
         return self._load(table(name), self.path(name))
 
     def _load(self, spec: Table, path: str) -> DataFrame:
-        ddl = f"{spec.ddl}, {FILE_BUCKET} int" if FILE_BUCKET in spec.partition_by else spec.ddl
-        return self.spark.read.schema(ddl).parquet(path)
+        layout = (f"{column} {kind}" for column, kind in LAYOUT_TYPES.items() if column in spec.partition_by)
+        return self.spark.read.schema(", ".join([spec.ddl, *layout])).parquet(path)
 
     def _no_rows(self, name: str) -> DataFrame:
         nulls = ", ".join(f"cast(NULL AS {kind}) AS {column}" for column, kind in table(name).types.items())
@@ -151,9 +191,10 @@ class Warehouse(TableFolder):
             return f"coalesce({column}, raise_error('{column} is required'))" if spec.required else column
 
         items = [f"cast({value(column)} AS {kind}) AS {column}" for column, kind in spec.types.items()]
-        if FILE_BUCKET in spec.partition_by:
-            items.append(f"{self._bucket()} AS {FILE_BUCKET}")
-        return rows.selectExpr(*items)
+        layout = {INGEST_MONTH: f"date_format({day_of('ingested_at')}, 'yyyy-MM')", FILE_BUCKET: self._bucket()}
+        return rows.selectExpr(
+            *items, *(f"{sql} AS {name}" for name, sql in layout.items() if name in spec.partition_by)
+        )
 
     def _varying(self, spec: Table) -> list[str]:
         """The partition columns that can take more than one value."""

@@ -1,15 +1,25 @@
-"""Watching raw rows land: leakage alerts for single rows, and running control totals."""
+"""Watching raw rows land: leakage alerts for single rows, and running control totals.
 
+The source is either a folder of raw tables that only grow, where every row counts, or a warehouse, where a re-sent file
+counts in place of its earlier version.
+"""
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from freightmart.feeds import Feed
 from freightmart.frames import aggregate
 from freightmart.functions.cells import day_of
 from freightmart.operators.anomalies import ROW_RULES, apply_rules
 from freightmart.operators.normalise import shipments
 from freightmart.operators.quality import CONTROL_TOTALS, source_amounts
+from freightmart.session import session_like
 from freightmart.sources.catalogue import table
 from freightmart.sources.folder import TableFolder
 from freightmart.sources.warehouse import Warehouse
+from freightmart.streaming.changes import follow_files
 from freightmart.streaming.running import CATCH_UP, Pace, raw_stream, start
 
 # The state is one row per feed and day, and every partition of it costs a checkpoint file per batch.
@@ -17,31 +27,46 @@ _STATE_PARTITIONS = 2
 
 
 def watch_leakage(source: TableFolder, warehouse: Warehouse, pace: Pace = CATCH_UP) -> StreamingQuery:
-    """Append to ``live_alerts`` the findings that need no lane history. The file sink writes each exactly once.
+    """Keep in ``live_alerts`` the findings that need no lane history, each exactly once.
 
     Feeds of charge lines are left out, because one line alone is no movement. Restart it when the lookups change.
     """
-    streams = {feed: raw_stream(source, feed, pace) for feed in source.feeds if not feed.shipment_key}
-    arriving = shipments(streams, source.read("dim_feed"), source.read("dim_capacity"))
-    alerts = apply_rules(arriving, ROW_RULES).selectExpr(*table("live_alerts").columns)
-    writer = alerts.writeStream.format("parquet").option("path", warehouse.path("live_alerts"))
-    return start(writer, warehouse, "alerts", pace)
+    feeds = [feed for feed in source.feeds if not feed.shipment_key]
+
+    def alerts(raw_tables: Mapping[Feed, DataFrame]) -> DataFrame:
+        arriving = shipments(raw_tables, source.read("dim_feed"), source.read("dim_capacity"))
+        return apply_rules(arriving, ROW_RULES).selectExpr(*table("live_alerts").columns)
+
+    def renew(raw_tables: Mapping[Feed, DataFrame], keys: DataFrame) -> None:
+        warehouse.upsert("live_alerts", alerts(raw_tables), keys)
+
+    if source.is_warehouse():
+        return follow_files(source, feeds, renew, warehouse, "alerts", pace)
+    arriving = alerts({feed: raw_stream(source, feed, pace) for feed in feeds})
+    return start(warehouse.stream_into("live_alerts", arriving), warehouse, "alerts", pace)
 
 
 def watch_control_totals(source: TableFolder, warehouse: Warehouse, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep ``live_controls`` at the control totals of each feed and UTC ingest day."""
-    running = aggregate(
-        source_amounts({feed: raw_stream(source, feed, pace) for feed in source.feeds}),
-        ["feed", f"{day_of('ingested_at')} AS ingest_date"],
-        {**CONTROL_TOTALS, "last_ingested_at": "max(ingested_at)"},
-    )
+
+    def renew(raw_tables: Mapping[Feed, DataFrame], keys: DataFrame) -> None:
+        warehouse.upsert("live_file_controls", _daily_totals(raw_tables, "source_file"), keys)
+        sums = {**{name: f"sum({name})" for name in CONTROL_TOTALS}, "last_ingested_at": "max(last_ingested_at)"}
+        warehouse.replace(
+            "live_controls", aggregate(warehouse.read("live_file_controls"), ["feed", "ingest_date"], sums)
+        )
+
+    if source.is_warehouse():
+        return follow_files(source, source.feeds, renew, warehouse, "controls", pace)
+    own_session = session_like(source.spark, {"spark.sql.shuffle.partitions": str(_STATE_PARTITIONS)})
+    source = TableFolder(own_session, source.root, source.feeds)
+    running = _daily_totals({feed: raw_stream(source, feed, pace) for feed in source.feeds})
     writer = running.writeStream.outputMode("complete")
-    writer = writer.foreachBatch(lambda totals, _: warehouse.replace("live_controls", totals))
-    # A stream takes a copy of the session's settings when it starts.
-    settings = warehouse.spark.conf
-    shuffle_partitions = settings.get("spark.sql.shuffle.partitions")
-    settings.set("spark.sql.shuffle.partitions", _STATE_PARTITIONS)
-    try:
-        return start(writer, warehouse, "controls", pace)
-    finally:
-        settings.set("spark.sql.shuffle.partitions", shuffle_partitions)
+    return start(
+        writer.foreachBatch(lambda totals, _: warehouse.replace("live_controls", totals)), warehouse, "controls", pace
+    )
+
+
+def _daily_totals(raw_tables: Mapping[Feed, DataFrame], *finer: str) -> DataFrame:
+    keys = ["feed", f"{day_of('ingested_at')} AS ingest_date", *finer]
+    return aggregate(source_amounts(raw_tables), keys, {**CONTROL_TOTALS, "last_ingested_at": "max(ingested_at)"})

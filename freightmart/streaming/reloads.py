@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from freightmart.operators.loads import FILE, newest_loads, rows_of_loads
+from freightmart.plans.freshness import current_stages
 from freightmart.plans.landing import extend_files, replace_files, report_unknown_feeds
-from freightmart.plans.rebuild import current_stages, rebuild
+from freightmart.plans.rebuild import rebuild
 from freightmart.plans.refresh import refresh
 from freightmart.plans.stages import side_by_side
 from freightmart.sources.folder import TableFolder

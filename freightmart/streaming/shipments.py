@@ -4,15 +4,18 @@ A charge can come at any time, so a state store would have to keep every shipmen
 state instead: a folded shipment has the shape of a line, and is folded again with the lines that join it.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from freightmart.feeds import ROAD_EU, Feed
 from freightmart.functions.literals import quote
-from freightmart.operators.normalise import fold_lines, in_shared_columns, typed_lines
+from freightmart.operators.normalise import feed_movements, fold_lines, in_shared_columns, typed_lines
 from freightmart.sources.folder import TableFolder
 from freightmart.sources.scratch import materialise
 from freightmart.sources.warehouse import Warehouse
+from freightmart.streaming.changes import follow_files
 from freightmart.streaming.running import CATCH_UP, Pace, for_each_batch, raw_stream, start
 
 _SHIPMENT = ["source_file", "movement_id"]
@@ -21,7 +24,17 @@ _SHIPMENT = ["source_file", "movement_id"]
 def watch_charge_lines(
     source: TableFolder, warehouse: Warehouse, pace: Pace = CATCH_UP, feed: Feed = ROAD_EU
 ) -> StreamingQuery:
-    """Upsert into ``live_shipments`` each shipment that the stream of the feed's charge lines adds to."""
+    """Upsert into ``live_shipments`` each shipment that the stream of the feed's charge lines adds to.
+
+    If the source is a warehouse, the shipments of a re-sent file replace those of its earlier version.
+    """
+
+    def renew(raw_tables: Mapping[Feed, DataFrame], keys: DataFrame) -> None:
+        folded = feed_movements(raw_tables[feed], feed).selectExpr("*", "NULL AS batch_id")
+        warehouse.upsert("live_shipments", folded, keys)
+
+    if source.is_warehouse():
+        return follow_files(source, [feed], renew, warehouse, f"shipments_{feed.name}", pace)
     lines = typed_lines(raw_stream(source, feed, pace), feed)
     writer = for_each_batch(lines, lambda batch, batch_id: merge_lines(warehouse, feed, batch, batch_id))
     return start(writer, warehouse, f"shipments_{feed.name}", pace)
@@ -34,7 +47,7 @@ def merge_lines(warehouse: Warehouse, feed: Feed, lines: DataFrame, batch_id: in
     """
 
     def fold(rows: DataFrame) -> DataFrame:
-        folded = in_shared_columns(fold_lines(rows, feed), feed)
+        folded = in_shared_columns(fold_lines(rows, feed), feed).drop("payload_json")
         return materialise(folded.selectExpr("*", f"{batch_id}L AS batch_id"), warehouse.spark)
 
     shipments = fold(lines)
@@ -42,7 +55,7 @@ def merge_lines(warehouse: Warehouse, feed: Feed, lines: DataFrame, batch_id: in
         stored = materialise(warehouse.read_matching("live_shipments", shipments.select(*_SHIPMENT)))
         unseen = shipments.join(stored.where(f"batch_id >= {batch_id}"), _SHIPMENT, "left_anti")
         shipments = fold(stored.unionByName(unseen))
-    warehouse.upsert("live_shipments", shipments, shipments.select(*_SHIPMENT))
+    warehouse.upsert("live_shipments", shipments, shipments.select(*_SHIPMENT), at_once=True)
 
 
 def live_shipments(warehouse: Warehouse, feed: Feed) -> DataFrame:

@@ -1,5 +1,7 @@
 """The command line, from an empty folder to answers."""
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -27,7 +29,7 @@ def test_a_warehouse_from_set_up_to_questions(spark, tables, tmp_path, capsys):
 
     assert run("set-up", "--input", source, "--warehouse", root, "--file-buckets", "2").num_rows == 3
     landed = run("ingest", "--drop-folder", str(tmp_path / "drops"), "--warehouse", root)
-    assert sorted_rows(landed) == [("OK", "road_uk", 1, 2)]
+    assert sorted_rows(landed, "run_no", "status", "feed", "rows_loaded") == [(1, "OK", "road_uk", 2)]
     four_feeds = ("--warehouse", root, "--feeds", f"{__name__}:WITH_SEA")
     run("add-feed", "sea", "--mode", "Sea", "--provider", "Sea Desk", *four_feeds)
     summary = run("reload", "--input", source, *four_feeds)
@@ -45,6 +47,26 @@ def test_a_warehouse_from_set_up_to_questions(spark, tables, tmp_path, capsys):
     assert "|14.0" in capsys.readouterr().out
 
 
+def test_a_failed_drop_is_reported_after_the_good_ones_have_landed(spark, tmp_path):
+    folder, root = tmp_path / "drops/landing/rail", str(tmp_path / "warehouse")
+    folder.mkdir(parents=True)
+    good = upload(1, [train()])[2]
+    for name, content in {"good": good, "torn": good[:99], "empty 100% #1": b"", "_hidden": good}.items():
+        (folder / f"{name}.xlsx").write_bytes(content)
+    main(["set-up", "--input", str(Path(__file__).parents[1] / "seeds"), "--warehouse", root, "--file-buckets", "1"])
+    ingest = ["ingest", "--drop-folder", str(tmp_path / "drops"), "--warehouse", root, "--output"]
+    with pytest.raises(SystemExit, match="3 of the drops failed"):
+        main([*ingest, str(tmp_path / "first")])
+    assert sorted_rows(pq.read_table(tmp_path / "first"), "source_file", "status", "run_failed", "total_cost_gbp") == [
+        ("landing/rail/_hidden.xlsx", "FAILED", True, None),
+        ("landing/rail/empty 100% #1.xlsx", "FAILED", True, None),
+        ("landing/rail/good.xlsx", "OK", True, 3000),
+        ("landing/rail/torn.xlsx", "FAILED", True, None),
+    ]
+    main([*ingest, str(tmp_path / "second")])
+    assert pq.read_table(tmp_path / "second").num_rows == 0
+
+
 def test_seeds_may_be_csv_and_a_bad_one_replaces_nothing(spark, tmp_path):
     header = "feed,equipment_key,capacity_tonnes,basis\n"
     (tmp_path / "dim_feed.csv").write_text("feed_id,mode,provider,provider_note\nrail,Rail,Rail Co,\n")

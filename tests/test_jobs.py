@@ -7,10 +7,12 @@ import pytest
 
 from freightmart.feeds import FEEDS, RAIL, Feed, Field
 from freightmart.functions.cells import number
+from freightmart.operators import anomalies
 from freightmart.plans import landing, lookups
+from freightmart.plans.analysis import run_sql
 from freightmart.plans.rebuild import STAGES, rebuild
 from freightmart.plans.refresh import bring_up_to_date, refresh
-from freightmart.queries import finance
+from freightmart.queries import audit, finance
 from freightmart.queries.landing import file_drop_to_marts
 from freightmart.sources.catalogue import MARTS, RAW
 from freightmart.sources.folder import TableFolder
@@ -103,10 +105,37 @@ def test_a_refresh_equals_a_rebuild_and_can_be_repeated(source, built, marts_aft
         landing.apply_loads(built, source.read("raw_reloads"))
         refresh(built)
         assert_marts(built, marts_after)
+        assert sorted_rows(
+            built.read("finding_changes"), "file_reloaded", "change_type", "rule_id", "old_baseline"
+        ) == [
+            (False, "CLEARED", "R1_COST_PER_TONNE_SPIKE", 20),
+            (True, "CLEARED", "R3_CREDIT_OR_CANCELLATION", None),
+        ]
     assert built.read("stale_files").count() == 0
     assert sorted_rows(built.read("rejected_loads"), "feed", "reason") == [("barge", "UNKNOWN_FEED")]
 
 
+def test_reports_do_not_trust_marts_that_lag_behind(spark, source, built, tables):
+    landing.apply_loads(built, source.read("raw_reloads"))
+    assert_same(audit.reconciliation_proof(spark, built.root), audit.reconciliation_proof(spark, tables(**AFTER)))
+    with pytest.raises(UnfinishedInputError, match="reconciliation"):
+        run_sql(built, "SELECT * FROM Reconciliation")
+
+
+def test_a_refresh_leaves_other_lanes_alone(spark, built, monkeypatch):
+    judged, lane_medians = set(), anomalies.lane_medians
+
+    def noting_lanes(movements):
+        judged.update(sorted_rows(movements, "lane"))
+        return lane_medians(movements)
+
+    monkeypatch.setattr(anomalies, "lane_medians", noting_lanes)
+    before = sorted_rows(built.read("anomalies"))
+    landing.apply_loads(built, spark.createDataFrame(NEWEST["raw_rail"], RAW.ddl))
+    refresh(built)
+    assert judged == {("Works → Yard",)} and sorted_rows(built.read("anomalies")) == before
+
+
 def test_a_refresh_does_not_parse_unchanged_files(spark, source, built, marts_after):
     blanked = spark.createDataFrame([(*row[:4], "{}") for row in KEPT], RAW.ddl)
     built.upsert("raw_road_uk", blanked, blanked.select("source_file"))
@@ -115,7 +144,7 @@ def test_a_refresh_does_not_parse_unchanged_files(spark, source, built, marts_af
     assert_marts(built, marts_after)
 
 
-@pytest.mark.parametrize("table", ["raw_road_uk", "stale_periods", "movements", "lane_monthly"])
+@pytest.mark.parametrize("table", ["raw_road_uk", "stale_periods", "movements", "lane_monthly", "lane_medians"])
 def test_a_refresh_completes_after_a_stop(source, built, marts_after, table):
     with stopped_after_writing(table):
         landing.apply_loads(built, source.read("raw_reloads"))

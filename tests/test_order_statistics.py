@@ -9,6 +9,7 @@ from itertools import accumulate
 from operator import attrgetter
 
 import pytest
+from pyspark.sql import functions as F
 
 from freightmart import frames
 from freightmart.operators.ranking import exact_median, rank_by_value
@@ -44,9 +45,9 @@ def near_percentile(values: list, percent: int) -> list:
     return values[low - 1 : high]
 
 
-@pytest.mark.parametrize("sortable_rows", [1, 50, 1_000_000])
+@pytest.mark.parametrize("sortable_values", [1, 50, 1_000_000])
 @pytest.mark.parametrize("broadcast_limit", [frames.BROADCAST_LIMIT_BYTES, -1])
-def test_exact_median_at_any_depth_of_banding(spark, monkeypatch, sortable_rows, broadcast_limit):
+def test_exact_median_at_any_depth_of_banding(spark, monkeypatch, sortable_values, broadcast_limit):
     monkeypatch.setattr(frames, "BROADCAST_LIMIT_BYTES", broadcast_limit)
     chance = random.Random(3)
     groups = {
@@ -60,7 +61,23 @@ def test_exact_median_at_any_depth_of_banding(spark, monkeypatch, sortable_rows,
     pairs = [(name, Decimal(f"{value}e-9")) for name, values in groups.items() for value in values]
     rows = materialise(spark.createDataFrame(pairs, "name string, amount decimal(37,9)"))
     expected = [(name, len(values), values[(len(values) - 1) // 2]) for name, values in sorted_groups(pairs).items()]
-    assert sorted_rows(exact_median(rows, "name", "amount", sortable_rows)) == sorted(expected)
+    assert sorted_rows(exact_median(rows, ["name"], "amount", sortable_values=sortable_values)) == sorted(expected)
+
+
+def test_exact_median_reads_its_input_once(spark, monkeypatch, settings):
+    settings("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(frames, "BROADCAST_LIMIT_BYTES", -1)
+    rows_read = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def price(number):
+        rows_read.add(1)
+        return 7 if number % 2 else number
+
+    prices = spark.range(4000).select(F.expr("if(id % 2 = 1, 'fixed', 'varied') AS lane"), price("id").alias("price"))
+    medians = exact_median(prices, ["lane"], "price", sortable_values=100)
+    assert sorted_rows(medians) == [("fixed", 2000, 7), ("varied", 2000, 1998)]
+    assert rows_read.value == 4000
 
 
 def test_ranks_and_running_totals(spark):

@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from freightmart import frames
+from freightmart.plans.analysis import run_sql
 from freightmart.plans.rebuild import normalise_stage
 from freightmart.queries.results import all_queries
 from freightmart.sources.folder import TableFolder
@@ -73,6 +74,17 @@ def test_a_date_range_is_read_from_its_months_alone(spark, folder, warehouse):
         if not re.search("financial_period=2025-0[678]", str(path)):
             path.write_bytes(b"made-up damage")
     assert warehouse.read_dates("shipments", date(2025, 6, 20), date(2025, 8, 5)).count() == expected > 0
+    in_plain_sql = "SELECT count(*) FROM shipments WHERE movement_date BETWEEN '2025-06-20' AND '2025-08-05'"
+    assert run_sql(TableFolder(spark.newSession(), warehouse.root), in_plain_sql).first()[0] == expected
+
+
+def test_the_payloads_of_busy_lanes_and_large_shipments_are_not_shuffled(spark, folder, plan_of, settings, monkeypatch):
+    settings("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(frames, "BROADCAST_LIMIT_BYTES", -1)
+    plan = plan_of(QUERIES["anomaly_source_rows"](spark, folder))
+    shuffled = re.findall(r"SortMergeJoin \[(lane|movement_id)", plan)
+    assert sorted(shuffled) == ["lane", "lane", "movement_id"]
+    assert re.findall(r"BroadcastHashJoin \[(\w+).*LeftAnti", plan) == shuffled
 
 
 @pytest.fixture

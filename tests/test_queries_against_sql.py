@@ -78,7 +78,14 @@ def test_results_do_not_depend_on_session_settings(spark, settings, folder, name
 
 
 @pytest.mark.parametrize(
-    "name", ["anomaly_source_rows", "double_counted_rows", "eu_shipment_conflicts", "quarantine_undated_rows"]
+    "name",
+    [
+        "anomaly_source_rows",
+        "double_counted_rows",
+        "eu_shipment_conflicts",
+        "quarantine_undated_rows",
+        "reload_row_changes",
+    ],
 )
 def test_results_are_the_same_when_only_hot_keys_can_be_broadcast(spark, settings, monkeypatch, folder, name):
     settings("spark.sql.autoBroadcastJoinThreshold", -1)

@@ -3,11 +3,11 @@
 import pytest
 
 from freightmart.operators.questions import answer, interpret
+from freightmart.plans.analysis import Desk
 from freightmart.plans.model import CostModel
 from freightmart.queries import finance
-from freightmart.sources.scratch import materialise
 from tests.builders import charge, leg, load, train, write_folder
-from tests.compare import sorted_rows
+from tests.compare import rows_of, sorted_rows
 
 
 @pytest.fixture(scope="module")
@@ -22,13 +22,13 @@ def folder(tmp_path_factory) -> str:
         tmp_path_factory.mktemp("input"),
         raw_rail=load("rail", "a", [train(commodity="COIL"), ore]),
         raw_road_uk=load("road_uk", "a", legs),
-        raw_road_eu=load("road_eu", "a", [charge()]),
+        raw_road_eu=load("road_eu", "a", [charge(charter_haulier_name="Rail Logistics (2025) & Co.")]),
     )
 
 
 @pytest.fixture(scope="module")
-def movements(spark, folder):
-    return materialise(CostModel(spark, folder).movements())
+def desk(spark, folder) -> Desk:
+    return Desk(CostModel(spark, folder))
 
 
 @pytest.mark.parametrize(
@@ -40,22 +40,61 @@ def movements(spark, folder):
         ("bottom 1 carrier by cost per load", [("Bee", 300)]),
         ("Show mean utilisation per load by vehicle type.", [(None, 80), ("FLAT", 62.5), ("WAGON", 80)]),
         ("Where do we pay for trips under 25.5% utilised?", [("Works → Far", 300, 1)]),
-        ("European road cost per tonne versus rail, for coil", [("rail", 5), ("road_eu", 50)]),
+        ("European road cost per tonne versus rail, for coil", [("rail", "Coil", 5), ("road_eu", None, 50)]),
         ("Average cost by rail in May 2025 and June 2025", [("2025-05", 600), ("2025-06", 3000)]),
         ("How many loads were under-utilised?", [(1,)]),
         ("How many tonnes of ore?", [(600,)]),
         ("Domestic against cross-border loads in 2025-06", [("Cross-border", 1), ("Domestic", 3)]),
+        ("What did we spend in 2025?", [(5300,)]),
+        ("What did we spend in 2024?", [(None,)]),
+        ("Cost from April 2025 to July 2025", [(5300,)]),
+        ("What is the total road cost?", [(1700,)]),
+        ("Cost of rail versus road", [("Rail", 3600), ("Road", 1700)]),
+        ("WHAT DID WE SPEND WITH ABE?", [(400,)]),
+        ("What did we spend with rail logistics (2025) & co.?", [(1000,)]),
+        ("Loads with Abe and Bee in 2025", [("Abe", 1), ("Bee", 1)]),
+        ("What did we spend on Works → Far?", [(300,)]),
+        ("How many tonnes from works to yard?", [(1200,)]),
     ],
 )
-def test_answers(movements, question, expected):
-    assert sorted_rows(answer(movements, interpret(question))) == expected
+def test_answers(desk, question, expected):
+    assert sorted_rows(desk.ask([question])[0][1]) == expected
+
+
+@pytest.mark.parametrize(
+    ("question", "expected"),
+    [
+        ("Top 3 carriers by loads with cost", ["Rail Co", "Abe", "Bee"]),
+        ("Cost of the 2 lanes with the fewest loads", ["Hafen → Works", "Works → Far"]),
+        ("Which lanes cost the least?", ["Works → Far", "Works → Town", "Hafen → Works", "Works → Yard"]),
+        ("Show the top 10 anomalies", ["R1_COST_PER_TONNE_SPIKE", "R4_UNDER_UTILISED"]),
+        ("Top 1 anomalies by road in 2025", ["R4_UNDER_UTILISED"]),
+    ],
+)
+def test_rankings(desk, question, expected):
+    assert [row[0] for row in rows_of(desk.ask([question])[0][1])] == expected
+
+
+def test_a_ranking_without_a_number_is_whole(spark):
+    months = spark.range(1, 13).selectExpr(
+        "printf('2025-%02d', id) AS financial_period", "id AS cost_gbp", "true AS include_flag"
+    )
+    ranked = answer(months, interpret("Which months had the highest cost?"))
+    assert [cost for _, cost in rows_of(ranked)] == list(range(12, 0, -1))
 
 
 @pytest.mark.parametrize(
     ("question", "complaint"),
     [
         ("cost except rail", ": except"),
-        ("cost in 2025", ": 2025"),
+        ("What did we spend with Nobody?", ": nobody"),
+        ("What did we spend with ??", ": with"),
+        ("How many tonnes of ore by UK road?", "no commodity"),
+        ("Which 5 loads cost the most?", "what to rank"),
+        ("Which carriers have the highest and lowest cost?", "both ends"),
+        ("Cost of 5 lanes", "one ranking"),
+        ("Cost last month in 2024", "more than one way"),
+        ("How many anomalies?", "only listed"),
         ("average weight by lane", ": average"),
         ("which lanes?", "no measure"),
         ("", "no measure"),
@@ -69,5 +108,5 @@ def test_a_question_that_is_not_fully_understood_is_refused(question, complaint)
 def test_the_standing_questions_are_all_answered(spark, folder, tables):
     figures = sorted_rows(finance.answer_english_question(spark, folder))
     assert {question for question, *_ in figures} == set(finance.STANDING_QUESTIONS)
-    assert (finance.STANDING_QUESTIONS[-1], "feed=rail", "cost_per_tonne", 5) in figures
+    assert (finance.STANDING_QUESTIONS[-1], "feed=rail; commodity=Coil", "cost_per_tonne", 5) in figures
     assert finance.answer_english_question(spark, tables()).count() == 0

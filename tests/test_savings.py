@@ -11,7 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from freightmart.operators.packing import vehicles_needed
+from freightmart.operators.packing import pack_pools, vehicles_needed
 from freightmart.plans.model import CostModel
 from freightmart.queries import marts, savings
 from tests.awkward import write_awkward_folder
@@ -58,6 +58,14 @@ def test_packing_does_not_slow_down_with_the_number_of_loads():
     assert vehicles_needed(10, [3, 4], [2 * 10**12, 10**12]) == 10**12 // 2 + math.ceil(2 * 10**12 / 3)
 
 
+def test_a_pool_of_a_million_distinct_weights_packs_exactly():
+    """Every weight has just one other that fills its vehicle to the brim."""
+    half, count = 12 * 10**9, 500_000
+    weights = (half + step for step in range(-count, count + 1) if step)
+    entries = [(8, 10**30, 10**29, 25)], ((9, 2 * half, weight, 1) for weight in weights)
+    assert list(zip(*pack_pools(entry for pool in entries for entry in pool))) == [(8, 3), (9, count)]
+
+
 def test_consolidation(spark, folder, priced_trips):
     pools = defaultdict(list)
     for row in priced_trips:

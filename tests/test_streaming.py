@@ -8,10 +8,13 @@ import pytest
 
 from freightmart.feeds import ROAD_EU
 from freightmart.plans import lookups
+from freightmart.plans.landing import apply_loads
 from freightmart.plans.model import CostModel
 from freightmart.plans.rebuild import write_movements
+from freightmart.plans.runs import run_reports
 from freightmart.queries import streams, streams_sql
 from freightmart.queries.results import as_doubles
+from freightmart.sources.catalogue import RAW
 from freightmart.sources.folder import TableFolder
 from freightmart.streaming import drops, monitors, reloads, shipments
 from freightmart.streaming.running import Pace
@@ -137,17 +140,68 @@ def test_drops_land_on_arrival_and_keep_every_mart_current(spark, tables, inbox,
     assert sorted_rows(streams.stream_file_drops(spark, all_at_once)) == expected
 
 
-def test_a_running_stream_notices_a_file_in_the_drop_folder(spark, inbox, warehouse):
-    (inbox / "landing/rail").mkdir(parents=True)
+def test_a_watched_workbook_lands_and_lands_again_when_it_is_overwritten(spark, inbox, warehouse):
+    path = inbox / "landing/rail/June #1 [final].xlsx"
+    path.parent.mkdir(parents=True)
     running = drops.watch_drop_folder(TableFolder(spark, inbox), warehouse, Pace(every="1 second"))
     try:
-        (inbox / "landing/rail/June #1 [final].xlsx").write_bytes(upload(1, [train(), train()])[2])
+        (inbox.parent / "upload").write_bytes(upload(1, [train()])[2])
+        (inbox.parent / "upload").rename(path)
         deadline = time.monotonic() + 300
-        while not warehouse.is_built("reconciliation") and time.monotonic() < deadline:
-            running.processAllAvailable()
+        while not warehouse.is_built("run_log") and time.monotonic() < deadline:
+            running.awaitTermination(1)
     finally:
         running.stop()
-    assert sorted_rows(warehouse.read("reconciliation"), "feed", "computed_cost_gbp") == [("rail", 6000)]
+    path.write_bytes(upload(1, [train()] * 3)[2])
+    for _ in range(2):
+        drops.watch_drop_folder(TableFolder(spark, inbox), warehouse).awaitTermination()
+    assert sorted_rows(run_reports(warehouse), "run_no", "raw_rows", "total_cost_gbp") == [(1, 1, 3000), (2, 3, 9000)]
+    assert sorted_rows(warehouse.read("reconciliation"), "feed", "computed_cost_gbp") == [("rail", 9000)]
+
+
+def test_streams_on_a_warehouse_count_a_re_sent_file_once(spark, tables, warehouse, tmp_path):
+    credit = leg(purchase_cost="-5")
+    kept = {
+        "raw_road_uk": load("road_uk", "twice", [credit]) + load("road_uk", "twice", [credit], hours=1),
+        "raw_road_eu": load("road_eu", "kept", [charge()]),
+    }
+    first = {
+        "raw_road_uk": load("road_uk", "a", [credit] * 3),
+        "raw_road_eu": load("road_eu", "a", [charge(), charge(code="K2")]),
+    }
+    shorter = {"raw_road_uk": load("road_uk", "a", [credit], 30), "raw_road_eu": load("road_eu", "a", [charge()], 30)}
+    warehouse.rebucket(1)
+    lookups.working_copy(TableFolder(spark, tables(**kept)), warehouse.root)
+    for sent in (first, shorter):
+        apply_loads(warehouse, spark.createDataFrame([row for rows in sent.values() for row in rows], RAW.ddl))
+        batch = Path(tables(**{name: kept[name] + sent[name] for name in kept}))
+        for job in (streams.stream_control_totals, streams.stream_leakage_alerts, streams.stream_eu_shipments):
+            resumed = job(spark, warehouse.root, str(tmp_path / job.__name__))
+            assert_same(resumed, run_sql(getattr(streams_sql, job.__name__.upper()), batch))
+    assert len(list(tmp_path.glob("stream_*/checkpoints/*/commits/1"))) == 3
+
+
+def test_spikes_are_corrected_by_late_charges_and_newer_loads(spark, inbox, tmp_path):
+    history = {
+        "raw_rail": [],
+        "raw_road_uk": load("road_uk", "old", [leg()]),
+        "raw_road_eu": load("road_eu", "old", [charge()]),
+    }
+    for name, rows in {**history, "dim_feed": DIM_FEED, "dim_capacity": DIM_CAPACITY}.items():
+        deliver(inbox, name, rows)
+    dear, rebate = load("road_eu", "a", [charge(revenue_amount_gbp="2000"), charge(revenue_amount_gbp="-900")])
+
+    def catch_up() -> list[tuple]:
+        alerts = streams.stream_lane_spikes(spark, str(inbox), str(tmp_path / "alerts"))
+        return sorted_rows(alerts, "feed", "cost_gbp", "baseline", "impact_score")
+
+    deliver(inbox, "raw_reloads", [dear, *load("road_uk", "b", [leg(purchase_cost="800")] * 2, hours=2)])
+    assert catch_up() == [("road_eu", 2000, 50, 4000), *[("road_uk", 800, 20, 1600)] * 2]
+    newer, older = (load("road_uk", "b", [leg(purchase_cost=cost)], hours) for cost, hours in (("600", 3), ("999", 1)))
+    deliver(inbox, "raw_reloads", [rebate, *newer, *older])
+    with stopped_after_writing("streamed_loads"):
+        catch_up()
+    assert catch_up() == [("road_uk", 600, 20, 900)]
 
 
 def test_no_drops_land_no_files(spark, tables):

@@ -42,6 +42,33 @@ def test_a_re_sent_file_rewrites_only_its_bucket(spark, warehouse, stored):
     assert len({path.parent for path in before - data_files(warehouse)}) == 1
 
 
+def test_a_re_sent_file_rewrites_no_more_at_ten_times_the_history(spark, tmp_path):
+    def rewritten_bytes(months: int) -> int:
+        warehouse = Warehouse(spark, str(tmp_path / str(months)), file_buckets=1)
+        files = (
+            load("rail", f"{name}{month}", list("123"), 24 * 31 * month) for name in "abc" for month in range(months)
+        )
+        warehouse.replace("raw_rail", spark.createDataFrame([row for rows in files for row in rows], RAW.ddl))
+        sizes = {path: path.stat().st_size for path in data_files(warehouse)}
+        upsert(warehouse, raw(spark, a0="9"))
+        return sum(size for path, size in sizes.items() if not path.exists())
+
+    assert rewritten_bytes(20) == rewritten_bytes(2) > 0
+
+
+def test_a_stopped_change_of_buckets_is_completed_on_opening(spark, warehouse, stored, monkeypatch):
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(Warehouse, "_publish", stop)
+        warehouse.rebucket(2)
+    reopened = Warehouse(spark, warehouse.root)
+    upsert(reopened, raw(spark, a="9", b="9"))
+    assert sorted_rows(reopened.read("raw_rail")) == sorted_rows(raw(spark, **{**stored, "a": "9", "b": "9"}))
+    assert set(sorted_rows(spark.read.parquet(warehouse.path("raw_rail")), "file_bucket")) == {(0,), (1,)}
+
+
 def test_a_new_file_rewrites_nothing(spark, warehouse, stored):
     before = data_files(warehouse)
     upsert(warehouse, raw(spark, new="9"))
@@ -121,6 +148,13 @@ def test_working_storage_lies_in_the_checkpoint_folder_and_ends_with_its_scope(s
     assert [path.name for path in tmp_path.iterdir()] == ["of another job"]
 
 
+def test_a_finished_step_leaves_only_its_result(spark, settings, tmp_path):
+    settings("spark.sql.legacy.setCommandRejectsSparkCoreConfs", False)
+    settings("spark.checkpoint.dir", str(tmp_path))
+    result = scratch.keep_only_result(lambda rows: scratch.materialise(rows).where("id > 2"))(spark.range(5))
+    assert result.count() == 2 and len(list(tmp_path.rglob("rows"))) == 1
+
+
 def test_a_cluster_without_a_shared_folder_is_refused(spark, settings, monkeypatch):
     settings("spark.sql.legacy.setCommandRejectsSparkCoreConfs", False)
     settings("spark.checkpoint.dir", "")
