@@ -6,6 +6,7 @@ similar sets soon part. Branching stops where a node is small enough to be compa
 branching cannot thin it out. Independent trees are added until the recall asked for is reached.
 """
 
+import itertools
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -14,18 +15,17 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from freightmart.frames import aggregate, join_lookup, union_all
-from freightmart.llm.arrays import lowest_connected, offsets_of
+from freightmart.llm.arrays import changes, lowest_connected, offsets_of, ranges, run_offsets, scramble
 from freightmart.llm.texts import Texts
 from freightmart.sources.scratch import materialise
 
 TOKENS = 128
 
 _DENSITY_TOKENS = 48
-_DENSE_SHARE_OF_THRESHOLD = 0.75
-_MEMBERS_AT_ONCE = 1 << 16
+_MEMBERS_AT_ONCE = 4096
+_ODDS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -33,12 +33,14 @@ class Forest:
     """Trees that find a pair of ``percent`` similarity with probability ``recall``, even at ``max_depth``.
 
     A more similar pair, or one whose node is small at a lesser depth as nearly all are, is missed far more rarely.
+    Nodes of up to ``leaf_size`` sets are compared exhaustively, and those of up to ``task_size`` fit one task.
     """
 
     percent: int = 80
     recall: float = 0.995
     leaf_size: int = 256
     max_depth: int = 10
+    task_size: int = 32_768
 
     def __post_init__(self):
         if not (0 < self.percent <= 100 and 0 < self.recall < 1 and self.leaf_size > 1 and self.max_depth > 0):
@@ -48,6 +50,11 @@ class Forest:
     def branching(self) -> float:
         return 100 / self.percent
 
+    @property
+    def dense_from(self) -> float:
+        """The mean similarity from which a node's members would hardly part any more."""
+        return 0.75 * self.percent / 100
+
     @property
     def least_agreement(self) -> int:
         """The tokens on which a candidate pair must agree. This costs a hundredth of the misses allowed."""
@@ -77,30 +84,32 @@ class Forest:
 def candidate_groups(sets: DataFrame, forest: Forest) -> DataFrame:
     """``(group_id, set_id)`` such that similar sets share a group. No pair is ever listed.
 
-    ``sets`` is stored and has ``set_id``, the array of minwise ``tokens``, and ``sketch``, their low bytes.
+    ``sets`` is stored and has ``set_id``, the array of minwise ``tokens``, and ``sketch``, their low bytes. A node that
+    is too large for one task branches by a shuffle; any other grows its whole subtree within one task.
     """
     members = sets.selectExpr("set_id", "tokens", f"explode(sequence(1L, {forest.trees}L)) AS node")
-    leaves, dense = [], []
+    subtrees, dense = [], []
     for depth in range(1, forest.max_depth + 1):
         members = _branch(members, forest.branching)
-        large = materialise(members.groupBy("node").count().where(f"count > {forest.leaf_size}").select("node"))
-        leaves.append(join_lookup(members.drop("tokens"), large, ["node"], "left_anti"))
+        large = materialise(members.groupBy("node").count().where(f"count > {forest.task_size}").select("node"))
+        placed = members.selectExpr("node", "set_id", f"{depth} AS depth")
+        subtrees.append(join_lookup(placed, large, ["node"], "left_anti"))
         if large.isEmpty():
             break
-        least_density = _DENSE_SHARE_OF_THRESHOLD * forest.percent / 100 if depth < forest.max_depth else 0
-        summary = {"group_id": "min(set_id)", "is_dense": f"{_mean_similarity()} >= {least_density}"}
-        nodes = materialise(aggregate(join_lookup(members, large, ["node"], "left_semi"), ["node"], summary))
+        is_dense = f"{_mean_similarity()} >= {forest.dense_from}" if depth < forest.max_depth else "true"
+        crowd = join_lookup(members, large, ["node"], "left_semi")
+        nodes = materialise(aggregate(crowd, ["node"], {"group_id": "min(set_id)", "is_dense": is_dense}))
         dense.append(join_lookup(members, nodes.where("is_dense"), ["node"]).select("group_id", "set_id"))
         members = materialise(join_lookup(members, nodes.where("NOT is_dense"), ["node"], "left_semi"))
         if members.isEmpty():
             break
-    return union_all([_compare_leaves(union_all(leaves), sets, forest), *dense]).distinct()
+    return union_all([_search_subtrees(union_all(subtrees), sets, forest), *dense]).distinct()
 
 
 def _branch(members: DataFrame, branching: float) -> DataFrame:
     """Send each member to one child for each token that its node selects."""
     extra, sure = math.modf(branching)
-    children = f"{int(sure)} + int(pmod(xxhash64(node), 1000000) < {round(extra * 1_000_000)})"
+    children = f"{int(sure)} + int(pmod(xxhash64(node), {_ODDS}) < {round(extra * _ODDS)})"
     selected = members.selectExpr("*", f"explode(sequence(1, {children})) AS child")
     token = f"tokens[int(pmod(xxhash64(node, child), {TOKENS}))]"
     return selected.selectExpr("set_id", "tokens", f"xxhash64(node, child, {token}) AS node")
@@ -112,27 +121,66 @@ def _mean_similarity() -> str:
     return f"aggregate(array({squares}), 0D, (total, square) -> total + square) / {_DENSITY_TOKENS}"
 
 
-def _compare_leaves(leaves: DataFrame, sets: DataFrame, forest: Forest) -> DataFrame:
-    in_company = leaves.selectExpr("*", "count(*) OVER (PARTITION BY node) AS size").where("size > 1")
+def _search_subtrees(members: DataFrame, sets: DataFrame, forest: Forest) -> DataFrame:
+    in_company = members.selectExpr("*", "count(*) OVER (PARTITION BY node) AS size").where("size > 1")
     sketched = in_company.join(sets.select("set_id", "sketch"), "set_id")
-    nodes = sketched.groupBy("node").agg(F.expr("sort_array(collect_list(struct(set_id, sketch))) AS members"))
-    compare = partial(_group_similar, least_agreement=forest.least_agreement, leaf_size=forest.leaf_size)
-    return nodes.select("members").mapInArrow(compare, "group_id long, set_id long")
-
-
-def _group_similar(batches: Iterator[pa.RecordBatch], least_agreement: int, leaf_size: int) -> Iterator[pa.RecordBatch]:
-    """Compare all sketches within each leaf, and name each connected group of similar ones after its least member."""
-    step = max(_MEMBERS_AT_ONCE // leaf_size, 1)
-    for nodes in (batch["members"][first : first + step] for batch in batches for first in range(0, len(batch), step)):
-        members, sizes = nodes.flatten(), nodes.value_lengths().to_numpy()
-        ids, sketches = members.field("set_id").to_numpy(), Texts.of(members.field("sketch")).data.reshape(-1, TOKENS)
-        node_end = np.repeat(offsets_of(sizes)[1:], sizes)
-        left, pairs = np.arange(len(ids)), []
-        for distance in range(1, sizes.max()):
-            left = left[left + distance < node_end[left]]
-            agreeing = np.bitwise_count((sketches[left] == sketches[left + distance]).view(np.uint64)).sum(axis=1)
-            similar = left[agreeing >= least_agreement]
-            pairs.append(np.stack([similar, similar + distance]))
-        root = lowest_connected(len(ids), *np.hstack(pairs))
-        grouped = np.bincount(root)[root] > 1
-        yield pa.record_batch({"group_id": ids[root[grouped]], "set_id": ids[grouped]})
+    roots = aggregate(sketched, ["node", "depth"], {"members": "collect_list(struct(set_id, sketch))"})
+    return roots.mapInArrow(partial(_search_batches, forest=forest), "group_id long, set_id long")
+
+
+def _search_batches(batches: Iterator[pa.RecordBatch], forest: Forest) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sizes = batch["members"].value_lengths().to_numpy()
+        portions = run_offsets(changes(offsets_of(sizes)[:-1] // _MEMBERS_AT_ONCE))
+        for roots in map(slice, portions[:-1], portions[1:]):
+            members = batch["members"][roots].flatten()
+            ids = members.field("set_id").to_numpy()
+            sketches = Texts.of(members.field("sketch")).data.reshape(-1, TOKENS)
+            node, depth = (np.repeat(batch[name][roots].to_numpy(), sizes[roots]) for name in ("node", "depth"))
+            for group, member in _grow(ids, sketches, node.view(np.uint64), depth, forest):
+                yield pa.record_batch({"group_id": ids[group], "set_id": ids[member]})
+
+
+def _grow(
+    ids: np.ndarray, sketches: np.ndarray, node: np.ndarray, root_depth: np.ndarray, forest: Forest
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Grow subtrees level by level, and yield each grouped member beside its group's least, as positions in ``ids``.
+
+    Here a child is told by the low byte of its token. That parts a node of this size well enough, and loses no pair.
+    """
+    extra, sure = math.modf(forest.branching)
+    members, least_agreement = np.arange(len(ids)), forest.least_agreement
+    for level in itertools.count():
+        order = np.lexsort((ids[members], node))
+        members, node = members[order], node[order]
+        sizes = np.diff(run_offsets(changes(node)))
+        in_leaf = np.repeat(sizes <= forest.leaf_size, sizes)
+        root = _similar_within(sketches[members[in_leaf]], sizes[sizes <= forest.leaf_size], least_agreement)
+        is_grouped = np.bincount(root)[root] > 1
+        yield members[in_leaf][root[is_grouped]], members[in_leaf][is_grouped]
+        if in_leaf.all():
+            return
+
+        members, node, sizes = members[~in_leaf], node[~in_leaf], sizes[sizes > forest.leaf_size]
+        firsts = offsets_of(sizes)[:-1]
+        odd_share = np.add.reduceat(sketches[members] & 1, firsts, dtype=np.int32) / sizes[:, None]
+        is_dense = ((2 * odd_share - 1) ** 2).mean(axis=1) >= forest.dense_from
+        has_ended = np.repeat(is_dense, sizes) | (root_depth[members] + level >= forest.max_depth)
+        yield np.repeat(members[firsts], sizes)[has_ended], members[has_ended]
+
+        children = ~has_ended * (int(sure) + (node % _ODDS < extra * _ODDS))
+        members = np.repeat(members, children)
+        selection = scramble(np.repeat(node, children) + ranges(1, children).view(np.uint64))
+        node = scramble(selection + sketches[members, selection % TOKENS])
+
+
+def _similar_within(sketches: np.ndarray, sizes: np.ndarray, least_agreement: int) -> np.ndarray:
+    """Compare all sketches within each of some consecutive leaves. For each, the first that similar ones lead to."""
+    leaf_end = np.repeat(offsets_of(sizes)[1:], sizes)
+    left, pairs = np.arange(len(sketches)), [np.empty((2, 0), np.int64)]
+    for distance in range(1, sizes.max(initial=0)):
+        left = left[left + distance < leaf_end[left]]
+        is_equal = sketches.take(left, axis=0) == sketches.take(left + distance, axis=0)
+        similar = left[np.bitwise_count(is_equal.view(np.uint64)).sum(axis=1, dtype=np.uint8) >= least_agreement]
+        pairs.append(np.stack([similar, similar + distance]))
+    return lowest_connected(len(sketches), *np.hstack(pairs))

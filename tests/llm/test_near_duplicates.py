@@ -1,16 +1,17 @@
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from freightmart.llm import queries, queries_sql
-from freightmart.llm.chosen_path import Forest
+from freightmart.llm.chosen_path import TOKENS, Forest, candidate_groups
 from freightmart.llm.components import connected_components
 from freightmart.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from freightmart.llm.shingles import minwise_tokens, shingle_sets
@@ -31,7 +32,9 @@ def by_all_pairs(rows, percent: int) -> Counter:
             joined = groups[one] | groups[other]
             for member in joined:
                 groups[member] = joined
-    least = [min((rows[member][0] for member in group if rows[member][0] is not None), default=None) for group in groups]
+    least = [
+        min((rows[member][0] for member in group if rows[member][0] is not None), default=None) for group in groups
+    ]
     return Counter((row[0], len(own), first, row[0] == first) for row, own, first in zip(rows, sets, least))
 
 
@@ -46,7 +49,9 @@ def edited(base: list[str], edits: int, seed: int) -> str:
 def test_shingle_sets_have_the_sizes_and_overlaps_of_the_plain_sets(texts):
     found = shingle_sets(texts_of(texts), 5)
     hashed = [set(found.hashes[start:end].tolist()) for start, end in zip(found.offsets, found.offsets[1:])]
-    assert [len(a & b) for a in hashed for b in hashed] == [len(shingles(a) & shingles(b)) for a in texts for b in texts]
+    assert [len(a & b) for a in hashed for b in hashed] == [
+        len(shingles(a) & shingles(b)) for a in texts for b in texts
+    ]
     assert np.diff(found.offsets).tolist() == [len(shingles(text)) for text in texts]
 
 
@@ -77,11 +82,24 @@ def test_groups_equal_those_of_all_pairs(spark):
     texts += ["Few words", "few\tWORDS ", "few words more", "É a b c d e", "é a b c d e", *[prose(4, 30)] * 50]
     random.Random(0).shuffle(texts)
     rows = [*enumerate(texts), *odd_rows()]
-    forest = Forest(percent=85, recall=0.9999, leaf_size=8, max_depth=3)
+    forest = Forest(percent=85, recall=0.9999, leaf_size=8, max_depth=3, task_size=50)
     found = find_near_duplicates(corpus(spark, rows, "row_key", "tokens", "set_id", "kept"), forest, block_sets=16)
     assert Counter(map(tuple, found.drop("row_key").collect())) == by_all_pairs(rows, 85)
 
 
+def test_pairs_at_the_threshold_are_found_deep_in_crowded_trees(spark):
+    """Half of every set is boilerplate, so its nodes stay large for many levels."""
+    pairs, boilerplate = 1000, prose(0, 54)
+    texts = [f"{boilerplate} {prose(seed, count)}" for seed in range(1, pairs + 1) for count in (50, 35)]
+    tokens = minwise_tokens(shingle_sets(texts_of(texts), 5), TOKENS)
+    sketches = [row.tobytes() for row in tokens.astype(np.uint8)]
+    sets = spark.createDataFrame(pa.table({"set_id": range(len(texts)), "tokens": list(tokens), "sketch": sketches}))
+    groups = defaultdict(set)
+    for group_id, set_id in candidate_groups(sets, Forest(percent=85, leaf_size=32)).collect():
+        groups[set_id].add(group_id)
+    assert sum(bool(groups[2 * pair] & groups[2 * pair + 1]) for pair in range(pairs)) >= Forest().recall * pairs
+
+
 def test_dropping_keeps_one_row_of_each_group_and_all_columns(spark):
     rows = [(5, prose(1, 104)), (3, prose(1, 84)), (4, prose(2, 104)), (2, prose(2, 83)), *odd_rows(100)]
     docs = corpus(spark, rows, "_row_key", "kept", "copies")
