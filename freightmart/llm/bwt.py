@@ -41,7 +41,7 @@ class Merged(NamedTuple):
 
 
 def transform(strings: np.ndarray) -> Transform:
-    """The transform of byte strings laid end to end, each closed by ``END``. An earlier end sorts before a later one."""
+    """The transform of byte strings laid end to end, each closed by ``END``. Earlier ends sort first."""
     ends = np.flatnonzero(strings == END)
     symbols = strings.astype(np.int64) + len(ends)
     symbols[ends] = np.arange(len(ends))

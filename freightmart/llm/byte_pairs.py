@@ -110,14 +110,16 @@ class MergeTable:
         return (found & _NEVER).astype(np.int32).reshape(left.shape)
 
     def _merge_side_by_side(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, slots: np.ndarray) -> None:
-        """Words with equally many tokens are rows of a matrix. Each makes its best merge and joins the next shorter ones."""
+        """Words with equally many tokens are rows of a matrix. Each makes its best merge and joins the shorter."""
         longest = lengths.max(initial=0)
         places, tokens, ranks = starts[:0], np.empty((0, longest), np.int32), np.empty((0, longest), np.int32)
         for width in range(longest, 0, -1):
             joining = starts[lengths == width]
             fresh = self._byte_ids[data[joining[:, None] + np.arange(width)]]
             fresh_ranks = np.pad(self._rank(fresh[:, :-1], fresh[:, 1:]), ((0, 0), (0, 1)), constant_values=_NEVER)
-            places, tokens, ranks = np.append(places, joining), np.vstack([tokens, fresh]), np.vstack([ranks, fresh_ranks])
+            places, tokens, ranks = np.append(places, joining), np.vstack([tokens, fresh]), np.vstack(
+                [ranks, fresh_ranks]
+            )
 
             at = ranks.argmin(axis=1)
             best = ranks[np.arange(len(at)), at]

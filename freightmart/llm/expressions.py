@@ -4,7 +4,7 @@ from freightmart.functions.binding import let
 
 
 def running(combine: str, values: str) -> str:
-    """The running totals of a bound array under ``combine``, such as ``"{} + {}"``, in a logarithmic number of passes."""
+    """The running totals of a bound array under ``combine``, such as ``"{} + {}"``, in log n passes."""
     reaches = f"transform(sequence(0, CAST(log2(size({values}) + 1) AS INT)), pass -> shiftleft(1, pass))"
     widened = f"if(place < reach, total, {combine.format('totals[place - reach]', 'total')})"
     return f"aggregate({reaches}, {values}, (totals, reach) -> transform(totals, (total, place) -> {widened}))"

@@ -60,7 +60,9 @@ class FingerprintScheme:
         unequal = f"""aggregate(zip_with({left}, {right}, (a, b) -> a ^ b), 0,
             (total, differing) -> total + bit_count(({any_bit}) & {one_per_bin}))"""
         unequal_if_unrelated = self.bins * (1 - 2**-self.bits)
-        return F.expr(let(f"if(unequal > {unequal_if_unrelated}, 0D, 1 - unequal / {unequal_if_unrelated}D)", unequal=unequal))
+        return F.expr(
+            let(f"if(unequal > {unequal_if_unrelated}, 0D, 1 - unequal / {unequal_if_unrelated}D)", unequal=unequal)
+        )
 
     def _bin_of(self, value: str) -> str:
         return f"int(shiftright({value}, {64 - self.bins.bit_length()}))"

@@ -1,9 +1,9 @@
 """Identify a text's language as the one whose model compresses it best, by prediction by partial matching.
 
-Each language has a tree of byte contexts up to some order, with the count of each byte that followed. A byte is coded in
-the longest context that has seen it, after an escape from every longer one that exists. The escape count is the number
-of different bytes seen (method C; Moffat, 1990), and bytes ruled out by an escape are excluded below it. The counts are
-frozen, so a text's code length does not depend on what else is scored.
+Each language has a tree of byte contexts up to some order, with the count of each byte that followed. A byte is coded
+in the longest context that has seen it, after an escape from every longer one that exists. The escape count is the
+number of different bytes seen (method C; Moffat, 1990), and bytes ruled out by an escape are excluded below it. The
+counts are frozen, so a text's code length does not depend on what else is scored.
 
 A string of bytes is held as a number with a leading 1, its last byte lowest. Shifted down by a byte it is its context.
 """
@@ -119,7 +119,9 @@ def identify_language(docs: DataFrame, models: LanguageModels) -> DataFrame:
     A tie goes to the first name in order. A text without a letter, a null one, or any text if no language was learnt,
     is ``und`` with score 0 and no rate.
     """
-    return with_fields(docs, per_text(models.identify, "lang_pred string, score double, bits_per_byte double", _CHUNK_BYTES))
+    return with_fields(
+        docs, per_text(models.identify, "lang_pred string, score double, bits_per_byte double", _CHUNK_BYTES)
+    )
 
 
 def _most_frequent(counts: DataFrame, max_entries: int) -> DataFrame:

@@ -1,6 +1,6 @@
 """Group documents whose word shingles are nearly the same.
 
-1. One pass over the texts takes the minwise tokens of each set. Equal sets then count once, however many rows have them.
+1. One pass over the texts takes the minwise tokens of each set. Equal sets then count once, however many there are.
 2. Chosen-path trees group the sets that may be similar (``chosen_path``).
 3. A second pass takes the full sets of just those candidates, and confirms their links (``set_links``).
 4. Links are closed into components (``components``).
@@ -44,7 +44,9 @@ def find_near_duplicates(
     texts = docs.selectExpr("doc_id", f"{ROW_KEY} AS row_key", "text")
     rows = materialise(with_fields(texts, description).drop("text"))
     any_row = {name: f"first({name})" for name in ("row_key", "n_shingles", "tokens", "sketch")}
-    distinct = aggregate(rows.where("n_shingles > 0"), ["set_key"], {"first_doc": "min(doc_id)", "copies": "count(*)", **any_row})
+    distinct = aggregate(
+        rows.where("n_shingles > 0"), ["set_key"], {"first_doc": "min(doc_id)", "copies": "count(*)", **any_row}
+    )
     sets = materialise(distinct.withColumn("set_id", F.monotonically_increasing_id()))
 
     members = materialise(candidate_groups(sets, forest).join(sets.select("set_id", "n_shingles", "row_key"), "set_id"))
@@ -65,8 +67,8 @@ def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest(), shingle_wor
     """The same columns, with only the least document of each group; of rows with equal id and words, only one."""
     key, verdict = spare_name(docs, "row_key"), spare_name(docs, "kept")
     judged = find_near_duplicates(docs, forest, shingle_words).where("n_shingles > 0")
-    surplus = aggregate(judged, ["row_key"], {verdict: "max(kept)", "copies": "count(*)"}).where(f"copies > 1 OR NOT {verdict}")
-    surplus = materialise(surplus.withColumnRenamed("row_key", key))
+    rows = aggregate(judged, [f"row_key AS {key}"], {verdict: "max(kept)", "copies": "count(*)"})
+    surplus = materialise(rows.where(f"copies > 1 OR NOT {verdict}"))
     marked = join_skewed_lookup(docs.withColumn(key, F.expr(ROW_KEY)), surplus, [key], "copies", "left")
     kept = marked.where(f"{verdict} IS NULL")
     if not surplus.where(verdict).isEmpty():
@@ -76,10 +78,12 @@ def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest(), shingle_wor
 
 def _least_documents(sets: DataFrame, roots: DataFrame) -> DataFrame:
     """``(set_key, copies, component_id)`` for the sets whose component has more than one row."""
-    rooted = join_lookup(sets.select("set_id", "set_key", "first_doc", "copies"), roots.toDF("set_id", "root"), ["set_id"], "left")
+    light = sets.select("set_id", "set_key", "first_doc", "copies")
+    rooted = join_lookup(light, roots.toDF("set_id", "root"), ["set_id"], "left")
     rooted = rooted.withColumn("root", F.coalesce("root", "set_id"))
-    components = aggregate(rooted, ["root"], {"component_id": "min(first_doc)", "size": "sum(copies)"}).where("size > 1")
-    return join_skewed_lookup(rooted, materialise(components), ["root"], "size").select("set_key", "copies", "component_id")
+    components = aggregate(rooted, ["root"], {"component_id": "min(first_doc)", "size": "sum(copies)"})
+    in_company = join_skewed_lookup(rooted, materialise(components.where("size > 1")), ["root"], "size")
+    return in_company.select("set_key", "copies", "component_id")
 
 
 def _describe(texts: Texts, width: int) -> pa.StructArray:

@@ -31,8 +31,8 @@ class SequenceLimits:
     """The capacities of a sequence, and how the best one is chosen.
 
     ``residual_norm`` takes the sequence with the least room left afterwards, and ``dot_product`` the one whose load
-    weighs most along the piece's needs. Both work on shares of the capacities, times ``weights``. Without ``attention``,
-    a sequence may cost as much as one document that fills it.
+    weighs most along the piece's needs. Both work on shares of the capacities, times ``weights``. Without
+    ``attention``, a sequence may cost as much as one document that fills it.
     """
 
     tokens: int = 1024
@@ -77,7 +77,8 @@ def pack_pieces(
     """Add ``sequence_id`` and ``offset``, the gapless place there, to rows with a ``length`` in tokens.
 
     Every row is placed, repeated ones too. A null length counts as 0, and a piece that is too long for any sequence
-    gets one to itself. Of equally good sequences, the one opened first wins. Sequence ids are distinct, not consecutive.
+    gets one to itself. Of equally good sequences, the one opened first wins. Sequence ids are distinct, not
+    consecutive.
     """
     number, place = spare_name(pieces, "number"), spare_name(pieces, "place")
     stored = materialise(pieces.drop("sequence_id", "offset").withColumn(number, F.monotonically_increasing_id()))
@@ -90,12 +91,14 @@ def pack_pieces(
         lambda pool: _pack_pool(pool, limits), "number long, sequence_id long, offset long"
     )
     places = materialise(placed).selectExpr(f"number AS {number}", f"struct(sequence_id, offset) AS {place}")
-    own_sequence = {"sequence_id": F.coalesce(f"{place}.sequence_id", number), "offset": F.expr(f"nvl({place}.offset, 0)")}
+    own_sequence = {
+        "sequence_id": F.coalesce(f"{place}.sequence_id", number), "offset": F.expr(f"nvl({place}.offset, 0)")
+    }
     return join_lookup(stored, places, [number], "left").withColumns(own_sequence).drop(number, place)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence: ``sequence_id``, its ``ids``, and the ``doc_ids`` and ``lengths`` of its pieces in order."""
+    """One row per sequence: ``sequence_id``, its ``ids``, and its pieces' ``doc_ids`` and ``lengths`` in order."""
     in_order = {"pieces": "sort_array(collect_list(struct(offset, doc_id, length, ids)))"}
     return aggregate(packed, ["sequence_id"], in_order).selectExpr(
         "sequence_id",

@@ -1,8 +1,8 @@
 """Shuffle very many tiny records as a few compressed rows.
 
 As Spark rows, records of a few bytes would take several times their size and a microsecond each. So all records from
-one sender to one receiver travel as one parcel. With millions of receivers such parcels would be nearly empty; they then
-go through relays, each of which narrows the range of receivers down, as in a butterfly network.
+one sender to one receiver travel as one parcel. With millions of receivers such parcels would be nearly empty; they
+then go through relays, each of which narrows the range of receivers down, as in a butterfly network.
 """
 
 import math
@@ -50,7 +50,9 @@ def unpack(parcels: pa.Table, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray,
     """The records of some parcels, and the sender and receiver of each."""
     lists = Texts.of(parcels["letters"])
     letters = lists.data.view(_LETTER)
-    sizes = reduce_items(np.add, letters["records"].astype(np.int64), lists.offsets // _LETTER.itemsize) * dtype.itemsize
+    sizes = reduce_items(
+        np.add, letters["records"].astype(np.int64), lists.offsets // _LETTER.itemsize
+    ) * dtype.itemsize
     content = b"".join(
         payload if len(payload) == size else pa.decompress(payload, size, "zstd", asbytes=True)
         for payload, size in zip(parcels["payload"].to_pylist(), sizes.tolist())

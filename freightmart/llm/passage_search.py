@@ -96,7 +96,7 @@ class PassageSearch:
         return self.post.send(records, anchors >> 32, block)
 
     def find_shared_anchors(self, bucket: int, parcels: pa.Table) -> pa.Table:
-        """Step 2, per bucket: tell each block which of its anchors occur more than once. No other can be in a repeat."""
+        """Step 2, per bucket: tell each block which of its anchors occur more than once. No other is in a repeat."""
         records, blocks, _ = unpack(parcels, ANCHOR)
         numbers, _ = numbered(records["anchor"].copy())
         counts = np.bincount(numbers, records["count"])[numbers]

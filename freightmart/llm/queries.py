@@ -53,7 +53,9 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     """The network fitted to the table ``labels``, with a fifth of the documents held out."""
-    return train_toxicity(read_table(spark, data_dir), read_table(spark, data_dir, "labels").where(~in_fold(*_TOXICITY_FOLD)))
+    return train_toxicity(
+        read_table(spark, data_dir), read_table(spark, data_dir, "labels").where(~in_fold(*_TOXICITY_FOLD))
+    )
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,7 +29,8 @@ def initial_weights(inputs: int, units: int, random: np.random.Generator) -> Wei
 class Pass:
     """The network run over ``inputs`` (step, input, window), of which ``present`` (step, window) marks the real steps.
 
-    ``logits`` has the log-odds of each window. With ``remember``, the gates are kept so that ``gradients`` can be asked.
+    ``logits`` has the log-odds of each window. With ``remember``, the gates are kept so that ``gradients`` can be
+    asked.
     """
 
     def __init__(self, weights: Weights, inputs: np.ndarray, present: np.ndarray, remember: bool = False):

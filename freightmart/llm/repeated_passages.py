@@ -49,7 +49,8 @@ def find_repeated_passages(docs: DataFrame, length: int = PASSAGE_BYTES, block_b
     key, found = spare_name(docs, "text_key"), spare_name(docs, "found")
     by_text = materialise(_spans_by_text(docs, length, block_bytes))
     lookup = by_text.selectExpr(f"text_key AS {key}", f"struct(first_doc, spans) AS {found}", "copies")
-    spans = f"""CASE WHEN doc_id > {found}.first_doc THEN array(named_struct('start', 0L, 'end', bigint(length({_BYTES}))))
+    everything = f"array(named_struct('start', 0L, 'end', bigint(length({_BYTES}))))"
+    spans = f"""CASE WHEN doc_id > {found}.first_doc THEN {everything}
         WHEN doc_id = {found}.first_doc THEN {found}.spans ELSE array() END"""
     return (
         join_skewed_lookup(docs.withColumn(key, F.expr(_TEXT_KEY)), lookup, [key], "copies", "left")
@@ -66,13 +67,10 @@ def remove_repeated_passages(docs: DataFrame, length: int = PASSAGE_BYTES, block
     repeats, also a null or empty one, stays as it is.
     """
     rows = docs.select("doc_id", "text", F.struct("*").alias("original"))
-    whole_characters = _remainder("btrim(make_valid_utf8({}), '�')")
-    return (
-        find_repeated_passages(rows, length, block_bytes)
-        .where("size(repeated_spans) = 0 OR length(kept_bytes) > 0")
-        .select(F.col("original").withField("text", F.expr(f"if(size(repeated_spans) = 0, text, {whole_characters})")).alias("row"))
-        .select("row.*")
-    )
+    whole_characters = _remainder("btrim(make_valid_utf8({}), '\ufffd')")
+    text = F.expr(f"if(size(repeated_spans) = 0, text, {whole_characters})")
+    left = find_repeated_passages(rows, length, block_bytes).where("size(repeated_spans) = 0 OR length(kept_bytes) > 0")
+    return left.select(F.col("original").withField("text", text).alias("row")).select("row.*")
 
 
 def _remainder(clean: str) -> str:

@@ -1,7 +1,8 @@
 """Quality rules against documents that repeat themselves, from a suffix array of each document's words.
 
 Suffixes that begin alike are neighbours in the array, so every interval of long common prefixes is a repeated passage.
-That finds repeats of any length and at any distance, where rules on n-grams need a list of lengths. There is no shuffle.
+That finds repeats of any length and at any distance, where rules on n-grams need a list of lengths. There is no
+shuffle.
 """
 
 from dataclasses import dataclass

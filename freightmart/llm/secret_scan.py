@@ -30,7 +30,9 @@ class SecretRule:
 
 
 BASE_RULES = (
-    SecretRule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 8, 2),
+    SecretRule(
+        "assign", r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 8, 2
+    ),
     SecretRule("access", r"AKIA[A-Z0-9]{12,}"),
     SecretRule("hex", r"[0-9a-f]{32,}"),
 )
@@ -69,7 +71,8 @@ def find_secrets(
         f"if({is_candidate.get(rule, 'true')} AND text RLIKE {quote(rule.pattern)}, {_matches(rule, rank)}, array())"
         for rank, rule in enumerate(rules)
     )
-    secrets = f"transform(sort_array(concat({found})), s -> named_struct('kind', s.kind, 'start', s.start, 'end', s.end))"
+    unranked = "s -> named_struct('kind', s.kind, 'start', s.start, 'end', s.end)"
+    secrets = f"transform(sort_array(concat({found})), {unranked})"
     return docs.withColumn("secrets", F.expr(secrets)).drop(key, satisfied)
 
 
@@ -81,11 +84,9 @@ def redact_secrets(
     A text without secrets, also a null one, stays as it is.
     """
     own_column = spare_name(docs, "secrets")
-    redacted = let(
-        f"array_join({between('hidden', 'size(characters)', "array_join(slice(characters, {}, {}), '')")}, {quote(placeholder)})",
-        characters="split(text, '')",
-        hidden=union_of("secrets"),
-    )
+    visible = between("hidden", "size(characters)", "array_join(slice(characters, {}, {}), '')")
+    joined = f"array_join({visible}, {quote(placeholder)})"
+    redacted = let(joined, characters="split(text, '')", hidden=union_of("secrets"))
     scanned = find_secrets(docs.withColumnRenamed("secrets", own_column), rules)
     cleaned = scanned.withColumn("text", F.expr(f"if(size(secrets) = 0, text, {redacted})"))
     return cleaned.drop("secrets").toDF(*docs.columns)

@@ -24,9 +24,11 @@ _COMPARED = "group_id long, set_id long, root long, n_shingles long, is_stray bo
 def confirm_links(members: DataFrame, full_sets: DataFrame, percent: int, block_sets: int = BLOCK_SETS) -> DataFrame:
     """Edges ``(child, parent)`` that connect just what links of ``percent`` similarity within the groups connect.
 
-    Both tables are stored: ``members`` has ``group_id, set_id, n_shingles``, and ``full_sets`` has ``set_id, shingles``.
+    Both tables are stored: ``members`` has ``group_id, set_id, n_shingles``, and ``full_sets`` has ``set_id,
+    shingles``.
     """
-    blocks_needed = f"int(ceil(greatest(count(*) / {block_sets}, least(sum(n_shingles) / {_BLOCK_SHINGLES}, count(*)))))"
+    by_shingles = f"least(sum(n_shingles) / {_BLOCK_SHINGLES}, count(*))"
+    blocks_needed = f"int(ceil(greatest(count(*) / {block_sets}, {by_shingles})))"
     sizes = materialise(aggregate(members, ["group_id"], {"blocks": blocks_needed, "size": "count(*)"}))
     members = join_skewed_lookup(members, sizes, ["group_id"], "size")
 
@@ -35,7 +37,9 @@ def confirm_links(members: DataFrame, full_sets: DataFrame, percent: int, block_
         return grouped.applyInArrow(lambda tile: _compare_tile(tile, percent), _COMPARED)
 
     def placed(rows: DataFrame, block: str, guests: str, is_core: str = "false") -> DataFrame:
-        return rows.selectExpr("group_id", "set_id", f"{block} AS block", f"{guests} AS guests", f"{is_core} AS is_core")
+        return rows.selectExpr(
+            "group_id", "set_id", f"{block} AS block", f"{guests} AS guests", f"{is_core} AS is_core"
+        )
 
     own, every = "int(pmod(xxhash64(set_id), {0}))", "explode(sequence(0, {0} - 1))"
     block = own.format("blocks")
@@ -53,7 +57,7 @@ def confirm_links(members: DataFrame, full_sets: DataFrame, percent: int, block_
 
 
 def _compare_tile(tile: pa.Table, percent: int) -> pa.Table:
-    """Link all sets of a tile that are similar enough, and report each with the least set that it hangs together with."""
+    """Link all sets of a tile that are similar enough, and give each the least set that it is connected with."""
     ids, first = np.unique(tile["set_id"].to_numpy(), return_index=True)
     sets = Texts.of(tile["shingles"].take(first))
     sizes = sets.lengths // 8

@@ -22,7 +22,7 @@ _TOTALS = {"shard_bytes": "sum(shard_bytes)", "shard_rows": "sum(shard_rows)", "
 
 
 def assign_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFrame:
-    """Add each row's ``shard_id`` and that shard's ``shard_prefix``, ``shard_depth``, ``shard_bytes`` and ``shard_rows``.
+    """Add each row's ``shard_id``, with its ``shard_prefix``, ``shard_depth``, ``shard_bytes`` and ``shard_rows``.
 
     A shard holds at most ``max_bytes`` of UTF-8 text; only a document that is larger by itself exceeds it, alone in
     its shard. A null text has no bytes. The hash is that of ``doc_id``, so rows that share an id, or a null one, stay
@@ -44,7 +44,9 @@ def assign_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFrame:
     # Exactly one of a hash's prefixes is in the directory.
     depths = [row.shard_depth for row in directory.select("shard_depth").distinct().collect()] or [0]
     prefixes = ", ".join(_bucket(key, depth) for depth in sorted(depths))
-    looked_up = join_lookup(keyed.withColumn("shard_id", F.expr(f"explode(array({prefixes}))")), directory, ["shard_id"])
+    looked_up = join_lookup(
+        keyed.withColumn("shard_id", F.expr(f"explode(array({prefixes}))")), directory, ["shard_id"]
+    )
     return looked_up.drop(key)
 
 

@@ -1,8 +1,8 @@
 """Score texts for toxicity with a bidirectional gated recurrent network over words and their characters.
 
 A text is read in overlapping windows of words, and is as toxic as its worst window, so clean text around an insult does
-not dilute it. Labels are per document, so training likewise corrects the window that scores highest. The network is fitted
-on a bounded sample; scoring covers every window of every text, without a shuffle.
+not dilute it. Labels are per document, so training likewise corrects the window that scores highest. The network is
+fitted on a bounded sample; scoring covers every window of every text, without a shuffle.
 """
 
 from dataclasses import dataclass
@@ -33,7 +33,10 @@ _EMBEDDING_RATE_FACTOR = 5
 
 @dataclass(frozen=True)
 class ToxicitySettings:
-    """The network is fitted on at most ``sample_documents`` whole texts and ``sample_bytes``, half for each label."""
+    """The network is fitted on at most ``sample_documents`` whole texts and ``sample_bytes``, half for each label.
+
+    A text is sampled only if it takes at most an eighth of its label's half. Scoring has no such limit.
+    """
 
     sample_documents: int = 4000
     sample_bytes: int = 8 * 1024**2
@@ -66,7 +69,9 @@ class Windows(NamedTuple):
         last_start = np.maximum(words - settings.window_words, 0)
         counts = (words > 0) - (-last_start // settings.stride_words)
         within = np.minimum(ranges(0, counts) * settings.stride_words, np.repeat(last_start, counts))
-        return cls(np.repeat(word_offsets[:-1], counts) + within, np.repeat(words - last_start, counts), offsets_of(counts))
+        return cls(
+            np.repeat(word_offsets[:-1], counts) + within, np.repeat(words - last_start, counts), offsets_of(counts)
+        )
 
     def grid(self, chosen: np.ndarray | slice, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The word numbers (step, window) of the chosen windows, and which of them are real and not padding."""
@@ -95,7 +100,9 @@ class ToxicityModel:
         )
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()) -> ToxicityModel:
+def train_toxicity(
+    docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()
+) -> ToxicityModel:
     """Fit the network to the documents that have a row ``(doc_id, toxic)`` in ``labels``.
 
     The sample is chosen by a hash of the text, so it does not depend on partitioning. Null labels and ids are ignored,
@@ -107,10 +114,11 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySetting
     budget, chosen = settings.sample_bytes // 2, {}
     with scratch_scope(docs.sparkSession):
         known = materialise(aggregate(known, ["doc_id"], {"toxic": "max(toxic)"}))
-        labelled = join_lookup(keyed.drop("text").where(f"size BETWEEN 1 AND {budget}"), known, ["doc_id"])
+        labelled = join_lookup(keyed.drop("text").where(f"size BETWEEN 1 AND {budget // 8}"), known, ["doc_id"])
         distinct = materialise(aggregate(labelled, ["text_hash"], {"toxic": "max(toxic)", "size": "max(size)"}))
         for label in (False, True):
-            first = distinct.where(F.col("toxic") == label).orderBy("text_hash").limit(settings.sample_documents // 2).toArrow()
+            in_order = distinct.where(F.col("toxic") == label).orderBy("text_hash")
+            first = in_order.limit(settings.sample_documents // 2).toArrow()
             fitting = first["text_hash"].to_numpy()[np.cumsum(first["size"].to_numpy()) <= budget]
             chosen |= dict.fromkeys(fitting.tolist(), label)
     wanted = keyed.where(f"text_hash IN ({', '.join(f'{key}L' for key in chosen) or 'NULL'})")

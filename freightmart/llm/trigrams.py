@@ -58,7 +58,9 @@ def build_index(docs: DataFrame) -> DataFrame:
     filter below the shuffle, and only the posting lists that it needs are ever built.
     """
     folded = docs.selectExpr(f"{POSTING_KEY} AS document", "CAST(lower(text) AS BINARY) AS bytes")
-    placed = folded.selectExpr("*", "explode_outer(if(length(bytes) < 3, NULL, sequence(1, length(bytes) - 2))) AS place")
+    placed = folded.selectExpr(
+        "*", "explode_outer(if(length(bytes) < 3, NULL, sequence(1, length(bytes) - 2))) AS place"
+    )
     postings = placed.selectExpr("CAST(substring(bytes, place, 3) AS STRING) AS trigram", "document")
     return postings.where("place IS NOT NULL").distinct()
 

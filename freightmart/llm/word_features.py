@@ -1,4 +1,4 @@
-"""What the toxicity network sees of a word: the word itself and its character n-grams, which also cover unseen forms."""
+"""What the toxicity network sees of a word: the word, and character n-grams that also cover unseen forms."""
 
 from collections.abc import Iterator
 from typing import NamedTuple

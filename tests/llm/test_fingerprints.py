@@ -40,7 +40,8 @@ def test_odd_rows_each_get_a_fingerprint_without_python(spark):
 
 
 def test_a_missing_fingerprint_has_no_likeness(spark):
-    assert spark.range(1).select(FingerprintScheme().likeness("array(1L)", "CAST(NULL AS array<long>)")).first()[0] is None
+    likeness = FingerprintScheme().likeness("array(1L)", "CAST(NULL AS array<long>)")
+    assert spark.range(1).select(likeness).first()[0] is None
 
 
 def test_a_layout_that_fills_no_long_is_refused():

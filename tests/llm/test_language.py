@@ -81,5 +81,6 @@ def test_report_is_accurate_on_held_out_documents(spark, data_root):
     docs = pq.read_table(data_root / "sf0.01" / "documents.parquet").to_pydict()
     truth = dict(zip(docs["doc_id"], docs["lang"]))
     found = queries.language_predictions(spark, str(data_root / "sf0.01")).collect()
-    assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2) for row in found) and len(found) == len(truth)
+    assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2) for row in found)
+    assert len(found) == len(truth)
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in found if row.held_out]) >= 0.95

@@ -82,10 +82,14 @@ def test_odd_rows_are_cut_packed_and_assembled_without_loss(spark, codec, librar
 
 def test_pools_lose_little_and_keep_other_columns(spark):
     lengths = [*random.Random(0).choices(range(1, 700), k=4000), None, 5000]
-    pieces = spark.createDataFrame([(n, "a", "b", "c") for n in lengths], "length long, _number string, pool string, offset string")
+    pieces = spark.createDataFrame(
+        [(n, "a", "b", "c") for n in lengths], "length long, _number string, pool string, offset string"
+    )
     found = pack_pieces(pieces, pool_pieces=1000).collect()
     sequences = sequence_lengths(found)
-    assert [5000] in sequences and {(row._number, row.pool) for row in found} == {("a", "b")} and len(found) == len(lengths)
+    assert [5000] in sequences and {
+        (row._number, row.pool) for row in found
+    } == {("a", "b")} and len(found) == len(lengths)
     assert len(sequences) - 1 <= 1.01 * sum(lengths[:-2]) / 1024
 
 

@@ -20,10 +20,16 @@ def test_every_stage_takes_effect_and_clean_documents_come_through(spark, tmp_pa
         203: "the password = notarealone, you see",
     }
     rows = [*labelled.items(), *planted.items(), *odd_rows(3000)]
-    documents = [{"doc_id": doc_id, "text": text, "lang": None, "source": "test", "n_chars": 0} for doc_id, text in rows]
-    types = {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string(), "n_chars": pa.int64()}
+    documents = [
+        {"doc_id": doc_id, "text": text, "lang": None, "source": "test", "n_chars": 0} for doc_id, text in rows
+    ]
+    types = {
+        "doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string(), "n_chars": pa.int64()
+    }
     pq.write_table(pa.Table.from_pylist(documents, pa.schema(types)), tmp_path / "documents.parquet")
-    pq.write_table(pa.table({"doc_id": list(labelled), "toxic": [int(n % 4 == 0) for n in labelled]}), tmp_path / "labels.parquet")
+    pq.write_table(
+        pa.table({"doc_id": list(labelled), "toxic": [int(n % 4 == 0) for n in labelled]}), tmp_path / "labels.parquet"
+    )
 
     ids = defaultdict(list)
     for piece in sorted(corpus_pipeline.run(spark, str(tmp_path)).collect(), key=lambda piece: piece.start):

@@ -54,11 +54,15 @@ def test_merged_transforms_are_the_transform_of_all_strings(shards, rounds, stri
 
 
 def test_spans_equal_those_of_looking_up_every_window(spark):
-    """In many small blocks, with passages around the length that counts, a frequent phrase, periodic text and copies."""
+    """In many small blocks, with passages around 50 bytes, a frequent phrase, periodic text and copies."""
     choose, source = random.Random(0), prose(1, 3000)
-    texts = [f"{prose(seed, 20)} {source[choose.randrange(2000) :][: choose.randint(35, 90)]}" for seed in range(2, 120)]
+    texts = [
+        f"{prose(seed, 20)} {source[choose.randrange(2000) :][: choose.randint(35, 90)]}" for seed in range(2, 120)
+    ]
     texts += [f"{prose(seed, 6)} {source[5000:5060]} {prose(seed + 1000, 3)}" for seed in range(200, 600)]
-    texts += ["ab" * 400, "ba" * 30, "a" * 49, "a" * 49, "a" * 50, "a" * 50, "😀" * 40, "x" + "😀" * 13, source, f"so {source}"]
+    texts += [
+        "ab" * 400, "ba" * 30, "a" * 49, "a" * 49, "a" * 50, "a" * 50, "😀" * 40, "x" + "😀" * 13, source, f"so {source}"
+    ]
     texts += [*[prose(700, 30)] * 40, prose(701, 30) * 2]
     choose.shuffle(texts)
     rows = [*enumerate(texts), *odd_rows(20_000)]
@@ -95,4 +99,6 @@ def test_report_equals_looking_up_every_window(spark, data_root):
         (doc_id, len(text.encode()), len(text.encode()) - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
         for (doc_id, spans, kept), text in zip(by_every_window(zip(docs["doc_id"], docs["text"]), 50), docs["text"])
     ]
-    assert sorted(map(tuple, queries.repeated_passage_removal(spark, str(data_root / "sf0.001")).collect())) == sorted(expected)
+    assert sorted(
+        map(tuple, queries.repeated_passage_removal(spark, str(data_root / "sf0.001")).collect())
+    ) == sorted(expected)

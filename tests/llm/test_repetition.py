@@ -51,7 +51,9 @@ def test_measures_equal_counting_windows(spark):
         assert measures == base_measures(row.text)
         assert {word for span in row.repeated_spans for word in range(*span)} == in_repeats(found, 10)
         assert row.repeated_chars == sum(len(found[word]) for word in in_repeats(found, 10))
-        assert not in_repeats(found, row.longest_repeat + 1) and bool(in_repeats(found, row.longest_repeat)) == (row.longest_repeat > 0)
+        assert not in_repeats(found, row.longest_repeat + 1) and bool(in_repeats(found, row.longest_repeat)) == (
+            row.longest_repeat > 0
+        )
 
 
 def test_each_rule_alone_rejects(spark):

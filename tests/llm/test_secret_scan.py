@@ -17,7 +17,23 @@ from tests.llm.corpora import corpus, odd_rows, runs_python
 
 HEX = "0123456789abcdef" * 2
 FRAGMENTS = [
-    *("password", "PASSWD", "Secret", "token", "api_key", "ApiKey", "ſecret", "=", " : ", '"', "'", " ", "\n", "😀", "é"),
+    *(
+        "password",
+        "PASSWD",
+        "Secret",
+        "token",
+        "api_key",
+        "ApiKey",
+        "ſecret",
+        "=",
+        " : ",
+        '"',
+        "'",
+        " ",
+        "\n",
+        "😀",
+        "é",
+    ),
     *("short", "longenough", "AKIA", "AKIAEXAMPLE00000", "AKIAEXAMPLE0000", HEX, HEX[1:], "token=secret=", "passwd="),
     "ghp_" + "x" * 36,
     "xoxb-0000000000",
@@ -69,7 +85,9 @@ def test_a_pattern_without_certain_trigrams_scans_fully(pattern):
 
 def test_index_lists_every_trigram_and_narrows_the_search(spark):
     docs = corpus(spark, [(1, "Abcabc"), (2, "abc bcd"), (3, "abcd"), (4, "ab"), (5, None)])
-    assert sorted(row.trigram for row in build_index(docs.where("doc_id IN (1, 4, 5)")).collect()) == ["abc", "bca", "cab"]
+    assert sorted(
+        row.trigram for row in build_index(docs.where("doc_id IN (1, 4, 5)")).collect()
+    ) == ["abc", "bca", "cab"]
     assert find_candidates(build_index(docs), [trigram_query("abcd")]).count() == 2
     without_third = build_index(docs.where("doc_id != 3"))
     for index, expected in ((None, [3]), (without_third, [])):
@@ -89,7 +107,9 @@ def test_spans_equal_a_plain_search(spark):
 
 
 def test_redaction_covers_overlapping_secrets_and_nothing_else(spark):
-    rows = [(1, f'😀 token = "{HEX}x" and é {HEX}'), (2, f"{HEX}AKIAEXAMPLE00000."), (3, "token = short"), *odd_rows(100)]
+    rows = [
+        (1, f'😀 token = "{HEX}x" and é {HEX}'), (2, f"{HEX}AKIAEXAMPLE00000."), (3, "token = short"), *odd_rows(100)
+    ]
     docs = corpus(spark, rows, "secrets", "hidden")
     expected = [(1, '😀 [REDACTED]" and é [REDACTED]'), (2, "[REDACTED]."), *rows[2:]]
     redacted = redact_secrets(docs)
@@ -105,7 +125,9 @@ def test_report_equals_a_plain_search(spark, data_root):
     def described(doc: dict) -> tuple:
         base = by_plain_search(doc["text"], BASE_RULES)
         counts = [sum(kind == rule.kind for kind, _, _ in base) for rule in BASE_RULES]
-        return doc["doc_id"], *counts, hashlib.sha256(listed(base).encode()).hexdigest(), listed(by_plain_search(doc["text"]))
+        return doc["doc_id"], *counts, hashlib.sha256(listed(base).encode()).hexdigest(), listed(
+            by_plain_search(doc["text"])
+        )
 
     docs = pq.read_table(data_root / "sf0.01" / "documents.parquet").to_pylist()
     found = queries.secret_spans(spark, str(data_root / "sf0.01")).collect()

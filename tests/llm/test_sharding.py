@@ -21,7 +21,9 @@ def test_shards_equal_splitting_bucket_by_bucket(spark):
     rows = assigned.collect()
     assert not runs_python(assigned)
     assert {row.doc_id: row.shard_prefix for row in rows} == by_splitting(hashed, 100) and len(rows) == 3000
-    assert all(row.shard_id == int(f"1{row.shard_prefix}", 2) and row.shard_depth == len(row.shard_prefix) for row in rows)
+    assert all(
+        row.shard_id == int(f"1{row.shard_prefix}", 2) and row.shard_depth == len(row.shard_prefix) for row in rows
+    )
 
 
 def test_odd_rows_and_a_hot_id_are_written_within_the_limit(spark, tmp_path):
@@ -30,7 +32,9 @@ def test_odd_rows_and_a_hot_id_are_written_within_the_limit(spark, tmp_path):
     shards = defaultdict(list)
     for row in stored:
         shards[row.shard_id, row.shard_bytes, row.shard_rows].append(len((row.text or "").encode()))
-    assert Counter((row.doc_id, row.text, row._hash, row.low) for row in stored) == Counter((*r, "_hash", "low") for r in rows)
+    assert Counter(
+        (row.doc_id, row.text, row._hash, row.low) for row in stored
+    ) == Counter((*r, "_hash", "low") for r in rows)
     assert all((sum(sizes), len(sizes)) == shard[1:] for shard, sizes in shards.items())
     assert all(sum(sizes) <= 4000 or len(sizes) == 1 for sizes in shards.values())
     assert len(list((tmp_path / "shards").glob("shard_id=*"))) == len(shards)

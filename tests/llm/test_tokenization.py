@@ -13,7 +13,9 @@ from freightmart.llm.tokenization import BytePairCodec, decode_ids, encode_texts
 from tests.llm.corpora import as_list, corpus, odd_rows, texts_of
 
 TRICKY = ["'", "s", "t", "re", "ll", "S", " ", "  ", "\n", "\t", "\x85", " ", " ", "\x1c", "1", "²", "é", "!", "😀"]
-TEXTS = st.text() | st.lists(st.sampled_from([*TRICKY, "<|endoftext|>", "<|", "endoftext|>", "a" * 30, "=" * 30])).map("".join)
+TEXTS = st.text() | st.lists(
+    st.sampled_from([*TRICKY, "<|endoftext|>", "<|", "endoftext|>", "a" * 30, "=" * 30])
+).map("".join)
 
 
 def ids_of(packed: bytes) -> list[int]:
@@ -24,7 +26,9 @@ def ids_of(packed: bytes) -> list[int]:
 @given(texts=st.lists(TEXTS, min_size=1, max_size=5))
 def test_ids_equal_the_library_and_decode_to_the_text(codec, library_tokenizer, texts):
     encoded = codec.encode(texts_of(texts)).to_pylist()
-    assert list(map(ids_of, encoded)) == [library_tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert list(map(ids_of, encoded)) == [
+        library_tokenizer.encode(text, add_special_tokens=False).ids for text in texts
+    ]
     assert codec.decode(texts_of(encoded)).to_pylist() == texts
 
 
@@ -48,13 +52,17 @@ def test_only_a_wrong_proposal_is_merged(monkeypatch):
     table = MergeTable([*(bytes([byte]) for byte in range(256)), b"bc", b"ab"], np.array([(b, c, 256), (a, b, 257)]))
     merged, merge_exactly = [], table.merge_exactly
     monkeypatch.setattr(table, "merge_exactly", lambda *given: (merged.extend(given[1]), merge_exactly(*given)))
-    assert list(map(ids_of, as_list(table.encode(texts_of(["abab", "abc", "bca"]))))) == [[257, 257], [a, 256], [256, a]]
+    assert list(
+        map(ids_of, as_list(table.encode(texts_of(["abab", "abc", "bca"]))))
+    ) == [[257, 257], [a, 256], [256, a]]
     assert merged == [1]
 
 
 def test_runs_of_one_letter_merge_from_the_left(codec, library_tokenizer):
     texts = [letter * count for letter, count in itertools.product("a0.-\n", range(1, 70))]
-    assert list(map(ids_of, codec.encode(texts_of(texts)).to_pylist())) == [library_tokenizer.encode(t).ids for t in texts]
+    assert list(map(ids_of, codec.encode(texts_of(texts)).to_pylist())) == [
+        library_tokenizer.encode(t).ids for t in texts
+    ]
 
 
 def test_another_kind_of_vocabulary_is_refused():
@@ -73,7 +81,11 @@ def test_odd_rows_make_the_round_trip(spark, codec, library_tokenizer):
 def test_report_equals_the_library(spark, data_root, library_tokenizer):
     def described(doc: dict) -> tuple:
         ids = np.array(library_tokenizer.encode(doc["text"], add_special_tokens=False).ids, "<u4")
-        return doc["doc_id"], len(ids), hashlib.sha256(ids).hexdigest(), hashlib.sha256(doc["text"].encode()).hexdigest()
+        return doc["doc_id"], len(ids), hashlib.sha256(ids).hexdigest(), hashlib.sha256(doc["text"].encode()).hexdigest(
+            
+        )
 
     docs = pq.read_table(data_root / "sf0.01" / "documents.parquet").to_pylist()
-    assert sorted(map(tuple, queries.token_round_trip(spark, str(data_root / "sf0.01")).collect())) == sorted(map(described, docs))
+    assert sorted(
+        map(tuple, queries.token_round_trip(spark, str(data_root / "sf0.01")).collect())
+    ) == sorted(map(described, docs))

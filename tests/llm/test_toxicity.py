@@ -37,13 +37,17 @@ def model(spark):
 def test_gradients_equal_finite_differences():
     choose = np.random.default_rng(0)
     weights = {name: choose.normal(size=values.shape) for name, values in initial_weights(3, 2, choose).items()}
-    inputs, present, d_logits = choose.normal(size=(5, 3, 4)), np.arange(5)[:, None] < [5, 3, 1, 4], choose.normal(size=4)
+    inputs, present, d_logits = choose.normal(size=(5, 3, 4)), np.arange(5)[:, None] < [5, 3, 1, 4], choose.normal(
+        size=4
+    )
     gradients, d_inputs = Pass(weights, inputs, present, remember=True).gradients(d_logits)
     for values, gradient in [*((weights[name], gradients[name]) for name in weights), (inputs, d_inputs)]:
         before = Pass(weights, inputs, present).logits
         nudge = 1e-7 * choose.normal(size=values.shape)
         values += nudge
-        assert (Pass(weights, inputs, present).logits - before) @ d_logits == pytest.approx((gradient * nudge).sum(), rel=1e-3)
+        assert (Pass(weights, inputs, present).logits - before) @ d_logits == pytest.approx(
+            (gradient * nudge).sum(), rel=1e-3
+        )
         values -= nudge
 
 
@@ -51,7 +55,9 @@ def test_padding_changes_nothing_and_order_does():
     choose = np.random.default_rng(0)
     weights, inputs = initial_weights(3, 4, choose), choose.normal(size=(6, 3, 1))
     whole = np.ones((4, 1), bool)
-    assert Pass(weights, inputs, np.arange(6)[:, None] < 4).logits == pytest.approx(Pass(weights, inputs[:4], whole).logits)
+    assert Pass(weights, inputs, np.arange(6)[:, None] < 4).logits == pytest.approx(
+        Pass(weights, inputs[:4], whole).logits
+    )
     assert Pass(weights, inputs[3::-1], whole).logits != pytest.approx(Pass(weights, inputs[:4], whole).logits)
 
 
@@ -98,4 +104,5 @@ def test_report_is_accurate_on_held_out_documents(spark, data_root):
     found = queries.toxicity_scores(spark, str(data_root / "sf0.01")).collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in found)
     for label, least in ((0, 0.95), (1, 0.8)):
-        assert np.mean([row.predicted == label for row in found if row.held_out and truth.get(row.doc_id) == label]) >= least
+        unseen = [row for row in found if row.held_out and truth.get(row.doc_id) == label]
+        assert np.mean([row.predicted == label for row in unseen]) >= least
