@@ -5,6 +5,8 @@ holds. Secrets in what is left are redacted, and the result is tokenised and pac
 Parquet and read back as the next one's input, so no stage is ever computed twice.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from freightmart.llm.repeated_passages import remove_repeated_passages
 from freightmart.llm.secret_scan import redact_secrets
 from freightmart.llm.tokenization import BytePairCodec, encode_texts
 from freightmart.llm.toxicity import drop_toxic
-from freightmart.sources.scratch import keep_only_result
+from freightmart.sources.scratch import scratch_folder, scratch_scope
 
 
 def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,16 +59,20 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages in turn to the table ``documents`` in ``sf_dir``."""
-
-    @keep_only_result
-    def all_stages(docs: DataFrame) -> DataFrame:
-        *cleaning, (_, last) = STAGES
-        for _, stage in cleaning:
-            docs = keep_only_result(lambda rows, stage=stage: stage(spark, rows, sf_dir))(docs)
-        return last(spark, docs, sf_dir)
-
-    return all_stages(read_table(spark, sf_dir))
+    """Apply the stages in turn to the table ``documents`` in ``sf_dir``. Only the last one's output is kept."""
+    *cleaning, last = (stage for _, stage in STAGES)
+    docs, result_folder = read_table(spark, sf_dir), scratch_folder(spark)
+    with scratch_scope(spark):
+        for stage in cleaning:
+            docs = _run_stage(stage, docs, sf_dir, scratch_folder(spark))
+        return _run_stage(last, docs, sf_dir, result_folder)
+
+
+def _run_stage(stage: Callable[..., DataFrame], docs: DataFrame, sf_dir: str, folder: str) -> DataFrame:
+    spark, path = docs.sparkSession, f"{folder}/{stage.__name__}"
+    with scratch_scope(spark):
+        stage(spark, docs, sf_dir).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
