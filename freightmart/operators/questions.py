@@ -99,35 +99,41 @@ class Question:
 
     @property
     def order(self) -> list[Column]:
-        by_measure = [
-            (F.desc_nulls_last if self.descending else F.asc_nulls_last)(self.ranked_by)
-        ] if self.ranked_by else []
+        direction = F.desc_nulls_last if self.descending else F.asc_nulls_last
+        by_measure = [direction(self.ranked_by)] if self.ranked_by else []
         return [*by_measure, *map(F.col, self.dimensions)]
 
 
 class _Words:
     """The part of a question that has not been understood yet. What is taken leaves a gap, so positions stay."""
 
-    def __init__(self, text: str):
-        self.rest = " ".join(re.findall(r"[\w-]+(?:\.\d+)?|[→<>=\0]", text))
+    def __init__(self, text: str, names: Collection[Name]):
+        self.text = text
+        rest, self.named = _take_names(text.lower(), names)
+        self.rest = " ".join(re.findall(r"[\w-]+(?:\.\d+)?|[→<>=\0]", rest))
 
     def take(self, pattern: str) -> list[re.Match]:
         phrase = re.compile(rf"(?<!\S)(?:{pattern})(?!\S)")
         found, self.rest = list(phrase.finditer(self.rest)), phrase.sub(lambda match: "\0" * len(match[0]), self.rest)
         return found
 
-    def take_meanings[T](self, vocabulary: Mapping[str, T]) -> list[tuple[int, T]]:
-        """The position and meaning of each phrase of the vocabulary, in the order of the question."""
-        return sorted(
-            (match.start(), meaning) for pattern, meaning in vocabulary.items() for match in self.take(pattern)
-        )
+    def take_meanings[T](self, vocabulary: Mapping[str, T]) -> dict[int, T]:
+        """The meaning of each phrase of the vocabulary by its position, in the order of the question."""
+        found = {match.start(): meaning for pattern, meaning in vocabulary.items() for match in self.take(pattern)}
+        return dict(sorted(found.items()))
+
+    def follows(self, pattern: str, position: int) -> bool:
+        return bool(re.search(rf"\b(?:{pattern}) $", self.rest[:position]))
+
+    def require_all_understood(self) -> None:
+        """Refuse a word that means nothing here, and a preposition that nothing understood follows."""
+        unknown = [word for word in self.rest.replace("\0", " ").split() if word not in _FILLER]
+        dangling = [f"{word} ..." for word in self.rest.rpartition("\0")[2].split() if word in ("with", "on", "by")]
+        self.refuse_if(unknown or dangling, f"not understood: {', '.join(unknown or dangling)}")
 
-    def unknown(self) -> list[str]:
-        """The words that mean nothing here, and a preposition that nothing understood follows."""
-        strange = [word for word in self.rest.replace("\0", " ").split() if word not in _FILLER]
-        return strange or [
-            f"{word} ..." for word in self.rest.rpartition("\0")[2].split() if word in ("with", "on", "by")
-        ]
+    def refuse_if(self, applies: object, reason: str) -> None:
+        if applies:
+            raise ValueError(f"Cannot answer {self.text!r}; {reason}")
 
 
 def find_names(movements: DataFrame, texts: Sequence[str]) -> list[Name]:
@@ -141,63 +147,46 @@ def find_names(movements: DataFrame, texts: Sequence[str]) -> list[Name]:
 
 def interpret(text: str, names: Collection[Name] = ()) -> Question:
     """Map a question to measures, dimensions, filters and a ranking, or raise ``ValueError`` with the reason."""
-    rest, named = _take_names(text.lower(), names)
-    words = _Words(rest)
-    limits = [
-        m[1] for m in words.take(r"(?:under|below) (\d+(?:\.\d+)?) (?:percent )?(?:utili[sz]ed|utili[sz]ation|full)")
-    ]
-    limits += [UNDER_UTILISED_PCT for _ in words.take(r"under-?utili[sz]ed")]
-    conditions = [f"utilisation_pct BETWEEN 0 AND 100 AND utilisation_pct < {limit}" for limit in limits]
+    words = _Words(text, names)
+    conditions = _take_utilisation_limits(words)
     latest_month = bool(words.take(r"(?:last|latest) month"))
-    spans = words.take(
-        rf"(?:from )?({_MONTH}|\d{{4}}) (?:to|until) ({_MONTH}|\d{{4}})"
-    ) if "compare" not in rest else []
-    spans += words.take(rf"between ({_MONTH}|\d{{4}}) and ({_MONTH}|\d{{4}})")
-    conditions += [f"financial_period BETWEEN '{_period(m[1], '01')}' AND '{_period(m[2], '12')}'" for m in spans]
-    counts = [int(match[0]) for match in words.take(r"(?:(?<=top )|(?<=bottom ))\d{1,9}|\d{1,3}")]
-    named += [("financial_period", _period(match[0])) for match in words.take(_MONTH)]
-    named += [("year", match[0]) for match in words.take(r"\d{4}")]
-    chosen = _by_column([*named, *(meaning for _, meaning in words.take_meanings(_VALUES))])
+    spans = _take_time_spans(words)
+    counts = words.take(r"(?:(?<=top )|(?<=bottom ))\d{1,9}|\d{1,3}")
+    chosen = _take_values(words)
     measures, directions = words.take_meanings(_MEASURES), words.take_meanings(_DESCENDING)
-    dimensions = [name for _, name in words.take_meanings(_DIMENSIONS)]
-    dimensions += [column for column, values in chosen.items() if len(values) > 1]
-    feeds = set(chosen.get("feed") or _feeds_of(chosen.get("mode", ())))
-    unrecorded = sorted(feeds.intersection(_WITHOUT_COMMODITY)) if "commodity" in chosen else []
-    lists_anomalies = ANOMALIES in dict(measures).values()
-
-    refusals = {
-        f"not understood: {', '.join(words.unknown())}": words.unknown(),
-        "it names no measure, such as cost, cost per tonne, tonnage, loads or utilisation": not measures,
-        "it asks for both ends of a ranking": len(set(dict(directions).values())) > 1,
-        "it does not say what to rank, such as lanes or carriers": directions and not (dimensions or lists_anomalies),
-        "a number must be the length of one ranking": len(counts) > bool(directions),
-        "it names the time in more than one way": latest_month + len(spans) + len(
-            {"year", "financial_period"} & {*chosen}
-        ) > 1,
-        "road feeds record no commodity": unrecorded and feeds == set(unrecorded),
-        "anomalies are only listed, the greatest impact first": lists_anomalies
-        and (
-            len(measures) > 1 or dimensions or False in dict(directions).values() or re.search("many|much|total", rest)
-        ),
-    }
-    if reason := next((reason for reason, applies in refusals.items() if applies), None):
-        raise ValueError(f"Cannot answer {text!r}; {reason}")
+    subjects = words.take_meanings(_DIMENSIONS)
+    words.require_all_understood()
+
+    words.refuse_if(not measures, "it names no measure, such as cost, cost per tonne, tonnage, loads or utilisation")
+    words.refuse_if(any(words.follows("how many", at) for at in subjects), "only loads and tonnes can be counted")
+    times = latest_month + len(spans) + ("year" in chosen) + ("financial_period" in chosen)
+    words.refuse_if(times > 1, "it names the time in more than one way")
+    words.refuse_if(len(set(directions.values())) > 1, "it asks for both ends of a ranking")
+    words.refuse_if(len(counts) > bool(directions), "a number must be the length of one ranking")
+    compared = [column for column, values in chosen.items() if len(values) > 1]
+    if ANOMALIES in measures.values():
+        is_summed = len(measures) > 1 or subjects or compared or re.search("many|much|total", words.rest)
+        words.refuse_if(is_summed or not all(directions.values()), "anomalies are only listed, the greatest first")
+        dimensions = ["rule_id", "feed", "carrier", "lane"]
+    else:
+        counts_a_measure = any(count.end() + 1 in measures for count in counts)
+        is_unclear = directions and (len(set(subjects.values())) != 1 or counts_a_measure)
+        words.refuse_if(is_unclear, "it must say what to rank, one thing such as lanes or carriers")
+        dimensions = ["financial_period"] * latest_month + [*subjects.values(), *compared]
 
     # Beside a feed that records commodities, one that does not is taken whole, and its rows show that they have none.
+    unrecorded = _feeds_without_commodity(words, chosen)
     taken_whole = {"commodity": f" OR {one_of('feed', unrecorded)}"}
     conditions += [f"({one_of(column, values)}{taken_whole.get(column, '')})" for column, values in chosen.items()]
-    slices = [
-        "rule_id", "feed", "carrier", "lane"
-    ] if lists_anomalies else ["financial_period"] * latest_month + dimensions
     return Question(
         text,
-        measures=tuple(dict.fromkeys(name for _, name in measures)),
-        dimensions=tuple(dict.fromkeys(slices + ["commodity"] * bool(unrecorded))),
-        conditions=tuple(conditions),
+        measures=tuple(dict.fromkeys(measures.values())),
+        dimensions=tuple(dict.fromkeys(dimensions + ["commodity"] * bool(unrecorded))),
+        conditions=(*conditions, *spans),
         latest_month=latest_month,
-        ranked_by=_ranked_measure(words, measures, directions[-1][0]) if directions else None,
-        descending=all(dict(directions).values()),
-        top=counts[0] if counts else None,
+        ranked_by=_ranked_measure(words, measures, max(directions)) if directions else None,
+        descending=all(directions.values()),
+        top=int(counts[0][0]) if counts else None,
     )
 
 
@@ -246,10 +235,26 @@ def _take_names(text: str, names: Collection[Name]) -> tuple[str, list[tuple[str
     return text, taken
 
 
-def _by_column(named: Sequence[tuple[str, str]]) -> dict[str, list[str]]:
+def _take_utilisation_limits(words: _Words) -> list[str]:
+    stated = words.take(r"(?:under|below) (\d+(?:\.\d+)?) (?:percent )?(?:utili[sz]ed|utili[sz]ation|full)")
+    limits = [match[1] for match in stated] + [UNDER_UTILISED_PCT for _ in words.take(r"under-?utili[sz]ed")]
+    return [f"utilisation_pct BETWEEN 0 AND 100 AND utilisation_pct < {limit}" for limit in limits]
+
+
+def _take_time_spans(words: _Words) -> list[str]:
+    """Conditions for ranges of months or years. To compare one month to another is no range."""
+    end = rf"({_MONTH}|\d{{4}})"
+    lead = "from " if "compare" in words.rest else "(?:from )?"
+    spans = words.take(f"{lead}{end} (?:to|until) {end}") + words.take(f"between {end} and {end}")
+    return [f"financial_period BETWEEN '{_period(span[1], '01')}' AND '{_period(span[2], '12')}'" for span in spans]
+
+
+def _take_values(words: _Words) -> dict[str, list[str]]:
     """The values named for each column. Beside a feed, a mode stands for its feeds, so that they can be compared."""
+    months = [("financial_period", _period(match[0])) for match in words.take(_MONTH)]
+    years = [("year", match[0]) for match in words.take(r"\d{4}")]
     chosen: dict[str, list[str]] = {}
-    for column, value in dict.fromkeys(named):
+    for column, value in dict.fromkeys([*words.named, *months, *years, *words.take_meanings(_VALUES).values()]):
         chosen.setdefault(column, []).append(value)
     if "feed" in chosen:
         chosen["feed"] += _feeds_of(chosen.pop("mode", ()))
@@ -260,12 +265,19 @@ def _feeds_of(modes: Collection[str]) -> list[str]:
     return [feed for mode in modes for feed in _FEEDS_OF_MODE.get(mode, ())]
 
 
-def _ranked_measure(words: _Words, measures: Sequence[tuple[int, str]], direction_at: int) -> str:
+def _feeds_without_commodity(words: _Words, chosen: Mapping[str, list[str]]) -> list[str]:
+    """The feeds asked about to which the question's commodity cannot apply. They must not be the only ones."""
+    feeds = set(chosen.get("feed") or _feeds_of(chosen.get("mode", ()))) if "commodity" in chosen else set()
+    words.refuse_if(feeds and feeds.issubset(_WITHOUT_COMMODITY), "road feeds record no commodity")
+    return sorted(feeds.intersection(_WITHOUT_COMMODITY))
+
+
+def _ranked_measure(words: _Words, measures: Mapping[int, str], direction_at: int) -> str:
     """The measure after "by", else the one right behind the word that ranks, else the one before it, else the first."""
-    after_by = [name for at, name in measures if re.search(r"\bby (total )?$", words.rest[:at])]
-    right_behind = [name for at, name in measures if re.fullmatch(r"\0+ (total )?", words.rest[direction_at:at])]
-    before = [name for at, name in reversed(measures) if at < direction_at]
-    return [*after_by, *right_behind, *before, measures[0][1]][0]
+    after_by = [name for at, name in measures.items() if words.follows("by|by total", at)]
+    behind = [name for at, name in measures.items() if re.fullmatch(r"\0+ (total )?", words.rest[direction_at:at])]
+    before = [name for at, name in reversed(measures.items()) if at < direction_at]
+    return [*after_by, *behind, *before, *measures.values()][0]
 
 
 def _period(phrase: str, month_of_year: str = "") -> str:

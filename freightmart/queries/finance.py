@@ -191,9 +191,9 @@ def answer_everyday_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     for number, (text, about) in enumerate(EVERYDAY_QUESTIONS.items(), 1):
         if not about:
             asked[number] = text, None
-        elif busiest := top(
-            totals(desk.movements.where(f"{about} <> ''"), ["loads"], [about]), 1, "loads", about
-        ).first():
+            continue
+        loads = totals(desk.movements.where(f"{about} <> ''"), ["loads"], [about])
+        if busiest := top(loads, 1, "loads", about).first():
             asked[number] = text.format(busiest[about]), busiest[about]
     answers = desk.ask([text for text, _ in asked.values()])
     return union_all(

@@ -92,6 +92,9 @@ def test_a_ranking_without_a_number_is_whole(spark):
         ("How many tonnes of ore by UK road?", "no commodity"),
         ("Which 5 loads cost the most?", "what to rank"),
         ("Which carriers have the highest and lowest cost?", "both ends"),
+        ("Top 5 loads by cost for each carrier", "what to rank"),
+        ("Top 3 carriers by cost in each month", "one thing"),
+        ("How many carriers did we pay?", "can be counted"),
         ("Cost of 5 lanes", "one ranking"),
         ("Cost last month in 2024", "more than one way"),
         ("How many anomalies?", "only listed"),

@@ -123,9 +123,8 @@ def test_a_rate_card_is_the_line_through_the_bills(spark, tables):
         costs = ((miles, 50 + 2 * miles + off) for miles in range(10, 160, 10) for off in (-3, 3))
         return [leg(carrier_name=carrier, order_distance=str(miles), purchase_cost=str(cost)) for miles, cost in costs]
 
-    (card,) = savings.carrier_rate_cards(
-        spark, tables(raw_road_uk=load("road_uk", "a", bills("Abe") + bills("Few")[1:]))
-    ).collect()
+    folder = tables(raw_road_uk=load("road_uk", "a", bills("Abe") + bills("Few")[1:]))
+    (card,) = savings.carrier_rate_cards(spark, folder).collect()
     assert card[:3] == ("road_uk", "Abe", 30) and card[3:] == pytest.approx((50, 2, 3))
 
 
