@@ -19,7 +19,8 @@ from freightmart.sources.folder import TableFolder
 from freightmart.sources.scratch import scratch_folder
 
 DEFAULT_FILE_BUCKETS = 16
-_BUCKET_BYTES = 256 * 1024**2
+# Of all the months in a source together.
+_BUCKET_BYTES = 4 * 1024**3
 _REWRITE_PATIENCE_SECONDS = 3600
 
 

@@ -7,6 +7,9 @@ from freightmart.session import build_session
 from freightmart.sources.warehouse import Warehouse
 from tests.builders import write_folder
 
+# Without Hadoop's native library, every local file that is written starts a process.
+_JVM_OPTIONS = ("-XX:ReservedCodeCacheSize=512m", "-XX:+UseParallelGC", "-Djdk.lang.Process.launchMechanism=VFORK")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -16,7 +19,7 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             # Planning and compiling, not data, is what takes time here.
-            "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+            "spark.driver.extraJavaOptions": " ".join(_JVM_OPTIONS),
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.ui.explainMode": "simple",
             "spark.sql.ui.retainedExecutions": "10",

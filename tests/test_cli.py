@@ -51,6 +51,7 @@ def test_a_failed_drop_is_reported_after_the_good_ones_have_landed(spark, tmp_pa
     folder, root = tmp_path / "drops/landing/rail", str(tmp_path / "warehouse")
     folder.mkdir(parents=True)
     good = upload(1, [train()])[2]
+    # The damage is made up for the test.
     for name, content in {"good": good, "torn": good[:99], "empty 100% #1": b"", "_hidden": good}.items():
         (folder / f"{name}.xlsx").write_bytes(content)
     main(["set-up", "--input", str(Path(__file__).parents[1] / "seeds"), "--warehouse", root, "--file-buckets", "1"])
