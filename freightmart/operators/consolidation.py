@@ -23,7 +23,7 @@ def consolidate(movements: DataFrame) -> DataFrame:
     """Per pool of two or more part loads, the vehicles they would need together and the share of cost saved.
 
     A pool is a feed, lane, day and vehicle capacity. Most pools fit one vehicle or have two loads, and need no packing.
-    First-fit decreasing is sequential, so each of the others goes to one task, as sixteen bytes per distinct weight.
+    First-fit decreasing is sequential, so each of the others goes to one task, as compact arrays of distinct weights.
     """
     part_loads = movements.where(
         f"{IN_SCOPE} AND {PRICED} AND capacity_tonnes > 0 AND utilisation_pct < {PART_LOAD_PCT} AND {BOTH_ENDS_KNOWN}"
