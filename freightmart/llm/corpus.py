@@ -13,6 +13,9 @@ TEXT = "make_valid_utf8(coalesce(text, ''))"
 # Tells rows apart even where ids repeat or are null: structs with null fields still compare as equal.
 ROW_KEY = "named_struct('doc_id', doc_id, 'text_hash', xxhash64(text))"
 
+BATCH_BYTES = 6 * 1024**2
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -39,10 +42,25 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return rows.withColumns({field: F.col(name)[field] for field in rows.schema[name].dataType.names}).drop(name)
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark hand texts to Python a few megabytes at a time, unless the session has a limit of its own.
+
+    Its default of 10,000 rows suits narrow rows. With whole documents, the buffers on both sides would take hundreds of
+    megabytes per core. Plans run later than they are made, so the setting stays with the session.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
 def per_text(function: Callable[[Texts], pa.Array], returns: str, chunk_bytes: int, text: str = TEXT) -> Column:
     """A column computed by a vectorised ``function``, which sees about ``chunk_bytes`` of whole texts at a time."""
 
     def apply(column: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(chunk) for chunk in Texts.of(column).chunks(chunk_bytes)])
+        result = pa.concat_arrays([function(chunk) for chunk in Texts.of(column).chunks(chunk_bytes)])
+        # A worker outlives its task, and would otherwise hold the peaks of both allocators through all later stages.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+        return result
 
+    limit_batches(SparkSession.active())
     return F.arrow_udf(apply, returns)(F.expr(text))

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 
 from freightmart.frames import aggregate, join_lookup
 from freightmart.llm.arrays import eight_bytes_at, numbered, reduce_items, struct_array
-from freightmart.llm.corpus import TEXT, per_text, with_fields
+from freightmart.llm.corpus import TEXT, limit_batches, per_text, with_fields
 from freightmart.llm.texts import Texts
 from freightmart.sources.scratch import materialise, scratch_scope
 
@@ -99,6 +99,7 @@ def learn_languages(labelled: DataFrame, order: int = 4, max_entries: int = 1_00
     if not 0 <= order <= 6:
         raise ValueError("order must be from 0 to 6.")
     texts = labelled.where("lang IS NOT NULL").selectExpr("string(lang) AS lang", f"{TEXT} AS text")
+    limit_batches(labelled.sparkSession)
     seen = texts.mapInArrow(partial(_count_strings, order=order), "lang string, gram long, seen long")
     suffixes = ", ".join(f"gram & {(1 << 8 * n) - 1}L | {1 << 8 * n}L" for n in range(1, order + 2))
     longest = aggregate(seen, ["lang", "gram"], {"seen": "sum(seen)"})

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from freightmart.frames import aggregate, join_skewed_lookup
 from freightmart.functions.binding import let
-from freightmart.llm.corpus import TEXT, spare_name
+from freightmart.llm.corpus import TEXT, limit_batches, spare_name
 from freightmart.llm.expressions import between, union_of
 from freightmart.llm.parcels import FAN_OUT, PARCEL, Post
 from freightmart.llm.passage_search import ANCHOR, VERDICT, PassageSearch
@@ -87,6 +87,7 @@ def _spans_by_text(docs: DataFrame, length: int, block_bytes: int) -> DataFrame:
     count = math.ceil((texts.selectExpr("sum(length(bytes))").first()[0] or 1) / block_bytes)
     post = Post(count, FAN_OUT)
     search = PassageSearch(length, post)
+    limit_batches(docs.sparkSession)
     parts = texts.mapInArrow(partial(_distinct_parts, step=max(block_bytes // 8, 1), length=length), _PARTS)
     blocks = parts.withColumn("block", F.expr(f"int(pmod(xxhash64(text_key, offset), {count}))")).groupBy("block")
 

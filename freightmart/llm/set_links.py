@@ -62,7 +62,7 @@ def _compare_tile(tile: pa.Table, percent: int) -> pa.Table:
     sets = Texts.of(tile["shingles"].take(first))
     sizes = sets.lengths // 8
     shared = _intersection_sizes(sets.data.view(np.int64), sizes)
-    left, right = np.nonzero(np.triu((100 + percent) * shared >= percent * (sizes[:, None] + sizes), 1))
+    left, right = _links(shared, sizes, percent)
     root = lowest_connected(len(ids), left, right)
 
     is_core, is_stray = tile["is_core"].to_numpy()[first], np.ones(len(ids), bool)
@@ -74,6 +74,15 @@ def _compare_tile(tile: pa.Table, percent: int) -> pa.Table:
     return pa.table({"group_id": group, "set_id": ids, "root": ids[root], "n_shingles": sizes, "is_stray": is_stray})
 
 
+def _links(shared: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Row by row, so that no second matrix is needed."""
+    earlier = [
+        np.flatnonzero(100.0 * common[:row] >= percent * (sizes[row] + sizes[:row] - common[:row])).astype(np.int32)
+        for row, common in enumerate(shared)
+    ]
+    return np.repeat(np.arange(len(sizes), dtype=np.int32), list(map(len, earlier))), np.concatenate(earlier)
+
+
 def _intersection_sizes(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The shingles common to each two different sets: the incidence matrix times itself, some columns at a time."""
     numbers, _ = numbered(shingles)
@@ -81,10 +90,10 @@ def _intersection_sizes(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     wanted = is_shared[numbers]
     rows, columns = np.repeat(np.arange(len(sizes)), sizes)[wanted], (np.cumsum(is_shared) - 1)[numbers[wanted]]
     total, step = int(is_shared.sum()), _MATRIX_CELLS // len(sizes)
-    shared = np.zeros((len(sizes), len(sizes)))
+    shared = np.zeros((len(sizes), len(sizes)), np.int32)
     for first in range(0, total, step):
         incidence = np.zeros((len(sizes), min(step, total - first)), np.float32)
         inside = (first <= columns) & (columns < first + step)
         incidence[rows[inside], columns[inside] - first] = 1
-        shared += incidence @ incidence.T
+        np.add(shared, incidence @ incidence.T, out=shared, casting="unsafe")
     return shared

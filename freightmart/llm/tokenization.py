@@ -15,14 +15,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freightmart.llm.byte_pairs import MergeTable
-from freightmart.llm.corpus import per_text
+from freightmart.llm.corpus import BATCH_BYTES, per_text
 from freightmart.llm.texts import Texts
 from freightmart.llm.word_splitting import WordSplitter
 
 ID_BYTES = 4
 
-# Each distinct word is encoded once per this much text, which is split into words in smaller steps.
-_SHARING_BYTES = 16 * 1024**2
+# Each distinct word is encoded once per batch, which is split into words in smaller steps.
 _STEP_BYTES = 256 * 1024
 
 # A vocabulary file writes these bytes as the characters with the same codes, and the others as U+0100 and onwards.
@@ -80,7 +79,7 @@ def encode_texts(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
 
     Where a text spells out one of the vocabulary's special tokens, it gets that token's id.
     """
-    encoded = docs.withColumn("ids", per_text(codec.encode, "binary", _SHARING_BYTES))
+    encoded = docs.withColumn("ids", per_text(codec.encode, "binary", BATCH_BYTES))
     return encoded.withColumn("n_tokens", F.expr(f"length(ids) div {ID_BYTES}"))
 
 
