@@ -55,19 +55,29 @@ def join_dimension(rows: DataFrame, dimension: DataFrame, on: Sequence[str]) ->
 
 
 def join_skewed_lookup(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], weight: str, how: Literal["inner", "left"] = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    weight: str,
+    how: Literal["inner", "left"] = "inner",
+    can_match: str = "true",
 ) -> DataFrame:
     """Join a stored ``lookup`` with one row per key, whose ``weight`` column tells how many rows each key has.
 
     If the lookup is too large to broadcast, its heaviest keys are broadcast all the same and their rows stay where
     they are. Only the rows of the light keys are shuffled, and none of those holds over 1 in ``HOT_KEYS`` of the
     weight. ``rows`` is then scanned twice, so it should be stored as well.
+
+    A key that the lookup lacks has no weight, yet it may be hot. Give a condition ``can_match`` that such rows fail,
+    and they stay where they are too.
     """
     if planned_bytes(lookup) <= BROADCAST_LIMIT_BYTES:
         return join_lookup(rows, lookup.drop(weight), on, how)
-    hot = F.broadcast(lookup.orderBy(F.desc(weight), *on).limit(HOT_KEYS).drop(weight))
-    light_rows = rows.join(hot, list(on), "left_anti")
-    return rows.join(hot, list(on)).unionByName(light_rows.join(lookup.drop(weight), list(on), how))
+    hot = F.broadcast(lookup.orderBy(F.desc(weight), *on).limit(HOT_KEYS).withColumn(weight, F.lit(True)))
+    stays = hot[weight].isNotNull() | F.expr(f"({can_match}) IS NOT TRUE")
+    in_place = rows.join(hot, list(on), how).where(stays).drop(hot[weight])
+    light_rows = rows.where(can_match).join(hot, list(on), "left_anti")
+    return in_place.unionByName(light_rows.join(lookup.drop(weight), list(on), how))
 
 
 def join_skewed_matches(rows: DataFrame, matches: DataFrame, on: Sequence[str], weight: str) -> DataFrame:

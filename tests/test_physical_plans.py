@@ -105,6 +105,19 @@ def test_a_hot_key_is_split_when_the_lookup_cannot_be_broadcast(spark, plan_of,
     assert "skew=true" in plan_of(joined)
 
 
+def test_rows_that_cannot_match_stay_where_they_are(spark, settings, monkeypatch):
+    settings("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(frames, "BROADCAST_LIMIT_BYTES", -1)
+    monkeypatch.setattr(frames, "HOT_KEYS", 2)
+    rows = spark.range(0, 300, 1, 5).selectExpr("id", "if(id % 3 = 0, NULL, id) AS key", "'own' AS weight")
+    lookup = materialise(spark.range(200).selectExpr("id AS key", "-id AS value", "id AS weight"))
+    joined = frames.join_skewed_lookup(rows, lookup, ["key"], "weight", "left", can_match="key >= 0")
+    found = joined.selectExpr("*", "spark_partition_id() AS task").collect()
+    expected = [(n, -n if n % 3 and n < 200 else None, "own") for n in range(300)]
+    assert sorted((row.id, row.value, row.weight) for row in found) == expected
+    assert len({row.task for row in found if row.key is None}) == 5
+
+
 def test_a_file_with_a_third_of_all_rows_is_written_by_many_tasks(spark, warehouse, tiny_partitions):
     rows = spark.range(0, 90_000, numPartitions=16).selectExpr(
         *("'rail' AS feed", "string(if(id % 3 = 0, 0, id % 500)) AS source_file", "now() AS ingested_at"),
