@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from freightmart.frames import aggregate, join_lookup
+from freightmart.frames import aggregate, join_skewed_lookup
 from freightmart.sources.scratch import materialise
 
 
@@ -11,12 +11,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     In each round a vertex's lowest edge moves on to its grandparent, and any other edge to the lowest neighbours of its
     two ends. Edges never multiply, no task sees a whole component, and a path of n vertices takes about log n rounds.
+    A root comes to hold all edges of its component, so the edges of the busiest vertices are joined where they lie.
     """
     edges = _stored(edges.selectExpr("child AS one", "parent AS other", "true AS has_moved"))
     while not edges.where("has_moved").isEmpty():
-        lowest = materialise(aggregate(edges, ["child"], {"lowest": "min(parent)"}))
-        known = join_lookup(edges, lowest, ["child"])
-        known = join_lookup(known, lowest.toDF("parent", "grandparent"), ["parent"], "left")
+        vertices = _vertices(edges)
+        known = join_skewed_lookup(edges, vertices.toDF("child", "lowest", "degree"), ["child"], "degree")
+        known = join_skewed_lookup(known, vertices.toDF("parent", "grandparent", "degree"), ["parent"], "degree")
         edges = _stored(
             known.selectExpr(
                 "if(parent = lowest, child, lowest) AS one",
@@ -27,6 +28,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("child AS vertex", "parent AS root")
 
 
+def _vertices(edges: DataFrame) -> DataFrame:
+    """Each vertex, its lowest parent if it has any, and its number of edges."""
+    ends = edges.selectExpr("stack(2, child, parent, parent, NULL) AS (vertex, parent)")
+    return materialise(aggregate(ends, ["vertex"], {"lowest": "min(parent)", "degree": "count(*)"}))
+
+
 def _stored(edges: DataFrame) -> DataFrame:
     ends = ("greatest(one, other) AS child", "least(one, other) AS parent")
     downhill = edges.where("one != other").selectExpr(*ends, "has_moved")

@@ -56,7 +56,8 @@ def find_near_duplicates(
     roots = connected_components(confirm_links(members.drop("row_key"), full_sets, forest.percent, block_sets))
 
     classes = materialise(_least_documents(sets, roots))
-    judged = join_skewed_lookup(rows.drop("tokens", "sketch"), classes, ["set_key"], "copies", "left")
+    light = rows.drop("tokens", "sketch")
+    judged = join_skewed_lookup(light, classes, ["set_key"], "copies", "left", can_match="n_shingles > 0")
     component = "coalesce(component_id, doc_id)"
     return judged.selectExpr(
         "doc_id", "n_shingles", f"{component} AS component_id", f"doc_id <=> {component} AS kept", "row_key"
@@ -66,8 +67,10 @@ def find_near_duplicates(
 def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest(), shingle_words: int = 5) -> DataFrame:
     """The same columns, with only the least document of each group; of rows with equal id and words, only one."""
     key, verdict = spare_name(docs, "row_key"), spare_name(docs, "kept")
-    judged = find_near_duplicates(docs, forest, shingle_words).where("n_shingles > 0")
-    rows = aggregate(judged, [f"row_key AS {key}"], {verdict: "max(kept)", "copies": "count(*)"})
+    judged = find_near_duplicates(docs, forest, shingle_words)
+    # A row without words gets no verdict and always stays. Its repeats are counted so that the join knows their weight.
+    outcome = {verdict: "max(kept) FILTER (WHERE n_shingles > 0)", "copies": "count(*)"}
+    rows = aggregate(judged, [f"row_key AS {key}"], outcome)
     surplus = materialise(rows.where(f"copies > 1 OR NOT {verdict}"))
     marked = join_skewed_lookup(docs.withColumn(key, F.expr(ROW_KEY)), surplus, [key], "copies", "left")
     kept = marked.where(f"{verdict} IS NULL")

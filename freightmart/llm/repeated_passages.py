@@ -52,8 +52,9 @@ def find_repeated_passages(docs: DataFrame, length: int = PASSAGE_BYTES, block_b
     everything = f"array(named_struct('start', 0L, 'end', bigint(length({_BYTES}))))"
     spans = f"""CASE WHEN doc_id > {found}.first_doc THEN {everything}
         WHEN doc_id = {found}.first_doc THEN {found}.spans ELSE array() END"""
+    keyed = docs.withColumn(key, F.expr(_TEXT_KEY))
     return (
-        join_skewed_lookup(docs.withColumn(key, F.expr(_TEXT_KEY)), lookup, [key], "copies", "left")
+        join_skewed_lookup(keyed, lookup, [key], "copies", "left", can_match=_is_searched(length))
         .withColumn("repeated_spans", F.expr(spans))
         .withColumn("kept_bytes", F.expr(f"CAST({_remainder('{}')} AS BINARY)"))
         .drop(key, found)
@@ -73,6 +74,10 @@ def remove_repeated_passages(docs: DataFrame, length: int = PASSAGE_BYTES, block
     return left.select(F.col("original").withField("text", text).alias("row")).select("row.*")
 
 
+def _is_searched(length: int) -> str:
+    return f"doc_id IS NOT NULL AND octet_length({TEXT}) >= {length}"
+
+
 def _remainder(clean: str) -> str:
     """The pieces between the repeated spans, each passed through the template ``clean``, joined."""
     pieces = between("repeated_spans", "length(bytes)", clean.format("CAST(substring(bytes, {}, {}) AS STRING)"))
@@ -81,7 +86,7 @@ def _remainder(clean: str) -> str:
 
 def _spans_by_text(docs: DataFrame, length: int, block_bytes: int) -> DataFrame:
     """For each distinct text that has copies or repeats: its first document, its copies, and that document's spans."""
-    texts = docs.where(f"doc_id IS NOT NULL AND octet_length({TEXT}) >= {length}").selectExpr(
+    texts = docs.where(_is_searched(length)).selectExpr(
         f"{_TEXT_KEY} AS text_key", "bigint(doc_id) AS doc_id", f"{_BYTES} AS bytes"
     )
     count = math.ceil((texts.selectExpr("sum(length(bytes))").first()[0] or 1) / block_bytes)

@@ -37,9 +37,8 @@ def model(spark):
 def test_gradients_equal_finite_differences():
     choose = np.random.default_rng(0)
     weights = {name: choose.normal(size=values.shape) for name, values in initial_weights(3, 2, choose).items()}
-    inputs, present, d_logits = choose.normal(size=(5, 3, 4)), np.arange(5)[:, None] < [5, 3, 1, 4], choose.normal(
-        size=4
-    )
+    inputs, present = choose.normal(size=(5, 3, 4)), np.arange(5)[:, None] < [5, 3, 1, 4]
+    d_logits = choose.normal(size=4)
     gradients, d_inputs = Pass(weights, inputs, present, remember=True).gradients(d_logits)
     for values, gradient in [*((weights[name], gradients[name]) for name in weights), (inputs, d_inputs)]:
         before = Pass(weights, inputs, present).logits
