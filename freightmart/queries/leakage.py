@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightmart.frames import aggregate
-from freightmart.operators import anomalies, billing
+from freightmart.operators import anomalies, billing, surcharges
 from freightmart.operators.measures import PRICED
 from freightmart.operators.normalise import LINEAGE
 from freightmart.plans.model import CostModel
@@ -43,6 +43,14 @@ def leakage_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies.exposure_by(findings, keys)
 
 
+@query
+def fuel_surcharge_audit(
+    spark: SparkSession, data_dir: str, tolerance_pct: float = surcharges.TOLERANCE_PCT
+) -> DataFrame:
+    """Each carrier's monthly fuel surcharge as a share of freight, marked where it departs from the feed's share."""
+    return surcharges.audit_fuel(CostModel(spark, data_dir).movements(), tolerance_pct)
+
+
 @query
 def anomaly_source_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every finding beside the spreadsheet rows behind it, as evidence for a dispute."""

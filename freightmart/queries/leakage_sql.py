@@ -1,6 +1,6 @@
 """DuckDB SQL that the tests compare the queries of ``leakage`` with."""
 
-from freightmart.queries.model_sql import LINES, MOVEMENTS, ROW, as_doubles, divided
+from freightmart.queries.model_sql import IN_SCOPE, LINES, MOVEMENTS, ROW, as_doubles, divided
 
 
 def lane_medians(movements: str) -> str:
@@ -94,3 +94,15 @@ ANOMALY_SOURCE_ROWS = f"""
     WHERE line.feed = 'road_eu' OR line.ingested_at = finding.ingested_at"""
 
 LANE_MEDIAN_COST = as_doubles(lane_medians(MOVEMENTS), "median_cpt")
+
+FUEL_SURCHARGE_AUDIT = f"""
+    WITH bill AS (
+        SELECT feed, financial_period, carrier, count(*) AS loads, sum(freight_gbp) AS freight, sum(fuel_gbp) AS fuel
+        {IN_SCOPE} AND freight_gbp > 0 AND fuel_gbp > 0 GROUP BY ALL
+    )
+    SELECT feed, financial_period, carrier, loads, freight::DOUBLE AS freight_gbp, fuel::DOUBLE AS fuel_gbp,
+        100 * fuel_gbp / freight_gbp AS fuel_share_pct,
+        100 * (sum(fuel) OVER own_feed)::DOUBLE / (sum(freight) OVER own_feed)::DOUBLE AS usual_share_pct,
+        freight_gbp * usual_share_pct / 100 AS usual_fuel_gbp,
+        abs(fuel_gbp - usual_fuel_gbp) > 0.25 * usual_fuel_gbp AS is_out_of_line
+    FROM bill WINDOW own_feed AS (PARTITION BY feed)"""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from freightmart.feeds import ROAD_FEEDS, ROAD_UK
-from freightmart.operators import consolidation, negotiation, network, pricing
+from freightmart.operators import backhaul, consolidation, negotiation, network, pricing
 from freightmart.operators.normalise import feed_movements
 from freightmart.plans.model import CostModel
 from freightmart.queries.results import query
@@ -17,6 +17,12 @@ def load_consolidation(spark: SparkSession, data_dir: str) -> DataFrame:
     return consolidation.consolidate(CostModel(spark, data_dir).movements_of(ROAD_FEEDS))
 
 
+@query
+def backhaul_matches(spark: SparkSession, data_dir: str, wait_days: int = backhaul.WAIT_DAYS) -> DataFrame:
+    """The round trips that road loads in opposite directions could form, and the empty miles that would spare."""
+    return backhaul.round_trips(CostModel(spark, data_dir).movements_of(ROAD_FEEDS), wait_days)
+
+
 @query
 def cheapest_lane_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """From the busiest site, the cheapest chain of existing lanes to every place, beside the direct price."""

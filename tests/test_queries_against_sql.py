@@ -99,6 +99,12 @@ def test_only_queries_with_tests_of_their_own_have_no_sql():
     whole_runs = {"file_drop_to_marts", "stream_file_drops"}
     stamped = {"detect_anomalies", "reconcile_to_source"}
     approximate = {"lane_median_approx", "cost_spikes_approx", "cost_per_tonne_distribution", "capacity_from_loads"}
-    procedural = {"load_consolidation", "cheapest_lane_chains", "expected_leg_cost", "answer_english_question"}
+    procedural = {
+        "load_consolidation",
+        "cheapest_lane_chains",
+        "expected_leg_cost",
+        "answer_english_question",
+        "backhaul_matches",
+    }
     assert set(QUERIES) - set(SQL) == workbooks | whole_runs | stamped | approximate | procedural
     assert ORDERED <= set(SQL)
