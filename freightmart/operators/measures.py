@@ -86,6 +86,11 @@ def slice_measures(
     return totals(movements.where(where), measures, dimensions).selectExpr(*dimensions, *map(_unrounded, measures))
 
 
+def slice_totals(finer: DataFrame, measures: Sequence[str], dimensions: Sequence[str]) -> DataFrame:
+    """As ``slice_measures``, from a table that already holds their totals at a finer grain."""
+    return coarser_totals(finer, measures, dimensions).selectExpr(*dimensions, *map(_unrounded, measures))
+
+
 def slice_by_each(
     movements: DataFrame, measures: Sequence[str], dimensions: Sequence[str] = DIMENSIONS, where: str = IN_SCOPE
 ) -> DataFrame:

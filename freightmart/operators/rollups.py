@@ -1,15 +1,30 @@
 """The monthly rollups of the movements in reporting scope."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
-from freightmart.operators.measures import is_measure, slice_measures
+from freightmart.operators.measures import IN_SCOPE, is_measure, slice_measures, slice_totals, totals
 from freightmart.sources.catalogue import MARTS
+from freightmart.sources.scratch import materialise
 
 ROLLUPS = ("lane_monthly", "carrier_monthly", "kpi_monthly")
 
 
 def rollup(movements: DataFrame, name: str) -> DataFrame:
     """One of ``ROLLUPS``. Its table definition says it all: the measures among its columns, sliced by the others."""
-    columns = MARTS[name].columns
+    return slice_measures(movements, *_measures_and_dimensions(name))
+
+
+def rollups_together(movements: DataFrame, names: Sequence[str] = ROLLUPS) -> dict[str, DataFrame]:
+    """Several rollups from one pass over the movements, whose totals are stored at a grain fine enough for them all."""
+    if len(names) < 2:
+        return {name: rollup(movements, name) for name in names}
+    finest = materialise(totals(movements.where(IN_SCOPE), *_measures_and_dimensions(*names)))
+    return {name: slice_totals(finest, *_measures_and_dimensions(name)) for name in names}
+
+
+def _measures_and_dimensions(*names: str) -> tuple[list[str], list[str]]:
+    columns = dict.fromkeys(column for name in names for column in MARTS[name].columns)
     measures = [column for column in columns if is_measure(column)]
-    return slice_measures(movements, measures, [column for column in columns if column not in measures])
+    return measures, [column for column in columns if column not in measures]
