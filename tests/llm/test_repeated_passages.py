@@ -5,6 +5,7 @@ from collections import Counter
 from os.path import commonprefix
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
@@ -12,6 +13,8 @@ from hypothesis import strategies as st
 
 from freightmart.llm import queries, repeated_passages
 from freightmart.llm.bwt import merge, transform
+from freightmart.llm.parcels import Post, unpack
+from freightmart.llm.passage_search import PassageSearch
 from freightmart.llm.repeated_passages import find_repeated_passages, remove_repeated_passages
 from tests.llm.corpora import corpus, odd_rows, prose
 
@@ -41,6 +44,21 @@ def found_in(docs, *options) -> Counter:
     return Counter((row.doc_id, tuple(map(tuple, row.repeated_spans)), bytes(row.kept_bytes)) for row in found)
 
 
+def segments_sent(search: PassageSearch, texts: list[str]) -> pa.Table:
+    """The parcels that reach the one bucket of ``search`` when each text is a block of its own."""
+    part = {"text_key": [b""], "copies": [1], "offset": [0]}
+    blocks = [
+        pa.table({**part, "first_doc": [number], "block": [number], "part": [text.encode()]})
+        for number, text in enumerate(texts)
+    ]
+    anchors = pa.concat_tables(search.count_anchors(number, rows) for number, rows in enumerate(blocks))
+    shared = search.find_shared_anchors(0, anchors)
+    addresses = shared["address"].to_numpy()
+    return pa.concat_tables(
+        search.send_segments(rows, shared.filter(addresses == number)) for number, rows in enumerate(blocks)
+    )
+
+
 @given(st.lists(STRINGS.map(b"".join), min_size=1, max_size=4), st.sampled_from([1, 3, 13]), st.integers(1, 7))
 def test_merged_transforms_are_the_transform_of_all_strings(shards, rounds, stride):
     whole = b"".join(shards)
@@ -79,6 +97,13 @@ def test_other_lengths_on_text_of_two_letters_and_through_relays(spark, monkeypa
     assert found_in(corpus(spark, rows), length, 20 * length) == Counter(by_every_window(rows, length))
 
 
+def test_segments_sent_grow_in_proportion_as_a_passage_becomes_frequent():
+    search = PassageSearch(50, Post(1))
+    texts = [f"{prose(seed, 20)} {prose(0, 60)}" for seed in range(1, 401)]
+    few, many = (len(unpack(segments_sent(search, texts[:count]), search.segment)[0]) for count in (100, 400))
+    assert many < 4.4 * few
+
+
 def test_removal_leaves_whole_characters_and_drops_emptied_documents(spark):
     passage = "the same sixty letters that both documents have in common ..."
     rows = [(1, f"é{passage}é"), (2, f"before ũ{passage}ü after"), (3, passage), (4, None), (5, ""), (6, "�")]
