@@ -115,6 +115,16 @@ def test_a_refresh_equals_a_rebuild_and_can_be_repeated(source, built, marts_aft
     assert sorted_rows(built.read("rejected_loads"), "feed", "reason") == [("barge", "UNKNOWN_FEED")]
 
 
+def test_a_moved_median_leaves_the_other_findings_of_untouched_files_alone(source, built):
+    def findings() -> list:
+        return sorted_rows(built.read("anomalies").where("source_file LIKE '%kept%' AND rule_id NOT LIKE 'R1%'"))
+
+    before = findings()
+    landing.apply_loads(built, source.read("raw_reloads"))
+    refresh(built)
+    assert findings() == before != []
+
+
 def test_reports_do_not_trust_marts_that_lag_behind(spark, source, built, tables):
     landing.apply_loads(built, source.read("raw_reloads"))
     assert_same(audit.reconciliation_proof(spark, built.root), audit.reconciliation_proof(spark, tables(**AFTER)))

@@ -3,9 +3,11 @@
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
+from freightmart import frames
 from freightmart.sources import scratch
+from freightmart.sources import warehouse as storage
 from freightmart.sources.catalogue import RAW
 from freightmart.sources.warehouse import UnfinishedInputError, Warehouse
 from tests.builders import load
@@ -32,6 +34,41 @@ def stored(spark, warehouse) -> dict[str, str]:
     return files
 
 
+@pytest.fixture
+def written(monkeypatch) -> list:
+    """The logical plan of each write from here on. No table counts as small."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def noting(writer, *arguments):
+        plans.append(writer._df._jdf.queryExecution().optimizedPlan())
+        write(writer, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    monkeypatch.setattr(storage, "SMALL_TABLE_BYTES", 0)
+    return plans
+
+
+def moves_stored_rows(plan) -> bool:
+    """Whether rows that come from Parquet files are sorted or dealt out anew."""
+    if plan.nodeName() in ("Sort", "RebalancePartitions"):
+        return "parquet" in plan.toString()
+    return any(moves_stored_rows(plan.children().apply(child)) for child in range(plan.children().size()))
+
+
+@pytest.mark.parametrize("few_keys", [True, False])
+def test_kept_rows_are_laid_out_anew_only_if_a_join_mixed_them(
+    spark, warehouse, stored, written, monkeypatch, few_keys
+):
+    if not few_keys:
+        monkeypatch.setattr(frames, "BROADCAST_LIMIT_BYTES", -1)
+    keys = [spark.sql("SELECT 'landing/rail/a.xlsx' AS source_file"), spark.sql("SELECT 3L AS row_idx")]
+    warehouse.upsert("raw_rail", raw(spark, a="9"), keys)
+    assert moves_stored_rows(written[0]) != few_keys
+    assert sorted_rows(warehouse.read("raw_rail")) == sorted_rows(
+        raw(spark, **dict.fromkeys(stored, "12") | {"a": "9"})
+    )
+
+
 def test_a_re_sent_file_rewrites_only_its_bucket(spark, warehouse, stored):
     before = data_files(warehouse)
     for _ in range(2):
