@@ -10,7 +10,7 @@ from freightmart.sources import scratch
 from freightmart.sources import warehouse as storage
 from freightmart.sources.catalogue import RAW
 from freightmart.sources.warehouse import UnfinishedInputError, Warehouse
-from tests.builders import load
+from tests.builders import leg, load
 from tests.compare import sorted_rows
 
 
@@ -106,6 +106,15 @@ def test_a_stopped_change_of_buckets_is_completed_on_opening(spark, warehouse, s
     assert set(sorted_rows(spark.read.parquet(warehouse.path("raw_rail")), "file_bucket")) == {(0,), (1,)}
 
 
+def test_payloads_take_far_less_room_than_in_the_default_format(spark, tmp_path):
+    payloads = [leg(purchase_cost=str(number * 7919 % 10_007)) for number in range(2000)]
+    rows = spark.createDataFrame(load("rail", "a", payloads), RAW.ddl)
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), file_buckets=1)
+    warehouse.replace("raw_rail", rows)
+    rows.coalesce(1).write.parquet(str(tmp_path / "plain"))
+    assert warehouse.size("raw_rail") < 0.6 * sum(path.stat().st_size for path in tmp_path.glob("plain/part-*"))
+
+
 def test_a_new_file_rewrites_nothing(spark, warehouse, stored):
     before = data_files(warehouse)
     upsert(warehouse, raw(spark, new="9"))
