@@ -69,6 +69,13 @@ def test_kept_rows_are_laid_out_anew_only_if_a_join_mixed_them(
     )
 
 
+def test_staged_rows_are_published_without_another_sort(spark, warehouse, stored, written):
+    warehouse.compact("raw_rail")
+    assert [moves_stored_rows(plan) for plan in written] == [True, False]
+    assert int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")) > 1
+    assert sorted_rows(warehouse.read("raw_rail")) == sorted_rows(raw(spark, **stored))
+
+
 def test_a_re_sent_file_rewrites_only_its_bucket(spark, warehouse, stored):
     before = data_files(warehouse)
     for _ in range(2):
