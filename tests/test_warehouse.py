@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import DataFrameWriter, SparkSession
 
 from freightmart import frames
+from freightmart.plans.lookups import working_copy
 from freightmart.sources import scratch
 from freightmart.sources import warehouse as storage
 from freightmart.sources.catalogue import RAW
+from freightmart.sources.folder import TableFolder
 from freightmart.sources.warehouse import UnfinishedInputError, Warehouse
 from tests.builders import leg, load
 from tests.compare import sorted_rows
@@ -76,6 +78,16 @@ def test_staged_rows_are_published_without_another_sort(spark, warehouse, stored
     assert sorted_rows(warehouse.read("raw_rail")) == sorted_rows(raw(spark, **stored))
 
 
+@pytest.mark.parametrize(("months", "shuffled"), [(3, False), (40, True)])
+def test_a_copy_is_shuffled_only_if_it_would_make_many_files(spark, tables, tmp_path, written, months, shuffled):
+    rows = [row for month in range(months) for row in load("rail", str(month), list("12"), 24 * 31 * month)]
+    source = TableFolder(spark, tables(raw_rail=rows[::2] + rows[1::2]))
+    copy = working_copy(source, str(tmp_path / "copy"))
+    assert any(map(moves_stored_rows, written)) == shuffled
+    assert len(data_files(copy)) == months
+    assert sorted_rows(copy.read("raw_rail")) == sorted_rows(source.read("raw_rail"))
+
+
 def test_a_re_sent_file_rewrites_only_its_bucket(spark, warehouse, stored):
     before = data_files(warehouse)
     for _ in range(2):
