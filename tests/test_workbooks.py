@@ -216,6 +216,17 @@ def test_files_that_are_not_being_landed_are_not_opened(spark, tmp_path, warehou
     assert sorted_rows(warehouse.read("raw_rail"), "payload_json") == [('{"v": "new"}',)]
 
 
+def test_many_small_files_are_listed_and_read_by_few_tasks(spark, settings, tmp_path):
+    settings("spark.sql.files.maxPartitionBytes", "4m")
+    cores, folder = spark.sparkContext.defaultParallelism, tmp_path / "landing/rail"
+    folder.mkdir(parents=True)
+    for number in range(10 * cores):
+        (folder / f"{number}.xlsx").write_bytes(workbook({"FY26": [["v"], [number]]}))
+    for rows in read_drop_folder(spark, str(tmp_path)):
+        assert rows.rdd.getNumPartitions() <= cores
+        assert rows.select("upload_id").distinct().count() == 10 * cores
+
+
 def test_a_large_backlog_lands_whole_without_a_list_of_ids_or_a_shuffle_of_contents(spark, drop, monkeypatch):
     monkeypatch.setattr(sheets, "_SMALL_BATCH", 1)
     monkeypatch.setattr(workbooks, "PLENTY_OF_BYTES", 0)
